@@ -2,36 +2,59 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def sql_array(expressions: Iterable[str]) -> Column:
+    """An array of SQL expressions. It takes one call to the JVM, where columns would take several per slot."""
+    return F.expr(f"array({', '.join(expressions)})")
+
+
 def long_array(values: Iterable[int]) -> Column:
-    """A constant array<bigint>, built with one call to the JVM however long it is."""
-    return F.expr(f"array({', '.join(f'{int(value)}L' for value in values)})").cast("array<bigint>")
+    """A constant array<bigint>."""
+    return sql_array(f"{int(value)}L" for value in values).cast("array<bigint>")
+
+
+def array_sum(values: Column) -> Column:
+    """The sum of an array as a double; null if any element is null."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def slot_mean(arrays: Sequence[Column]) -> Column:
+    """The unweighted mean of several arrays, slot by slot."""
+    total = arrays[0]
+    for values in arrays[1:]:
+        total = F.zip_with(total, values, lambda left, right: left + right)
+    return F.transform(total, lambda value: value / len(arrays))
 
 
 def one_hot(position: Column, size: int) -> Column:
     """An array of `size` zeros with a 1 at `position`, counted from 0."""
-    return F.array(*[(position == slot).cast("int") for slot in range(size)]).cast("array<int>")
+    return F.transform(long_array(range(size)), lambda slot: (position == slot).cast("int"))
 
 
-def scatter(positions: Column, values: Column, size: int, fill: Column) -> Column:
-    """An array of `size` slots with `values` at the strictly ascending `positions` and `fill` elsewhere.
+def scatter(entries: Column, size: int, fill: Column) -> Column:
+    """An array of `size` slots that holds `fill` except at `entries`, which are (index, value) by ascending index.
 
     It is assembled gap by gap, which takes time linear in `size`; a lookup per slot would be quadratic.
     """
 
-    def gap_before(end: Column, entry: Column) -> Column:
-        previous = F.coalesce(F.get(positions, entry - 1), F.lit(-1))
-        return F.array_repeat(fill, (end - previous - 1).cast("int"))
+    def gap_before(end: Column, entry_no: Column) -> Column:
+        previous = F.coalesce(F.get(entries, entry_no - 1)["index"], F.lit(-1))
+        return F.array_repeat(fill, end - previous - 1)
+
+    runs = F.transform(entries, lambda entry, no: F.concat(gap_before(entry["index"], no), F.array(entry["value"])))
+    return F.concat(F.flatten(runs), gap_before(F.lit(size), F.size(entries)))
+
 
-    runs = F.transform(positions, lambda position, i: F.concat(gap_before(position, i), F.array(F.get(values, i))))
-    return F.concat(F.flatten(runs), gap_before(F.lit(size), F.size(positions)))
+def gather_entries(index: Column, value: Column) -> Column:
+    """Aggregate: a group's (index, value) pairs by ascending index, as `scatter` takes them."""
+    return F.sort_array(F.collect_list(F.struct(index.cast("int").alias("index"), value.alias("value"))))
 
 
 def evaluated_once(expression: Column) -> Column:
-    """`expression` as a generated column, which later filters refer to instead of repeating its work."""
+    """`expression` as a generated column, which later steps refer to instead of repeating its work."""
     return F.explode(F.array(expression))

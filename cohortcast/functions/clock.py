@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from cohortcast.functions.arrays import sql_array
+
 HOURS = range(24)
 
 # The zone whose wall clock the event log records.
@@ -29,9 +31,9 @@ def shift_hour(hour: Column, offset_hours: Column) -> Column:
     return F.pmod(hour + offset_hours.cast("bigint"), F.lit(len(HOURS))).cast("int")
 
 
-def hour_histogram(hour: Column) -> Column:
-    """Aggregate: the number of rows in each of the 24 hours. Null hours fall in no slot."""
-    return F.array(*[F.count(F.when(hour == slot, True)) for slot in HOURS])
+def hour_histogram(hour: str) -> Column:
+    """Aggregate: the rows for each of the 24 values of the column `hour`. Null hours fall in no slot."""
+    return sql_array(f"count_if({hour} = {slot})" for slot in HOURS)
 
 
 def true_local_time(spark: SparkSession, timestamp: Column, zone: Column) -> Column:

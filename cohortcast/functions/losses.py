@@ -1,15 +1,12 @@
-"""Per-row losses of class, gender and age predictions."""
+"""Per-row losses of class, gender and age predictions. Class probabilities are arrays in class order."""
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortcast.cohorts import CLASS_NAMES
+from cohortcast.cohorts import CLASS_COLUMNS, CLASS_NAMES
+from cohortcast.functions.arrays import array_sum, sql_array
 
 # Probabilities are kept this far from 0 and 1, so that a confident miss has a finite loss.
 CLASS_CLIP = 1e-15
@@ -18,39 +15,33 @@ GENDER_CLIP = 1e-7
 
 def class_index(name: Column) -> Column:
     """Position of a class name in class order, from 0; null for anything else."""
-    position = F.array_position(F.lit(list(CLASS_NAMES)), name)
+    position = F.array_position(sql_array(f"'{known}'" for known in CLASS_NAMES), name)
     return (F.nullif(position, F.lit(0)) - 1).cast("int")
 
 
-def add_up(terms: Sequence[Column]) -> Column:
-    return reduce(operator.add, terms)
-
-
-def all_present(values: Sequence[Column]) -> Column:
-    return reduce(operator.and_, [value.isNotNull() for value in values])
+def class_probabilities() -> Column:
+    """The twelve class columns of a score table as one array."""
+    return sql_array(CLASS_COLUMNS)
 
 
 def clip(probability: Column, margin: float) -> Column:
-    return F.least(F.greatest(probability, F.lit(margin)), F.lit(1 - margin))
+    """`probability` kept `margin` away from 0 and 1. Null stays null."""
+    return F.when(probability < margin, margin).when(probability > 1 - margin, 1 - margin).otherwise(probability)
 
 
-def rescaled(probabilities: Sequence[Column]) -> Column:
-    """The probabilities clipped and rescaled to sum 1, as an array; null if any is missing."""
-    clipped = F.array(*[clip(probability, CLASS_CLIP) for probability in probabilities])
-    shares = F.aggregate(
-        clipped, F.lit(0.0), lambda total, p: total + p, lambda total: F.transform(clipped, lambda p: p / total)
-    )
-    return F.when(all_present(probabilities), shares)
+def true_class_share(probabilities: Column, true_index: Column) -> Column:
+    """The true class's value after clipping all and rescaling them to sum 1; null if any is missing."""
+    total = array_sum(F.transform(probabilities, lambda probability: clip(probability, CLASS_CLIP)))
+    return clip(F.get(probabilities, true_index), CLASS_CLIP) / total
 
 
-def log_loss(probabilities: Sequence[Column], true_index: Column) -> Column:
-    """-ln of the true class's clipped and rescaled probability; null if any probability is missing."""
-    return -F.log(F.get(rescaled(probabilities), true_index))
+def log_loss(probabilities: Column, true_index: Column) -> Column:
+    return -F.log(true_class_share(probabilities, true_index))
 
 
-def top_class(probabilities: Sequence[Column]) -> Column:
+def top_class(probabilities: Column) -> Column:
     """Position of the largest probability, the earliest on ties."""
-    return (F.array_position(F.array(*probabilities), F.greatest(*probabilities)) - 1).cast("int")
+    return (F.array_position(probabilities, F.array_max(probabilities)) - 1).cast("int")
 
 
 def binary_cross_entropy(probability: Column, outcome: Column) -> Column:

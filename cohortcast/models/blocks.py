@@ -76,7 +76,9 @@ def cached_blocks(examples: Examples, n_blocks: int, layout: Callable[[Block], A
         "device_id",
     )
     packed = labelled.repartition(n_blocks, "key").sortWithinPartitions("device_id").mapInArrow(pack, "block binary")
-    blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Spark turns an empty table into no partitions at all.
+    rows = packed.rdd if examples.totals else packed.sparkSession.sparkContext.parallelize([], n_blocks)
+    blocks = rows.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield blocks
     finally:

@@ -30,11 +30,3 @@ def predicted(vectors: DataFrame, model: Model) -> Column:
 
     inputs = [name for name in ("feature_indices", "amounts") if name in vectors.columns]
     return F.arrow_udf(predict, "array<double>")(*inputs)
-
-
-def slot_mean(predictions: list[Column]) -> Column:
-    """The unweighted mean of several probability arrays, slot by slot."""
-    total = predictions[0]
-    for prediction in predictions[1:]:
-        total = F.zip_with(total, prediction, lambda a, b: a + b)
-    return F.transform(total, lambda value: value / len(predictions))

@@ -1,20 +1,17 @@
-"""The join path from devices over events and apps to labels.
-
-Each table is reduced to its distinct key pairs before it is joined, so repeated rows never multiply.
-"""
+"""The join path from devices over events and apps to labels. An event id shared by devices counts for each."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.functions.losses import all_present
-from cohortcast.operators.joins import join_skewed
+from cohortcast.functions.nulls import all_present
+from cohortcast.operators.joins import join_logs, join_skewed
 
 
 def complete_rows(frame: DataFrame) -> DataFrame:
-    """Rows without any null. Unlike `dropna`, this filter reaches the Parquet scan."""
-    return frame.where(all_present([F.col(name) for name in frame.columns]))
+    """The rows without any null."""
+    return frame.where(all_present(frame.columns))
 
 
 def distinct_keys(frame: DataFrame, *columns: str) -> DataFrame:
@@ -27,11 +24,9 @@ def active_rows(app_events: DataFrame) -> DataFrame:
     return app_events.where(F.col("is_active"))
 
 
-def app_sightings(events: DataFrame, app_events: DataFrame) -> DataFrame:
-    """Distinct (event_id, app_id, device_id). An event id shared by several devices counts for each."""
-    return join_skewed(
-        distinct_keys(app_events, "event_id", "app_id"), distinct_keys(events, "event_id", "device_id"), "event_id"
-    )
+def app_sightings(events: DataFrame, app_events: DataFrame, *details: str) -> DataFrame:
+    """event_id, app_id and `details` of each app row, with its event's device_id. Rows may repeat."""
+    return join_logs(_listed_apps(app_events, *details), _event_devices(events), "event_id")
 
 
 def device_apps(events: DataFrame, app_events: DataFrame) -> DataFrame:
@@ -40,21 +35,35 @@ def device_apps(events: DataFrame, app_events: DataFrame) -> DataFrame:
 
 
 def with_labels(apps: DataFrame, app_labels: DataFrame) -> DataFrame:
-    """Each row of `apps` once per label of its app. Unlabelled apps drop out."""
-    return join_skewed(apps, distinct_keys(app_labels, "app_id", "label_id"), "app_id")
+    """Add `labels`, the distinct labels of each row's app. As an array they cross a shuffle without fanning out."""
+    label_sets = app_labels.groupBy("app_id").agg(F.collect_set("label_id").alias("labels"))
+    labelled = join_skewed(apps, label_sets, "app_id", "left")
+    return labelled.withColumn("labels", F.coalesce("labels", F.array()))
 
 
 def tagged_event_counts(events: DataFrame, app_events: DataFrame, app_tags: DataFrame, tag: str) -> DataFrame:
     """(device_id, `tag`, n_events): the device's distinct events at which an app with that tag was in use.
 
-    `app_tags` maps app_id to the column `tag`, such as a label or a category name.
+    `app_tags` maps app_id to the column `tag`, such as a label or a category name. App rows fan out to tags only
+    after their shuffle, and shrink at once to one set per event, which the number of tags bounds.
     """
-    in_use = app_sightings(events, active_rows(app_events))
-    tagged = join_skewed(in_use, distinct_keys(app_tags, "app_id", tag), "app_id")
-    shown = tagged.select("event_id", "device_id", tag).distinct()
-    return shown.groupBy("device_id", tag).agg(F.count("*").alias("n_events"))
+    tags = distinct_keys(app_tags, "app_id", tag)
+
+    def tag_sets(apps: DataFrame) -> DataFrame:
+        return join_skewed(apps, tags, "app_id").groupBy("event_id").agg(F.collect_set(tag).alias(tag))
+
+    shown = join_logs(_listed_apps(active_rows(app_events)), _event_devices(events), "event_id", tag_sets)
+    return shown.withColumn(tag, F.explode(tag)).groupBy("device_id", tag).agg(F.count("*").alias("n_events"))
 
 
 def label_counts(events: DataFrame, app_events: DataFrame, app_labels: DataFrame) -> DataFrame:
     """(device_id, label_id, n_events): several active apps with one label count once per event."""
     return tagged_event_counts(events, app_events, app_labels, "label_id")
+
+
+def _listed_apps(app_events: DataFrame, *details: str) -> DataFrame:
+    return app_events.where(all_present(["event_id", "app_id"])).select("event_id", "app_id", *details)
+
+
+def _event_devices(events: DataFrame) -> DataFrame:
+    return complete_rows(events.select("event_id", "device_id"))

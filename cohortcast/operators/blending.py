@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.cohorts import CLASS_COLUMNS
-from cohortcast.functions.losses import add_up, class_index, log_loss, rescaled
+from cohortcast.functions.arrays import sql_array
+from cohortcast.functions.losses import class_index, class_probabilities, log_loss, true_class_share
 from cohortcast.operators.joins import join_skewed
 from cohortcast.workspace import materialize
 
@@ -40,22 +41,22 @@ def leave_one_out_losses(scores: DataFrame, labelled: DataFrame) -> DataFrame:
     and all other devices enter through the totals of the full blend.
     """
     parts = scores.groupBy("run_name", "device_id").agg(
-        *[F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in CLASS_COLUMNS],
-        *[F.count(name).alias(f"n_{name}") for name in CLASS_COLUMNS],
+        *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in CLASS_COLUMNS],
+        *[F.expr(f"count({name}) AS n_{name}") for name in CLASS_COLUMNS],
     )
-    by_device = Window.partitionBy("device_id").orderBy("run_name")
-    sides = (by_device.rowsBetween(Window.unboundedPreceding, -1), by_device.rowsBetween(1, Window.unboundedFollowing))
+    by_device = "PARTITION BY device_id ORDER BY run_name"
     # The other runs are added up, since subtracting a run from the total would lose tiny probabilities.
-    others = {
-        f"other_{name}": add_up([F.coalesce(F.sum(name).over(side), F.lit(0)) for side in sides])
+    others = [
+        f"coalesce(sum({name}) OVER ({by_device} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + "
+        f"coalesce(sum({name}) OVER ({by_device} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 0) AS other_{name}"
         for name in parts.columns[2:]
-    }
-    without = [F.try_divide(f"other_{name}", f"other_n_{name}") for name in CLASS_COLUMNS]
-    full = [F.expr(f"try_divide({name} + other_{name}, n_{name} + other_n_{name})") for name in CLASS_COLUMNS]
+    ]
+    without = sql_array(f"try_divide(other_{name}, other_n_{name})" for name in CLASS_COLUMNS)
+    full = sql_array(f"try_divide({name} + other_{name}, n_{name} + other_n_{name})" for name in CLASS_COLUMNS)
     label = class_index(F.col("grp"))
     losses = (
         parts.join(labelled.select("device_id", "grp"), "device_id", "left")
-        .withColumns({**others, "is_first": F.row_number().over(by_device) == 1})
+        .selectExpr("*", *others, f"row_number() OVER ({by_device}) = 1 AS is_first")
         .select("run_name", "is_first", log_loss(full, label).alias("full"), log_loss(without, label).alias("without"))
     )
 
@@ -87,7 +88,7 @@ def mixture_weights(scores: DataFrame, labelled: DataFrame, iterations: int) ->
 
     Each iteration is one aggregation over a stored table of true-class probabilities; only the weights come back.
     """
-    truth = F.get(rescaled([F.col(name) for name in CLASS_COLUMNS]), F.col("label"))
+    truth = true_class_share(class_probabilities(), F.col("label"))
     scored = with_targets(scores.select("run_name", "device_id", *CLASS_COLUMNS).dropna(), labelled)
     per_run = materialize(scored.groupBy("run_name", "device_id").agg(row_mean(truth).alias("q")))
     run_names = per_run.select("run_name").distinct()
@@ -97,13 +98,13 @@ def mixture_weights(scores: DataFrame, labelled: DataFrame, iterations: int) ->
     n_devices = devices.count()
 
     def mixed(weights: list[float]) -> DataFrame:
-        terms = F.zip_with("q", F.lit(weights).cast("array<double>"), lambda q, weight: q * weight)
-        return devices.select(terms.alias("terms"), F.aggregate(terms, F.lit(0.0), lambda a, b: a + b).alias("blend"))
+        terms = f"zip_with(q, array({', '.join(f'{weight}D' for weight in weights)}), (q, weight) -> q * weight)"
+        return devices.selectExpr(f"{terms} AS terms").selectExpr("terms", "aggregate(terms, 0D, (a, b) -> a + b) AS blend")
 
     weights = [1 / len(runs) for _ in runs]
-    shares = [F.avg(F.col("terms")[slot] / F.col("blend")) for slot in range(len(runs))]
+    mean_shares = sql_array(f"avg(terms[{slot}] / blend)" for slot in range(len(runs)))
     for _ in range(iterations if n_devices else 0):
-        weights = list(mixed(weights).agg(*shares).first())
+        weights = mixed(weights).agg(mean_shares).first()[0]
     blend_loss = mixed(weights).agg(F.avg(-F.log("blend"))).first()[0]
 
     weight_of = F.map_from_arrays(F.lit(runs).cast("array<string>"), F.lit(weights).cast("array<double>"))

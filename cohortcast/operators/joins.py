@@ -1,19 +1,25 @@
-"""An equi-join that stays balanced when a few keys hold most of the rows."""
+"""Equi-joins that stay balanced when a few keys hold most of the rows.
+
+Hot keys are found by an exact count of the key column. A hot key's rows on one side are dealt into as many parts as
+their number requires, and its rows on the other side are copied to each part. Adaptive execution cannot do this once
+a side is an aggregate on the key. The salt is a hash of the row, so a retried task deals its rows alike.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.functions.losses import all_present
-from cohortcast.workspace import input_bytes
+from cohortcast.functions.nulls import all_present
+from cohortcast.workspace import input_bytes, is_broadcastable, materialize
 
 # Session settings: the input size up to which no key can be hot, and the rows of one key that share a task.
 SMALL_INPUT_SETTING = "spark.cohortcast.skew.smallInputBytes"
 ROWS_PER_SALT_SETTING = "spark.cohortcast.skew.rowsPerSalt"
-SMALL_INPUT_BYTES = 32 << 20
+SMALL_INPUT_BYTES = 16 << 20
 ROWS_PER_SALT = 250_000
 
 # Bounds the broadcast list of hot keys. Any other key has under 0.001% of the rows and is joined unsalted.
@@ -23,51 +29,81 @@ MAX_HOT_KEYS = 100_000
 STREAM_SALTS = 16
 
 
-def join_skewed(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """The same rows as `left.join(right, on, how)`, for `how` "inner" or "left", with hot keys salted.
+def join_skewed(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """`rows.join(lookup, on, how)`, inner or left, for a `lookup` of any size with few rows per key.
 
-    A key's rows on one side are dealt into as many parts as their number requires, and its rows on the other
-    side are copied to each part. Adaptive execution cannot do this once a side is an aggregate on the key.
-    The salt is a hash of the row, so a retried task deals alike; exact copies should be reduced beforehand.
+    Exact copies in `rows` share their salt, so they should be counted or dropped beforehand.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    settings = left.sparkSession.conf
-    small = int(settings.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
-    if all(side.isStreaming or input_bytes(side) <= small for side in (left, right)):
-        return left.join(right, keys, how)
-
-    if left.isStreaming:
+    if _is_small(rows) or is_broadcastable(lookup):
+        return rows.join(lookup, keys, how)
+    if rows.isStreaming:
         parts = {"_left_parts": F.lit(STREAM_SALTS), "_right_parts": F.lit(1)}
-        left, right = left.withColumns(parts), right.withColumns(parts)
-    else:
-        rows_per_salt = int(settings.get(ROWS_PER_SALT_SETTING, str(ROWS_PER_SALT)))
-        hot = F.broadcast(_hot_keys(left, right if how == "inner" else None, keys, rows_per_salt))
-        left, right = left.join(hot, keys, "left"), right.join(hot, keys, "left")
-    salts = ["_left_salt", "_right_salt"]
-    joined = _salted(left, keys, "left", "right").join(_salted(right, keys, "right", "left"), keys + salts, how)
-    return joined.drop(*salts)
+        return _join_in_parts(rows.withColumns(parts), lookup.withColumns(parts), keys, how)
+    return _join_salted(rows, lookup, keys, how, _hot_keys(rows, None, keys))
+
+
+def join_logs(
+    left: DataFrame, right: DataFrame, key: str, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Inner join of two large tables, for results in which repeated rows do not matter. Some repeats may remain.
+
+    `condense` may aggregate the left rows by `key` before they are joined, and shares the join's only shuffle.
+    Hot keys of either side go their own way: their repeats are dropped before any shuffle, and what is still hot
+    after that is salted.
+    """
+    keys, pieces = [key], []
+    hot = None if _is_small(left) and _is_small(right) else _hot_keys(left, right, keys)
+    if hot is not None:
+        hot_left = materialize(condense(left.join(hot, keys, "left_semi").distinct()))
+        hot_right = materialize(right.join(hot, keys, "left_semi").distinct())
+        pieces.append(_join_salted(hot_left, hot_right, keys, "inner", _hot_keys(hot_left, hot_right, keys)))
+        left, right = left.join(hot, keys, "left_anti"), right.join(hot, keys, "left_anti")
+    ordinary = condense(left.repartition(key)).join(right.repartition(key).distinct(), keys)
+    return reduce(DataFrame.union, pieces, ordinary)
 
 
-def _hot_keys(left: DataFrame, right: DataFrame | None, keys: list[str], rows_per_salt: int) -> DataFrame:
-    """The keys that need more than one task, with the number of parts for each side."""
+def _is_small(frame: DataFrame) -> bool:
+    limit = int(frame.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
+    return not frame.isStreaming and input_bytes(frame) <= limit
+
+
+def _hot_keys(left: DataFrame, right: DataFrame | None, keys: list[str]) -> DataFrame | None:
+    """The keys, null included, that need more than one task, with the parts for each side; None if there are none."""
+    rows_per_salt = int(left.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(ROWS_PER_SALT)))
     sides = left.select(*keys, F.lit(True).alias("_is_left"))
     if right is not None:
         sides = sides.union(right.select(*keys, F.lit(False)))
 
     def parts(on_side: Column) -> Column:
-        return F.greatest(F.ceil(F.count_if(on_side) / rows_per_salt), F.lit(1)).cast("int")
+        # A task should form about rows_per_salt pairs, from a square tile if both sides are large.
+        partners = F.greatest(F.count_if(~on_side), F.lit(1))
+        rows_per_part = F.greatest(rows_per_salt / partners, F.lit(rows_per_salt**0.5))
+        return F.greatest(F.ceil(F.count_if(on_side) / rows_per_part), F.lit(1)).cast("int")
 
     tasks = F.col("_left_parts").cast("bigint") * F.col("_right_parts")
-    return (
-        sides.dropna(subset=keys)
-        .groupBy(*keys)
+    hot = materialize(
+        sides.groupBy(*keys)
         .agg(parts(F.col("_is_left")).alias("_left_parts"), parts(~F.col("_is_left")).alias("_right_parts"))
         .where(tasks > 1)
         .orderBy(tasks.desc(), *keys)
         .limit(MAX_HOT_KEYS)
     )
+    return None if hot.isEmpty() else F.broadcast(hot)
+
+
+def _join_salted(left: DataFrame, right: DataFrame, keys: list[str], how: str, hot: DataFrame | None) -> DataFrame:
+    if hot is None:
+        return left.join(right, keys, how)
+    return _join_in_parts(left.join(hot, keys, "left"), right.join(hot, keys, "left"), keys, how)
+
+
+def _join_in_parts(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    salts = ["_left_salt", "_right_salt"]
+    joined = _salted(left, keys, "left", "right").join(_salted(right, keys, "right", "left"), keys + salts, how)
+    return joined.drop(*salts)
 
 
 def _salted(frame: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
@@ -76,6 +112,6 @@ def _salted(frame: DataFrame, keys: list[str], own: str, other: str) -> DataFram
     own_parts, other_parts = (F.coalesce(f"_{side}_parts", F.lit(1)) for side in (own, other))
     row_hash = F.hash(*columns)
     # A null key matches nothing, so its rows may go anywhere.
-    salt = F.when(all_present([frame[key] for key in keys]), F.pmod(row_hash, own_parts)).otherwise(row_hash)
+    salt = F.when(all_present(keys), F.pmod(row_hash, own_parts)).otherwise(row_hash)
     copies = F.explode(F.sequence(F.lit(0), other_parts - 1))
     return frame.select(*columns, salt.alias(f"_{own}_salt"), copies.alias(f"_{other}_salt"))

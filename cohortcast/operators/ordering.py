@@ -32,17 +32,16 @@ class Numbered:
 
 def per_group(group: Column, values: dict) -> Column:
     """The whole number that `values` holds for `group`, out of a handful of groups."""
-    result = F.lit(None).cast("bigint")
-    for name, value in values.items():
-        result = F.when(group.eqNullSafe(F.lit(name)), F.lit(value)).otherwise(result)
-    return result
+    if not values:
+        return F.lit(None).cast("bigint")
+    return F.get(long_array(values.values()), F.array_position(F.lit(list(values)), group).cast("int") - 1)
 
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str, within: str | None = None) -> Numbered:
     """Add the bigint column `name`, numbering the rows from 0 in `order`, which must leave no ties.
 
     Rows are range-partitioned and numbered inside each partition; only the partition sizes are collected.
-    `within` restarts the numbers for each of a few groups, such as classes or folds, however large they are.
+    `within` restarts the numbers for each of a few non-null groups, such as classes or folds, however large.
     """
     group = F.col(within) if within else F.lit(0)
     keys = [within, *order] if within else list(order)
@@ -57,7 +56,7 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str, with
 
     partitions = range(max(partition_sizes, default=0))
     partition_starts = long_array(accumulate((partition_sizes[no] for no in partitions), initial=0))
-    groups = sorted(group_sizes, key=lambda value: (value is not None, value))
+    groups = sorted(group_sizes)
     group_starts = dict(zip(groups, accumulate((group_sizes[value] for value in groups), initial=0)))
     position = F.get(partition_starts, partition) + F.col(name).bitwiseAND((1 << ROW_BITS) - 1)
     numbered = placed.withColumn(name, position - per_group(group, group_starts))

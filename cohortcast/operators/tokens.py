@@ -31,13 +31,25 @@ def handset_tokens(handsets: DataFrame, families: Sequence[str] = HANDSET_FAMILI
     return handsets.select("device_id", F.explode(features).alias("feature"), _once())
 
 
-def usage_tokens(apps: DataFrame, app_labels: DataFrame | None, key: str = "device_id") -> DataFrame:
-    """App tokens of distinct (`key`, app_id) rows, plus their label tokens if `app_labels` is given."""
-    tokens = apps.select(key, token(APP, F.col("app_id")).alias("feature"), _once())
+def app_features() -> Column:
+    """The tokens that an app brings, as an array: its own and those of its `labels`."""
+    return F.array_append(_label_tokens(F.col("labels")), token(APP, F.col("app_id")))
+
+
+def usage_tokens(apps: DataFrame, app_labels: DataFrame | None) -> DataFrame:
+    """App tokens of distinct (device_id, app_id) rows, plus their label tokens if `app_labels` is given.
+
+    A device is down to one row per app here, so its rows can be brought together before they fan out to labels.
+    """
     if app_labels is None:
-        return tokens
-    labels = with_labels(apps, app_labels).select(key, "label_id").distinct()
-    return tokens.union(labels.select(key, token(LABEL, F.col("label_id")), _once()))
+        return apps.select("device_id", token(APP, F.col("app_id")).alias("feature"), _once())
+    by_device = with_labels(apps, app_labels).repartition("device_id")
+    # The extra null label of each row stands for the app itself.
+    spread = by_device.withColumn("label_id", F.explode(F.array_append("labels", F.lit(None))))
+    is_app = F.col("label_id").isNull()
+    distinct = spread.select("device_id", "label_id", F.when(is_app, F.col("app_id")).alias("app_id")).distinct()
+    feature = F.when(is_app, token(APP, F.col("app_id"))).otherwise(token(LABEL, F.col("label_id")))
+    return distinct.select("device_id", feature.alias("feature"), _once())
 
 
 def set_tokens(log: DataFrame, key: str, family: str, value: Column) -> DataFrame:
@@ -61,19 +73,28 @@ def hour_slot_tokens(histograms: DataFrame) -> DataFrame:
 def usage_bags(apps: DataFrame, app_labels: DataFrame, key: str) -> DataFrame:
     """Per key: n_apps, n_labels, app_bag and label_bag, from distinct (`key`, app_id) rows.
 
-    Tokens are distinct before they are gathered, so a bag is bounded by the app catalogue, not by the log.
+    Apps are distinct before they are gathered, so a bag is bounded by the app catalogue, not by the log.
     """
-    is_app = F.col("feature").startswith(f"{APP}:")
-    return (
-        usage_tokens(apps, app_labels, key)
+    gathered = (
+        with_labels(apps, app_labels)
+        .repartition(key)
         .groupBy(key)
         .agg(
-            F.count_if(is_app).alias("n_apps"),
-            F.count_if(~is_app).alias("n_labels"),
-            bag_text(F.collect_list(F.when(is_app, F.col("feature")))).alias("app_bag"),
-            bag_text(F.collect_list(F.when(~is_app, F.col("feature")))).alias("label_bag"),
+            F.collect_list(token(APP, F.col("app_id"))).alias("apps"),
+            F.array_distinct(F.flatten(F.collect_list("labels"))).alias("labels"),
         )
     )
+    return gathered.select(
+        key,
+        F.size("apps").cast("bigint").alias("n_apps"),
+        F.size("labels").cast("bigint").alias("n_labels"),
+        bag_text(F.col("apps")).alias("app_bag"),
+        bag_text(_label_tokens(F.col("labels"))).alias("label_bag"),
+    )
+
+
+def _label_tokens(labels: Column) -> Column:
+    return F.transform(labels, lambda label: token(LABEL, label))
 
 
 def _once() -> Column:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.functions.arrays import scatter
+from cohortcast.functions.arrays import evaluated_once, gather_entries, scatter
 from cohortcast.operators.joins import join_skewed
 from cohortcast.operators.ordering import number_rows
 
@@ -48,18 +48,19 @@ def with_vectors(devices: DataFrame, tokens: DataFrame, vocabulary: Vocabulary,
     cells = join_skewed(tokens, vocabulary.frame.select("feature", "feature_index"), "feature")
     if vocabulary.shared:
         cells = cells.groupBy("device_id", "feature_index").agg(F.sum("amount").alias("amount"))
-    entry = F.struct(F.col("feature_index").cast("int").alias("index"), "amount")
-    vectors = cells.groupBy("device_id").agg(F.sort_array(F.collect_list(entry)).alias("_entries"))
-    absent = F.array().cast("array<struct<index: int, amount: bigint>>")
+    gathered = gather_entries(F.col("feature_index"), F.col("amount"))
+    vectors = cells.repartition("device_id").groupBy("device_id").agg(gathered.alias("_entries"))
+    absent = F.array().cast("array<struct<index: int, value: bigint>>")
     if required:
         absent = F.raise_error(F.concat(F.lit("no feature vector for device "), F.col("device_id")))
     entries = F.coalesce("_entries", absent)
     return devices.join(vectors, "device_id", "left").select(
-        *devices.columns, entries["index"].alias("feature_indices"), entries["amount"].alias("amounts")
+        *devices.columns, entries["index"].alias("feature_indices"), entries["value"].alias("amounts")
     )
 
 
 def with_dense_vectors(vectors: DataFrame, size: int) -> DataFrame:
     """Add `features`, the array<double> of `size` slots that the sparse vector stands for."""
-    amounts = F.col("amounts").cast("array<double>")
-    return vectors.withColumn("features", scatter(F.col("feature_indices"), amounts, size, F.lit(0.0)))
+    entries = F.arrays_zip("feature_indices", "amounts").cast("array<struct<index: int, value: double>>")
+    paired = vectors.withColumn("features", evaluated_once(entries))
+    return paired.withColumn("features", scatter(F.col("features"), size, F.lit(0.0)))

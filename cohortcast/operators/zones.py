@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.functions.arrays import evaluated_once
 from cohortcast.functions.clock import hour_histogram, shift_hour, true_local_time
 from cohortcast.operators.joins import join_skewed
 from cohortcast.operators.ordering import fill_from_group
@@ -20,47 +21,43 @@ NO_ZONE = "None"
 
 # Cell size in degrees. Rays run east, so flat cells keep the edge lists short.
 CELL_WIDTH = 8.0
-CELL_HEIGHT = 0.25
+CELL_HEIGHT = 0.125
+
+# Whether the ray going east from a point meets an edge that runs from (x1, y1) north to (x2, y2).
+_CROSSES = """
+    edge.y1 <= latitude AND latitude < edge.y2
+    AND (edge.x2 - edge.x1) * (latitude - edge.y1) > (longitude - edge.x1) * (edge.y2 - edge.y1)
+"""
 
 
 def zone_grid(polygons: DataFrame) -> DataFrame:
     """One row per grid cell (band, strip) with the `outlines` of the polygons that reach into it."""
-    rings = polygons.select("polygon_id", "zone_name", F.explode("rings").alias("ring"))
-    edges = rings.select("polygon_id", "zone_name", F.explode(_edges(F.col("ring"))).alias("edge"))
-    south, north = F.col("edge.south"), F.col("edge.north")
     bands = (
-        edges.where(south["lat"] < north["lat"])
-        .withColumn("band", F.explode(F.sequence(_band(south["lat"]), _band(north["lat"]))))
+        _edges(polygons)
+        .withColumn("band", F.explode(F.sequence(_band("y1"), _band("y2"))))
         .groupBy("polygon_id", "zone_name", "band")
         .agg(
-            F.min(F.least(south["lon"], north["lon"])).alias("west"),
-            F.max(F.greatest(south["lon"], north["lon"])).alias("east"),
-            F.collect_list("edge").alias("edges"),
+            F.min(F.least("x1", "x2")).alias("west"),
+            F.max(F.greatest("x1", "x2")).alias("east"),
+            F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"),
         )
     )
-    cells = bands.withColumn("strip", F.explode(F.sequence(_strip(F.col("west")), _strip(F.col("east")))))
-    outlines = F.collect_list(F.struct("zone_name", "edges"))
+    cells = bands.withColumn("strip", F.explode(F.sequence(_strip("west"), _strip("east"))))
+    outlines = F.collect_list(F.struct("zone_name", "west", "east", "edges"))
     return materialize(cells.groupBy("band", "strip").agg(outlines.alias("outlines")))
 
 
 def with_containing_zones(points: DataFrame, grid: DataFrame) -> DataFrame:
-    """Add `zones`, the distinct names of the zones that contain (longitude, latitude).
+    """Add `zones`, the name of the zone of each polygon that contains (longitude, latitude).
 
     Containment follows the even-odd rule over all rings, so holes are outside, and a point on a shared
     border belongs to the polygon east or north of it.
     """
-    longitude, latitude = F.col("longitude"), F.col("latitude")
-
-    def crosses(edge: Column) -> Column:
-        south, north = edge["south"], edge["north"]
-        edge_side = (north["lon"] - south["lon"]) * (latitude - south["lat"])
-        point_side = (longitude - south["lon"]) * (north["lat"] - south["lat"])
-        return (south["lat"] <= latitude) & (latitude < north["lat"]) & (edge_side > point_side)
-
-    containing = F.filter("outlines", lambda outline: F.size(F.filter(outline["edges"], crosses)) % 2 == 1)
-    zones = F.coalesce(F.array_distinct(containing["zone_name"]), F.array().cast("array<string>"))
-    in_cells = points.withColumns({"band": _band(latitude), "strip": _strip(longitude)})
-    return join_skewed(in_cells, grid, ["band", "strip"], "left").select(*points.columns, zones.alias("zones"))
+    is_inside = f"longitude >= it.west AND longitude < it.east AND size(filter(it.edges, edge -> {_CROSSES})) % 2 = 1"
+    zones = F.expr(f"coalesce(filter(outlines, it -> {is_inside}).zone_name, array())")
+    in_cells = points.withColumns({"band": _band("latitude"), "strip": _strip("longitude")})
+    joined = join_skewed(in_cells, grid, ["band", "strip"], "left")
+    return joined.select(*points.columns, evaluated_once(zones).alias("zones"))
 
 
 def with_own_zone(events: DataFrame, grid: DataFrame) -> DataFrame:
@@ -109,8 +106,8 @@ def local_hour_histograms(events: DataFrame, grid: DataFrame, offsets: DataFrame
     )
     first_offset = F.when(F.count("zone_order") > 0, F.min_by("offset_hours", "zone_order")).otherwise(0)
     per_device = hours.groupBy("device_id").agg(
-        hour_histogram(F.col("local_hour")).alias("placed"),
-        hour_histogram(F.col("logged_hour")).alias("borrowing"),
+        hour_histogram("local_hour").alias("placed"),
+        hour_histogram("logged_hour").alias("borrowing"),
         first_offset.cast("bigint").alias("first_offset"),
     )
 
@@ -120,27 +117,25 @@ def local_hour_histograms(events: DataFrame, grid: DataFrame, offsets: DataFrame
     return per_device.select("device_id", F.transform("placed", total).alias("hour_counts"))
 
 
-def _edges(ring: Column) -> Column:
-    """The edges of a ring, each from its south end to its north end so that ring direction cannot matter."""
-
-    def edge(vertex: Column, i: Column) -> Column:
-        following = F.get(ring, (i + 1) % F.size(ring))
-        rising = vertex["lat"] <= following["lat"]
-        south, north = F.when(rising, vertex).otherwise(following), F.when(rising, following).otherwise(vertex)
-        return F.struct(south.alias("south"), north.alias("north"))
-
-    return F.transform(ring, edge)
+def _edges(polygons: DataFrame) -> DataFrame:
+    """The edges that are not level, each from its south end to its north end so that ring direction cannot matter."""
+    rings = polygons.selectExpr("polygon_id", "zone_name", "explode(rings) AS ring")
+    following = "concat(slice(ring, 2, size(ring)), slice(ring, 1, 1))"
+    ends = "sort_array(array(struct(a.lat AS y, a.lon AS x), struct(b.lat AS y, b.lon AS x)))"
+    edges = rings.selectExpr("polygon_id", "zone_name", f"explode(zip_with(ring, {following}, (a, b) -> {ends})) AS ends")
+    return edges.where("ends[0].y < ends[1].y").selectExpr(
+        "polygon_id", "zone_name", "ends[0].x AS x1", "ends[0].y AS y1", "ends[1].x AS x2", "ends[1].y AS y2"
+    )
 
 
-def _band(latitude: Column) -> Column:
-    return _cell(latitude, 90.0, CELL_HEIGHT)
+def _band(latitude: str) -> Column:
+    return _cell(latitude, 90, CELL_HEIGHT)
 
 
-def _strip(longitude: Column) -> Column:
-    return _cell(longitude, 180.0, CELL_WIDTH)
+def _strip(longitude: str) -> Column:
+    return _cell(longitude, 180, CELL_WIDTH)
 
 
-def _cell(degrees: Column, limit: float, size: float) -> Column:
+def _cell(degrees: str, limit: int, size: float) -> Column:
     """Values beyond the limit share the outermost cell, which bounds the grid without losing them."""
-    clamped = F.when(degrees > limit, limit).when(degrees < -limit, -limit).otherwise(degrees)
-    return F.floor(clamped / size).cast("int")
+    return F.expr(f"int(floor(if(abs({degrees}) > {limit}, sign({degrees}) * {limit}, {degrees}) / {size}D))")

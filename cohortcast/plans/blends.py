@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.cohorts import CLASS_COLUMNS
-from cohortcast.functions.losses import add_up, all_present
+from cohortcast.functions.arrays import array_sum
+from cohortcast.functions.losses import class_probabilities
+from cohortcast.functions.nulls import all_present
 from cohortcast.operators.blending import leave_one_out_losses, mean_blend, mixture_weights
 from cohortcast.operators.devices import distinct_devices, labelled_devices
 from cohortcast.operators.joins import join_skewed
@@ -61,15 +63,14 @@ def write_submission_files(
         write_submission(test_scores.where(F.col("run_name") == run), path, single_file, gzip)
         return path
 
-    values = [F.col(name) for name in CLASS_COLUMNS]
     contents = (
         read_submissions(spark, map_concurrently(spark, write, names))
         .groupBy("file_no")
         .agg(
             F.count("*").alias("n_rows"),
             F.count_distinct("device_id").alias("n_devices"),
-            F.count_if(~all_present(values)).alias("n_incomplete"),
-            F.sum(add_up([F.coalesce(value, F.lit(0.0)) for value in values])).alias("prob_sum"),
+            F.count_if(~all_present(CLASS_COLUMNS)).alias("n_incomplete"),
+            F.sum(array_sum(F.array_compact(class_probabilities()))).alias("prob_sum"),
         )
     )
     files = small_table(

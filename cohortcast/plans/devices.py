@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.arrays import one_hot
 from cohortcast.operators.activity import device_activity
-from cohortcast.operators.apps import distinct_keys
+from cohortcast.operators.apps import app_sightings
 from cohortcast.operators.devices import (
     class_code,
     class_sizes,
@@ -16,7 +16,6 @@ from cohortcast.operators.devices import (
     labelled_devices,
     stack_splits,
 )
-from cohortcast.operators.joins import join_skewed
 from cohortcast.operators.ordering import first_rows
 from cohortcast.operators.splits import FOLD_SEED, HOLDOUT_SEED, with_holdout, with_stratified_folds
 from cohortcast.sources.schemas import FILE_ORDER
@@ -37,12 +36,10 @@ def device_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test devices with their handset and activity, to show what data each has for modelling."""
     tables = Tables(spark, data_dir)
     train = first_rows(tables.train.select(FILE_ORDER, "device_id", "grp"), "device_id", FILE_ORDER)
-    ever_active = F.bool_or("is_active").alias("is_active")
-    event_apps = tables.app_events.dropna(subset=["event_id", "app_id"]).groupBy("event_id", "app_id").agg(ever_active)
     app_counts = (
-        join_skewed(event_apps, distinct_keys(tables.events, "event_id", "device_id"), "event_id")
+        app_sightings(tables.events, tables.app_events, "is_active")
         .groupBy("device_id", "app_id")
-        .agg(ever_active)
+        .agg(F.bool_or("is_active").alias("is_active"))
         .groupBy("device_id")
         .agg(F.count("*").alias("n_apps"), F.count_if("is_active").alias("n_active_apps"))
     )

@@ -10,7 +10,7 @@ from cohortcast.operators.activity import device_activity
 from cohortcast.operators.apps import app_sightings, complete_rows, device_apps, with_labels
 from cohortcast.operators.devices import labelled_devices
 from cohortcast.operators.selection import anova_scores
-from cohortcast.operators.tokens import APP, BRAND, LABEL, MODEL
+from cohortcast.operators.tokens import APP, BRAND, LABEL, MODEL, app_features
 from cohortcast.plans.features import device_tokens, label_event_counts
 from cohortcast.sources.tables import Tables
 from cohortcast.workspace import materialize
@@ -25,16 +25,12 @@ QUANTILE_ACCURACY = 2_000
 def approx_matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated rows, columns and filled cells of the token matrix, per family and for 'all'.
 
-    Label tokens go into the sketches as they fan out, which saves the shuffle that would make them distinct.
+    Tokens go into the sketches as they fan out, which saves the shuffle that would make them distinct.
     """
     tables = Tables(spark, data_dir)
-    apps = device_apps(tables.events, tables.app_events)
-    cells = (
-        device_tokens(tables, (BRAND, MODEL))
-        .select("device_id", token_family(F.col("feature")).alias("family"), F.xxhash64("feature").alias("feature"))
-        .union(apps.select("device_id", F.lit(APP), F.xxhash64(F.lit(APP), "app_id")))
-        .union(with_labels(apps, tables.app_labels).select("device_id", F.lit(LABEL), F.xxhash64(F.lit(LABEL), "label_id")))
-    )
+    apps = with_labels(device_apps(tables.events, tables.app_events), tables.app_labels)
+    tokens = device_tokens(tables, (BRAND, MODEL)).drop("amount").union(apps.select("device_id", F.explode(app_features())))
+    cells = tokens.withColumn("family", token_family(F.col("feature")))
     counted = {"n_devices": ["device_id"], "n_features": ["feature"], "n_cells": ["device_id", "feature"]}
     sketches = cells.groupBy("family").agg(*[_sketch(*columns).alias(name) for name, columns in counted.items()])
     with_total = sketches.withColumn("family", F.explode(F.array("family", F.lit("all"))))
@@ -46,7 +42,8 @@ def approx_token_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     sightings = app_sightings(complete_rows(tables.events), tables.app_events)
     apps = sightings.groupBy("app_id").agg(_sketch("device_id").alias("devices"))
-    labels = with_labels(apps, tables.app_labels).groupBy(token(LABEL, F.col("label_id")))
+    per_label = with_labels(apps, tables.app_labels).select(F.explode("labels").alias("label_id"), "devices")
+    labels = per_label.groupBy(token(LABEL, F.col("label_id")))
     return apps.select(
         token(APP, F.col("app_id")).alias("feature"), F.hll_sketch_estimate("devices").alias("n_devices")
     ).union(labels.agg(_merged_estimate("devices")))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortcast.cohorts import CLASS_COLUMNS, N_CLASSES
-from cohortcast.functions.losses import CLASS_CLIP, binary_cross_entropy, clip, log_loss, top_class
+from cohortcast.functions.losses import CLASS_CLIP, binary_cross_entropy, class_probabilities, clip, log_loss, top_class
 from cohortcast.operators.apps import complete_rows, distinct_keys
 from cohortcast.operators.blending import row_count, row_mean, with_targets
 from cohortcast.operators.devices import labelled_devices
@@ -18,7 +18,7 @@ def log_loss_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log loss and accuracy of each run, over its complete rows of labelled devices."""
     rows = _scored_rows(Tables(spark, data_dir), "left")
     scored = F.col("loss").isNotNull()
-    hit = (top_class(_probabilities()) == F.col("label")).cast("int")
+    hit = (top_class(class_probabilities()) == F.col("label")).cast("int")
     return rows.groupBy("run_name").agg(
         row_count(scored).alias("n_scored"),
         row_count(~scored).alias("n_skipped"),
@@ -58,7 +58,7 @@ def multitask_loss_by_run(
         rows.groupBy("run_name")
         .agg(
             F.sum("n_rows").alias("n_scored"),
-            row_mean(log_loss(_probabilities(), F.col("label"))).alias("class_loss"),
+            row_mean(log_loss(class_probabilities(), F.col("label"))).alias("class_loss"),
             row_mean(binary_cross_entropy(F.col("p_male"), F.col("gender_code"))).alias("gender_loss"),
             row_mean((F.col("predicted_log_age") - F.col("log_age")) ** 2).alias("age_loss"),
         )
@@ -99,11 +99,7 @@ def cross_validate_prior(spark: SparkSession, data_dir: str, n_folds: int = 7) -
     )
 
 
-def _probabilities() -> list[Column]:
-    return [F.col(name) for name in CLASS_COLUMNS]
-
-
 def _scored_rows(tables: Tables, how: str) -> DataFrame:
     scores = tables.scores.select("run_name", "device_id", *CLASS_COLUMNS)
     rows = with_targets(scores, labelled_devices(tables.train), how)
-    return rows.withColumn("loss", log_loss(_probabilities(), F.col("label")))
+    return rows.withColumn("loss", log_loss(class_probabilities(), F.col("label")))

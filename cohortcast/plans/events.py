@@ -53,7 +53,10 @@ def locate_point_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     position = ["longitude", "latitude"]
     points = complete_rows(tables.events.select(position)).groupBy(position).agg(F.count("*").alias("n_events"))
     return with_containing_zones(points, zone_grid(tables.polygons)).select(
-        *position, F.array_min("zones").alias("zone_name"), F.size("zones").alias("n_zones"), "n_events"
+        *position,
+        F.array_min("zones").alias("zone_name"),
+        F.size(F.array_distinct("zones")).alias("n_zones"),
+        "n_events",
     )
 
 

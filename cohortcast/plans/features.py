@@ -38,7 +38,7 @@ from cohortcast.operators.tokens import (
     usage_tokens,
 )
 from cohortcast.operators.zones import local_hour_histograms, zone_grid
-from cohortcast.session import map_concurrently
+from cohortcast.session import map_concurrently, run_concurrently
 from cohortcast.sources.tables import Tables
 from cohortcast.workspace import materialize, output_folder
 
@@ -100,8 +100,9 @@ def dense_features(
     """One numeric row per train and test device, stored as two wide tables with the same feature columns."""
     tables = Tables(spark, data_dir)
     labelled = labelled_devices(tables.train)
-    coded = labelled.select("device_id", class_code(list(class_sizes(labelled))).alias("class_code"))
-    devices = stack_splits(coded, tables.test).join(code_phones(tables.phones).devices, "device_id", "left")
+    sizes, phones = run_concurrently(spark, lambda: class_sizes(labelled), lambda: code_phones(tables.phones))
+    coded = labelled.select("device_id", class_code(list(sizes)).alias("class_code"))
+    devices = stack_splits(coded, tables.test).join(phones.devices, "device_id", "left")
     profiles = dense_profiles(devices, tables.events, tables.app_events, tables.app_labels, unused_label)
     profiles = replace(profiles, frame=materialize(profiles.frame))
 

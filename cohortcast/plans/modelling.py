@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.cohorts import N_CLASSES
 from cohortcast.functions.losses import log_loss
 from cohortcast.functions.text import token_family
 from cohortcast.models.binning import Bins
@@ -123,8 +122,7 @@ def publish_predictions(scored: DataFrame, preset: Preset, output: Tables, *deta
     """Measure the held-out log loss of `probs` and write the test predictions to a file named by it."""
     held_out = F.col("fold").eqNullSafe(HELD_OUT_FOLD).alias("held_out")
     predictions = materialize(scored.select("device_id", "split", "grp", *details, held_out, "probs", "label"))
-    loss = log_loss([F.col("probs")[slot] for slot in range(N_CLASSES)], F.col("label"))
-    valid_loss = predictions.where("held_out").agg(F.avg(loss)).first()[0]
+    valid_loss = predictions.where("held_out").agg(F.avg(log_loss(F.col("probs"), F.col("label")))).first()[0]
     write_test_predictions(predictions, output, submission_name(preset.name, valid_loss))
     return predictions.drop("label").withColumn("valid_loss", F.lit(valid_loss).cast("double"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortcast.functions.arrays import array_sum
 from cohortcast.operators.apps import device_apps, distinct_keys, tagged_event_counts
 from cohortcast.operators.devices import class_sizes, labelled_devices
 from cohortcast.operators.joins import join_skewed
@@ -24,7 +25,7 @@ def category_reach_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
         "label_id",
     )
     return (
-        tagged_event_counts(tables.events, tables.app_events, app_categories, "category")
+        tagged_event_counts(tables.events, tables.app_events, materialize(app_categories), "category")
         .join(labelled, "device_id")
         .groupBy("grp", "category")
         .agg(F.count("*").alias("n_devices"), F.sum("n_events").alias("n_events"))
@@ -38,7 +39,7 @@ def local_hour_profile_by_class(spark: SparkSession, data_dir: str) -> DataFrame
     devices = (
         local_hour_histograms(tables.events, zone_grid(tables.polygons), tables.offsets)
         .join(labelled_devices(tables.train), "device_id")
-        .withColumn("n_used", F.aggregate("hour_counts", F.lit(0).cast("bigint"), lambda a, b: a + b))
+        .withColumn("n_used", array_sum(F.col("hour_counts")))
         .where(F.col("n_used") > 0)
     )
     hours = devices.select("grp", "n_used", F.posexplode("hour_counts").alias("local_hour", "n"))

@@ -88,8 +88,8 @@ class KeyedTable:
             versions = versions.join(only.select(self.keys), self.keys, "left_semi")
         names = self.changes.schema.names
         precedence = F.col(self.keep_lowest) if self.keep_lowest else -F.col(BATCH)
-        winner = F.min_by(F.struct(*[name for name in names if name not in self.keys]), precedence)
-        current = versions.groupBy(self.keys).agg(winner.alias("_row")).select(*self.keys, "_row.*").select(names)
+        winners = [F.min_by(name, precedence).alias(name) for name in names if name not in self.keys]
+        current = versions.groupBy(self.keys).agg(*winners).select(names)
         return current if self.removed is None else current.where(~self.removed)
 
     def _last_snapshot(self, before: int | None = None) -> int | None:

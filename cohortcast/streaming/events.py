@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions.clock import hour_start
-from cohortcast.functions.text import token
 from cohortcast.operators.activity import device_activity
-from cohortcast.operators.apps import complete_rows, distinct_keys
-from cohortcast.operators.joins import join_skewed
-from cohortcast.operators.tokens import APP, LABEL, hour_slot_tokens
+from cohortcast.operators.apps import complete_rows, with_labels
+from cohortcast.operators.tokens import app_features, hour_slot_tokens
 from cohortcast.operators.zones import NO_ZONE, local_hour_histograms, with_own_zone, zone_grid
 from cohortcast.sources.batched_tables import KeyedTable
 from cohortcast.sources.schemas import FILE_ORDER
@@ -69,11 +67,6 @@ def maintain_app_tokens(
     """
     sightings = complete_rows(events).select("event_id", "device_id", "ts").dropDuplicates()
     apps = complete_rows(app_events.select("event_id", "app_id")).dropDuplicates()
-    label_tokens = materialize(
-        distinct_keys(app_labels, "app_id", "label_id")
-        .groupBy("app_id")
-        .agg(F.collect_list(token(LABEL, F.col("label_id"))).alias("labels"))
-    )
     table = KeyedTable(
         events.sparkSession,
         f"{output_dir}/table",
@@ -83,9 +76,9 @@ def maintain_app_tokens(
     )
 
     def store(matches: DataFrame, batch: int) -> None:
-        pairs = matches.groupBy("device_id", "app_id").agg(F.min("ts").alias("ts"))
-        features = F.array_append(F.coalesce("labels", F.array()), token(APP, F.col("app_id")))
-        tokens = join_skewed(materialize(pairs), label_tokens, "app_id", "left").withColumn("feature", F.explode(features))
+        pairs = materialize(matches.groupBy("device_id", "app_id").agg(F.min("ts").alias("ts")))
+        by_device = with_labels(pairs, app_labels).repartition("device_id")
+        tokens = by_device.withColumn("feature", F.explode(app_features()))
         table.upsert(batch, tokens.groupBy(table.keys).agg(F.min("ts").alias("first_ts")))
 
     query = start_batches(sightings.join(apps, "event_id"), "append", store, output_dir, interval)
