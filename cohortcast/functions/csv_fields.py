@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
-# The only accepted spellings of each type.
+# The only accepted spellings of numbers and times.
 _SPELLINGS = {
     "int": r"-?[0-9]++",
     "bigint": r"-?[0-9]++",
     "double": r"-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?",
-    "boolean": r"[01]",
     "timestamp_ntz": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]",
 }
 
@@ -39,6 +38,8 @@ def parse_field(text: Column, sql_type: str) -> Column:
     """`text` as a value of `sql_type`; null if it is misspelled or out of range."""
     if sql_type == "string":
         return text
+    if sql_type == "boolean":
+        return F.when(text.isin("0", "1"), text == "1")
     return F.when(text.rlike(rf"\A{_SPELLINGS[sql_type]}\z"), text.try_cast(sql_type))
 
 

@@ -45,11 +45,14 @@ class Block(NamedTuple):
     key: np.ndarray
 
 
-def count_blocks(examples: Examples, n_fits: int = 1, worthwhile: int = 1) -> int:
-    """As many blocks as bound their size, or up to `worthwhile` if the fits would otherwise leave cores idle."""
+def count_blocks(examples: Examples, n_fits: int = 1, worthwhile: int = 1, least_cells: int = 0) -> int:
+    """As many blocks as bound their size, or up to `worthwhile` if the fits would otherwise leave cores idle.
+
+    A model whose blocks each return a large result can raise that bound to `least_cells`.
+    """
     spark = examples.frame.sparkSession
     cells = examples.total("n_entries") + N_CLASSES * examples.total("n_rows")
-    needed = math.ceil(cells / int(spark.conf.get(BLOCK_CELLS_SETTING, str(BLOCK_CELLS))))
+    needed = math.ceil(cells / max(least_cells, int(spark.conf.get(BLOCK_CELLS_SETTING, str(BLOCK_CELLS)))))
     return max(1, needed, min(worthwhile, spark.sparkContext.defaultParallelism // n_fits))
 
 

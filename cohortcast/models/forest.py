@@ -16,10 +16,11 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.cohorts import N_CLASSES
+from cohortcast.functions.arrays import array_sum, evaluated_once
 from cohortcast.models.binning import N_BINS
 from cohortcast.models.blocks import Block, cached_blocks, count_blocks, in_lanes
 from cohortcast.models.examples import Examples
@@ -96,19 +97,19 @@ class Forest:
         return self.groves.agg(F.sum("n_trees")).first()[0] or 0
 
     def transform(self, vectors: DataFrame) -> DataFrame:
-        """Add `probs`, gathering the votes of one bounded portion of the forest per pass over `vectors`."""
-        voted = vectors.withColumn("probs", F.array_repeat(F.lit(0.0), N_CLASSES))
+        """Add `probs`, gathering the votes of one bounded portion of the forest per pass over `vectors`.
+
+        One more vote is spread evenly over the classes, so that a class no tree voted for is not called impossible.
+        """
+        voted = vectors.withColumn("probs", F.array_repeat(F.lit(1 / N_CLASSES), N_CLASSES))
         for first, last in self._portions():
             stored = self.groves.where(F.col("grove_id").between(first, last)).select("grove_id", "grove").toArrow()
             portion = _Portion(stored.sort_by("grove_id")["grove"].to_pylist(), self.n_features)
             total = F.zip_with("probs", "_votes", lambda a, b: a + b)
             voted = voted.withColumn("_votes", predicted(voted, portion)).withColumn("probs", total)
             voted = materialize(voted.drop("_votes"))
-
-        def shares(n_votes: Column) -> Column:
-            return F.transform("probs", lambda votes: F.coalesce(F.try_divide(votes, n_votes), F.lit(1 / N_CLASSES)))
-
-        return voted.withColumn("probs", F.aggregate("probs", F.lit(0.0), lambda a, b: a + b, shares))
+        counted = voted.withColumn("_votes", evaluated_once(array_sum(F.col("probs"))))
+        return counted.withColumn("probs", F.transform("probs", lambda votes: votes / F.col("_votes"))).drop("_votes")
 
     def _portions(self) -> list[tuple[int, int]]:
         portions, room = [], 0

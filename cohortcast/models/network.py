@@ -6,6 +6,7 @@ the resulting weights and optimizer moments by block size (McDonald, Hall and Ma
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -14,7 +15,8 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import RDD, Broadcast
 
-from cohortcast.models.blocks import Block, add_up_blocks, cached_blocks, count_blocks
+from cohortcast.cohorts import N_CLASSES
+from cohortcast.models.blocks import MAX_COLLECTED_BYTES, Block, add_up_blocks, cached_blocks, count_blocks
 from cohortcast.models.examples import Examples
 from cohortcast.models.layers import (
     TOKEN_WEIGHTS,
@@ -29,18 +31,24 @@ from cohortcast.models.layers import (
 from cohortcast.models.sparse import SparseRows
 from cohortcast.models.training import Fit, Trial, has_stalled, mean_of
 
+logger = logging.getLogger(__name__)
+
 # Nadam's decay rates for the gradient's mean and square, and its guard against division by zero.
 MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-8
 
-# Averaging divides an epoch's progress by the number of blocks, so idle cores alone justify no smaller ones.
-MIN_BLOCK_ROWS = 4_096
-
+MAX_NETWORKS_AT_ONCE = 24
 SCORING_BATCH = 256
 
+_LOSSES = "losses"
+
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """`loss_weights` weigh class, gender and age. `patience` watches their total on the validation devices."""
+    """`loss_weights` weigh class, gender and age. `patience` watches their total on the validation devices.
+
+    Averaging divides an epoch's progress by the number of blocks, so idle cores alone justify no blocks smaller
+    than `min_block_rows`.
+    """
 
     hidden_units: tuple[int, ...] = (512, 512)
     dropout_percent: int = 50
@@ -50,6 +58,7 @@ class NetworkSettings:
     patience: int | None = 2
     loss_weights: tuple[float, float, float] = (1.0, 1.0, 1.0)
     seed: int = 0
+    min_block_rows: int = 4_096
     min_devices: int = 1
     max_columns: int = 1 << 16
 
@@ -81,50 +90,44 @@ class NetworkFit(Fit):
     start_loss: float | None = None
 
 
-class _Progress(NamedTuple):
-    """What blocks learnt in an epoch. Steps and stacks are multiplied by `n_rows`, ready to be added."""
-
-    n_rows: int
-    steps: int
-    losses: np.ndarray
-    stacks: dict[str, np.ndarray]
-
-
 def train_network(
     examples: Examples,
     trial: Trial,
     resume_from: NetworkModel | None = None,
     on_improved: Callable[[NetworkModel], None] | None = None,
+    n_fits: int = 1,
 ) -> NetworkFit:
     """Train until the total validation loss stalls, and keep the epoch with the lowest validation class loss.
 
-    `on_improved` is called with each model that becomes the one to keep.
+    `on_improved` is called with each model that becomes the one to keep. `n_fits` networks share the cluster.
     """
     settings = trial.settings
     fit = NetworkFit(resume_from or _untrained(examples, trial))
-    weights = fit.model.weights
-    worthwhile = examples.total("n_rows") // max(MIN_BLOCK_ROWS, 8 * settings.batch_size)
-    n_blocks = count_blocks(examples, worthwhile=worthwhile)
+    weights, n_training = fit.model.weights, examples.total("n_rows", trial.fold)
     validated = trial.validates and examples.fold_size(trial.fold) > 0
+    state_bytes = _state_bytes(examples, settings)
+    worthwhile = examples.total("n_rows") // max(settings.min_block_rows, 8 * settings.batch_size)
+    n_blocks = count_blocks(examples, n_fits, worthwhile, least_cells=state_bytes // 8)
     with cached_blocks(examples, n_blocks) as blocks:
-        shared_weights, moments, steps = blocks.context.broadcast(weights), {}, 0
+        shared_weights, moments = blocks.context.broadcast(weights), {}
         if resume_from and validated:
             fit.start_loss = _validate(blocks, shared_weights, trial)[0]
         for epoch in range(1, settings.max_epochs + 1):
             shared_moments = blocks.context.broadcast(moments)
-            learnt = blocks.flatMap(partial(_train_block, shared_weights, shared_moments, steps, epoch, trial))
-            total = add_up_blocks(learnt, n_blocks, _merge, 3 * sum(part.nbytes for part in weights.values())).get(0)
+            train = partial(_train_block, shared_weights, shared_moments, trial, epoch, n_training)
+            stacks = add_up_blocks(blocks.flatMap(train), n_blocks, np.add, state_bytes)
             shared_moments.destroy()
             train_loss = None
-            if total:
-                weights = {name: stack[0] / total.n_rows for name, stack in total.stacks.items()}
-                moments = {name: stack[1:] / total.n_rows for name, stack in total.stacks.items()}
-                steps, train_loss = round(total.steps / total.n_rows), _mean_losses(total.losses, settings)[-1]
+            if stacks:
+                train_loss = _mean_losses(stacks.pop(_LOSSES), settings)[-1]
+                weights = {name: stack[0] for name, stack in stacks.items()}
+                moments = {name: stack[1:] for name, stack in stacks.items()}
                 shared_weights.destroy()
                 shared_weights = blocks.context.broadcast(weights)
 
             losses = _validate(blocks, shared_weights, trial) if validated else [None] * 4
             fit.history.append(EpochLoss(epoch, train_loss, *losses))
+            logger.info("%s", fit.history[-1])
             if fit.best_round == epoch:
                 fit.model = NetworkModel(weights)
                 if on_improved:
@@ -135,6 +138,17 @@ def train_network(
     return fit
 
 
+def networks_at_once(examples: Examples, settings: NetworkSettings) -> int:
+    """How many such networks may train side by side, given that each collects its state after every epoch."""
+    return max(1, min(MAX_NETWORKS_AT_ONCE, 2 * MAX_COLLECTED_BYTES // _state_bytes(examples, settings)))
+
+
+def _state_bytes(examples: Examples, settings: NetworkSettings) -> int:
+    """About the size of the weights and their two moments, in single precision."""
+    sizes = [examples.width, *settings.hidden_units, N_CLASSES]
+    return 3 * 4 * sum(fan_in * fan_out for fan_in, fan_out in zip(sizes, sizes[1:]))
+
+
 def _untrained(examples: Examples, trial: Trial) -> NetworkModel:
     """A network whose three outputs start at the base rates of the training devices."""
     men, with_gender = (examples.total(name, trial.fold) for name in ("gender_code", "n_gender_code"))
@@ -153,8 +167,9 @@ def _mini_batch(block: Block, rows: np.ndarray, dtype: type) -> tuple[Inputs, Ta
 
 
 def _train_block(
-    shared_weights: Broadcast, shared_moments: Broadcast, steps: int, epoch: int, trial: Trial, block: Block
-) -> Iterator[tuple[int, _Progress]]:
+    shared_weights: Broadcast, shared_moments: Broadcast, trial: Trial, epoch: int, n_training: int, block: Block
+) -> Iterator[tuple[str, np.ndarray]]:
+    """The block's loss sums, and its stacks of weights and moments scaled by its share of the training devices."""
     settings, training = trial.settings, np.flatnonzero(block.fold != trial.fold)
     if not len(training):
         return
@@ -163,21 +178,21 @@ def _train_block(
         stack[0], stack[1:] = shared_weights.value[name], shared_moments.value.get(name, 0)
     weights = {name: stack[0] for name, stack in stacks.items()}
     random = np.random.default_rng([settings.seed, epoch, abs(int(block.key[0]))])
-    losses = np.zeros((3, 2))
-    for rows in _batches(random.permutation(training), settings.batch_size):
+    batches, losses = _batches(random.permutation(training), settings.batch_size), np.zeros((3, 2))
+    for step, rows in enumerate(batches, (epoch - 1) * len(batches) + 1):
         inputs, targets = _mini_batch(block, rows, np.float32)
         result = forward(weights, inputs, settings.dropout_percent / 100, random)
         losses += task_loss_sums(result, targets)
-        steps += 1
         for name, gradient in gradients(weights, result, targets, settings.loss_weights).items():
             if name == TOKEN_WEIGHTS:
                 touched = stacks[name].take(inputs.columns, axis=1)
-                stacks[name][:, inputs.columns] = nadam_step(touched, gradient, steps, settings.learning_rate)
+                stacks[name][:, inputs.columns] = nadam_step(touched, gradient, step, settings.learning_rate)
             else:
-                nadam_step(stacks[name], gradient, steps, settings.learning_rate)
-    for stack in stacks.values():
-        stack *= len(training)
-    yield 0, _Progress(len(training), steps * len(training), losses, stacks)
+                nadam_step(stacks[name], gradient, step, settings.learning_rate)
+    yield _LOSSES, losses
+    for name, stack in stacks.items():
+        stack *= len(training) / n_training
+        yield name, stack
 
 
 def nadam_step(stack: np.ndarray, gradient: np.ndarray, step: int, learning_rate: float) -> np.ndarray:
@@ -194,11 +209,6 @@ def nadam_step(stack: np.ndarray, gradient: np.ndarray, step: int, learning_rate
     return stack
 
 
-def _merge(left: _Progress, right: _Progress) -> _Progress:
-    stacks = {name: values + right.stacks[name] for name, values in left.stacks.items()}
-    return _Progress(left.n_rows + right.n_rows, left.steps + right.steps, left.losses + right.losses, stacks)
-
-
 def _validate(blocks: RDD, shared_weights: Broadcast, trial: Trial) -> list[float]:
     def measure(block: Block) -> tuple[int, np.ndarray]:
         sums = np.zeros((3, 2))

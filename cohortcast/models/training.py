@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
@@ -11,6 +12,8 @@ import numpy as np
 from cohortcast.functions.losses import CLASS_CLIP
 from cohortcast.operators.selection import NO_FOLD
 
+logger = logging.getLogger(__name__)
+
 
 class Trial(NamedTuple):
     """One model to fit: its settings, the fold it must not train on, and whether that fold `validates` it."""
@@ -46,6 +49,7 @@ class Fit:
     def record(self, sums: np.ndarray) -> None:
         """Add a round to the history, from the result of `loss_sums`."""
         self.history.append(RoundLoss(len(self.history) + 1, *[mean_of(*side) for side in sums]))
+        logger.info("%s", self.history[-1])
 
     def is_done(self, max_rounds: int, patience: int | None) -> bool:
         return len(self.history) >= max_rounds or has_stalled([entry.valid_loss for entry in self.history], patience)

@@ -41,18 +41,22 @@ def with_labels(apps: DataFrame, app_labels: DataFrame) -> DataFrame:
     return labelled.withColumn("labels", F.coalesce("labels", F.array()))
 
 
-def tagged_event_counts(events: DataFrame, app_events: DataFrame, app_tags: DataFrame, tag: str) -> DataFrame:
-    """(device_id, `tag`, n_events): the device's distinct events at which an app with that tag was in use.
+def event_tag_sets(event_apps: DataFrame, app_tags: DataFrame, tag: str) -> DataFrame:
+    """Per event_id, the set of its apps' tags, which the number of tags bounds.
 
-    `app_tags` maps app_id to the column `tag`, such as a label or a category name. App rows fan out to tags only
-    after their shuffle, and shrink at once to one set per event, which the number of tags bounds.
+    `app_tags` maps app_id to the column `tag`, such as a label or a category name.
     """
-    tags = distinct_keys(app_tags, "app_id", tag)
+    tagged = join_skewed(event_apps, distinct_keys(app_tags, "app_id", tag), "app_id")
+    return tagged.groupBy("event_id").agg(F.collect_set(tag).alias(tag))
+
 
-    def tag_sets(apps: DataFrame) -> DataFrame:
-        return join_skewed(apps, tags, "app_id").groupBy("event_id").agg(F.collect_set(tag).alias(tag))
+def tagged_event_counts(events: DataFrame, app_events: DataFrame, app_tags: DataFrame, tag: str) -> DataFrame:
+    """(device_id, `tag`, n_events): the device's distinct events at which an app with that tag was in use.
 
-    shown = join_logs(_listed_apps(active_rows(app_events)), _event_devices(events), "event_id", tag_sets)
+    App rows fan out to tags only after their shuffle, and shrink at once to one set per event.
+    """
+    in_use = _listed_apps(active_rows(app_events))
+    shown = join_logs(in_use, _event_devices(events), "event_id", lambda apps: event_tag_sets(apps, app_tags, tag))
     return shown.withColumn(tag, F.explode(tag)).groupBy("device_id", tag).agg(F.count("*").alias("n_events"))
 
 

@@ -99,7 +99,7 @@ def mixture_weights(scores: DataFrame, labelled: DataFrame, iterations: int) ->
 
     def mixed(weights: list[float]) -> DataFrame:
         terms = f"zip_with(q, array({', '.join(f'{weight}D' for weight in weights)}), (q, weight) -> q * weight)"
-        return devices.selectExpr(f"{terms} AS terms").selectExpr("terms", "aggregate(terms, 0D, (a, b) -> a + b) AS blend")
+        return devices.selectExpr(f"{terms} AS terms", f"aggregate({terms}, 0D, (a, b) -> a + b) AS blend")
 
     weights = [1 / len(runs) for _ in runs]
     mean_shares = sql_array(f"avg(terms[{slot}] / blend)" for slot in range(len(runs)))

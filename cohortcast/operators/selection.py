@@ -102,7 +102,7 @@ def _class_sums(tokens: DataFrame, labelled: DataFrame, sizes: dict[int, list[in
     """Sums of amounts per feature, fold and class. Tokens of other devices leave a row of nulls."""
     amount = F.col("amount").cast("double")
     by_own_fold = (
-        tokens.join(labelled.select("device_id", class_index(F.col("grp")).alias("label"), "own_fold"), "device_id", "left")
+        tokens.join(labelled.withColumn("label", class_index(F.col("grp"))), "device_id", "left")
         .groupBy("feature", "label", "own_fold")
         .agg(
             F.struct(

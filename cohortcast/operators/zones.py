@@ -122,7 +122,7 @@ def _edges(polygons: DataFrame) -> DataFrame:
     rings = polygons.selectExpr("polygon_id", "zone_name", "explode(rings) AS ring")
     following = "concat(slice(ring, 2, size(ring)), slice(ring, 1, 1))"
     ends = "sort_array(array(struct(a.lat AS y, a.lon AS x), struct(b.lat AS y, b.lon AS x)))"
-    edges = rings.selectExpr("polygon_id", "zone_name", f"explode(zip_with(ring, {following}, (a, b) -> {ends})) AS ends")
+    edges = rings.withColumn("ends", F.expr(f"explode(zip_with(ring, {following}, (a, b) -> {ends}))"))
     return edges.where("ends[0].y < ends[1].y").selectExpr(
         "polygon_id", "zone_name", "ends[0].x AS x1", "ends[0].y AS y1", "ends[1].x AS x2", "ends[1].y AS y2"
     )

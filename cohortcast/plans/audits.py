@@ -78,7 +78,8 @@ def class_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "conflicting_repeat": claim != F.col("first_claim"),
     }
     found = F.array_compact(F.array(*[F.when(condition, name) for name, condition in problems.items()]))
-    return join_skewed(train, first, "device_id", "left").select(FILE_ORDER, "device_id", F.explode(found).alias("problem"))
+    compared = join_skewed(train, first, "device_id", "left")
+    return compared.select(FILE_ORDER, "device_id", F.explode(found).alias("problem"))
 
 
 def zone_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +107,7 @@ def train_test_token_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     roles = (
         stack_splits(labelled_devices(tables.train), tables.test)
         .groupBy("device_id")
-        .agg(F.bool_or(F.col("split") == "train").alias("in_train"), F.bool_or(F.col("split") == "test").alias("in_test"))
+        .agg(*[F.bool_or(F.col("split") == split).alias(f"in_{split}") for split in ("train", "test")])
     )
     tokens = materialize(device_tokens(tables).drop("amount").join(roles, "device_id", "left").fillna(False))
     features = (

@@ -29,7 +29,8 @@ def approx_matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     apps = with_labels(device_apps(tables.events, tables.app_events), tables.app_labels)
-    tokens = device_tokens(tables, (BRAND, MODEL)).drop("amount").union(apps.select("device_id", F.explode(app_features())))
+    usage = apps.select("device_id", F.explode(app_features()))
+    tokens = device_tokens(tables, (BRAND, MODEL)).drop("amount").union(usage)
     cells = tokens.withColumn("family", token_family(F.col("feature")))
     counted = {"n_devices": ["device_id"], "n_features": ["feature"], "n_cells": ["device_id", "feature"]}
     sketches = cells.groupBy("family").agg(*[_sketch(*columns).alias(name) for name, columns in counted.items()])

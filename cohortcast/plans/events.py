@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.functions.clock import hour_name
+from cohortcast.functions.clock import HOURS, hour_name
 from cohortcast.operators.activity import busiest_device, device_activity, with_device_activity
 from cohortcast.operators.apps import complete_rows
 from cohortcast.operators.zones import (
@@ -39,6 +39,13 @@ def device_hour_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return device_activity(Tables(spark, data_dir).events, "hour_counts", "n_untimed")
 
 
+def device_hour_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged device's event count, mean position and events per hour, in the columns hour00 to hour23."""
+    figures = ["counts", "mean_longitude", "mean_latitude"]
+    activity = device_activity(Tables(spark, data_dir).events, *figures, "hour_counts")
+    return activity.selectExpr("device_id", *figures, *[f"hour_counts[{hour}] AS hour{hour:02d}" for hour in HOURS])
+
+
 def events_with_device_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its device's event count, mean position and count for the event's hour."""
     figures = ["counts", "mean_longitude", "mean_latitude"]

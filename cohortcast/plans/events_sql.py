@@ -16,6 +16,12 @@ SELECT device_id, [{_HOUR_COUNTS}] AS hour_counts, count(*) - count(ts) AS n_unt
 FROM device_events WHERE device_id IS NOT NULL GROUP BY device_id
 """
 
+DEVICE_HOUR_PIVOT = f"""
+SELECT device_id, count(event_id) AS counts, avg(longitude) AS mean_longitude, avg(latitude) AS mean_latitude,
+       {", ".join(f"count(*) FILTER (hour(ts) = {hour}) AS hour{hour:02d}" for hour in range(24))}
+FROM device_events WHERE device_id IS NOT NULL GROUP BY device_id
+"""
+
 EVENTS_WITH_DEVICE_STATS = """
 SELECT src_pos, event_id, device_id,
        if(device_id IS NULL, NULL, count(event_id) OVER device) AS counts,

@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.functions.text import token, token_family
-from cohortcast.operators.apps import complete_rows, device_apps, distinct_keys, label_counts
+from cohortcast.operators.apps import (
+    active_rows,
+    complete_rows,
+    device_apps,
+    distinct_keys,
+    event_tag_sets,
+    label_counts,
+)
 from cohortcast.operators.dense import MISSING, dense_profiles
 from cohortcast.operators.devices import (
     class_code,
@@ -51,21 +58,27 @@ DENSE_TABLES = {"train": "train_features", "test": "test_features"}
 
 
 def device_tokens(
-    tables: Tables, families: Sequence[str] = STANDARD_FAMILIES, localized: DataFrame | None = None
+    tables: Tables,
+    families: Sequence[str] = STANDARD_FAMILIES,
+    localized: DataFrame | None = None,
+    handsets: DataFrame | None = None,
 ) -> DataFrame:
     """(device_id, feature, amount) for the chosen families, reading only the tables that these need.
 
-    Handset tokens go to the train and test devices; app, label and hour tokens to any device in the log.
-    Hours come from `localized` events if given, and otherwise from the raw log.
+    Handset tokens go to the train and test devices, unless other `handsets` are given. App, label and hour tokens go
+    to any device in the log. Hours come from `localized` events if given, and otherwise from the raw log.
     """
     if not families or set(families) - set(FAMILIES):
         raise ValueError(f"families must be some of {FAMILIES}, not {tuple(families)}")
     parts = []
     if handset_families := [family for family in HANDSET_FAMILIES if family in families]:
-        handsets = distinct_devices(tables.train, tables.test).join(first_phones(tables.phones), "device_id", "left")
+        if handsets is None:
+            listed = distinct_devices(tables.train, tables.test)
+            handsets = listed.join(first_phones(tables.phones), "device_id", "left")
         parts.append(handset_tokens(handsets, handset_families))
     if APP in families or LABEL in families:
-        usage = usage_tokens(device_apps(tables.events, tables.app_events), tables.app_labels if LABEL in families else None)
+        apps = device_apps(tables.events, tables.app_events)
+        usage = usage_tokens(apps, tables.app_labels if LABEL in families else None)
         parts.append(usage if APP in families else usage.where(token_family(F.col("feature")) == LABEL))
     if LOCAL_HOUR in families and localized is not None:
         parts.append(count_tokens(localized, "device_id", LOCAL_HOUR, F.col("local_hour")))
@@ -123,6 +136,14 @@ def label_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("device_id", "label_id", token("cat", F.col("label_id")).alias("feature"), "n_events")
 
 
+def event_label_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels in use at each event id, once however many of its active apps carry them."""
+    tables = Tables(spark, data_dir)
+    apps = distinct_keys(active_rows(tables.app_events), "event_id", "app_id").repartition("event_id")
+    shown = event_tag_sets(apps, tables.app_labels, "label_id").withColumn("label_id", F.explode("label_id"))
+    return shown.withColumn("feature", token("cat", F.col("label_id")))
+
+
 def event_token_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete event that lists apps, with the bag of its apps and the bag of their labels."""
     tables = Tables(spark, data_dir)

@@ -42,6 +42,8 @@ SELECT DISTINCT event_id, label_id FROM app_events JOIN app_labels USING (app_id
 WHERE is_active AND event_id IS NOT NULL AND label_id IS NOT NULL
 """
 
+EVENT_LABEL_PRESENCE = f"SELECT event_id, label_id, 'cat:' || label_id AS feature FROM ({ACTIVE_LABELS})"
+
 LABEL_EVENT_COUNTS = f"""
 SELECT device_id, label_id, 'cat:' || label_id AS feature, count(DISTINCT event_id) AS n_events
 FROM device_events JOIN ({ACTIVE_LABELS}) USING (event_id) WHERE device_id IS NOT NULL GROUP BY device_id, label_id

@@ -15,6 +15,7 @@ from cohortcast.models.training import Trial
 from cohortcast.operators.devices import class_code, class_sizes, first_phones, labelled_devices
 from cohortcast.operators.selection import NO_FOLD
 from cohortcast.operators.tokens import BRAND, MODEL, handset_tokens
+from cohortcast.plans.features import device_tokens
 from cohortcast.plans.modelling import fold_vocabularies, labelled_in_folds, token_examples, train_on_tokens
 from cohortcast.plans.presets import LINEAR_PHONE, NETWORK_PHONE, Preset
 from cohortcast.sources.tables import Tables, small_table
@@ -36,21 +37,15 @@ def save_handset_model(
     labelled = materialize(labelled_in_folds(tables, None).join(first_phones(tables.phones), "device_id", "left"))
     tokens = handset_tokens(labelled, preset.families)
     (vocabulary,) = fold_vocabularies(tokens, labelled, preset, [NO_FOLD])
-    (fit,) = train_on_tokens(token_examples(labelled, tokens, vocabulary), [Trial(preset.settings)])
+    (fit,) = train_on_tokens([(token_examples(labelled, tokens, vocabulary), Trial(preset.settings))])
     classifier = TokenClassifier(fit.model, vocabulary, preset.families)
     ModelStore(spark, model_dir).save(classifier)
     return classifier
 
 
-def score_handsets(classifier: TokenClassifier, handsets: DataFrame) -> DataFrame:
-    """Add n_known and probs to rows of distinct device_id, phone_brand and device_model."""
-    return classifier.transform(handsets, handset_tokens(handsets, classifier.families))
-
-
 def score_saved_model(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
-    """Score every device that has a handset row, with nothing but a saved handset model."""
-    scored = score_handsets(ModelStore(spark, model_dir).load(), first_phones(Tables(spark, data_dir).phones))
-    return scored.select("device_id", "n_known", "probs")
+    """Score every device that has a handset row with any saved token model. No training data is read."""
+    return _score_known_devices(ModelStore(spark, model_dir).load(), Tables(spark, data_dir))
 
 
 def saved_model_scoring(
@@ -59,7 +54,7 @@ def saved_model_scoring(
     """Train and save the handset network, and score all known devices both with it and with the loaded copy."""
     model_dir = f"{output_folder(spark, output_dir)}/{preset.name}_model"
     trained = save_handset_model(spark, data_dir, model_dir, preset)
-    before = score_handsets(trained, first_phones(Tables(spark, data_dir).phones))
+    before = _score_known_devices(trained, Tables(spark, data_dir))
     return (
         score_saved_model(spark, data_dir, model_dir)
         .join(before.select("device_id", F.col("probs").alias("trained_probs")), "device_id")
@@ -111,3 +106,9 @@ def l1_softmax_weights(spark: SparkSession, data_dir: str, l1_penalty: float = 1
         for feature, weight in zip(features, of_class)
     ]
     return small_table(spark, rows, schema)
+
+
+def _score_known_devices(classifier: TokenClassifier, tables: Tables) -> DataFrame:
+    handsets = first_phones(tables.phones)
+    tokens = device_tokens(tables, classifier.families, handsets=handsets)
+    return classifier.transform(handsets.select("device_id"), materialize(tokens))

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.functions.text import replace_literals
-from cohortcast.operators.merging import HandsetTable
 from cohortcast.operators.joins import join_skewed
+from cohortcast.operators.merging import HandsetTable
 from cohortcast.operators.ordering import number_rows
 from cohortcast.session import map_concurrently
 from cohortcast.sources.csv_files import stage_source_csv
@@ -116,7 +116,9 @@ def merge_phone_delivery(
     handsets = HandsetTable(spark, f"{output_folder(spark, output_dir)}/handsets")
     handsets.merge(0, tables.phones, FILE_ORDER)
     records = typed_records(check_lines(tables.csv_lines), PHONES)
-    offered = materialize(records.groupBy(PHONES.columns).agg(F.min("line_id").alias("line_id"), F.count("*").alias("n")))
+    offered = materialize(
+        records.groupBy(PHONES.columns).agg(F.min("line_id").alias("line_id"), F.count("*").alias("n"))
+    )
     handsets.merge(delivery, offered, "line_id")
 
     merged = handsets.read()
@@ -143,7 +145,7 @@ def _profile_columns(records: DataFrame, table: SourceTable) -> DataFrame:
             F.count("*").alias("n_rows"),
             F.count_if(F.col(field.name).isNull()).alias("n_nulls"),
             F.count_distinct(field.name).alias("n_distinct"),
-            F.count_if(F.length(field.name) > field.max_length if field.max_length else F.lit(False)).alias("n_too_long"),
+            F.count_if(F.length(field.name) > F.lit(field.max_length)).alias("n_too_long"),
         )
         for field in table.fields
     ]

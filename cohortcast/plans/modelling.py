@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from cohortcast.models.binning import Bins
 from cohortcast.models.boosting import BoostingSettings, train_boosted
 from cohortcast.models.examples import Examples
 from cohortcast.models.linear import LinearSettings, train_linear
-from cohortcast.models.network import NetworkSettings, train_network
+from cohortcast.models.network import NetworkSettings, networks_at_once, train_network
+from cohortcast.models.storage import ModelStore
 from cohortcast.models.training import Fit, Trial
 from cohortcast.operators.dense import assemble_features
 from cohortcast.operators.devices import labelled_devices, stack_splits
@@ -24,7 +26,7 @@ from cohortcast.operators.vectors import Vocabulary, with_vectors
 from cohortcast.plans.events import localize_events
 from cohortcast.plans.features import DENSE_TABLES, TOKENS, dense_features, device_tokens
 from cohortcast.plans.presets import Folds, Holdout, Preset
-from cohortcast.session import map_concurrently
+from cohortcast.session import map_concurrently, run_concurrently
 from cohortcast.sources.submissions import class_columns, submission_name, write_submission
 from cohortcast.sources.tables import Tables, small_table
 from cohortcast.workspace import materialize
@@ -44,13 +46,22 @@ def labelled_in_folds(tables: Tables, validation: Holdout | Folds | None) -> Dat
     return drawn.withColumn("fold", F.when(F.col("held_out"), HELD_OUT_FOLD).otherwise(1)).drop("held_out")
 
 
-def stored_tokens(tables: Tables, preset: Preset, output: Tables, features_dir: str | None = None) -> DataFrame:
-    """The preset's families of the token table in `features_dir`, or else of one that is first stored in `output`."""
-    if features_dir is not None:
-        tokens = Tables(tables.spark, features_dir).read(TOKENS)
-        return tokens.where(token_family(F.col("feature")).isin(*preset.families))
-    localized = localize_events(tables.spark, tables.folder, output.folder) if LOCAL_HOUR in preset.families else None
-    return output.write(TOKENS, device_tokens(tables, preset.families, localized))
+def labelled_and_tokens(
+    tables: Tables, preset: Preset, output: Tables, features_dir: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The labelled devices in their folds, and the preset's families of the stored token table.
+
+    That table is the one in `features_dir`, or else one that is first built and stored in `output`.
+    """
+    spark = tables.spark
+
+    def stored_tokens() -> DataFrame:
+        if features_dir is not None:
+            return Tables(spark, features_dir).read(TOKENS).where(token_family(F.col("feature")).isin(*preset.families))
+        localized = localize_events(spark, tables.folder, output.folder) if LOCAL_HOUR in preset.families else None
+        return output.write(TOKENS, device_tokens(tables, preset.families, localized))
+
+    return tuple(run_concurrently(spark, lambda: labelled_in_folds(tables, preset.validation), stored_tokens))
 
 
 def fold_vocabularies(tokens: DataFrame, labelled: DataFrame, preset: Preset, folds: Sequence[int]) -> list[Vocabulary]:
@@ -71,9 +82,11 @@ def token_examples(devices: DataFrame, tokens: DataFrame, vocabulary: Vocabulary
     return Examples.store(with_vectors(devices, tokens, vocabulary), vocabulary.size)
 
 
-def holdout_examples(tables: Tables, tokens: DataFrame, preset: Preset) -> tuple[Examples, Vocabulary]:
+def holdout_examples(
+    tables: Tables, preset: Preset, output: Tables, features_dir: str | None = None
+) -> tuple[Examples, Vocabulary]:
     """Token vectors of the train and test devices, for a model that holds out HELD_OUT_FOLD."""
-    labelled = labelled_in_folds(tables, preset.validation)
+    labelled, tokens = labelled_and_tokens(tables, preset, output, features_dir)
     (vocabulary,) = fold_vocabularies(tokens, labelled, preset, [HELD_OUT_FOLD])
     return token_examples(stack_splits(labelled, tables.test), tokens, vocabulary), vocabulary
 
@@ -92,16 +105,21 @@ def fold_examples(
     return map_concurrently(tokens.sparkSession, build, vocabularies)
 
 
-def train_on_tokens(examples: Examples, trials: Sequence[Trial]) -> list[Fit]:
-    """Fit trials of one kind of token model."""
-    match trials[0].settings:
-        case LinearSettings():
-            return train_linear(examples, trials)
-        case BoostingSettings():
-            return train_boosted(examples, trials)
-        case NetworkSettings():
-            return [train_network(examples, trial) for trial in trials]
-    raise ValueError(f"{type(trials[0].settings).__name__} does not describe a token model")
+def train_on_tokens(cases: Sequence[tuple[Examples, Trial]]) -> list[Fit]:
+    """Fit token models of one kind. Neighbouring linear or boosted trials on the same examples share their passes."""
+    examples, (settings, *_) = cases[0]
+    if isinstance(settings, NetworkSettings):
+        at_once = min(len(cases), networks_at_once(examples, settings))
+        spark = examples.frame.sparkSession
+        return map_concurrently(spark, lambda case: train_network(*case, n_fits=at_once), cases, at_once)
+    train = {LinearSettings: train_linear, BoostingSettings: train_boosted}.get(type(settings))
+    if train is None:
+        raise ValueError(f"{type(settings).__name__} does not describe a token model")
+    fits = []
+    for _, group in groupby(cases, key=lambda case: id(case[0])):
+        shared, trials = zip(*group)
+        fits += train(shared[0], trials)
+    return fits
 
 
 def dense_examples(tables: Tables, preset: Preset, output: Tables, features_dir: str | None) -> Examples:
@@ -111,8 +129,12 @@ def dense_examples(tables: Tables, preset: Preset, output: Tables, features_dir:
     features = Tables(tables.spark, features_dir or output.folder)
     train, test = features.read(DENSE_TABLES["train"]), features.read(DENSE_TABLES["test"])
     known = assemble_features(train)
-    bins = Bins.fit(known, n_features=len(test.columns) - 1)
-    vectors = labelled_in_folds(tables, preset.validation).join(bins.transform(known), "device_id")
+    bins, labelled = run_concurrently(
+        tables.spark,
+        lambda: Bins.fit(known, n_features=len(test.columns) - 1),
+        lambda: labelled_in_folds(tables, preset.validation),
+    )
+    vectors = labelled.join(bins.transform(known), "device_id")
     unknown = bins.transform(assemble_features(test)).withColumn("split", F.lit("test"))
     both = vectors.withColumn("split", F.lit("train")).unionByName(unknown, allowMissingColumns=True)
     return Examples.store(both, bins.width)
@@ -131,6 +153,10 @@ def write_test_predictions(predictions: DataFrame, output: Tables, name: str) ->
     write_submission(class_columns(predictions.where(F.col("split") == "test")), f"{output.folder}/{name}")
 
 
+def model_store(output: Tables, name: str) -> ModelStore:
+    return ModelStore(output.spark, f"{output.folder}/{name}_model")
+
+
 def record_history(fit: Fit, preset: Preset, output: Tables) -> None:
     """Store the training and validation log loss of every round."""
     history = small_table(output.spark, fit.history, "round_no int, train_loss double, valid_loss double")

@@ -41,11 +41,12 @@ class Preset:
     refit_rounds: int | None = None
 
     def with_settings(self, **changes) -> Preset:
-        """This preset with some model settings changed. A setting that the model lacks is refused."""
+        """This preset with model settings or keep_percent changed. A setting that the model lacks is refused."""
+        keep_percent = changes.pop("keep_percent", self.keep_percent)
         known = [setting.name for setting in fields(self.settings)]
         if unknown := sorted(set(changes) - set(known)):
             raise ValueError(f"{type(self.settings).__name__} has no {', '.join(unknown)}; it has {', '.join(known)}")
-        return replace(self, settings=replace(self.settings, **changes))
+        return replace(self, settings=replace(self.settings, **changes), keep_percent=keep_percent)
 
 
 FOREST_DENSE = Preset("forest_dense", ForestSettings(n_trees=2_000, max_depth=30), Holdout(75))
@@ -113,3 +114,22 @@ NETWORK_FOLDS = Preset(
     Folds(7),
     keep_percent=27,
 )
+
+PRESETS = {
+    preset.name: preset
+    for preset in (
+        FOREST_DENSE,
+        BOOSTED_DENSE,
+        BOOSTED_TOKENS,
+        BOOSTED_FOLDS,
+        LINEAR_TOKENS,
+        LINEAR_PHONE,
+        LINEAR_FOLDS,
+        NETWORK_APPS,
+        NETWORK_LABELS,
+        NETWORK_HOURS,
+        NETWORK_LABELS_HOURS,
+        NETWORK_PHONE,
+        NETWORK_FOLDS,
+    )
+}

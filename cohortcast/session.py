@@ -19,7 +19,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Training runs one short job per round, and a TCP hop to the Python worker adds 40 ms to each.
+    # Training runs hundreds of short jobs, and reaching the Python worker over TCP delays each of them.
     "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams never drop late rows, so their state has to live off the heap.
@@ -29,8 +29,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-MAX_CONCURRENT_JOBS = 8
-
 _shipping_lock = threading.Lock()
 
 
@@ -59,9 +57,11 @@ def ship_package(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(str(archive))
 
 
-def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
+) -> list[Result]:
     """Run `action` on every item from its own thread, so that independent Spark jobs share the cluster."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 

@@ -1,31 +1,51 @@
-"""Headed CSV files of the source tables."""
+"""Headed CSV files, with declared or inferred schemas."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType, TimestampNTZType, TimestampType
 
-from cohortcast.functions.csv_fields import is_mistyped, parse_field
+from cohortcast.functions.csv_fields import parse_field
 from cohortcast.operators.joins import join_skewed
 from cohortcast.operators.ordering import ROW_BITS, number_rows
-from cohortcast.sources.schemas import FILE_ORDER, SourceTable
+from cohortcast.sources.schemas import FILE_ORDER, ID_COLUMNS, SourceTable
 from cohortcast.workspace import materialize
 
 # RFC 4180 with a header: inner quotes are doubled and white space is data.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
 # The fault of a record that has too few or too many fields.
 WRONG_FIELD_COUNT = "(field count)"
 
 
+def write_csv(frame: DataFrame, path: str) -> None:
+    """Write any table into a new folder as headed CSV, with arrays as JSON."""
+    columns = [F.to_json(frame[name]).alias(name) if "<" in kind else frame[name] for name, kind in frame.dtypes]
+    frame.select(columns).write.options(**CSV_DIALECT, timestampNTZFormat=TIME_FORMAT).csv(path)
+
+
+def read_inferred_csv(spark: SparkSession, paths: Sequence[str], text_columns: Sequence[str] = ID_COLUMNS) -> DataFrame:
+    """Headed CSV files with types inferred from all rows. `text_columns` are read as text, leading zeros and all."""
+    options = {**CSV_DIALECT, "timestampFormat": TIME_FORMAT, "timestampNTZFormat": TIME_FORMAT, "mode": "FAILFAST"}
+    schema = StructType()
+    for field in spark.read.options(**options, inferSchema=True).csv(list(paths)).schema:
+        inferred = TimestampNTZType() if field.dataType == TimestampType() else field.dataType
+        schema.add(field.name, StringType() if field.name in text_columns else inferred)
+    return spark.read.schema(schema).options(**options, enforceSchema=False).csv(list(paths))
+
+
 def write_source_csv(frame: DataFrame, table: SourceTable, path: str) -> None:
     """Export a source table in its file order, with booleans as 0 and 1.
 
     Every field is quoted, so that a row of nulls or of white space does not look like a blank line.
     """
-    if table.ordered:
-        frame = frame.orderBy(FILE_ORDER)
-    values = [F.col(field.name).cast("int" if field.sql_type == "boolean" else field.sql_type) for field in table.fields]
+    frame = (frame.orderBy(FILE_ORDER) if table.ordered else frame).select(table.columns)
+    values = [frame[name].cast("int") if kind == "boolean" else frame[name] for name, kind in frame.dtypes]
     texts = frame.select(*[F.coalesce(value.cast("string"), F.lit("")) for value in values]).toDF(*table.columns)
     texts.write.options(**CSV_DIALECT, quoteAll=True).csv(path)
 
@@ -40,16 +60,20 @@ def stage_source_csv(spark: SparkSession, table: SourceTable, path: str, multili
     reader = spark.read.schema(text_schema).options(**CSV_DIALECT, columnNameOfCorruptRecord="_malformed")
     if multiline:
         reader = reader.options(multiLine=True, lineSep="\n")
-    faults = [F.when(is_mistyped(F.col(field.name), field.sql_type), field.name) for field in table.fields]
-    columns = [
-        *[parse_field(F.col(field.name), field.sql_type).alias(field.name) for field in table.fields],
-        F.coalesce(F.when(F.col("_malformed").isNotNull(), WRONG_FIELD_COUNT), *faults).alias("fault"),
+    place = [
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_row"),
     ]
-    if not table.ordered:
-        return materialize(reader.csv(path).select(columns))
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split")
-    staged = materialize(reader.csv(path).select(*columns, split, F.monotonically_increasing_id().alias("_row")))
-    return _with_file_order(staged).select(FILE_ORDER, *table.columns, "fault")
+    parsed = reader.csv(path).select(
+        *[parse_field(F.col(field.name), field.sql_type).alias(field.name) for field in table.fields],
+        F.struct(*[F.col(name).isNotNull().alias(name) for name in [*table.columns, "_malformed"]]).alias("_given"),
+        *(place if table.ordered else []),
+    )
+    given = F.col("_given")
+    mistyped = [F.when(given[name] & F.col(name).isNull(), name) for name in table.columns]
+    fault = F.coalesce(F.when(given["_malformed"], WRONG_FIELD_COUNT), *mistyped)
+    staged = materialize(parsed.withColumn("fault", fault).drop("_given"))
+    return _with_file_order(staged).select(FILE_ORDER, *table.columns, "fault") if table.ordered else staged
 
 
 def _with_file_order(staged: DataFrame) -> DataFrame:

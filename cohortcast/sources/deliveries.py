@@ -11,16 +11,13 @@ from pyspark.sql import functions as F
 from cohortcast.functions.arrays import evaluated_once
 from cohortcast.functions.csv_fields import is_mistyped, parse_field, split_fields
 from cohortcast.operators.ordering import first_rows
-from cohortcast.sources.schemas import SOURCE_TABLES, SourceTable
+from cohortcast.sources.schemas import ID_COLUMNS, SOURCE_TABLES, SourceTable
 
 LOADED = "loaded"
 SKIPPED = "skipped"
 
 LINE_KEYS = ("line_id", "file_name", "line_no")
 
-# Ids look like numbers, but their leading zeros matter.
-ID_COLUMNS = ("device_id", "app_id")
-
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add each line's `fields`, its `outcome` and, where one column is at fault, its `column_name`.
@@ -60,9 +57,11 @@ def infer_column_types(lines: DataFrame, text_columns: tuple[str, ...] = ID_COLU
     keys = ["file_name", "width", "position"]
 
     def cells(frame: DataFrame, name: str) -> DataFrame:
-        return frame.select("file_name", F.size("fields").alias("width"), F.posexplode("fields").alias("position", name))
+        numbered = F.posexplode("fields").alias("position", name)
+        return frame.select("file_name", F.size("fields").alias("width"), numbered)
 
-    headers = first_rows(split.where(F.col("line_no") == 1).select("file_name", "line_id", "fields"), "file_name", "line_id")
+    first_lines = split.where(F.col("line_no") == 1).select("file_name", "line_id", "fields")
+    headers = first_rows(first_lines, "file_name", "line_id")
     value = F.col("value")
     profiles = (
         cells(split.where(~_is_skipped()), "value")
@@ -102,8 +101,10 @@ def _record_verdict(table: SourceTable) -> Column:
     verdict = verdict.when(F.size("fields") != len(table.fields), _verdict("field_count"))
     for position, field in enumerate(table.fields):
         if field.sql_type != "string":
-            verdict = verdict.when(is_mistyped(F.get("fields", position), field.sql_type), _verdict("bad_type", field.name))
+            mistyped = is_mistyped(F.get("fields", position), field.sql_type)
+            verdict = verdict.when(mistyped, _verdict("bad_type", field.name))
     for position, field in enumerate(table.fields):
         if field.max_length:
-            verdict = verdict.when(F.length(F.get("fields", position)) > field.max_length, _verdict("too_long", field.name))
+            too_long = F.length(F.get("fields", position)) > field.max_length
+            verdict = verdict.when(too_long, _verdict("too_long", field.name))
     return verdict.otherwise(_verdict(LOADED))

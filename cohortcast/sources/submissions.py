@@ -20,7 +20,8 @@ _UNUSED_NULL_MARKER = "\x00"
 
 def submission_name(run: str, loss: float | None = None) -> str:
     """`submission_<run>_<loss>_<minute>`, with the run escaped so that it cannot leave its folder."""
-    parts = ["submission", quote(run, safe=" "), None if loss is None else f"{loss:.6f}", f"{datetime.now():%Y-%m-%d-%H-%M}"]
+    minute = f"{datetime.now():%Y-%m-%d-%H-%M}"
+    parts = ["submission", quote(run, safe=" "), None if loss is None else f"{loss:.6f}", minute]
     return "_".join(part for part in parts if part is not None)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.session import map_concurrently
@@ -30,7 +30,8 @@ def ingest_csv_lines(lines: DataFrame, output_dir: str, interval: str | None = N
         try:
             outcomes = batch_lines.select(_destination()).distinct().collect()
             routed = _route(batch_lines)
-            map_concurrently(spark, lambda name: tables[name].write(batch, routed[name]), [name for (name,) in outcomes])
+            names = [name for (name,) in outcomes]
+            map_concurrently(spark, lambda name: tables[name].write(batch, routed[name]), names)
         finally:
             batch_lines.unpersist()
 
@@ -42,13 +43,15 @@ def ingest_csv_lines(lines: DataFrame, output_dir: str, interval: str | None = N
         ]
         by_outcome = reduce(DataFrame.union, stored).groupBy("table_name", "outcome")
         return by_outcome.agg(
-            F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id"), F.max("line_id").alias("last_line_id")
+            F.count("*").alias("n_lines"),
+            F.min("line_id").alias("first_line_id"),
+            F.max("line_id").alias("last_line_id"),
         )
 
     return RunningStream(start_batches(checked, "append", store, output_dir, interval), count_stored)
 
 
-def _destination():
+def _destination() -> Column:
     outcome = F.col("outcome")
     return F.when(outcome == LOADED, F.col("table_name")).when(outcome == SKIPPED, SKIPPED).otherwise(QUARANTINE)
 

@@ -109,7 +109,12 @@ CSV_FILES = {
         "d1,Other,Phone",
         ",Acme,A",
     ],
-    ("gender_age_train", "train.csv"): ["device_id,g,age,group", "x,M,2147483648,M39+", "x,male,30,M29-31 or so", "x,F,1e2,"],
+    ("gender_age_train", "train.csv"): [
+        "device_id,g,age,group",
+        "x,M,2147483648,M39+",
+        "x,male,30,M29-31 or so",
+        "x,F,1e2,",
+    ],
     ("gender_age_test", "test.csv"): ["device_id", '""', " ", "a,b"],
     ("weather", "weather.csv"): ["day,rain", "1,99999999999999999999", '2,"', ""],
 }
@@ -125,6 +130,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         return values[0] if chance.random() < hot_share else chance.choice(values)
 
     devices = [f"d{no}" for no in range(60)] + ["123", "0123", "-5", "D1", "d1 ", "", 'x,"y']
+    active, with_phone = devices[:45] + devices[60:], devices[:55] + devices[60:]
     apps = [f"a{no}" for no in range(30)] + ["", "nan", "a 1", "\U0001f4f1", "～"]
     labels, event_ids = [10, 2, 30, -1, 100, 7, 8, 2**40], [*range(150), 2**40]
     # Two weeks in which both Europe and America leave daylight saving time.
@@ -132,7 +138,7 @@ def odd_tables() -> dict[str, list[tuple]]:
     times += [datetime(2021, 11, 7, 1, 30), datetime(2021, 3, 14, 2, 30)]
 
     events = [
-        (pick(event_ids, hot_share=0.05), pick(devices[:45] + devices[60:], hot_share=0.3), pick(times), *pick(POSITIONS, 0))
+        (pick(event_ids, hot_share=0.05), pick(active, hot_share=0.3), pick(times), *pick(POSITIONS, 0))
         for _ in range(300)
     ]
     events += [*events[:20], (None,) * 5, (1, "d2", times[0], 0.0, 0.0), (1, "d2", times[0], -0.0, 0.0)]
@@ -143,7 +149,8 @@ def odd_tables() -> dict[str, list[tuple]]:
     people = [(c.gender, age, c.name) for c in COHORTS[1:] for age in (c.min_age or 1, c.max_age or 121)]
     people += [("m", 30, "M29-31"), ("F", 30, "M29-31"), ("M", 0, "M22-"), ("F", 44, "F43+ "), (None, None, "F43+")]
     train = [(pick(devices[:38] + devices[50:], hot_share=0.1), *(pick(people) or (None,) * 3)) for _ in range(110)]
-    phones = [(pick(devices[:55] + devices[60:], hot_share=0.2), pick(TEXTS, hot_share=0.3), pick(TEXTS)) for _ in range(120)]
+    phones = [(pick(with_phone, hot_share=0.2), pick(TEXTS, hot_share=0.3), pick(TEXTS)) for _ in range(120)]
+    categories = [*TEXTS, None, "Acme", 'a,, "b" ,c', "two\nlines\r\n\\"]
 
     def score_row(run: str) -> tuple:
         probs = [pick([0.0, 1.0, 0.25, 1e-14, chance.random(), chance.random()], 0.01) for _ in CLASS_NAMES]
@@ -164,7 +171,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "device_events": in_file_order(events),
         "app_events": [*app_events, (None,) * 4],
         "app_labels": [(pick(apps[:25] + apps[30:]), pick(labels, hot_share=0.3)) for _ in range(90)],
-        "label_categories": [(pick(labels[:-1]), name) for name in [*TEXTS, None, "Acme", 'a,, "b" ,c', "two\nlines\r\n\\"]],
+        "label_categories": [(pick(labels[:-1]), name) for name in categories],
         "phone_brand_device_model": in_file_order(phones),
         "gender_age_train": in_file_order(train),
         "gender_age_test": [(pick(devices[30:]),) for _ in range(40)] + [(None,), (" ",), ("device_id",)],
