@@ -112,8 +112,7 @@ def add_up_blocks(
     while n_groups > collectable:
         n_groups = math.ceil(n_groups / FAN_IN)
         coarser = grouped.map(lambda pair: ((pair[0][0], pair[0][1] // FAN_IN), pair[1]))
-        n_tasks = max(n_groups, min(partials.getNumPartitions(), partials.context.defaultParallelism))
-        grouped = coarser.reduceByKey(merge, n_tasks)
+        grouped = coarser.reduceByKey(merge, min(FAN_IN * n_groups, max(n_groups, partials.context.defaultParallelism)))
     if finish:
         grouped = grouped.map(lambda pair: (pair[0], finish(pair[0][0], pair[1])))
 

@@ -24,11 +24,14 @@ from cohortcast.functions.arrays import array_sum, evaluated_once
 from cohortcast.models.binning import N_BINS
 from cohortcast.models.blocks import Block, cached_blocks, count_blocks, in_lanes
 from cohortcast.models.examples import Examples
-from cohortcast.models.scoring import predicted
+from cohortcast.models.scoring import Scorer
 from cohortcast.models.sparse import SparseRows, best_per_run, run_starts, suffix_sums, sum_by
 from cohortcast.models.training import Trial
 from cohortcast.workspace import materialize
 
+# Blocks may be up to this many times their usual size before more trees are grown than were asked for.
+MAX_BLOCK_STRETCH = 16
+
 # Trees are grown side by side, as a grove, until they hold about this many rows between them.
 GROVE_ROWS = 32_768
 
@@ -104,10 +107,12 @@ class Forest:
         voted = vectors.withColumn("probs", F.array_repeat(F.lit(1 / N_CLASSES), N_CLASSES))
         for first, last in self._portions():
             stored = self.groves.where(F.col("grove_id").between(first, last)).select("grove_id", "grove").toArrow()
-            portion = _Portion(stored.sort_by("grove_id")["grove"].to_pylist(), self.n_features)
+            groves = stored.sort_by("grove_id")["grove"].to_pylist()
+            scorer = Scorer(vectors.sparkSession, _Portion(groves, self.n_features))
             total = F.zip_with("probs", "_votes", lambda a, b: a + b)
-            voted = voted.withColumn("_votes", predicted(voted, portion)).withColumn("probs", total)
+            voted = voted.withColumn("_votes", scorer.column(voted)).withColumn("probs", total)
             voted = materialize(voted.drop("_votes"))
+            scorer.release()
         counted = voted.withColumn("_votes", evaluated_once(array_sum(F.col("probs"))))
         return counted.withColumn("probs", F.transform("probs", lambda votes: votes / F.col("_votes"))).drop("_votes")
 
@@ -137,7 +142,8 @@ class _Portion(NamedTuple):
 def train_forest(examples: Examples, trial: Trial) -> Forest:
     """Grow a forest on the labelled devices outside the trial's fold."""
     training = examples.outside(trial.fold)
-    n_blocks, n_features = count_blocks(training), examples.width // N_BINS
+    usual, n_features = count_blocks(training), examples.width // N_BINS
+    n_blocks = max(min(usual, trial.settings.n_trees), math.ceil(usual / MAX_BLOCK_STRETCH))
     n_trees = max(trial.settings.n_trees, n_blocks)
     with cached_blocks(training, n_blocks) as blocks:
         lanes = in_lanes(blocks, list(range(0, n_trees, n_blocks)))

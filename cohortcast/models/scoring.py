@@ -6,7 +6,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.cohorts import N_CLASSES
@@ -19,14 +19,27 @@ class Model(Protocol):
         """Devices x classes."""
 
 
-def predicted(vectors: DataFrame, model: Model) -> Column:
-    """The model's twelve values for each row of `vectors`. Its settings bound its size, so it is broadcast."""
-    ship_package(vectors.sparkSession)
-    shared = vectors.sparkSession.sparkContext.broadcast(model)
+class Scorer:
+    """A model on the executors. Its settings bound its size, so it is broadcast."""
+
+    def __init__(self, spark: SparkSession, model: Model):
+        ship_package(spark)
+        self._shared = spark.sparkContext.broadcast(model)
+
+    def column(self, vectors: DataFrame) -> Column:
+        """The model's twelve values for each row of `vectors`."""
+        shared = self._shared
+
+        def predict(*vector: pa.Array) -> pa.Array:
+            values = shared.value.predict(SparseRows.from_arrow(*vector))
+            return pa.ListArray.from_arrays(np.arange(0, values.size + 1, N_CLASSES, dtype=np.int32), values.ravel())
 
-    def predict(*vector: pa.Array) -> pa.Array:
-        values = shared.value.predict(SparseRows.from_arrow(*vector))
-        return pa.ListArray.from_arrays(np.arange(0, values.size + 1, N_CLASSES, dtype=np.int32), values.ravel())
+        inputs = [name for name in ("feature_indices", "amounts") if name in vectors.columns]
+        return F.arrow_udf(predict, "array<double>")(*inputs)
 
-    inputs = [name for name in ("feature_indices", "amounts") if name in vectors.columns]
-    return F.arrow_udf(predict, "array<double>")(*inputs)
+    def release(self) -> None:
+        self._shared.destroy()
+
+
+def predicted(vectors: DataFrame, model: Model) -> Column:
+    return Scorer(vectors.sparkSession, model).column(vectors)

@@ -7,16 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.nulls import all_present
 from cohortcast.operators.joins import join_logs, join_skewed
-
-
-def complete_rows(frame: DataFrame) -> DataFrame:
-    """The rows without any null."""
-    return frame.where(all_present(frame.columns))
-
-
-def distinct_keys(frame: DataFrame, *columns: str) -> DataFrame:
-    """The distinct combinations of `columns` that hold no null."""
-    return complete_rows(frame.select(*columns)).distinct()
+from cohortcast.operators.rows import complete_rows, distinct_keys
 
 
 def active_rows(app_events: DataFrame) -> DataFrame:

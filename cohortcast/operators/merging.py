@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.operators.apps import distinct_keys, label_counts
+from cohortcast.operators.apps import label_counts
 from cohortcast.operators.ordering import first_rows
+from cohortcast.operators.rows import distinct_keys
 from cohortcast.sources.batched_tables import BATCH, AppendTable, KeyedTable
 from cohortcast.sources.schemas import PHONES
 

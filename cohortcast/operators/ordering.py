@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions.arrays import long_array
-from cohortcast.operators.joins import join_skewed
 from cohortcast.workspace import materialize
 
 # `monotonically_increasing_id` counts rows in its low bits and puts the partition above them.
@@ -70,13 +69,6 @@ def first_rows(frame: DataFrame, key: str, order: str, *aggregates: Column) -> D
     return grouped.select(key, "_row.*", *grouped.columns[2:])
 
 
-def fill_from_group(frame: DataFrame, key: str, column: str, order: str, into: str) -> DataFrame:
-    """Add `into`: `column` where it is known, else the key's first known value. Null keys borrow nothing."""
-    known = frame.select(key, order, F.col(column).alias(into)).dropna()
-    first = known.groupBy(key).agg(F.min_by(into, order).alias(into))
-    return join_skewed(frame, first, key, "left").select(*frame.columns, F.coalesce(column, into).alias(into))
-
-
 def ordinal_dictionary(frame: DataFrame, column: str, code: str) -> DataFrame:
     """The distinct non-null values of `column`, numbered from 0 in sorted order as the int column `code`."""
     values = frame.select(column).dropna().distinct()

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from cohortcast.functions.arrays import evaluated_once
 from cohortcast.functions.clock import hour_histogram, shift_hour, true_local_time
 from cohortcast.operators.joins import join_skewed
-from cohortcast.operators.ordering import fill_from_group
+from cohortcast.operators.ordering import first_rows
+from cohortcast.operators.rows import complete_rows
 from cohortcast.sources.schemas import FILE_ORDER
 from cohortcast.workspace import materialize
 
@@ -67,8 +68,11 @@ def with_own_zone(events: DataFrame, grid: DataFrame) -> DataFrame:
 
 def with_timezone(events: DataFrame, grid: DataFrame) -> DataFrame:
     """Add `own_zone` and `timezone`, which falls back on the device's first own zone and then on 'None'."""
-    filled = fill_from_group(with_own_zone(events, grid), "device_id", "own_zone", FILE_ORDER, into="timezone")
-    return filled.withColumn("timezone", F.coalesce("timezone", F.lit(NO_ZONE)))
+    located = complete_rows(with_own_zone(events, grid).select("device_id", FILE_ORDER, "own_zone"))
+    first_zones = first_rows(located, "device_id", FILE_ORDER).withColumnRenamed("own_zone", "timezone")
+    zoned = with_own_zone(join_skewed(events, first_zones, "device_id", "left"), grid)
+    timezone = F.coalesce("own_zone", "timezone", F.lit(NO_ZONE))
+    return zoned.select(*events.columns, "own_zone", timezone.alias("timezone"))
 
 
 def with_offset(frame: DataFrame, offsets: DataFrame, zone: str = "timezone") -> DataFrame:

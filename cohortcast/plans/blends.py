@@ -54,17 +54,16 @@ def write_submission_files(
     if not losses:
         return small_table(spark, [], _SUBMISSION_REPORT)
     folder = output_folder(spark, output_dir)
-    names = {run: submission_name(run, loss) for run, loss in losses.items()}
     test_devices = distinct_devices(tables.test)
     test_scores = materialize(join_skewed(tables.scores, test_devices, "device_id").sortWithinPartitions("run_name"))
 
     def write(run: str) -> str:
-        path = f"{folder}/{names[run]}"
-        write_submission(test_scores.where(F.col("run_name") == run), path, single_file, gzip)
-        return path
+        path = f"{folder}/{submission_name(run, losses[run])}"
+        return write_submission(test_scores.where(F.col("run_name") == run), path, single_file, gzip)
 
+    paths = map_concurrently(spark, write, losses)
     contents = (
-        read_submissions(spark, map_concurrently(spark, write, names))
+        read_submissions(spark, paths)
         .groupBy("file_no")
         .agg(
             F.count("*").alias("n_rows"),
@@ -75,7 +74,7 @@ def write_submission_files(
     )
     files = small_table(
         spark,
-        [(file_no, run, losses[run], name) for file_no, (run, name) in enumerate(names.items())],
+        [(no, run, loss, paths[no].rpartition("/")[2]) for no, (run, loss) in enumerate(losses.items())],
         "file_no int, run_name string, log_loss double, output_name string",
     )
     return (

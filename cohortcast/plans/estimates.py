@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.text import token, token_family
 from cohortcast.operators.activity import device_activity
-from cohortcast.operators.apps import app_sightings, complete_rows, device_apps, with_labels
+from cohortcast.operators.apps import app_sightings, device_apps, with_labels
 from cohortcast.operators.devices import labelled_devices
+from cohortcast.operators.rows import complete_rows
 from cohortcast.operators.selection import anova_scores
 from cohortcast.operators.tokens import APP, BRAND, LABEL, MODEL, app_features
 from cohortcast.plans.features import device_tokens, label_event_counts

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from cohortcast.cohorts import CLASS_COLUMNS, N_CLASSES
 from cohortcast.functions.losses import CLASS_CLIP, binary_cross_entropy, class_probabilities, clip, log_loss, top_class
-from cohortcast.operators.apps import complete_rows, distinct_keys
 from cohortcast.operators.blending import row_count, row_mean, with_targets
 from cohortcast.operators.devices import labelled_devices
 from cohortcast.operators.joins import join_skewed
+from cohortcast.operators.rows import complete_rows, distinct_keys
 from cohortcast.sources.tables import Tables
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.clock import HOURS, hour_name
 from cohortcast.operators.activity import busiest_device, device_activity, with_device_activity
-from cohortcast.operators.apps import complete_rows
+from cohortcast.operators.rows import complete_rows
 from cohortcast.operators.zones import (
     with_containing_zones,
     with_local_hour,

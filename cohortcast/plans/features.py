@@ -10,14 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.functions.text import token, token_family
-from cohortcast.operators.apps import (
-    active_rows,
-    complete_rows,
-    device_apps,
-    distinct_keys,
-    event_tag_sets,
-    label_counts,
-)
+from cohortcast.operators.apps import active_rows, device_apps, event_tag_sets, label_counts
 from cohortcast.operators.dense import MISSING, dense_profiles
 from cohortcast.operators.devices import (
     class_code,
@@ -29,6 +22,7 @@ from cohortcast.operators.devices import (
     stack_splits,
 )
 from cohortcast.operators.joins import join_skewed
+from cohortcast.operators.rows import complete_rows, distinct_keys
 from cohortcast.operators.tokens import (
     APP,
     BRAND,

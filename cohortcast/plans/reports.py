@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortcast.functions.arrays import array_sum
-from cohortcast.operators.apps import device_apps, distinct_keys, tagged_event_counts
+from cohortcast.operators.apps import device_apps, tagged_event_counts
 from cohortcast.operators.devices import class_sizes, labelled_devices
 from cohortcast.operators.joins import join_skewed
 from cohortcast.operators.ordering import per_group
+from cohortcast.operators.rows import distinct_keys
 from cohortcast.operators.zones import local_hour_histograms, zone_grid
 from cohortcast.sources.tables import Tables
 from cohortcast.workspace import materialize

@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from cohortcast.workspace import is_complete, subfolders
+from cohortcast.workspace import input_bytes, is_complete, subfolders
 
 BATCH = "batch"
 
+# The share of the stored bytes that changes must make up before the whole table is written again.
+SNAPSHOT_SHARE = 0.2
+
 
 class AppendTable:
     """The rows of all complete batches."""
@@ -50,9 +53,9 @@ class AppendTable:
 class KeyedTable:
     """One row per key: the one from the latest batch, or the one with the lowest value of `keep_lowest`.
 
-    An upsert writes only the changed rows, and reading merges them into the last snapshot. A new snapshot is taken
-    every `snapshot_every` batches; whatever precedes it may then be expired by the storage's retention rules.
-    Upserting a row for which `removed` holds deletes its key.
+    An upsert writes only the changed rows, and reading merges them into the last snapshot. Every `snapshot_every`
+    batches a new snapshot is taken if the changes have grown large enough to pay for it; whatever precedes it may then
+    be expired by the storage's retention rules. Upserting a row for which `removed` holds deletes its key.
     """
 
     def __init__(
@@ -75,8 +78,12 @@ class KeyedTable:
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Merge in `rows`, at most one per key. Batches must come in ascending order, but may be repeated."""
         self.changes.write(batch, rows)
-        if len(self.changes.batches(after=self._last_snapshot(), before=batch + 1)) >= self.snapshot_every:
-            self.snapshots.write(batch, self.read(before=batch + 1))
+        snapshot = self._last_snapshot()
+        n_pending = len(self.changes.batches(after=snapshot))
+        if n_pending and n_pending % self.snapshot_every == 0:
+            merged = self.read(before=batch + 1)
+            if input_bytes(self.changes.read(after=snapshot)) >= SNAPSHOT_SHARE * input_bytes(merged):
+                self.snapshots.write(batch, merged)
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table, or what it was `before` a batch; `only` narrows it to the keys found in that frame."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
+from itertools import chain, count
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortcast.cohorts import CLASS_COLUMNS, COHORTS
 from cohortcast.session import map_concurrently
 from cohortcast.sources.csv_files import CSV_DIALECT
+from cohortcast.workspace import exists
 
 # A null marker that no file uses, so that an id written as "" stays apart from a missing one.
 _UNUSED_NULL_MARKER = "\x00"
@@ -30,15 +32,19 @@ def class_columns(predictions: DataFrame) -> DataFrame:
     return predictions.selectExpr("device_id", *[f"probs[{slot}] AS {name}" for slot, name in enumerate(CLASS_COLUMNS)])
 
 
-def write_submission(scores: DataFrame, path: str, single_file: bool = False, gzip: bool = False) -> None:
-    """Write device_id and whichever class columns `scores` has into the folder `path`.
+def write_submission(scores: DataFrame, path: str, single_file: bool = False, gzip: bool = False) -> str:
+    """Write device_id and whichever class columns `scores` has into a new folder, and return its path.
 
+    Earlier predictions are never replaced: if `path` is taken, a running number is appended.
     `single_file` gathers the rows into one sorted part, for uploads that are known to be small.
     """
     named = scores.select("device_id", *[F.col(c.column).alias(c.name) for c in COHORTS if c.column in scores.columns])
     if single_file:
         named = named.repartition(1).sortWithinPartitions("device_id")
-    named.write.mode("overwrite").options(**CSV_DIALECT, compression="gzip" if gzip else "none").csv(path)
+    candidates = chain([path], (f"{path}_{no}" for no in count(2)))
+    free = next(candidate for candidate in candidates if not exists(scores.sparkSession, candidate))
+    named.write.options(**CSV_DIALECT, compression="gzip" if gzip else "none").csv(free)
+    return free
 
 
 def read_submissions(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.clock import hour_start
 from cohortcast.operators.activity import device_activity
-from cohortcast.operators.apps import complete_rows, with_labels
+from cohortcast.operators.apps import with_labels
+from cohortcast.operators.rows import complete_rows
 from cohortcast.operators.tokens import app_features, hour_slot_tokens
 from cohortcast.operators.zones import NO_ZONE, local_hour_histograms, with_own_zone, zone_grid
 from cohortcast.sources.batched_tables import KeyedTable
 from cohortcast.sources.schemas import FILE_ORDER
-from cohortcast.streaming.runner import RunningStream, start_batches, start_upserts
+from cohortcast.streaming.runner import RunningStream, first_arrivals, start_batches, start_upserts
 from cohortcast.workspace import materialize
 
 
@@ -31,18 +32,19 @@ def maintain_zone_hourly_counts(
     then counted, so a busy hour's devices spread over all state partitions instead of forming one set.
     """
     usable = events.drop(FILE_ORDER).dropna(subset=["event_id", "device_id", "ts"])
+    # Adding zero turns -0.0 into 0.0, which the state would otherwise tell apart.
     event = F.struct("event_id", "ts", *[(F.col(name) + 0.0).alias(name) for name in ("longitude", "latitude")])
     marks = with_own_zone(usable, zone_grid(polygons)).select(
         F.coalesce("own_zone", F.lit(NO_ZONE)).alias("timezone"),
         hour_start(F.col("ts")).alias("hour_start"),
         "device_id",
-        F.explode(F.array(event, F.lit(None))).alias("event"),
+        F.inline(F.array(event, F.lit(None))),
     )
     keys = ["timezone", "hour_start"]
     counts = (
-        marks.dropDuplicates()
+        first_arrivals(marks)
         .groupBy(keys)
-        .agg(F.count("event").alias("n_events"), F.count_if(F.col("event").isNull()).alias("n_devices"))
+        .agg(F.count("event_id").alias("n_events"), F.count_if(F.col("event_id").isNull()).alias("n_devices"))
     )
     return start_upserts(counts, keys, output_dir, interval)
 
@@ -65,8 +67,8 @@ def maintain_app_tokens(
 
     Either side may come first, however much earlier. Both are deduplicated before they enter the join's state.
     """
-    sightings = complete_rows(events).select("event_id", "device_id", "ts").dropDuplicates()
-    apps = complete_rows(app_events.select("event_id", "app_id")).dropDuplicates()
+    sightings = first_arrivals(complete_rows(events).select("event_id", "device_id", "ts"))
+    apps = first_arrivals(complete_rows(app_events.select("event_id", "app_id")))
     table = KeyedTable(
         events.sparkSession,
         f"{output_dir}/table",

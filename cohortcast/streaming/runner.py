@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortcast.sources.batched_tables import KeyedTable
 from cohortcast.sources.schemas import TABLE_SCHEMAS
+from cohortcast.workspace import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -30,12 +32,31 @@ def read_table_stream(spark: SparkSession, table: str, folder: str, files_per_ba
     return spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once.
+
+    Streaming deduplication has no step before its shuffle, so all copies of a hot row would meet in one task.
+    They are thinned out within each Arrow batch first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+
+
 def start_batches(
     stream: DataFrame, output_mode: str, store: Callable[[DataFrame, int], None], output_dir: str, interval: str | None
 ) -> StreamingQuery:
     """Hand each batch to `store`, every `interval`; without one, work off the waiting input and stop."""
+
+    def store_and_tidy(rows: DataFrame, batch: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            store(rows, batch)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(store).trigger(**trigger)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(store_and_tidy).trigger(**trigger)
     return writer.option("checkpointLocation", f"{output_dir}/checkpoint").start()
 
 

@@ -8,12 +8,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all machines of the cluster can reach. Only a local session may leave it unset."""
@@ -34,14 +39,30 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder on shared storage, removed when the application ends."""
+    """A new folder on shared storage, removed when the enclosing `scratch_scope` or else the application ends."""
     folder = f"{shared_root(spark)}/scratch-{uuid.uuid4().hex}"
     file_system, path = _hadoop_path(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the scratch folders that this thread made meanwhile. An endless stream needs that."""
+    made = []
+    entered = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(entered)
+        for folder in made:
+            file_system, path = _hadoop_path(spark, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into a scratch table and read it from there.
 
@@ -59,10 +80,14 @@ def discard_checkpoint(spark: SparkSession, rdd: RDD) -> None:
         file_system.delete(path, True)
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.exists(path)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into `folder` ran to its end."""
-    file_system, marker = _hadoop_path(spark, f"{folder}/_SUCCESS")
-    return file_system.exists(marker)
+    return exists(spark, f"{folder}/_SUCCESS")
 
 
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
