@@ -92,7 +92,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cohortcast").setLevel(logging.INFO)
-    result = args.action(build_session(args.master), args)
+    spark = build_session(args.master, {name: str(value) for name, value in args.conf})
+    result = args.action(spark, args)
     if args.result is None:
         result.show(truncate=40)
     elif args.format == "csv":
@@ -165,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--result", help="new folder for the result, which is otherwise shown")
         options.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of --result")
         options.add_argument("--master", help="Spark master, unless spark-submit sets it")
+        options.add_argument("--conf", **assignments, help="a Spark setting")
         return options
 
     commands.add_parser("list", help="list the batch jobs")
@@ -178,7 +180,11 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "bulk-load the seven source tables from CSV")
     load.add_argument("csv_dir", help="folder with one <table>.csv file or folder per table")
     load.add_argument("--source", **assignments, help="another path for one table")
-    load.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted text")
+    load.add_argument(
+        "--multiline",
+        action=argparse.BooleanOptionalAction,
+        help="whether quoted text holds line breaks; saying so saves a pass over the files",
+    )
 
     blend = command("blend", _blend, "average prediction files")
     blend.add_argument("files", nargs="+")

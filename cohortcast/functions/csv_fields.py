@@ -34,13 +34,14 @@ def split_fields(line: Column) -> Column:
     return F.transform(fields, unquote)
 
 
-def parse_field(text: Column, sql_type: str) -> Column:
-    """`text` as a value of `sql_type`; null if it is misspelled or out of range."""
+def parse_field(text: Column, sql_type: str, subseconds: bool = False) -> Column:
+    """`text` as a value of `sql_type`; null if it is misspelled or out of range. Times may have `subseconds`."""
     if sql_type == "string":
         return text
     if sql_type == "boolean":
         return F.when(text.isin("0", "1"), text == "1")
-    return F.when(text.rlike(rf"\A{_SPELLINGS[sql_type]}\z"), text.try_cast(sql_type))
+    fraction = r"(?:\.[0-9]{1,6})?" if subseconds and sql_type == "timestamp_ntz" else ""
+    return F.when(text.rlike(rf"\A{_SPELLINGS[sql_type]}{fraction}\z"), text.try_cast(sql_type))
 
 
 def is_mistyped(text: Column, sql_type: str) -> Column:

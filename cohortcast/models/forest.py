@@ -44,11 +44,15 @@ FEATURE_DRAWS = 128
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Each split is the best by Gini impurity among the square root of the feature count."""
+    """Each split is the best by Gini impurity among the square root of the feature count.
+
+    `pooled` asks for Spark ML's forest instead, whose trees are not confined to a block.
+    """
 
     n_trees: int
     max_depth: int
     seed: int = 0
+    pooled: bool = False
 
 
 class Grove(NamedTuple):

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark import RDD, Broadcast
 
 from cohortcast.cohorts import N_CLASSES
-from cohortcast.models.blocks import MAX_COLLECTED_BYTES, Block, add_up_blocks, cached_blocks, count_blocks
+from cohortcast.models.blocks import Block, add_up_blocks, cached_blocks, count_blocks
 from cohortcast.models.examples import Examples
 from cohortcast.models.layers import (
     TOKEN_WEIGHTS,
@@ -30,13 +30,17 @@ from cohortcast.models.layers import (
 )
 from cohortcast.models.sparse import SparseRows
 from cohortcast.models.training import Fit, Trial, has_stalled, mean_of
+from cohortcast.session import heap_bytes
 
 logger = logging.getLogger(__name__)
 
 # Nadam's decay rates for the gradient's mean and square, and its guard against division by zero.
 MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-8
 
+# A network's state is copied many times while it is collected and broadcast again.
+HEAP_PER_STATE_BYTE = 24
 MAX_NETWORKS_AT_ONCE = 24
+
 SCORING_BATCH = 256
 
 _LOSSES = "losses"
@@ -140,7 +144,8 @@ def train_network(
 
 def networks_at_once(examples: Examples, settings: NetworkSettings) -> int:
     """How many such networks may train side by side, given that each collects its state after every epoch."""
-    return max(1, min(MAX_NETWORKS_AT_ONCE, 2 * MAX_COLLECTED_BYTES // _state_bytes(examples, settings)))
+    room = heap_bytes(examples.frame.sparkSession) // HEAP_PER_STATE_BYTE
+    return max(1, min(MAX_NETWORKS_AT_ONCE, room // _state_bytes(examples, settings)))
 
 
 def _state_bytes(examples: Examples, settings: NetworkSettings) -> int:

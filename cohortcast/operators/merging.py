@@ -49,15 +49,15 @@ class LabelCountTable:
         """Count those of `events` that no earlier delivery brought."""
         if _is_replay(self._counts.changes, delivery):
             return
+        # Event ids tend to rise with time, so their range lets the scans skip most of the app log and the history.
+        first_id, last_id = events.agg(F.min("event_id"), F.max("event_id")).first()
+        in_range = F.col("event_id").between(F.lit(first_id), F.lit(last_id))
         pair = ["device_id", "event_id"]
-        unseen = distinct_keys(events, *pair).join(self._counted.read(before=delivery), pair, "left_anti")
-        self._counted.write(delivery, unseen)
-        new_events = self._counted.read(after=delivery - 1, before=delivery + 1)
+        seen = self._counted.read(before=delivery).where(in_range)
+        self._counted.write(delivery, distinct_keys(events, *pair).join(seen, pair, "left_anti"))
 
-        # Event ids rise with time, so their range lets the scan skip most of the app log.
-        first_id, last_id = new_events.agg(F.min("event_id"), F.max("event_id")).first()
-        nearby = app_events.where(F.col("event_id").between(F.lit(first_id), F.lit(last_id)))
-        gains = label_counts(new_events, nearby, app_labels).withColumnRenamed("n_events", "gain")
+        new_events = self._counted.read(after=delivery - 1, before=delivery + 1)
+        gains = label_counts(new_events, app_events.where(in_range), app_labels).withColumnRenamed("n_events", "gain")
         stored = self._counts.read(before=delivery, only=gains)
         raised = gains.join(stored, self._counts.keys, "left").withColumns(
             {"n_events": F.col("gain") + F.coalesce("n_events", F.lit(0)), "last_delivery": F.lit(delivery)}

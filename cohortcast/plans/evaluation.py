@@ -11,6 +11,7 @@ from cohortcast.operators.blending import row_count, row_mean, with_targets
 from cohortcast.operators.devices import labelled_devices
 from cohortcast.operators.joins import join_skewed
 from cohortcast.operators.rows import complete_rows, distinct_keys
+from cohortcast.sources.schemas import FILE_ORDER
 from cohortcast.sources.tables import Tables
 
 
@@ -30,7 +31,7 @@ def log_loss_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_loss_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's log loss by true class and by what is known of the device: apps, events only, or no events."""
     tables = Tables(spark, data_dir)
-    events = tables.events.select("device_id", "event_id").dropna(subset="device_id").distinct()
+    events = tables.events.select(FILE_ORDER, "device_id", "event_id").where(F.col("device_id").isNotNull())
     with_apps = distinct_keys(tables.app_events.where(F.col("app_id").isNotNull()), "event_id")
     segments = (
         join_skewed(events, with_apps.withColumn("segment", F.lit("apps")), "event_id", "left")

@@ -35,7 +35,7 @@ class InvalidSourceError(ValueError):
 
 
 def load_source_files(
-    spark: SparkSession, sources: Mapping[str, str], output_dir: str | None = None, multiline: bool = False
+    spark: SparkSession, sources: Mapping[str, str], output_dir: str | None = None, multiline: bool | None = None
 ) -> DataFrame:
     """Bulk-load the seven source tables from headed CSV; `sources` maps each table name to its file or folder.
 
@@ -111,7 +111,10 @@ def clean_category_names(
 def merge_phone_delivery(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: int = 1
 ) -> DataFrame:
-    """Merge delivered handset rows into the stored table, and count those that disagree with the row kept."""
+    """Merge delivered handset rows into the stored table, and count those that disagree with the row kept.
+
+    Give each new delivery a higher number. One whose number has been merged before changes nothing.
+    """
     tables = Tables(spark, data_dir)
     handsets = HandsetTable(spark, f"{output_folder(spark, output_dir)}/handsets")
     handsets.merge(0, tables.phones, FILE_ORDER)

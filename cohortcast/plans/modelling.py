@@ -134,7 +134,8 @@ def dense_examples(tables: Tables, preset: Preset, output: Tables, features_dir:
         lambda: Bins.fit(known, n_features=len(test.columns) - 1),
         lambda: labelled_in_folds(tables, preset.validation),
     )
-    vectors = labelled.join(bins.transform(known), "device_id")
+    # Spark takes an array for a single value when it estimates sizes, and would broadcast far too much here.
+    vectors = labelled.join(bins.transform(known).hint("merge"), "device_id")
     unknown = bins.transform(assemble_features(test)).withColumn("split", F.lit("test"))
     both = vectors.withColumn("split", F.lit("train")).unionByName(unknown, allowMissingColumns=True)
     return Examples.store(both, bins.width)

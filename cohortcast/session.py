@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Mapping
@@ -9,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import Any, TypeVar
 
-from pyspark import SparkFiles, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -19,8 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Training runs hundreds of short jobs, and reaching the Python worker over TCP delays each of them.
-    "spark.python.unix.domain.socket.enabled": "true",
+    # Lets a task keep one sketch per feature instead of sorting its rows by feature.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams never drop late rows, so their state has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,16 +30,37 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    # Training runs hundreds of short jobs, and reaching the Python worker over TCP delays each of them.
+    "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
+}
+
 _shipping_lock = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings, overridden by `settings`.
+    """A session with the recommended settings wherever neither `settings` nor the cluster says otherwise.
 
     Leave `master` unset under spark-submit. Every job also runs on a session built elsewhere.
     """
-    builder = SparkSession.builder.appName("cohortcast").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    chosen = [*(settings or {}).items(), *([("spark.master", master)] if master else [])]
+    # Only a running JVM can tell what spark-submit and spark-defaults.conf have set.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
+    defaults = RECOMMENDED_SETTINGS | (LOCAL_SETTINGS if is_local(conf.get("spark.master", "local")) else {})
+    for name, value in defaults.items():
+        conf.setIfMissing(name, value)
+    return SparkSession.builder.config(conf=conf).appName("cohortcast").getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
+
+
+def heap_bytes(spark: SparkSession) -> int:
+    """The heap limit of the application's own JVM, through which all collected and broadcast data passes."""
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -50,12 +50,15 @@ def write_source_csv(frame: DataFrame, table: SourceTable, path: str) -> None:
     texts.write.options(**CSV_DIALECT, quoteAll=True).csv(path)
 
 
-def stage_source_csv(spark: SparkSession, table: SourceTable, path: str, multiline: bool = False) -> DataFrame:
+def stage_source_csv(spark: SparkSession, table: SourceTable, path: str, multiline: bool | None = None) -> DataFrame:
     """Parse headed CSV by column position into a typed scratch table; empty fields are null.
 
     `fault` names the leftmost mistyped column of a record, or is WRONG_FIELD_COUNT, or null. Ordered tables get
     their file order. `multiline` allows line breaks in quoted text, but then a file cannot be split among tasks.
+    Left open, it is decided by a first pass that looks for a line with an unclosed quote.
     """
+    if multiline is None:
+        multiline = _has_unclosed_quotes(spark, path)
     text_schema = ", ".join(f"{name} string" for name in [*table.columns, "_malformed"])
     reader = spark.read.schema(text_schema).options(**CSV_DIALECT, columnNameOfCorruptRecord="_malformed")
     if multiline:
@@ -65,7 +68,7 @@ def stage_source_csv(spark: SparkSession, table: SourceTable, path: str, multili
         F.monotonically_increasing_id().alias("_row"),
     ]
     parsed = reader.csv(path).select(
-        *[parse_field(F.col(field.name), field.sql_type).alias(field.name) for field in table.fields],
+        *[parse_field(F.col(field.name), field.sql_type, subseconds=True).alias(field.name) for field in table.fields],
         F.struct(*[F.col(name).isNotNull().alias(name) for name in [*table.columns, "_malformed"]]).alias("_given"),
         *(place if table.ordered else []),
     )
@@ -76,6 +79,11 @@ def stage_source_csv(spark: SparkSession, table: SourceTable, path: str, multili
     return _with_file_order(staged).select(FILE_ORDER, *table.columns, "fault") if table.ordered else staged
 
 
+def _has_unclosed_quotes(spark: SparkSession, path: str) -> bool:
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return spark.read.text(path).where(n_quotes % 2 == 1).count() > 0
+
+
 def _with_file_order(staged: DataFrame) -> DataFrame:
     """Spark reads file splits in any order but each one from start to end, so only the splits need ranking."""
     splits = staged.groupBy("_split").agg(F.min("_row").alias("_first_row"))

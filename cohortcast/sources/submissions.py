@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
@@ -19,11 +20,14 @@ from cohortcast.workspace import exists
 # A null marker that no file uses, so that an id written as "" stays apart from a missing one.
 _UNUSED_NULL_MARKER = "\x00"
 
+_UNSAFE_IN_PATHS = re.compile(r"[\x00-\x1f/\\:*?\[\]{}%]")
+
 
 def submission_name(run: str, loss: float | None = None) -> str:
     """`submission_<run>_<loss>_<minute>`, with the run escaped so that it cannot leave its folder."""
     minute = f"{datetime.now():%Y-%m-%d-%H-%M}"
-    parts = ["submission", quote(run, safe=" "), None if loss is None else f"{loss:.6f}", minute]
+    escaped = _UNSAFE_IN_PATHS.sub(lambda found: quote(found[0], safe=""), run)
+    parts = ["submission", escaped, None if loss is None else f"{loss:.6f}", minute]
     return "_".join(part for part in parts if part is not None)
 
 
@@ -50,7 +54,8 @@ def write_submission(scores: DataFrame, path: str, single_file: bool = False, gz
 def read_submissions(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The rows of all files as (file_no, device_id, twelve class columns).
 
-    Each file is read by its own header, which may use class names or column names. Classes it lacks are null.
+    Each file is read by its own header, which may use class names or column names. Classes it lacks are null,
+    and so are cells that read NaN.
     """
     if not paths:
         raise ValueError("no prediction files were given")
@@ -64,7 +69,7 @@ def read_submissions(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         for cohort in COHORTS:
             header = next((name for name in (cohort.name, cohort.column) if name in texts.columns), None)
             text = F.nullif(texts[header], F.lit("")) if header else F.lit(None)
-            values.append(text.cast("double").alias(cohort.column))
+            values.append(F.nanvl(text.cast("double"), F.lit(None)).alias(cohort.column))
         return texts.select(F.lit(file_no).alias("file_no"), "device_id", *values)
 
     return reduce(DataFrame.union, map_concurrently(spark, read, enumerate(paths)))

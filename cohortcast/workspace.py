@@ -15,6 +15,8 @@ from contextvars import ContextVar
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortcast.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
@@ -25,7 +27,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(context.master):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="cohortcast-")
     if context.getCheckpointDir() is None:

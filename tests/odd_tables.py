@@ -135,7 +135,7 @@ def odd_tables() -> dict[str, list[tuple]]:
     labels, event_ids = [10, 2, 30, -1, 100, 7, 8, 2**40], [*range(150), 2**40]
     # Two weeks in which both Europe and America leave daylight saving time.
     times = [datetime(2021, 10, 26) + timedelta(minutes=97 * step) for step in range(200)]
-    times += [datetime(2021, 11, 7, 1, 30), datetime(2021, 3, 14, 2, 30)]
+    times += [datetime(2021, 11, 7, 1, 30, 59, 250_000), datetime(2021, 3, 14, 2, 30)]
 
     events = [
         (pick(event_ids, hot_share=0.05), pick(active, hot_share=0.3), pick(times), *pick(POSITIONS, 0))

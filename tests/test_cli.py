@@ -9,7 +9,7 @@ from tests.support import assert_rows, frame
 
 @pytest.fixture
 def run(spark, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
 
     def command(*arguments):
         cli.main([str(argument) for argument in arguments])

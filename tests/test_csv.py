@@ -60,7 +60,7 @@ def test_an_export_loads_back_exactly_and_in_file_order(spark, odd_dir, tmp_path
     sources = {table.name: str(tmp_path / table.name) for table in SOURCE_TABLES}
     for table in SOURCE_TABLES:
         write_source_csv(Tables(spark, odd_dir).read(table.name), table, sources[table.name])
-    report = load_source_files(spark, sources, str(tmp_path / "loaded"), multiline=True)
+    report = load_source_files(spark, sources, str(tmp_path / "loaded"))
     assert {row.loaded for row in report.collect()} == {True}
 
     for table in SOURCE_TABLES:

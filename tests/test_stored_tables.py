@@ -75,3 +75,10 @@ def test_label_counts_survive_resent_events_replays_and_a_stop(spark, tmp_path):
     for delivery in (1, 1, 2):
         merge(delivery, (1, "a"), (2, "a"), (3, "b"))
     assert_rows(table.read(), [("a", 10, 2, 1), ("a", 20, 1, 1), ("b", 10, 1, 0)])
+
+
+def test_a_few_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=1)
+    table.upsert(0, spark.range(20_000).selectExpr("md5(string(id)) AS key", "int(id) AS value"))
+    table.upsert(1, small_table(spark, [("a", 1)], SCHEMA))
+    assert table.snapshots.batches() == [0] and table.read().count() == 20_001

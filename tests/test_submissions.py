@@ -7,6 +7,7 @@ import pytest
 from cohortcast.cohorts import CLASS_COLUMNS, CLASS_NAMES
 from cohortcast.plans.blends import blend_prediction_files, write_submission_files
 from cohortcast.plans.evaluation_sql import LOG_LOSS_BY_RUN
+from cohortcast.sources.submissions import read_submissions, write_submission
 from tests.odd_tables import odd_tables
 from tests.support import assert_rows, rows_of, run_sql
 
@@ -14,12 +15,12 @@ MINUTE = r"\d{4}(-\d\d){4}"
 
 
 def test_files_are_blended_by_column_name_and_written_in_id_order(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("device_id,F23-,M39+\n9,0.2,0.8\n10,0.5,0.5\n010,1,\n,1,1\n")
+    (tmp_path / "a.csv").write_text("device_id,F23-,M39+\n9,0.2,0.8\n10,0.5,0.5\n010,1,\n010,1,NaN\n,1,1\n")
     (tmp_path / "b.csv").write_text("m_39_up,device_id,F23-,note\n0.4,9,0.6,x\n")
     blend = blend_prediction_files(spark, [tmp_path / "a.csv", tmp_path / "b.csv"], str(tmp_path / "out"))
     assert_rows(
         blend.select("device_id", "n_rows", "f_0_23", "f_24_26", "m_39_up"),
-        [("9", 2, 0.4, None, 0.6), ("10", 1, 0.5, None, 0.5), ("010", 1, 1.0, None, None)],
+        [("9", 2, 0.4, None, 0.6), ("10", 1, 0.5, None, 0.5), ("010", 2, 1.0, None, None)],
     )
     (written,) = (tmp_path / "out").iterdir()
     assert re.fullmatch(f"submission_stacked_{MINUTE}", written.name)
@@ -56,3 +57,10 @@ def test_each_run_is_written_whole_as_one_gzip_file(spark, odd_dir, tmp_path):
         assert (run.n_rows, run.n_devices, run.n_missing) == (len(expected), len(devices), len(test_devices - devices))
         assert run.n_incomplete == sum(None in row for row in expected)
         assert run.prob_sum == pytest.approx(sum(cell or 0 for row in expected for cell in row[1:]))
+
+
+def test_an_earlier_file_of_the_same_name_is_kept(spark, tmp_path):
+    scores = spark.range(1).selectExpr("'a' AS device_id", "0.5D AS f_0_23")
+    paths = [write_submission(scores, str(tmp_path / "run")) for _ in range(2)]
+    assert paths == [str(tmp_path / "run"), str(tmp_path / "run_2")]
+    assert read_submissions(spark, paths).count() == 2

@@ -2,7 +2,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from cohortcast.workspace import SHARED_FOLDER_SETTING, materialize, output_folder, shared_root
+from cohortcast.workspace import (
+    SHARED_FOLDER_SETTING,
+    exists,
+    materialize,
+    output_folder,
+    scratch_folder,
+    scratch_scope,
+    shared_root,
+)
 from tests.support import session_settings
 
 
@@ -19,3 +27,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    earlier = scratch_folder(spark)
+    with scratch_scope(spark):
+        inside = scratch_folder(spark)
+        assert exists(spark, inside)
+    assert exists(spark, earlier) and not exists(spark, inside)
