@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions.arrays import evaluated_once
-from cohortcast.functions.clock import hour_histogram, shift_hour, true_local_time
+from cohortcast.functions.clock import HOURS, hour_histogram, shift_hour, true_local_time
 from cohortcast.operators.joins import join_skewed
 from cohortcast.operators.ordering import first_rows
 from cohortcast.operators.rows import complete_rows
@@ -114,11 +114,10 @@ def local_hour_histograms(events: DataFrame, grid: DataFrame, offsets: DataFrame
         hour_histogram("logged_hour").alias("borrowing"),
         first_offset.cast("bigint").alias("first_offset"),
     )
-
-    def total(placed: Column, hour: Column) -> Column:
-        return placed + F.coalesce(F.get("borrowing", shift_hour(hour, -F.col("first_offset"))), F.lit(0))
-
-    return per_device.select("device_id", F.transform("placed", total).alias("hour_counts"))
+    first_slot = shift_hour(F.lit(0), -F.col("first_offset")) + 1
+    rotated = F.slice(F.concat("borrowing", "borrowing"), first_slot, len(HOURS))
+    total = F.coalesce(F.zip_with("placed", rotated, lambda placed, borrowed: placed + borrowed), F.col("placed"))
+    return per_device.select("device_id", evaluated_once(total).alias("hour_counts"))
 
 
 def _edges(polygons: DataFrame) -> DataFrame:
