@@ -7,7 +7,9 @@ the resulting weights and optimizer moments by block size (McDonald, Hall and Ma
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -41,9 +43,12 @@ MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-8
 HEAP_PER_STATE_BYTE = 24
 MAX_NETWORKS_AT_ONCE = 24
 
+# Moving the state costs more than a step or two, so very short epochs share a pass.
+MIN_STEPS_PER_PASS = 4
+
 SCORING_BATCH = 256
 
-_LOSSES = "losses"
+_LOSSES, _MOMENTS = "losses", "moments"
 
 
 @dataclass(frozen=True)
@@ -107,38 +112,21 @@ def train_network(
     """
     settings = trial.settings
     fit = NetworkFit(resume_from or _untrained(examples, trial))
-    weights, n_training = fit.model.weights, examples.total("n_rows", trial.fold)
-    validated = trial.validates and examples.fold_size(trial.fold) > 0
-    state_bytes = _state_bytes(examples, settings)
     worthwhile = examples.total("n_rows") // max(settings.min_block_rows, 8 * settings.batch_size)
-    n_blocks = count_blocks(examples, n_fits, worthwhile, least_cells=state_bytes // 8)
-    with cached_blocks(examples, n_blocks) as blocks:
-        shared_weights, moments = blocks.context.broadcast(weights), {}
-        if resume_from and validated:
-            fit.start_loss = _validate(blocks, shared_weights, trial)[0]
-        for epoch in range(1, settings.max_epochs + 1):
-            shared_moments = blocks.context.broadcast(moments)
-            train = partial(_train_block, shared_weights, shared_moments, trial, epoch, n_training)
-            stacks = add_up_blocks(blocks.flatMap(train), n_blocks, np.add, state_bytes)
-            shared_moments.destroy()
-            train_loss = None
-            if stacks:
-                train_loss = _mean_losses(stacks.pop(_LOSSES), settings)[-1]
-                weights = {name: stack[0] for name, stack in stacks.items()}
-                moments = {name: stack[1:] for name, stack in stacks.items()}
-                shared_weights.destroy()
-                shared_weights = blocks.context.broadcast(weights)
-
-            losses = _validate(blocks, shared_weights, trial) if validated else [None] * 4
-            fit.history.append(EpochLoss(epoch, train_loss, *losses))
-            logger.info("%s", fit.history[-1])
-            if fit.best_round == epoch:
-                fit.model = NetworkModel(weights)
+    n_blocks = count_blocks(examples, n_fits, worthwhile, least_cells=_state_bytes(examples, settings) // 8)
+    trial = trial._replace(validates=trial.validates and examples.fold_size(trial.fold) > 0)
+    with cached_blocks(examples, n_blocks) as blocks, closing(_epochs(examples, blocks, trial, fit.model)) as epochs:
+        if resume_from:
+            fit.start_loss = _validate(blocks, [blocks.context.broadcast(resume_from.weights)], trial)[0][0]
+        for model, losses in epochs:
+            fit.history.append(losses)
+            logger.info("%s", losses)
+            if fit.best_round == losses.epoch_no:
+                fit.model = model
                 if on_improved:
-                    on_improved(fit.model)
+                    on_improved(model)
             if has_stalled([entry.total_loss for entry in fit.history], settings.patience):
                 break
-        shared_weights.destroy()
     return fit
 
 
@@ -154,6 +142,33 @@ def _state_bytes(examples: Examples, settings: NetworkSettings) -> int:
     return 3 * 4 * sum(fan_in * fan_out for fan_in, fan_out in zip(sizes, sizes[1:]))
 
 
+def _epochs(
+    examples: Examples, blocks: RDD, trial: Trial, start: NetworkModel
+) -> Iterator[tuple[NetworkModel, EpochLoss]]:
+    """The averaged model and its losses after each epoch."""
+    settings, n_blocks, n_training = trial.settings, blocks.getNumPartitions(), examples.total("n_rows", trial.fold)
+    steps_per_epoch = max(1, math.ceil(n_training / n_blocks / settings.batch_size))
+    shared, moments = [blocks.context.broadcast(start.weights)], {}
+    try:
+        for epochs in _batches(range(1, settings.max_epochs + 1), math.ceil(MIN_STEPS_PER_PASS / steps_per_epoch)):
+            shared.append(blocks.context.broadcast(moments))
+            learnt = blocks.flatMap(partial(_train_block, *shared[-2:], trial, epochs, n_training))
+            totals = add_up_blocks(learnt, n_blocks, np.add, _state_bytes(examples, settings))
+            while shared:
+                shared.pop().destroy()
+
+            # Without any training device there are no totals, and the weights stay as they were.
+            moments = {name: totals.get((_MOMENTS, name), 0) for name in start.weights}
+            averages = [{name: totals.get((no, name), old) for name, old in start.weights.items()} for no in epochs]
+            shared = [blocks.context.broadcast(weights) for weights in averages]
+            for epoch, weights, losses in zip(epochs, averages, _validate(blocks, shared, trial)):
+                train_loss = _mean_losses(totals[epoch, _LOSSES], settings)[-1] if totals else None
+                yield NetworkModel(weights), EpochLoss(epoch, train_loss, *losses)
+    finally:
+        for broadcast in shared:
+            broadcast.destroy()
+
+
 def _untrained(examples: Examples, trial: Trial) -> NetworkModel:
     """A network whose three outputs start at the base rates of the training devices."""
     men, with_gender = (examples.total(name, trial.fold) for name in ("gender_code", "n_gender_code"))
@@ -163,8 +178,8 @@ def _untrained(examples: Examples, trial: Trial) -> NetworkModel:
     return NetworkModel(initial_weights(sizes, examples.prior_scores(trial.fold), side_bias, trial.settings.seed))
 
 
-def _batches(rows: np.ndarray, size: int) -> list[np.ndarray]:
-    return [rows[start : start + size] for start in range(0, len(rows), size)]
+def _batches(items: np.ndarray | range, size: int) -> list:
+    return [items[start : start + size] for start in range(0, len(items), size)]
 
 
 def _mini_batch(block: Block, rows: np.ndarray, dtype: type) -> tuple[Inputs, Targets]:
@@ -172,9 +187,9 @@ def _mini_batch(block: Block, rows: np.ndarray, dtype: type) -> tuple[Inputs, Ta
 
 
 def _train_block(
-    shared_weights: Broadcast, shared_moments: Broadcast, trial: Trial, epoch: int, n_training: int, block: Block
-) -> Iterator[tuple[str, np.ndarray]]:
-    """The block's loss sums, and its stacks of weights and moments scaled by its share of the training devices."""
+    shared_weights: Broadcast, shared_moments: Broadcast, trial: Trial, epochs: range, n_training: int, block: Block
+) -> Iterator[tuple[tuple, np.ndarray]]:
+    """Loss sums and weights after each epoch, then the moments; the last two scaled by the block's share of devices."""
     settings, training = trial.settings, np.flatnonzero(block.fold != trial.fold)
     if not len(training):
         return
@@ -182,22 +197,23 @@ def _train_block(
     for name, stack in stacks.items():
         stack[0], stack[1:] = shared_weights.value[name], shared_moments.value.get(name, 0)
     weights = {name: stack[0] for name, stack in stacks.items()}
-    random = np.random.default_rng([settings.seed, epoch, abs(int(block.key[0]))])
-    batches, losses = _batches(random.permutation(training), settings.batch_size), np.zeros((3, 2))
-    for step, rows in enumerate(batches, (epoch - 1) * len(batches) + 1):
-        inputs, targets = _mini_batch(block, rows, np.float32)
-        result = forward(weights, inputs, settings.dropout_percent / 100, random)
-        losses += task_loss_sums(result, targets)
-        for name, gradient in gradients(weights, result, targets, settings.loss_weights).items():
-            if name == TOKEN_WEIGHTS:
-                touched = stacks[name].take(inputs.columns, axis=1)
-                stacks[name][:, inputs.columns] = nadam_step(touched, gradient, step, settings.learning_rate)
-            else:
-                nadam_step(stacks[name], gradient, step, settings.learning_rate)
-    yield _LOSSES, losses
-    for name, stack in stacks.items():
-        stack *= len(training) / n_training
-        yield name, stack
+    share = len(training) / n_training
+    for epoch in epochs:
+        random = np.random.default_rng([settings.seed, epoch, abs(int(block.key[0]))])
+        batches, losses = _batches(random.permutation(training), settings.batch_size), np.zeros((3, 2))
+        for step, rows in enumerate(batches, (epoch - 1) * len(batches) + 1):
+            inputs, targets = _mini_batch(block, rows, np.float32)
+            result = forward(weights, inputs, settings.dropout_percent / 100, random)
+            losses += task_loss_sums(result, targets)
+            for name, gradient in gradients(weights, result, targets, settings.loss_weights).items():
+                if name == TOKEN_WEIGHTS:
+                    touched = stacks[name].take(inputs.columns, axis=1)
+                    stacks[name][:, inputs.columns] = nadam_step(touched, gradient, step, settings.learning_rate)
+                else:
+                    nadam_step(stacks[name], gradient, step, settings.learning_rate)
+        yield (epoch, _LOSSES), losses
+        yield from (((epoch, name), values * share) for name, values in weights.items())
+    yield from (((_MOMENTS, name), stack[1:] * share) for name, stack in stacks.items())
 
 
 def nadam_step(stack: np.ndarray, gradient: np.ndarray, step: int, learning_rate: float) -> np.ndarray:
@@ -214,15 +230,20 @@ def nadam_step(stack: np.ndarray, gradient: np.ndarray, step: int, learning_rate
     return stack
 
 
-def _validate(blocks: RDD, shared_weights: Broadcast, trial: Trial) -> list[float]:
+def _validate(blocks: RDD, versions: list[Broadcast], trial: Trial) -> list[list[float | None]]:
+    """The validation losses of each version of the weights, from one pass."""
+    if not trial.validates:
+        return [[None] * 4 for _ in versions]
+
     def measure(block: Block) -> tuple[int, np.ndarray]:
-        sums = np.zeros((3, 2))
+        sums = np.zeros((len(versions), 3, 2))
         for rows in _batches(np.flatnonzero(block.fold == trial.fold), SCORING_BATCH):
             inputs, targets = _mini_batch(block, rows, np.float64)
-            sums += task_loss_sums(forward(shared_weights.value, inputs), targets)
+            sums += [task_loss_sums(forward(weights.value, inputs), targets) for weights in versions]
         return 0, sums
 
-    return _mean_losses(add_up_blocks(blocks.map(measure), blocks.getNumPartitions(), np.add)[0], trial.settings)
+    totals = add_up_blocks(blocks.map(measure), blocks.getNumPartitions(), np.add)[0]
+    return [_mean_losses(sums, trial.settings) for sums in totals]
 
 
 def _mean_losses(sums: np.ndarray, settings: NetworkSettings) -> list[float]:

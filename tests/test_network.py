@@ -74,3 +74,17 @@ def test_it_stops_on_the_total_loss_but_keeps_the_best_class_loss(toy):
     assert len(fit.history) == best_round([entry.total_loss for entry in fit.history]) + 3 < 60
     assert len(saved) == len(set(np.minimum.accumulate(class_losses))) and saved[-1] is fit.model
     assert toy.loss(fit.model.predict(toy.rows)) == pytest.approx(min(class_losses))
+
+
+def test_short_epochs_that_share_a_pass_give_the_same_history(toy, monkeypatch):
+    trial = Trial(replace(SETTINGS, batch_size=1_000, max_epochs=6), 0)
+    together = train_network(toy.examples, trial)
+    monkeypatch.setattr("cohortcast.models.network.MIN_STEPS_PER_PASS", 1)
+    assert together.history == train_network(toy.examples, trial).history
+    assert [entry.epoch_no for entry in together.history] == [1, 2, 3, 4, 5, 6]
+
+
+def test_without_training_devices_the_weights_stay_as_they_were(toy):
+    only_held_out = toy.examples.outside(1).outside(2).outside(3)
+    fit = train_network(only_held_out, Trial(replace(SETTINGS, max_epochs=9, patience=2), 0))
+    assert [(entry.train_loss, entry.valid_loss) for entry in fit.history] == [(None, fit.valid_loss)] * 3
