@@ -8,11 +8,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortcast.session import ship_package
 from cohortcast.workspace import scratch_folder, scratch_scope
 
+ROW_BYTES = 32
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable in tasks, and hand them texts in small batches unless the session says otherwise."""
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(4 << 20))
+
 
 def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -34,8 +45,8 @@ def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
 
 
 def text_bytes(docs: DataFrame) -> int:
-    """UTF-8 size of all texts."""
-    return docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
+    """UTF-8 size of all texts, with an allowance for each row, by which operators size their units of work."""
+    return docs.agg(F.sum(F.octet_length(whole_text()) + ROW_BYTES)).first()[0] or 0
 
 
 def unused_name(frame: DataFrame, name: str) -> str:

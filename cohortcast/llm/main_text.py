@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.llm.documents import prepare_workers
 from cohortcast.llm.html_blocks import HEADING_TAGS, Block, page_blocks
 from cohortcast.llm.stop_words import STOP_WORDS
-from cohortcast.session import ship_package
 
 
 class Label(Enum):
@@ -62,7 +62,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     broken markup included. Each row is judged alone, so repeated rows and null ids pass through. Other columns are
     kept, except that one called `text` is replaced.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     @F.arrow_udf("string")
     def extract(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
