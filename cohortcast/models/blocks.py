@@ -10,12 +10,14 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
+from pyspark.serializers import CPickleSerializer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.cohorts import N_CLASSES
@@ -45,29 +47,55 @@ class Block(NamedTuple):
     key: np.ndarray
 
 
-def count_blocks(examples: Examples, n_fits: int = 1, worthwhile: int = 1, least_cells: int = 0) -> int:
+def block_cells(spark: SparkSession) -> int:
+    return int(spark.conf.get(BLOCK_CELLS_SETTING, str(BLOCK_CELLS)))
+
+
+def count_blocks(examples: Examples, n_fits: int = 1, worthwhile: int = 1) -> int:
     """As many blocks as bound their size, or up to `worthwhile` if the fits would otherwise leave cores idle.
 
-    A model whose blocks each return a large result can raise that bound to `least_cells`.
+    Only a model that does not depend on its blocks may ask for more than the size requires.
     """
     spark = examples.frame.sparkSession
-    cells = examples.total("n_entries") + N_CLASSES * examples.total("n_rows")
-    needed = math.ceil(cells / max(least_cells, int(spark.conf.get(BLOCK_CELLS_SETTING, str(BLOCK_CELLS)))))
+    needed = math.ceil((examples.total("n_entries") + N_CLASSES * examples.total("n_rows")) / block_cells(spark))
     return max(1, needed, min(worthwhile, spark.sparkContext.defaultParallelism // n_fits))
 
 
+def unbatched(items: RDD) -> RDD:
+    """`items` pickled one by one. Two such RDDs can be zipped without another trip through Python."""
+    return items._reserialize(CPickleSerializer())
+
+
 @contextmanager
-def cached_blocks(examples: Examples, n_blocks: int, layout: Callable[[Block], Any] | None = None) -> Iterator[RDD]:
-    """An RDD with one block per partition, rearranged by `layout` and cached while the context lasts."""
-    ship_package(examples.frame.sparkSession)
-    vector = [name for name in ("feature_indices", "amounts") if name in examples.frame.columns]
+def cached_partitions(frame: DataFrame, pack: Callable[[pa.RecordBatch], Any]) -> Iterator[RDD]:
+    """An RDD with what `pack` makes of each partition that has rows, cached while the context lasts."""
+    ship_package(frame.sparkSession)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pickled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if parts := list(batches):
-            table = pa.concat_batches(parts)
-            rows = SparseRows.from_arrow(*[table[name] for name in vector])
-            block = Block(rows, *[table[name].to_numpy(zero_copy_only=False) for name in Block._fields[1:]])
-            yield pa.record_batch({"block": [pickle.dumps(layout(block) if layout else block)]})
+            yield pa.record_batch({"block": [pickle.dumps(pack(pa.concat_batches(parts)))]})
+
+    blocks = unbatched(frame.mapInArrow(pickled, "block binary").rdd.map(lambda row: pickle.loads(row.block)))
+    try:
+        yield blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    finally:
+        blocks.unpersist()
+
+
+def cached_blocks(
+    examples: Examples, n_blocks: int, layout: Callable[[Block], Any] = lambda block: block
+) -> AbstractContextManager[RDD]:
+    """An RDD with at most one block per partition, rearranged by `layout` and cached while the context lasts."""
+    spark = examples.frame.sparkSession
+    if not examples.totals:
+        # Spark turns an empty table into no partitions at all.
+        ship_package(spark)
+        return nullcontext(unbatched(spark.sparkContext.parallelize([], n_blocks)))
+    vector = [name for name in ("feature_indices", "amounts") if name in examples.frame.columns]
+
+    def pack(table: pa.RecordBatch) -> Any:
+        rows = SparseRows.from_arrow(*[table[name] for name in vector])
+        return layout(Block(rows, *[table[name].to_numpy(zero_copy_only=False) for name in Block._fields[1:]]))
 
     labelled = examples.frame.where(F.col("label").isNotNull()).select(
         *vector,
@@ -78,24 +106,22 @@ def cached_blocks(examples: Examples, n_blocks: int, layout: Callable[[Block], A
         F.xxhash64("device_id").alias("key"),
         "device_id",
     )
-    packed = labelled.repartition(n_blocks, "key").sortWithinPartitions("device_id").mapInArrow(pack, "block binary")
-    # Spark turns an empty table into no partitions at all.
-    rows = packed.rdd if examples.totals else packed.sparkSession.sparkContext.parallelize([], n_blocks)
-    blocks = rows.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield blocks
-    finally:
-        blocks.unpersist()
+    return cached_partitions(labelled.repartition(n_blocks, "key").sortWithinPartitions("device_id"), pack)
 
 
-def in_lanes(blocks: RDD, work: list) -> RDD:
-    """(share of `work`, block) pairs. With fewer blocks than cores, each block's work is split among tasks."""
+def share_out(blocks: RDD, work: list) -> tuple[RDD, Callable[[int], list]]:
+    """Copies of the blocks, and each partition's share of `work`. With fewer blocks than cores, tasks split it."""
     n_blocks = blocks.getNumPartitions()
     n_lanes = max(1, min(len(work), blocks.context.defaultParallelism // n_blocks))
     per_lane = math.ceil(len(work) / n_lanes)
     shares = [work[start : start + per_lane] for start in range(0, len(work), per_lane)]
-    copies = blocks.context.union([blocks] * len(shares))
-    return copies.mapPartitionsWithIndex(lambda no, items: ((shares[no // n_blocks], block) for block in items))
+    return blocks.context.union([blocks] * len(shares)), lambda partition: shares[partition // n_blocks]
+
+
+def in_lanes(blocks: RDD, work: list) -> RDD:
+    """(share of `work`, block) pairs, as `share_out` deals them."""
+    copies, share_of = share_out(blocks, work)
+    return copies.mapPartitionsWithIndex(lambda no, items: ((share_of(no), block) for block in items))
 
 
 def add_up_blocks(

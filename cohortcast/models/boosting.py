@@ -3,9 +3,9 @@
 A round adds one tree per class, grown level by level. In a pass, every block sums gradients per open leaf and
 column, Spark adds those histograms up tree by tree, and only each leaf's best split is collected.
 
-Rounds overlap by default: a new one starts with every pass, so training takes rounds + depth passes instead of
-rounds x depth. A tree's upper splits are then chosen before the last few rounds are in, while its lowest splits
-and its leaf values always come from the exact gradients after all earlier rounds.
+Every split sees the exact gradients after all earlier rounds. Where all devices are in one block there is nothing to add
+up, so a pass goes on to the next level by itself and gives the same trees. Only the devices' scores change from round
+to round, and only they are cached and checkpointed again.
 
 Inputs are binned: feature f in bin b is the column f * n_bins + b, and an absent feature is below all bins.
 Tokens have one bin. A gradient g and its curvature h travel as the complex number g + ih, so one sum adds both.
@@ -13,8 +13,7 @@ Tokens have one bin. A gradient g and its curvature h travel as the complex numb
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
@@ -23,7 +22,8 @@ import numpy as np
 from pyspark import RDD
 
 from cohortcast.cohorts import N_CLASSES
-from cohortcast.models.blocks import Block, add_up_blocks, cached_blocks, count_blocks, in_lanes
+from cohortcast.models.blocks import Block, add_up_blocks, cached_blocks, count_blocks, share_out
+from cohortcast.models.draws import drawn, scrambled
 from cohortcast.models.examples import Examples
 from cohortcast.models.sparse import SparseColumns, SparseRows, SparseSums, best_per_run, suffix_sums, sum_by
 from cohortcast.models.state import EvolvingState
@@ -32,8 +32,9 @@ from cohortcast.models.training import Fit, Trial, derivatives, loss_sums, shrin
 # Every trial keeps scores for each device, so only this many blocks' worth of trials run per core at a time.
 TRIAL_BLOCKS_PER_CORE = 8
 
-# Leaves are numbered in 16 bits.
-MAX_DEPTH = 16
+# Rounds after which the scores are cached, and written to shared storage.
+CACHE_EVERY = 4
+CHECKPOINT_EVERY = 32
 
 # Gains are compared to this many decimals, so that the order of summation does not decide ties.
 GAIN_DECIMALS = 9
@@ -53,13 +54,11 @@ class BoostingSettings:
     min_split_gain: float = 0.0
     row_share: float = 1.0
     column_share: float = 1.0
-    overlap_rounds: bool = True
     seed: int = 0
-    max_columns: int = (1 << 31) - 1
 
     def __post_init__(self) -> None:
-        if not 1 <= self.max_depth <= MAX_DEPTH:
-            raise ValueError(f"max_depth must lie between 1 and {MAX_DEPTH}, not {self.max_depth}")
+        if self.max_depth < 1:
+            raise ValueError(f"max_depth must be at least 1, not {self.max_depth}")
 
     @property
     def min_devices(self) -> int:
@@ -75,153 +74,214 @@ class BoostedModel:
     """
 
     prior: np.ndarray
+    width: np.ndarray
     n_bins: np.ndarray
     n_splits: np.ndarray
     splits: np.ndarray
     values: np.ndarray
 
     def predict(self, rows: SparseRows) -> np.ndarray:
-        scores = np.repeat(self.prior[:, None], rows.n_rows, axis=1)
-        moves = zip(self.splits[:, 0].tolist(), _rows_from(rows.by_column(), self.splits[:, 1], int(self.n_bins)))
-        first_value = 0
-        for tree_no, n_splits in enumerate(self.n_splits.tolist()):
-            leaves = np.zeros(rows.n_rows, np.intp)
-            for new_leaf, (leaf, candidates) in zip(range(1, n_splits + 1), moves):
+        return softmax(self.scores(rows.by_column(), rows.n_rows)).T
+
+    def scores(self, columns: SparseColumns, n_rows: int, trees: np.ndarray | None = None) -> np.ndarray:
+        """Classes x devices: the prior plus what all trees add, or just those that the mask `trees` picks."""
+        trees = np.ones(len(self.n_splits), bool) if trees is None else trees
+        scores, splits = np.repeat(self.prior[:, None], n_rows, axis=1), self.splits[np.repeat(trees, self.n_splits)]
+        moves = zip(splits[:, 0].tolist(), _rows_from(columns, splits[:, 1], int(self.n_bins)))
+        first_values = np.cumsum(self.n_splits + 1) - self.n_splits - 1
+        for tree_no in np.flatnonzero(trees).tolist():
+            leaves = np.zeros(n_rows, np.intp)
+            for new_leaf, (leaf, candidates) in zip(range(1, self.n_splits[tree_no] + 1), moves):
                 _move(leaves, candidates, leaf, new_leaf)
-            scores[tree_no % N_CLASSES] += self.values[first_value : first_value + n_splits + 1].take(leaves)
-            first_value += n_splits + 1
-        return softmax(scores).T
+            scores[tree_no % N_CLASSES] += self.values[first_values[tree_no] :].take(leaves)
+        return scores
+
+    def splitting_on(self, feature: int) -> np.ndarray:
+        """A mask of the trees that split on a feature."""
+        owners = np.repeat(np.arange(len(self.n_splits)), self.n_splits)
+        return np.bincount(owners[self.splits[:, 1] // self.n_bins == feature], minlength=len(self.n_splits)) > 0
 
 
 def train_boosted(examples: Examples, trials: Sequence[Trial], n_bins: int = 1) -> list[Fit]:
     """Fit all trials. They share their passes as far as the cluster has room for their state."""
     n_blocks = count_blocks(examples)
-    with cached_blocks(examples, n_blocks, _layout) as blocks:
+    with cached_blocks(examples, n_blocks, partial(_layout, n_bins)) as blocks:
         at_once = max(1, TRIAL_BLOCKS_PER_CORE * blocks.context.defaultParallelism // n_blocks)
-        growers = [_Grower(trial, examples.prior_scores(trial.fold), n_bins) for trial in trials]
+        growers = [_Grower(trial, examples.prior_scores(trial.fold)) for trial in trials]
         for start in range(0, len(growers), at_once):
             _grow_together(examples, blocks, growers[start : start + at_once], n_bins)
-    return [grower.result() for grower in growers]
+    return [grower.result(examples.width, n_bins) for grower in growers]
 
 
 class _TreeBlock(NamedTuple):
-    """`rows` refers to columns by their position in `columns.present`."""
+    """`row_keys` and `feature_keys` decide which rows and which of `columns.present` a tree may use."""
 
-    rows: SparseRows
     columns: SparseColumns
     label: np.ndarray
     fold: np.ndarray
-    key: np.ndarray
+    row_keys: np.ndarray
+    feature_keys: np.ndarray
 
 
-class _Standing(NamedTuple):
-    """A trial on one block: scores after the finished rounds, and each device's leaf in the growing trees."""
+class _Tree(NamedTuple):
+    """`open_leaves` may still split. Once there are none, `values` holds what each leaf adds."""
 
-    scores: np.ndarray
-    leaves: dict[tuple[int, int], np.ndarray]
+    splits: tuple[tuple[int, int], ...] = ()
+    open_leaves: tuple[int, ...] = (0,)
+    depth: int = 0
+    values: tuple[float, ...] = (0.0,)
 
+    def leaves(self, block: _TreeBlock, n_bins: int, known: np.ndarray | None = None, n_known: int = 0) -> np.ndarray:
+        """Each device's leaf, going on from where the first `n_known` splits have put it."""
+        leaves = np.zeros(len(block.label), np.intp) if known is None else known
+        splits = np.array(self.splits[n_known:], np.int64).reshape(-1, 2)
+        moves = zip(splits[:, 0].tolist(), _rows_from(block.columns, splits[:, 1], n_bins))
+        for new_leaf, (leaf, candidates) in enumerate(moves, n_known + 1):
+            _move(leaves, candidates, leaf, new_leaf)
+        return leaves
 
-class _Change(NamedTuple):
-    """New splits as rows of (round, class, leaf, new leaf, column), and the leaf values of finished trees."""
 
-    splits: np.ndarray
-    values: dict[tuple[int, int], list[float]]
+class _Sums(NamedTuple):
+    """What blocks add up: a trial's losses alone, or a tree's sums per leaf with its histogram while it is open."""
 
+    totals: np.ndarray | None
+    histogram: SparseSums | None = None
+    tree: _Tree | None = None
 
-@dataclass
-class _Tree:
-    splits: list[tuple[int, int]] = field(default_factory=list)
-    open_leaves: list[int] = field(default_factory=lambda: [0])
-    depth: int = 0
+    def plus(self, other: _Sums) -> _Sums:
+        return _Sums(self.totals + other.totals, self.histogram and self.histogram.plus(other.histogram), self.tree)
 
 
+@dataclass
 class _Grower:
-    """Assembles one trial's trees from the best splits of each pass. Trees are keyed by (round, class)."""
-
-    def __init__(self, trial: Trial, prior: np.ndarray, n_bins: int):
-        self.trial, self.prior, self.n_bins = trial, prior, n_bins
-        self.fit = Fit(None)
-        self.growing: dict[tuple[int, int], _Tree] = {}
-        self.finished: list[tuple[list, list]] = []
-        self._start_round()
-
-    def wanted(self) -> dict:
-        """Per class: the round, number of leaves and open leaves of each tree that needs sums in this pass."""
-        by_class = defaultdict(list)
-        for (round_no, label), tree in self.growing.items():
-            if tree.open_leaves or tree.depth + 1 == self.trial.settings.max_depth:
-                by_class[label].append((round_no, len(tree.splits) + 1, sorted(tree.open_leaves)))
-        return by_class
-
-    def absorb(self, losses: np.ndarray, findings: dict) -> _Change | None:
-        """Take in a pass and say what the blocks must change, or None once training is over."""
-        settings = self.trial.settings
-        if len(self.finished) > N_CLASSES * len(self.fit.history):
-            self.fit.record(losses)
-        if self.fit.is_done(settings.max_rounds, settings.patience):
-            return None
-        new_splits, values = [], {}
-        for name, tree in list(self.growing.items()):
-            sums, best = findings.get(name, ([0j], []))
-            tree.open_leaves, tree.depth = [], tree.depth + 1
-            for leaf, column, moved in best:
-                tree.splits.append((leaf, column))
-                tree.open_leaves += [leaf, len(tree.splits)]
-                new_splits.append((*name, leaf, len(tree.splits), column))
-                sums[leaf] -= moved
-                sums.append(moved)
-            if tree.depth == settings.max_depth:
-                steps = shrink(np.real(sums), settings.l1_penalty) / (np.imag(sums) + settings.l2_penalty)
-                values[name] = (-settings.learning_rate * steps).tolist()
-                self.finished.append((self.growing.pop(name).splits, values[name]))
-        if settings.overlap_rounds or not self.growing:
-            self._start_round()
-        return _Change(np.array(new_splits, np.int64).reshape(-1, 5), values)
-
-    def result(self) -> Fit:
-        kept = self.finished[: N_CLASSES * self.fit.best_round]
+    """One trial's finished trees and losses."""
+
+    trial: Trial
+    prior: np.ndarray
+    fit: Fit = field(default_factory=lambda: Fit(None))
+    trees: list[_Tree] = field(default_factory=list)
+
+    def result(self, width: int, n_bins: int) -> Fit:
+        kept = self.trees[: N_CLASSES * self.fit.best_round]
         self.fit.model = BoostedModel(
             self.prior,
-            np.array(self.n_bins),
-            np.array([len(splits) for splits, _ in kept], np.int64),
-            np.array([split for splits, _ in kept for split in splits], np.int64).reshape(-1, 2),
-            np.array([value for _, values in kept for value in values]),
+            np.array(width),
+            np.array(n_bins),
+            np.array([len(tree.splits) for tree in kept], np.int64),
+            np.array([split for tree in kept for split in tree.splits], np.int64).reshape(-1, 2),
+            np.array([value for tree in kept for value in tree.values]),
         )
         return self.fit
 
-    def _start_round(self) -> None:
-        round_no = (len(self.finished) + len(self.growing)) // N_CLASSES
-        if round_no < self.trial.settings.max_rounds:
-            self.growing.update({(round_no, label): _Tree() for label in range(N_CLASSES)})
-
 
 def _grow_together(examples: Examples, blocks: RDD, growers: list[_Grower], n_bins: int) -> None:
+    """Trees are keyed by (trial, class). The first pass of a round also measures the losses after the one before."""
     trials, priors = [grower.trial for grower in growers], [grower.prior for grower in growers]
-    work = [(no, label) for no in range(len(growers)) for label in range(N_CLASSES)]
-    choose = partial(_best_splits, trials, examples.width, n_bins)
-    active, n_blocks = dict(enumerate(growers)), blocks.getNumPartitions()
-    with EvolvingState(examples.frame.sparkSession, in_lanes(blocks, work).map(partial(_begin, priors))) as state:
+    copies, share_of = share_out(blocks, [(no, label) for no in range(len(growers)) for label in range(N_CLASSES)])
+
+    def begin(partition: int, block: _TreeBlock) -> tuple[list, dict]:
+        work = share_of(partition)
+        return work, {no: np.repeat(priors[no][:, None], len(block.label), axis=1) for no in dict(work)}
+
+    active, round_no = dict(enumerate(growers)), 0
+    with EvolvingState(examples.frame.sparkSession, copies, begin, CACHE_EVERY, CHECKPOINT_EVERY) as state:
         while active:
-            wanted = {no: grower.wanted() for no, grower in active.items()}
-            histograms = state.rdd.flatMap(partial(_measure, trials, wanted, examples.width, n_bins))
-            findings = defaultdict(dict)
-            for (no, *tree), found in add_up_blocks(histograms, n_blocks, _merge, finish=choose).items():
-                findings[no][tuple(tree)] = found
-            changes = {no: active[no].absorb(findings[no].pop((), np.zeros((2, 2))), findings[no]) for no in active}
-            active = {no: grower for no, grower in active.items() if changes[no] is not None}
-            state.advance(partial(_apply, changes, n_bins))
+            this_round = _Round(trials, round_no, examples.width, n_bins, blocks.getNumPartitions())
+            going_on = [no for no in active if round_no < trials[no].settings.max_rounds]
+            trees = {(no, label): _Tree() for no in going_on for label in range(N_CLASSES)}
+            trees, losses = this_round.deepen(state.pairs, trees)
+            for no, grower in list(active.items()) if round_no else ():
+                grower.fit.record(losses.get(no, np.zeros((2, 2))))
+                if grower.fit.is_done(trials[no].settings.max_rounds, trials[no].settings.patience):
+                    del active[no]
+            while growing := {key: tree for key, tree in trees.items() if tree.open_leaves and key[0] in active}:
+                trees |= this_round.deepen(state.pairs, growing)[0]
+            added = {no: [trees.get((no, label), _Tree()) for label in range(N_CLASSES)] for no in active}
+            for no, grower in active.items():
+                grower.trees += added[no]
+            state.advance(state.pairs.map(partial(_add_trees, added, n_bins)))
+            round_no += 1
 
 
-def _layout(block: Block) -> _TreeBlock:
-    columns = block.rows.by_column()
-    positions = np.searchsorted(columns.present, block.rows.columns).astype(np.int32)
-    return _TreeBlock(SparseRows(block.rows.offsets, positions), columns, block.label, block.fold, block.key)
+@dataclass(frozen=True)
+class _Round:
+    trials: list[Trial]
+    number: int
+    width: int
+    n_bins: int
+    n_blocks: int
+
+    def deepen(self, pairs: RDD, trees: dict[tuple, _Tree]) -> tuple[dict[tuple, _Tree], dict[int, np.ndarray]]:
+        """One pass: the trees at least a level deeper, and each trial's loss sums."""
+        measured = pairs.flatMap(partial(self._measure, trees))
+        found = add_up_blocks(measured, self.n_blocks, _Sums.plus, finish=self._settle)
+        deeper = {key: found.pop(key, _Tree(open_leaves=())) for key in trees}
+        return deeper, {no: sums for (no,), sums in found.items()}
+
+    def _measure(self, trees: dict[tuple, _Tree], pair: tuple) -> Iterator[tuple]:
+        """A block's losses keyed (trial,), and the sums of its trees keyed (trial, class)."""
+        block, (work, scores) = pair
+        for no, own_scores in scores.items():
+            probs = softmax(own_scores)
+            if (no, 0) in work:
+                yield (no,), _Sums(loss_sums(probs, block.label, block.fold, self.trials[no]))
+            gradient, curvature = derivatives(probs, block.label)
+            for key in (key for key in work if key[0] == no and key in trees):
+                sums_of = self._summer(block, key, gradient[key[1]] + 1j * curvature[key[1]])
+                total = sums_of(trees[key])
+                while self.n_blocks == 1 and total.tree.open_leaves:
+                    tree = self._settle(key, total)
+                    total = sums_of(tree) if tree.open_leaves else _Sums(None, None, tree)
+                yield key, total
+
+    def _summer(self, block: _TreeBlock, key: tuple[int, int], pairs: np.ndarray) -> Callable[[_Tree], _Sums]:
+        """A function that sums `pairs` for ever deeper forms of one tree, over just its sampled rows and columns."""
+        trial, (present, offsets, rows) = self.trials[key[0]], block.columns
+        draw = hash((trial.settings.seed, self.number, key[1]))
+        used = (block.fold != trial.fold) & drawn(block.row_keys, draw, trial.settings.row_share)
+        offered = drawn(block.feature_keys, draw, trial.settings.column_share)
+        lengths, present = np.diff(offsets), present[offered]
+        rows = rows[np.repeat(offered, lengths)].astype(np.intp)
+        sampled = np.flatnonzero(used.take(rows))
+        rows, positions = rows.take(sampled), np.repeat(np.arange(len(present)), lengths[offered]).take(sampled)
+        values, leaves, n_applied = pairs.take(rows), None, 0
+
+        def sums_of(tree: _Tree) -> _Sums:
+            nonlocal leaves, n_applied
+            leaves, n_applied = tree.leaves(block, self.n_bins, leaves, n_applied), len(tree.splits)
+            # Closed leaves share one more stretch of cells, which is then dropped.
+            opened, n_cells = np.array(tree.open_leaves), len(tree.open_leaves) * len(present)
+            first_cells = np.full(n_applied + 1, n_cells)
+            first_cells[opened] = np.arange(len(opened)) * len(present)
+            cells, sums = SparseSums.of(first_cells.take(leaves).take(rows) + positions, values, n_cells + len(present))
+            slot, position = np.divmod(cells[: np.searchsorted(cells, n_cells)], max(len(present), 1))
+            histogram = SparseSums(opened[slot] * self.width + present[position], sums[: len(slot)])
+            return _Sums(sum_by(leaves, pairs * used, n_applied + 1), histogram, tree)
+
+        return sums_of
+
+    def _settle(self, key: tuple, total: _Sums) -> _Tree | np.ndarray:
+        """What is collected of a total: loss sums, or the tree with the best split of each open leaf."""
+        sums, histogram, tree = total
+        if histogram is None:
+            return tree or sums
+        settings = self.trials[key[0]].settings
+        leaves, columns, moved = _best_splits(settings, sums, histogram, self.width, self.n_bins)
+        may_split = [*leaves.tolist(), *range(len(sums), len(sums) + len(leaves))]
+        sums = np.append(sums, moved)
+        sums[leaves] -= moved
+        steps = shrink(sums.real, settings.l1_penalty) / (sums.imag + settings.l2_penalty)
+        return _Tree(
+            (*tree.splits, *zip(leaves.tolist(), columns.tolist())),
+            tuple(may_split) if tree.depth + 1 < settings.max_depth else (),
+            tree.depth + 1,
+            tuple((-settings.learning_rate * steps).tolist()),
+        )
 
 
-def _begin(priors: list[np.ndarray], lane: tuple) -> tuple:
-    work, block = lane
-    standings = {no: _Standing(np.repeat(priors[no][:, None], block.rows.n_rows, axis=1), {}) for no in dict(work)}
-    return work, block, standings
+def _layout(n_bins: int, block: Block) -> _TreeBlock:
+    columns = block.rows.by_column()
+    return _TreeBlock(columns, block.label, block.fold, scrambled(block.key), scrambled(columns.present // n_bins))
 
 
 def _rows_from(columns: SparseColumns, first_bins: np.ndarray, n_bins: int) -> Iterator[np.ndarray]:
@@ -234,72 +294,20 @@ def _move(leaves: np.ndarray, candidates: np.ndarray, leaf: int, new_leaf: int)
     leaves.put(candidates.compress(leaves.take(candidates) == leaf), new_leaf)
 
 
-def _apply(changes: dict[int, _Change | None], n_bins: int, lane: tuple) -> tuple:
-    """Move the block's devices along the new splits, and add finished trees to their scores."""
-    work, block, standings = lane
-    standings = {no: standing for no, standing in standings.items() if changes[no] is not None}
-    for no, (scores, leaves) in standings.items():
-        splits, values = changes[no]
-        moves = zip(splits.tolist(), _rows_from(block.columns, splits[:, 4], n_bins))
-        for (round_no, label, leaf, new_leaf, _), candidates in moves:
-            if new_leaf == 1:
-                leaves[round_no, label] = np.zeros(block.rows.n_rows, np.uint16)
-            _move(leaves[round_no, label], candidates, leaf, new_leaf)
-        for (round_no, label), of_leaves in values.items():
-            scores[label] += np.take(of_leaves, leaves.pop((round_no, label), 0))
-    return work, block, standings
-
-
-def _measure(trials: list[Trial], wanted: dict, width: int, n_bins: int, lane: tuple) -> Iterator[tuple]:
-    """A block's losses keyed (trial,), and its sums per leaf and histogram keyed (trial, round, class)."""
-    work, block, standings = lane
-    row_keys, feature_keys = _scrambled(block.key), _scrambled(block.columns.present // n_bins)
-    root = np.zeros(block.rows.n_rows, np.intp)
-    for no, (scores, leaves) in standings.items():
-        settings, training = trials[no].settings, block.fold != trials[no].fold
-        probs = softmax(scores)
-        labels = [label for trial_no, label in work if trial_no == no]
-        if 0 in labels:
-            yield (no,), (loss_sums(probs, block.label, block.fold, trials[no]), None)
-        gradient, curvature = derivatives(probs, block.label)
-        for label in labels:
-            pairs = gradient[label] + 1j * curvature[label]
-            for round_no, n_leaves, open_leaves in wanted[no].get(label, ()):
-                draw = hash((settings.seed, round_no, label))
-                used = training & _drawn(row_keys, draw, settings.row_share)
-                leaf_of = leaves.get((round_no, label), root).astype(np.intp)
-                slot_of_leaf = np.full(n_leaves, -1)
-                slot_of_leaf[open_leaves] = range(len(open_leaves))
-                slots = np.where(used, slot_of_leaf[leaf_of], -1)
-                offered = _drawn(feature_keys, draw, settings.column_share)
-                histogram = _histogram(block, pairs, slots, np.array(open_leaves, np.int64) * width, offered)
-                yield (no, round_no, label), (sum_by(leaf_of, pairs * used, n_leaves), histogram)
-
-
-def _histogram(
-    block: _TreeBlock, pairs: np.ndarray, slots: np.ndarray, first_keys: np.ndarray, offered: np.ndarray
-) -> SparseSums:
-    """Sums of `pairs` under the key first_keys[slot] + column, for rows with a slot and `offered` columns."""
-    present, lengths, counted = block.columns.present, block.rows.lengths, slots >= 0
-    repeats = lengths * counted
-    cells = np.repeat(slots * len(present), repeats) + block.rows.columns[np.repeat(counted, lengths)]
-    cells, sums = SparseSums.of(cells, np.repeat(pairs, repeats), len(first_keys) * len(present))
-    slot = cells // max(len(present), 1)
-    position = cells - slot * len(present)
-    kept = np.flatnonzero(offered[position])
-    return SparseSums((first_keys[slot] + present[position])[kept], sums[kept])
-
-
-def _merge(left: tuple, right: tuple) -> tuple:
-    return left[0] + right[0], left[1] and left[1].plus(right[1])
-
-
-def _best_splits(trials: list[Trial], width: int, n_bins: int, key: tuple, total: tuple):
-    """A tree's sums per leaf, and (leaf, column, sum moved) for each leaf that is worth splitting."""
-    leaf_sums, histogram = total
-    if histogram is None:
-        return leaf_sums
-    settings = trials[key[0]].settings
+def _add_trees(added: dict[int, list[_Tree]], n_bins: int, pair: tuple) -> tuple:
+    """Add a round's trees to the block's scores, and forget the trials that are over."""
+    block, (work, scores) = pair
+    scores = {no: own for no, own in scores.items() if no in added}
+    for no, own in scores.items():
+        for of_class, tree in zip(own, added[no]):
+            of_class += np.take(tree.values, tree.leaves(block, n_bins))
+    return block, (work, scores)
+
+
+def _best_splits(
+    settings: BoostingSettings, leaf_sums: np.ndarray, histogram: SparseSums, width: int, n_bins: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The leaves that are worth splitting, with the best column of each and the sum that it moves."""
     moved = histogram.values if n_bins == 1 else suffix_sums(histogram.keys // n_bins, histogram.values)
     heavy = np.flatnonzero(moved.imag >= settings.min_child_weight)
     cells, moved = histogram.keys[heavy], moved[heavy]
@@ -313,18 +321,4 @@ def _best_splits(trials: list[Trial], width: int, n_bins: int, key: tuple, total
     gain[staying.imag < settings.min_child_weight] = 0
     best = best_per_run(leaf, gain)
     best = best[gain[best] > settings.min_split_gain]
-    columns = cells[best] - leaf[best] * width
-    return leaf_sums.tolist(), list(zip(leaf[best].tolist(), columns.tolist(), moved[best].tolist()))
-
-
-def _scrambled(keys: np.ndarray) -> np.ndarray:
-    """Keys with their bits mixed by the SplitMix64 finalizer."""
-    bits = keys.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    bits = (bits ^ (bits >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ (bits >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return bits ^ (bits >> np.uint64(31))
-
-
-def _drawn(keys: np.ndarray, draw: int, share: float) -> np.ndarray:
-    """A random `share` of the scrambled keys, on which all blocks agree without talking."""
-    return keys * np.uint64(draw % 2**64 | 1) <= np.uint64(min(int(share * 2**64), 2**64 - 1))
+    return leaf[best], cells[best] - leaf[best] * width, moved[best]

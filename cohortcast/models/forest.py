@@ -1,52 +1,57 @@
-"""A random forest of fully grown trees on binned features (Breiman 2001).
+"""A random forest of fully grown trees, each learnt from all training devices (Breiman 2001; Panda et al. 2009).
 
-Thousands of deep trees are far larger than their training data, and Spark ML assembles a whole forest in one
-process. Here the devices are dealt at random into bounded blocks, each block grows its share of the trees on
-bootstraps of its own rows (Chawla et al. 2004), and the trees stay in a table. Every device is in a block that
-grows trees; if there are more blocks than trees were asked for, each block grows one.
+The upper levels of a tree, its crown, grow from class histograms that are added up over all blocks. Once a node's
+devices fit one task, they are shuffled to it and it finishes the subtree. Bootstraps and candidate features come from
+hashes of the device and the node, so the trees are the same wherever that happens and however many blocks there are.
+
+Thousands of deep trees are far larger than their training data. They grow in an RDD and end in a table, and tasks
+stream them past their blocks, both to train and to score. No tree is ever collected or broadcast.
 """
 
 from __future__ import annotations
 
-import io
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import RDD
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.cohorts import N_CLASSES
-from cohortcast.functions.arrays import array_sum, evaluated_once
 from cohortcast.models.binning import N_BINS
-from cohortcast.models.blocks import Block, cached_blocks, count_blocks, in_lanes
+from cohortcast.models.blocks import Block, block_cells, cached_blocks, cached_partitions, count_blocks
+from cohortcast.models.draws import bootstrap_counts, scrambled
 from cohortcast.models.examples import Examples
-from cohortcast.models.scoring import Scorer
-from cohortcast.models.sparse import SparseRows, best_per_run, run_starts, suffix_sums, sum_by
+from cohortcast.models.sparse import SparseRows, SparseSums, run_starts
 from cohortcast.models.training import Trial
-from cohortcast.workspace import materialize
-
-# Blocks may be up to this many times their usual size before more trees are grown than were asked for.
-MAX_BLOCK_STRETCH = 16
-
-# Trees are grown side by side, as a grove, until they hold about this many rows between them.
-GROVE_ROWS = 32_768
-
-# The forest is broadcast for scoring in portions of at most this size.
-PORTION_BYTES = 128 << 20
-
-# Nodes of one level pick their candidate features from this many independent draws.
-FEATURE_DRAWS = 128
+from cohortcast.models.trees import (
+    Branches,
+    Grove,
+    Members,
+    candidate_features,
+    child_keys,
+    class_histogram,
+    dense_bins,
+    gini_splits,
+)
+from cohortcast.workspace import materialize, scratch_folder
+
+# Parts of the forest that one task finishes, and stored crowns that it reads at a time.
+PLOTS_PER_TASK = 8
+CROWNS_PER_READ = 64
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """Each split is the best by Gini impurity among the square root of the feature count.
 
-    `pooled` asks for Spark ML's forest instead, whose trees are not confined to a block.
+    `pooled` asks for Spark ML's forest instead, which holds all trees in one process and suits few or shallow ones.
     """
 
     n_trees: int
@@ -55,46 +60,9 @@ class ForestSettings:
     pooled: bool = False
 
 
-class Grove(NamedTuple):
-    """Some trees, whose roots are the first nodes.
-
-    From an inner node, devices whose `feature` is in bin `first_bin` or higher go to node `child + 1` and the others
-    to `child`. A leaf has a negative `child`, and `shares[~child]` are its class shares.
-    """
-
-    n_trees: int
-    feature: np.ndarray
-    first_bin: np.ndarray
-    child: np.ndarray
-    shares: np.ndarray
-
-    def to_bytes(self) -> bytes:
-        stream = io.BytesIO()
-        for part in self:
-            np.save(stream, part)
-        return stream.getvalue()
-
-    @classmethod
-    def from_bytes(cls, data: bytes) -> Grove:
-        stream = io.BytesIO(data)
-        return cls(*[np.load(stream) for _ in cls._fields])
-
-    def votes(self, bins: np.ndarray) -> np.ndarray:
-        """The class shares of each device's leaves, summed over the trees."""
-        reached = np.repeat(np.arange(self.n_trees), len(bins))
-        walkers = np.flatnonzero(self.child[reached] >= 0)
-        node, row_start = reached[walkers], walkers % len(bins) * bins.shape[1]
-        while len(walkers):
-            node = self.child.take(node) + (bins.take(row_start + self.feature.take(node)) >= self.first_bin.take(node))
-            reached[walkers] = node
-            inner = np.flatnonzero(self.child.take(node) >= 0)
-            walkers, node, row_start = walkers.take(inner), node.take(inner), row_start.take(inner)
-        return self.shares.take(~self.child[reached], axis=0).reshape(-1, len(bins), N_CLASSES).sum(axis=0, dtype=float)
-
-
 @dataclass(frozen=True)
 class Forest:
-    """A stored table of groves: grove_id, n_trees, n_bytes and grove."""
+    """A stored table of groves: `grove`, and the `n_trees` that begin in it."""
 
     groves: DataFrame
     n_features: int
@@ -104,150 +72,192 @@ class Forest:
         return self.groves.agg(F.sum("n_trees")).first()[0] or 0
 
     def transform(self, vectors: DataFrame) -> DataFrame:
-        """Add `probs`, gathering the votes of one bounded portion of the forest per pass over `vectors`.
-
-        One more vote is spread evenly over the classes, so that a class no tree voted for is not called impossible.
-        """
-        voted = vectors.withColumn("probs", F.array_repeat(F.lit(1 / N_CLASSES), N_CLASSES))
-        for first, last in self._portions():
-            stored = self.groves.where(F.col("grove_id").between(first, last)).select("grove_id", "grove").toArrow()
-            groves = stored.sort_by("grove_id")["grove"].to_pylist()
-            scorer = Scorer(vectors.sparkSession, _Portion(groves, self.n_features))
-            total = F.zip_with("probs", "_votes", lambda a, b: a + b)
-            voted = voted.withColumn("_votes", scorer.column(voted)).withColumn("probs", total)
-            voted = materialize(voted.drop("_votes"))
-            scorer.release()
-        counted = voted.withColumn("_votes", evaluated_once(array_sum(F.col("probs"))))
-        return counted.withColumn("probs", F.transform("probs", lambda votes: votes / F.col("_votes"))).drop("_votes")
-
-    def _portions(self) -> list[tuple[int, int]]:
-        portions, room = [], 0
-        for grove_id, n_bytes in sorted(self.groves.select("grove_id", "n_bytes").collect()):
-            if n_bytes > room:
-                portions.append((grove_id, grove_id))
-                room = PORTION_BYTES
-            portions[-1], room = (portions[-1][0], grove_id), room - n_bytes
-        return portions
-
-
-class _Portion(NamedTuple):
-    groves: list[bytes]
-    n_features: int
-
-    def predict(self, rows: SparseRows) -> np.ndarray:
-        # Devices without events differ only by handset, so many rows are alike.
-        bins = _dense_bins(rows, self.n_features)
-        whole_rows = bins.view(f"V{self.n_features}").ravel()
-        _, first, copies = np.unique(whole_rows, return_index=True, return_inverse=True)
-        distinct = bins[first]
-        return sum(Grove.from_bytes(grove).votes(distinct) for grove in self.groves)[copies]
+        """Add `probs`. One more vote is spread over the classes, so that none is called impossible."""
+        spark, n_features = vectors.sparkSession, self.n_features
+        devices = vectors.select("device_id", "feature_indices")
+        n_blocks = max(1, math.ceil(devices.count() * (n_features + 8 * N_CLASSES) / (4 * block_cells(spark))))
+        spread = devices.repartition(n_blocks, "device_id").dropDuplicates(["device_id"])
+        with cached_partitions(spread, partial(_Ballot.of, n_features)) as ballots:
+            numbered = ballots.mapPartitionsWithIndex(lambda no, own: ((no, ballot) for ballot in own)).cache()
+            groves = self.groves.select("grove").rdd
+            votes = groves.cartesian(numbered).mapPartitions(_count_votes).reduceByKey(np.add, n_blocks)
+            rows = numbered.join(votes, n_blocks).values().flatMap(lambda pair: pair[0].results(pair[1]))
+            probs = materialize(spark.createDataFrame(rows, "device_id string, probs array<double>"))
+            numbered.unpersist()
+        return vectors.join(probs.hint("merge"), "device_id").select(*vectors.columns, "probs")
 
 
 def train_forest(examples: Examples, trial: Trial) -> Forest:
     """Grow a forest on the labelled devices outside the trial's fold."""
-    training = examples.outside(trial.fold)
-    usual, n_features = count_blocks(training), examples.width // N_BINS
-    n_blocks = max(min(usual, trial.settings.n_trees), math.ceil(usual / MAX_BLOCK_STRETCH))
-    n_trees = max(trial.settings.n_trees, n_blocks)
-    with cached_blocks(training, n_blocks) as blocks:
-        lanes = in_lanes(blocks, list(range(0, n_trees, n_blocks)))
-        groves = lanes.mapPartitionsWithIndex(partial(_grow_lane, trial.settings, n_trees, n_blocks, n_features))
-        schema = "grove_id int, n_trees int, n_bytes bigint, grove binary"
-        return Forest(materialize(examples.frame.sparkSession.createDataFrame(groves, schema)), n_features)
-
-
-def _grow_lane(
-    settings: ForestSettings,
-    n_trees: int,
-    n_blocks: int,
-    n_features: int,
-    task: int,
-    lanes: Iterator[tuple[list[int], Block]],
-) -> Iterator[tuple]:
-    """Tree t belongs to block t % n_blocks."""
-    for offsets, block in lanes:
-        trees = [tree for offset in offsets if (tree := offset + task % n_blocks) < n_trees]
-        bins, per_grove = _dense_bins(block.rows, n_features), max(1, GROVE_ROWS // block.rows.n_rows)
-        for start in range(0, len(trees), per_grove):
-            size = len(trees[start : start + per_grove])
-            random = np.random.default_rng([settings.seed, trees[start]])
-            grove = grow_grove(bins, block.label, size, settings.max_depth, random).to_bytes()
-            yield trees[start], size, len(grove), grove
-
-
-def grow_grove(bins: np.ndarray, label: np.ndarray, n_trees: int, max_depth: int, random: np.random.Generator) -> Grove:
-    """Grow trees on bootstraps of one block, a level of all of them at a time."""
-    n_rows, n_features = bins.shape
-    draws = np.array([np.bincount(random.integers(n_rows, size=n_rows), minlength=n_rows) for _ in range(n_trees)])
-    node, row = np.nonzero(draws)
-    weight = draws[node, row].astype(np.int32)
-    all_features = np.tile(np.arange(n_features), (FEATURE_DRAWS, 1))
-    levels, leaf_counts, n_nodes, n_above = [], [], n_trees, 0
-    while n_nodes:
-        counts = sum_by(node * N_CLASSES + label[row], weight, n_nodes * N_CLASSES).reshape(n_nodes, N_CLASSES)
-        mixed = (np.count_nonzero(counts, axis=1) > 1) & (len(levels) < max_depth)
-        node, row, weight = [values[mixed[node]] for values in (node, row, weight)]
-        choices = random.permuted(all_features[:n_nodes], axis=1)[:, : math.isqrt(n_features)]
-        candidates = choices[random.permutation(n_nodes) % len(choices)]
-        split, feature, first_bin = gini_splits(bins, label[row], node, row, weight, counts, candidates)
-
-        n_above += n_nodes
-        child = 2 * np.cumsum(split) - 2
-        levels.append((feature, first_bin, np.where(split, n_above + child, -1)))
-        leaf_counts.append(counts[~split])
-        node, row, weight = [values[split[node]] for values in (node, row, weight)]
-        node = child[node] + (bins[row, feature[node]] >= first_bin[node])
-        n_nodes = 2 * int(split.sum())
-
-    feature, first_bin, child = (np.concatenate(part) for part in zip(*levels))
-    leaves = np.concatenate(leaf_counts)
-    # Most leaves hold a single class, and these share the first rows of the table.
-    impure = np.count_nonzero(leaves, axis=1) > 1
-    child[child < 0] = ~np.where(impure, N_CLASSES + np.cumsum(impure) - 1, leaves.argmax(axis=1))
-    shares = np.concatenate([np.eye(N_CLASSES), leaves[impure] / leaves[impure].sum(axis=1, keepdims=True)])
-    return Grove(n_trees, feature, first_bin, child.astype(np.int32), shares.astype(np.float32))
-
-
-def gini_splits(
-    bins: np.ndarray,
-    label: np.ndarray,
-    node: np.ndarray,
-    row: np.ndarray,
-    weight: np.ndarray,
-    counts: np.ndarray,
-    candidates: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node: whether any of its candidate features divides its members, and the best feature and bin to do so.
-
-    Member i is the block's `row[i]`, of class `label[i]`, counted `weight[i]` times in `node[i]`.
-    """
-    n_nodes, n_candidates = candidates.shape
-    seen = bins.take((row * bins.shape[1])[:, None] + candidates[node]).ravel()
-    entry = np.flatnonzero(seen != 0)
-    member = entry // n_candidates
-    keys = (entry + (node[member] - member) * n_candidates) * N_BINS + seen[entry]
-    order = np.argsort(keys)
-    keys, member = keys[order], member[order]
-    starts = run_starts(keys)
-    cells, cell_of = keys[starts], np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
-    histogram = sum_by(cell_of * N_CLASSES + label[member], weight[member], len(cells) * N_CLASSES)
-
-    owner = cells // (N_BINS * n_candidates)
-    upper = suffix_sums(cells // N_BINS, histogram.reshape(-1, N_CLASSES)).astype(float)
-    sides = (upper, counts.take(owner, axis=0) - upper)
-    sizes = [side @ np.ones(N_CLASSES) for side in sides]
-    purity = sum(np.einsum("ij,ij->i", side, side) / np.maximum(size, 1) for side, size in zip(sides, sizes))
-    best = best_per_run(owner, np.where(sizes[1] > 0, purity, -1))
-    best = best[sizes[1][best] > 0]
-
-    split, feature, first_bin = np.zeros(n_nodes, bool), np.zeros(n_nodes, np.int16), np.zeros(n_nodes, np.uint8)
-    split[owner[best]] = True
-    feature[owner[best]] = candidates.take(cells[best] // N_BINS)
-    first_bin[owner[best]] = cells[best] % N_BINS
-    return split, feature, first_bin
-
-
-def _dense_bins(rows: SparseRows, n_features: int) -> np.ndarray:
-    bins = np.zeros((rows.n_rows, n_features), np.uint8)
-    bins[rows.entry_rows, rows.columns // N_BINS] = rows.columns % N_BINS
-    return bins
+    spark, training, settings = examples.frame.sparkSession, examples.outside(trial.fold), trial.settings
+    n_features, n_rows = examples.width // N_BINS, max(training.total("n_rows"), 1)
+    growth = _Growth(n_features, settings.max_depth, plot_rows=block_cells(spark) // (2 * math.isqrt(n_features)))
+    keys = scrambled(np.arange(settings.n_trees) + (settings.seed << 32))
+    per_crown = max(1, growth.plot_rows * 9 // 10 // n_rows)
+    seedlings = [(no, _Crown.of(keys[no : no + per_crown])) for no in range(0, len(keys), per_crown)]
+    n_plots = len(seedlings) * math.ceil(n_rows / growth.plot_rows)
+
+    with cached_blocks(training, count_blocks(training)) as blocks:
+        context = blocks.context
+        n_lanes = min(len(seedlings), math.ceil(2 * context.defaultParallelism / blocks.getNumPartitions()))
+        n_merges = min(len(seedlings), context.defaultParallelism)
+        crowns = context.parallelize(seedlings, n_lanes)
+        while crowns.filter(lambda pair: growth.is_open(pair[1]).any()).count():
+            sums = crowns.cartesian(blocks).flatMap(growth.measure).reduceByKey(_add_sums, n_merges)
+            crowns = _stored(spark, crowns.leftOuterJoin(sums, n_merges).mapValues(growth.deepen)).coalesce(n_lanes)
+        plots = crowns.flatMap(lambda pair: [((pair[0], no), pair[1]) for no in set(growth.plots(pair[1]).tolist())])
+        n_tasks = max(min(n_plots, 2 * context.defaultParallelism), n_plots // PLOTS_PER_TASK)
+        gathered = plots.cogroup(crowns.cartesian(blocks).flatMap(growth.hand_over), n_tasks)
+        groves = materialize(spark.createDataFrame(gathered.map(growth.finish), "n_trees int, grove binary"))
+        gathered.cleanShuffleDependencies()
+    return Forest(groves, n_features)
+
+
+class _Crown(NamedTuple):
+    """The upper levels of some trees. Per node: its key, depth and weight, and whether it is known not to split."""
+
+    n_trees: int
+    branches: Branches
+    key: np.ndarray
+    depth: np.ndarray
+    weight: np.ndarray
+    final: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray) -> _Crown:
+        n = len(keys)
+        return cls(n, Branches.of_leaves(n), keys, np.zeros(n, int), np.full(n, np.inf), np.zeros(n, bool))
+
+    def members(self, block: Block, bins: np.ndarray) -> Members:
+        draws = bootstrap_counts(self.key[: self.n_trees], block.key)
+        tree, row = np.nonzero(draws)
+        return Members(self.branches.walk(bins, tree, row), row, block.label[row], draws[tree, row].astype(np.int32))
+
+
+@dataclass(frozen=True)
+class _Growth:
+    """What the tasks do. A plot is some leaves of a crown that weigh about `plot_rows` together."""
+
+    n_features: int
+    max_depth: int
+    plot_rows: int
+
+    def is_open(self, crown: _Crown) -> np.ndarray:
+        return (crown.branches.child < 0) & ~crown.final & (crown.weight > self.plot_rows)
+
+    def measure(self, pair: tuple[tuple[int, _Crown], Block]) -> Iterator[tuple]:
+        (crown_no, crown), block = pair
+        if (is_open := self.is_open(crown)).any():
+            bins = dense_bins(block.rows, self.n_features)
+            members = crown.members(block, bins)
+            members = members.where(is_open[members.node])
+            cells, sums = class_histogram(bins, members, candidate_features(crown.key, self.n_features))
+            yield crown_no, (members.class_counts(len(is_open)).astype(int), SparseSums(cells, sums.astype(int)))
+
+    def deepen(self, joined: tuple[_Crown, tuple | None]) -> _Crown:
+        crown, sums = joined
+        is_open = self.is_open(crown)
+        if sums is None:
+            return crown._replace(final=crown.final | is_open)
+        counts, histogram = sums
+        splits = gini_splits(histogram, counts, candidate_features(crown.key, self.n_features))
+        splits = splits._make(values[crown.depth[splits.node] < self.max_depth] for values in splits)
+        weights = np.column_stack([counts[splits.node].sum(axis=1) - splits.upper_weight, splits.upper_weight]).ravel()
+        return _Crown(
+            crown.n_trees,
+            crown.branches.grown(splits),
+            np.append(crown.key, child_keys(crown.key[splits.node])),
+            np.append(crown.depth, np.repeat(crown.depth[splits.node] + 1, 2)),
+            np.append(crown.weight, weights),
+            np.append(crown.final | is_open, np.zeros(len(weights), bool)),
+        )
+
+    def plots(self, crown: _Crown) -> np.ndarray:
+        weight = np.where(crown.final, 0, crown.weight)
+        return ((np.cumsum(weight) - weight) // self.plot_rows).astype(int)
+
+    def hand_over(self, pair: tuple[tuple[int, _Crown], Block]) -> Iterator[tuple]:
+        """Send a block's devices to their plots. Of a leaf that cannot split, however large, only class weights go."""
+        (crown_no, crown), block = pair
+        members = crown.members(block, dense_bins(block.rows, self.n_features))
+        counts = members.where(crown.final[members.node]).class_counts(len(crown.key))
+        node, label = np.nonzero(counts)
+        condensed = Members(node, np.zeros_like(node), label, counts[node, label])
+        members = Members(*map(np.concatenate, zip(members.where(~crown.final[members.node]), condensed)))
+        plots = self.plots(crown)[members.node]
+        order = np.argsort(plots, kind="stable")
+        for own in np.split(order, run_starts(plots[order]))[1:]:
+            rows, renumbered = np.unique(members.row[own], return_inverse=True)
+            sent = members.where(own)._replace(row=renumbered)
+            compact = Members(*(values.astype(np.min_scalar_type(values.max())) for values in sent))
+            yield (crown_no, int(plots[own[0]])), (block.rows.take(rows), compact)
+
+    def finish(self, plot: tuple) -> tuple[int, bytes]:
+        """Grow the subtrees of a plot, a level of all of them at a time."""
+        (_, plot_no), ((crown,), parcels) = plot
+        bins, members = self._unpacked(parcels)
+        branches, keys, depths, all_counts = crown.branches, crown.key, crown.depth, []
+        while len(keys):
+            counts = members.class_counts(len(keys))
+            all_counts.append(counts)
+            mixed = (np.count_nonzero(counts, axis=1) > 1) & (depths < self.max_depth)
+            members = _within(members, mixed)
+            candidates = candidate_features(keys[mixed], self.n_features)
+            splits = gini_splits(class_histogram(bins, members, candidates), counts[mixed], candidates)
+            members = _within(members, np.bincount(splits.node, minlength=len(candidates)) > 0)
+            goes_up = bins[members.row, splits.feature[members.node]] >= splits.first_bin[members.node]
+            members, parents = members._replace(node=2 * members.node + goes_up), np.flatnonzero(mixed)[splits.node]
+            branches = branches.grown(splits._replace(node=parents + len(branches.child) - len(keys)))
+            keys, depths = child_keys(keys[parents]), np.repeat(depths[parents] + 1, 2)
+        grove = Grove.of(crown.n_trees, branches, np.concatenate(all_counts))
+        return crown.n_trees * (plot_no == 0), grove.to_bytes()
+
+    def _unpacked(self, parcels: Iterable[tuple[SparseRows, Members]]) -> tuple[np.ndarray, Members]:
+        bins, members, n_rows = [np.zeros((0, self.n_features), np.uint8)], [np.zeros((4, 0), int)], 0
+        for rows, own in parcels:
+            bins.append(dense_bins(rows, self.n_features))
+            members.append(np.array(own._replace(row=own.row.astype(int) + n_rows), int))
+            n_rows += rows.n_rows
+        node, row, label, weight = np.hstack(members)
+        return np.vstack(bins), Members(node, row, label, weight.astype(np.int32))
+
+
+def _within(members: Members, wanted: np.ndarray) -> Members:
+    """The members of the wanted nodes, which are numbered anew."""
+    members = members.where(np.flatnonzero(wanted[members.node]))
+    return members._replace(node=(np.cumsum(wanted) - 1)[members.node])
+
+
+def _add_sums(left: tuple, right: tuple) -> tuple:
+    return left[0] + right[0], left[1].plus(right[1])
+
+
+def _stored(spark: SparkSession, crowns: RDD) -> RDD:
+    folder = f"{scratch_folder(spark)}/crowns"
+    crowns.saveAsPickleFile(folder, CROWNS_PER_READ)
+    return crowns.context.pickleFile(folder)
+
+
+class _Ballot(NamedTuple):
+    """Devices to score. Those without events differ only by handset, so many share one row of `bins`."""
+
+    device_ids: list[str]
+    bins: np.ndarray
+    rows: np.ndarray
+
+    @classmethod
+    def of(cls, n_features: int, devices: pa.RecordBatch) -> _Ballot:
+        bins = dense_bins(SparseRows.from_arrow(devices["feature_indices"]), n_features)
+        _, first, rows = np.unique(bins.view(f"V{n_features}").ravel(), return_index=True, return_inverse=True)
+        return cls(devices["device_id"].to_pylist(), bins[first], rows)
+
+    def results(self, votes: np.ndarray) -> Iterator[tuple[str, list[float]]]:
+        votes = votes + 1 / N_CLASSES
+        return zip(self.device_ids, (votes / votes.sum(axis=1, keepdims=True))[self.rows].tolist())
+
+
+def _count_votes(pairs: Iterable[tuple]) -> Iterable[tuple[int, np.ndarray]]:
+    votes = defaultdict(float)
+    for stored, (ballot_no, ballot) in pairs:
+        votes[ballot_no] += Grove.from_bytes(stored.grove).votes(ballot.bins)
+    return votes.items()

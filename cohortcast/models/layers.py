@@ -37,10 +37,9 @@ class Inputs(NamedTuple):
 
     @classmethod
     def of(cls, rows: SparseRows, dtype: type) -> Inputs:
-        """An amount enters as 1 + ln(amount): 0/1 tokens stay so, and a very busy device cannot swamp a batch."""
         columns, slots = np.unique(rows.columns, return_inverse=True)
         values = np.zeros((rows.n_rows, len(columns)), dtype)
-        values[rows.entry_rows, slots] = 1 if rows.amounts is None else 1 + np.log(rows.amounts)
+        values[rows.entry_rows, slots] = 1 if rows.amounts is None else rows.amounts
         return cls(columns, values)
 
 

@@ -1,20 +1,21 @@
 """An L1-penalized linear softmax model on 0/1 tokens, trained in rounds.
 
-A round is one pass over the blocks, shared by all trials, and moves every weight at once by a damped Newton step.
+A round moves every weight at once by its own Newton step times the learning rate. Tokens that occur together can then
+overshoot, so a step that raises the objective is taken back and tried at half the length. Measuring a step is one pass
+over the blocks, shared by all trials.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import Broadcast
 
 from cohortcast.cohorts import N_CLASSES
 from cohortcast.models.blocks import MAX_COLLECTED_BYTES, Block, add_up_blocks, cached_blocks, count_blocks, in_lanes
+from cohortcast.models.delivery import with_own_rows
 from cohortcast.models.examples import Examples
 from cohortcast.models.sparse import SparseColumns, SparseRows, SparseSums
 from cohortcast.models.training import Fit, Trial, derivatives, loss_sums, shrink, softmax
@@ -22,6 +23,12 @@ from cohortcast.models.training import Fit, Trial, derivatives, loss_sums, shrin
 # A smaller block costs more to schedule than to compute.
 MIN_BLOCK_ENTRIES = 100_000
 
+# After each good round, a shortened step grows back towards the learning rate by this factor.
+RECOVERY = 1.1
+
+# A relative rise of the objective that rounding can explain.
+ROUNDING = 1e-12
+
 
 @dataclass(frozen=True)
 class LinearSettings:
@@ -31,7 +38,6 @@ class LinearSettings:
     l1_penalty: float
     max_rounds: int
     patience: int | None = None
-    max_columns: int = 1 << 20
 
     @property
     def min_devices(self) -> int:
@@ -45,51 +51,80 @@ class LinearModel:
 
     weights: np.ndarray
 
-    def predict(self, rows: SparseRows) -> np.ndarray:
-        return softmax(_scores(self.weights, _with_intercept(rows))).T
+    @property
+    def token_rows(self) -> np.ndarray:
+        return self.weights.T[1:]
 
+    def with_token_rows(self, token_rows: np.ndarray) -> LinearModel:
+        return LinearModel(np.column_stack([self.weights[:, 0], token_rows.T]))
 
-class _LinearBlock(NamedTuple):
-    rows: SparseRows
-    columns: SparseColumns
-    label: np.ndarray
-    fold: np.ndarray
+    def predict(self, rows: SparseRows) -> np.ndarray:
+        return softmax(_scores(self.weights, _with_intercept(rows))).T
 
 
 def train_linear(examples: Examples, trials: Sequence[Trial]) -> list[Fit]:
-    """Fit all trials, as many at a time as keep the broadcast weights and collected sums bounded."""
-    weights = {
-        no: np.column_stack([examples.prior_scores(trial.fold), np.zeros((N_CLASSES, examples.width))])
-        for no, trial in enumerate(trials)
-    }
-    fits = [Fit(LinearModel(start)) for start in weights.values()]
-    bytes_per_fit = 2 * weights[0].nbytes
+    """Fit all trials, as many at a time as keep the weights sent out and the sums collected bounded."""
+    spark = examples.frame.sparkSession
+    descents = [_Descent(trial, examples.prior_scores(trial.fold), examples.width) for trial in trials]
+    bytes_per_fit = 2 * descents[0].proposal.nbytes
     at_once = max(1, MAX_COLLECTED_BYTES // bytes_per_fit)
     n_blocks = count_blocks(examples, len(trials), worthwhile=examples.total("n_entries") // MIN_BLOCK_ENTRIES)
     no_sums = (np.zeros((2, 2)), SparseSums(np.zeros(0, int), np.zeros((0, 2 * N_CLASSES))))
-    stepped = set()
 
     with cached_blocks(examples, n_blocks, _layout) as blocks:
-        lanes = in_lanes(blocks, list(weights))
-        while weights:
-            current = {no: (weights[no], trials[no]) for no in list(weights)[:at_once]}
-            shared = blocks.context.broadcast(current)
-            measured = lanes.flatMap(partial(_measure, shared))
-            totals = add_up_blocks(measured, n_blocks, _merge, bytes_per_fit * len(current))
-            shared.destroy()
+        lanes = in_lanes(blocks, list(range(len(trials))))
+        while current := [no for no, descent in enumerate(descents) if descent.proposal is not None][:at_once]:
+            by_token = np.stack([descents[no].proposal.T for no in current], axis=1)
+            supplied, release = with_own_rows(
+                spark, lanes, lambda lane: lane[1].columns.present, by_token, [(no, trials[no]) for no in current]
+            )
+            totals = add_up_blocks(supplied.flatMap(_measure), n_blocks, _merge, bytes_per_fit * len(current))
+            release()
             for no in current:
-                fit, settings = fits[no], trials[no].settings
-                losses, sums = totals.get(no, no_sums)
-                if no in stepped:
-                    fit.record(losses)
-                    if fit.best_round == len(fit.history):
-                        fit.model = LinearModel(weights[no])
-                if fit.is_done(settings.max_rounds, settings.patience):
-                    del weights[no]
-                else:
-                    weights[no] = _step(weights[no], sums, settings.l1_penalty)
-                    stepped.add(no)
-    return fits
+                descents[no].absorb(*totals.get(no, no_sums))
+    return [descent.fit for descent in descents]
+
+
+class _Descent:
+    """One trial: the last accepted weights with their sums, and the `proposal` to measure next, if any."""
+
+    def __init__(self, trial: Trial, intercepts: np.ndarray, width: int):
+        self.settings, self.rate = trial.settings, trial.settings.learning_rate
+        self.proposal = np.column_stack([intercepts, np.zeros((N_CLASSES, width))])
+        self.weights, self.sums, self.objective = None, None, np.inf
+        self.fit = Fit(LinearModel(self.proposal))
+
+    def absorb(self, losses: np.ndarray, sums: SparseSums) -> None:
+        settings, fit = self.settings, self.fit
+        objective = losses[0, 0] + settings.l1_penalty * np.abs(self.proposal[:, 1:]).sum()
+        if objective > self.objective * (1 + ROUNDING):
+            self.rate /= 2
+        else:
+            if self.weights is not None:
+                fit.record(losses)
+                if fit.best_round == len(fit.history):
+                    fit.model = LinearModel(self.proposal)
+            self.weights, self.sums, self.objective = self.proposal, sums, objective
+            self.rate = min(self.rate * RECOVERY, settings.learning_rate)
+        self.proposal = None if fit.is_done(settings.max_rounds, settings.patience) else self._step()
+
+    def _step(self) -> np.ndarray:
+        trained = self.sums.values[:, -1] > 0
+        columns = self.sums.keys[trained]
+        gradient, curvature = np.split(self.sums.values[trained].T, 2)
+        length, penalty = self.rate / curvature, self.settings.l1_penalty * (columns > 0)
+        moved = self.weights.copy()
+        moved[:, columns] = shrink(moved[:, columns] - length * gradient, length * penalty)
+        return moved
+
+
+class _LinearBlock(NamedTuple):
+    """`rows` refers to columns by their position in `columns.present`."""
+
+    rows: SparseRows
+    columns: SparseColumns
+    label: np.ndarray
+    fold: np.ndarray
 
 
 def _with_intercept(rows: SparseRows) -> SparseRows:
@@ -98,7 +133,7 @@ def _with_intercept(rows: SparseRows) -> SparseRows:
 
 def _layout(block: Block) -> _LinearBlock:
     rows = _with_intercept(block.rows)
-    return _LinearBlock(rows, rows.by_column(), block.label, block.fold)
+    return _LinearBlock(rows.compacted()[1], rows.by_column(), block.label, block.fold)
 
 
 def _gathered_sums(matrix: np.ndarray, entries: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -110,29 +145,16 @@ def _scores(weights: np.ndarray, rows: SparseRows) -> np.ndarray:
     return _gathered_sums(weights, rows.columns, rows.offsets)
 
 
-def _measure(shared: Broadcast, lane: tuple[list[int], _LinearBlock]) -> Iterator[tuple]:
+def _measure(supplied: tuple) -> Iterator[tuple]:
     """A block's losses, and its gradient and curvature per column, for each trial of the lane."""
-    numbers, block = lane
-    for no in set(numbers) & set(shared.value):
-        weights, trial = shared.value[no]
-        probs = softmax(_scores(weights, block.rows))
-        gradient, curvature = derivatives(probs, block.label)
-        # All of a device's tokens move together. Beyond 1 / learning_rate of them they would overshoot, so such a
-        # device's curvature counts once per token (Collins, Schapire and Singer 2002).
-        damping = np.maximum(block.rows.lengths, 1 / trial.settings.learning_rate)
-        per_device = np.concatenate([gradient, curvature * damping]) * (block.fold != trial.fold)
-        per_column = _gathered_sums(per_device, block.columns.rows, block.columns.offsets)
-        yield no, (loss_sums(probs, block.label, block.fold, trial), SparseSums(block.columns.present, per_column.T))
+    (numbers, block), by_token, trials = supplied
+    for (no, trial), weights in zip(trials, by_token.transpose(1, 2, 0)):
+        if no in numbers:
+            probs = softmax(_scores(weights, block.rows))
+            per_device = np.concatenate(derivatives(probs, block.label)) * (block.fold != trial.fold)
+            per_column = _gathered_sums(per_device, block.columns.rows, block.columns.offsets).T
+            yield no, (loss_sums(probs, block.label, block.fold, trial), SparseSums(block.columns.present, per_column))
 
 
 def _merge(left: tuple, right: tuple) -> tuple:
     return left[0] + right[0], left[1].plus(right[1])
-
-
-def _step(weights: np.ndarray, sums: SparseSums, l1_penalty: float) -> np.ndarray:
-    trained = sums.values[:, -1] > 0
-    columns = sums.keys[trained]
-    gradient, curvature = np.split(sums.values[trained].T, 2)
-    moved = weights.copy()
-    moved[:, columns] = shrink(weights[:, columns] - gradient / curvature, l1_penalty * (columns > 0) / curvature)
-    return moved

@@ -1,7 +1,12 @@
-"""A multi-task network that learns gender and age alongside the class.
+"""A multi-task network that learns gender and age alongside the class, trained on all blocks at once.
 
-In an epoch, every block runs shuffled mini-batch Nadam (Dozat 2016) from the same starting point, and Spark averages
-the resulting weights and optimizer moments by block size (McDonald, Hall and Mann 2010).
+In an epoch, every block runs shuffled mini-batch Nadam (Dozat 2016) from the same weights, and Spark averages their
+changes by block size (McDonald, Hall and Mann 2010). Averaging alone would divide an epoch's progress by the number of
+blocks. So a block, which takes only its share of the epoch's steps, takes them that many times longer (Goyal et al.
+2017), and to first order the epoch moves as far as one run over all mini-batches would.
+
+A block gets and returns only the rows of its own tokens, and its optimizer moments never leave the executors. The
+number of blocks follows from the data and the settings alone, so every cluster learns the same network.
 """
 
 from __future__ import annotations
@@ -11,14 +16,14 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD, Broadcast
+from pyspark import RDD
 
 from cohortcast.cohorts import N_CLASSES
 from cohortcast.models.blocks import Block, add_up_blocks, cached_blocks, count_blocks
+from cohortcast.models.delivery import by_token_range, with_own_rows
 from cohortcast.models.examples import Examples
 from cohortcast.models.layers import (
     TOKEN_WEIGHTS,
@@ -30,7 +35,8 @@ from cohortcast.models.layers import (
     initial_weights,
     task_loss_sums,
 )
-from cohortcast.models.sparse import SparseRows
+from cohortcast.models.sparse import SparseRows, SparseSums
+from cohortcast.models.state import EvolvingState
 from cohortcast.models.training import Fit, Trial, has_stalled, mean_of
 from cohortcast.session import heap_bytes
 
@@ -39,24 +45,23 @@ logger = logging.getLogger(__name__)
 # Nadam's decay rates for the gradient's mean and square, and its guard against division by zero.
 MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-8
 
-# A network's state is copied many times while it is collected and broadcast again.
-HEAP_PER_STATE_BYTE = 24
-MAX_NETWORKS_AT_ONCE = 24
-
-# Moving the state costs more than a step or two, so very short epochs share a pass.
-MIN_STEPS_PER_PASS = 4
+# A network's weights are copied many times while they are broadcast and their changes collected.
+HEAP_PER_WEIGHT_BYTE = 48
+MAX_NETWORKS_AT_ONCE = 12
 
+CHECKPOINT_EVERY = 16
 SCORING_BATCH = 256
+UPDATE_ROWS = 128
 
-_LOSSES, _MOMENTS = "losses", "moments"
+_TRAINING, _VALIDATION = "training", "validation"
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
     """`loss_weights` weigh class, gender and age. `patience` watches their total on the validation devices.
 
-    Averaging divides an epoch's progress by the number of blocks, so idle cores alone justify no blocks smaller
-    than `min_block_rows`.
+    The devices are dealt into `blocks`, or fewer if there are fewer mini-batches, or more if they need the room. A
+    block's lengthened steps stop at `max_block_rate`, beyond which Nadam would no longer settle.
     """
 
     hidden_units: tuple[int, ...] = (512, 512)
@@ -67,9 +72,9 @@ class NetworkSettings:
     patience: int | None = 2
     loss_weights: tuple[float, float, float] = (1.0, 1.0, 1.0)
     seed: int = 0
-    min_block_rows: int = 4_096
+    blocks: int = 4
+    max_block_rate: float = 0.005
     min_devices: int = 1
-    max_columns: int = 1 << 16
 
 
 class EpochLoss(NamedTuple):
@@ -87,6 +92,13 @@ class EpochLoss(NamedTuple):
 class NetworkModel:
     weights: Weights
 
+    @property
+    def token_rows(self) -> np.ndarray:
+        return self.weights[TOKEN_WEIGHTS]
+
+    def with_token_rows(self, token_rows: np.ndarray) -> NetworkModel:
+        return NetworkModel(self.weights | {TOKEN_WEIGHTS: token_rows})
+
     def predict(self, rows: SparseRows) -> np.ndarray:
         batches = [rows.take(batch) for batch in _batches(np.arange(rows.n_rows), SCORING_BATCH)]
         return np.concatenate([forward(self.weights, Inputs.of(batch, np.float64)).probs for batch in batches])
@@ -94,7 +106,7 @@ class NetworkModel:
 
 @dataclass
 class NetworkFit(Fit):
-    """`start_loss` is the validation class loss before the first update of a resumed run."""
+    """`start_loss` is the validation class loss before the first update."""
 
     start_loss: float | None = None
 
@@ -104,20 +116,20 @@ def train_network(
     trial: Trial,
     resume_from: NetworkModel | None = None,
     on_improved: Callable[[NetworkModel], None] | None = None,
-    n_fits: int = 1,
 ) -> NetworkFit:
     """Train until the total validation loss stalls, and keep the epoch with the lowest validation class loss.
 
-    `on_improved` is called with each model that becomes the one to keep. `n_fits` networks share the cluster.
+    `on_improved` is called with each model that becomes the one to keep.
     """
-    settings = trial.settings
+    settings, n_training = trial.settings, examples.total("n_rows", trial.fold)
     fit = NetworkFit(resume_from or _untrained(examples, trial))
-    worthwhile = examples.total("n_rows") // max(settings.min_block_rows, 8 * settings.batch_size)
-    n_blocks = count_blocks(examples, n_fits, worthwhile, least_cells=_state_bytes(examples, settings) // 8)
+    n_blocks = max(count_blocks(examples), min(settings.blocks, n_training // settings.batch_size))
     trial = trial._replace(validates=trial.validates and examples.fold_size(trial.fold) > 0)
-    with cached_blocks(examples, n_blocks) as blocks, closing(_epochs(examples, blocks, trial, fit.model)) as epochs:
-        if resume_from:
-            fit.start_loss = _validate(blocks, [blocks.context.broadcast(resume_from.weights)], trial)[0][0]
+    with (
+        cached_blocks(examples, n_blocks, _layout) as blocks,
+        closing(_epochs(examples, blocks, trial, fit.model)) as epochs,
+    ):
+        fit.start_loss = next(epochs)[1].valid_loss
         for model, losses in epochs:
             fit.history.append(losses)
             logger.info("%s", losses)
@@ -131,122 +143,145 @@ def train_network(
 
 
 def networks_at_once(examples: Examples, settings: NetworkSettings) -> int:
-    """How many such networks may train side by side, given that each collects its state after every epoch."""
-    room = heap_bytes(examples.frame.sparkSession) // HEAP_PER_STATE_BYTE
-    return max(1, min(MAX_NETWORKS_AT_ONCE, room // _state_bytes(examples, settings)))
+    """How many such networks may train side by side. This decides only how long they take."""
+    sizes = [examples.width, *settings.hidden_units, N_CLASSES]
+    weight_bytes = 4 * sum(fan_in * fan_out for fan_in, fan_out in zip(sizes, sizes[1:]))
+    room = heap_bytes(examples.frame.sparkSession) // HEAP_PER_WEIGHT_BYTE
+    return max(1, min(MAX_NETWORKS_AT_ONCE, room // weight_bytes))
 
 
-def _state_bytes(examples: Examples, settings: NetworkSettings) -> int:
-    """About the size of the weights and their two moments, in single precision."""
-    sizes = [examples.width, *settings.hidden_units, N_CLASSES]
-    return 3 * 4 * sum(fan_in * fan_out for fan_in, fan_out in zip(sizes, sizes[1:]))
+def nadam_step(stack: np.ndarray, gradient: np.ndarray, step: int, learning_rate: float, stride: float = 1) -> np.ndarray:
+    """Update, in place, a stack of weights, mean gradients and mean squared gradients.
+
+    A step that stands for `stride` ordinary ones moves that much further, and lets the means forget as much as those.
+    """
+    weights, mean, square = stack
+    rate, mean_decay, square_decay = learning_rate * stride, MEAN_DECAY**stride, SQUARE_DECAY**stride
+    mean *= mean_decay
+    mean += (1 - mean_decay) * gradient
+    square *= square_decay
+    square += (1 - square_decay) * np.square(gradient)
+    ahead = mean * (rate * mean_decay / (1 - mean_decay ** (step + 1)))
+    ahead += gradient * (rate * (1 - mean_decay) / (1 - mean_decay**step))
+    ahead /= np.sqrt(square * (1 / (1 - square_decay**step))) + EPSILON
+    weights -= ahead
+    return stack
 
 
 def _epochs(
-    examples: Examples, blocks: RDD, trial: Trial, start: NetworkModel
+    examples: Examples, blocks: RDD, trial: Trial, model: NetworkModel
 ) -> Iterator[tuple[NetworkModel, EpochLoss]]:
-    """The averaged model and its losses after each epoch."""
-    settings, n_blocks, n_training = trial.settings, blocks.getNumPartitions(), examples.total("n_rows", trial.fold)
-    steps_per_epoch = max(1, math.ceil(n_training / n_blocks / settings.batch_size))
-    shared, moments = [blocks.context.broadcast(start.weights)], {}
-    try:
-        for epochs in _batches(range(1, settings.max_epochs + 1), math.ceil(MIN_STEPS_PER_PASS / steps_per_epoch)):
-            shared.append(blocks.context.broadcast(moments))
-            learnt = blocks.flatMap(partial(_train_block, *shared[-2:], trial, epochs, n_training))
-            totals = add_up_blocks(learnt, n_blocks, np.add, _state_bytes(examples, settings))
-            while shared:
-                shared.pop().destroy()
-
-            # Without any training device there are no totals, and the weights stay as they were.
-            moments = {name: totals.get((_MOMENTS, name), 0) for name in start.weights}
-            averages = [{name: totals.get((no, name), old) for name, old in start.weights.items()} for no in epochs]
-            shared = [blocks.context.broadcast(weights) for weights in averages]
-            for epoch, weights, losses in zip(epochs, averages, _validate(blocks, shared, trial)):
-                train_loss = _mean_losses(totals[epoch, _LOSSES], settings)[-1] if totals else None
-                yield NetworkModel(weights), EpochLoss(epoch, train_loss, *losses)
-    finally:
-        for broadcast in shared:
-            broadcast.destroy()
+    """The model and its losses at the start and after each epoch. One pass validates an epoch and trains the next."""
+    spark, settings, train_loss = examples.frame.sparkSession, trial.settings, None
+    weight_bytes = sum(values.nbytes for values in model.weights.values())
+    with EvolvingState(spark, blocks, lambda no, block: _Progress({}, []), 1, CHECKPOINT_EVERY) as state:
+        for done in range(settings.max_epochs + 1):
+            common = model.with_token_rows(None)
+            supplied, release = with_own_rows(spark, state.pairs, lambda pair: pair[0].tokens, model.token_rows, common)
+            state.advance(supplied.map(_Epoch(trial, done + 1, examples.total("n_rows", trial.fold)).run), release)
+            reports = state.states.flatMap(lambda progress: progress.report)
+            totals = add_up_blocks(reports, blocks.getNumPartitions(), _merge, weight_bytes)
+            yield model, EpochLoss(done, train_loss, *_mean_losses(totals.pop(_VALIDATION, None), settings))
 
+            train_loss = _mean_losses(totals.pop(_TRAINING, None), settings)[-1]
+            model = NetworkModel({name: values.copy() for name, values in model.weights.items()})
+            for (name, _), change in totals.items():
+                model.weights[name][change.keys] += change.values
 
-def _untrained(examples: Examples, trial: Trial) -> NetworkModel:
-    """A network whose three outputs start at the base rates of the training devices."""
-    men, with_gender = (examples.total(name, trial.fold) for name in ("gender_code", "n_gender_code"))
-    log_age = mean_of(examples.total("log_age", trial.fold), examples.total("n_log_age", trial.fold))
-    side_bias = [np.log((men + 0.5) / (with_gender - men + 0.5)), log_age or 0.0]
-    sizes = [examples.width, *trial.settings.hidden_units]
-    return NetworkModel(initial_weights(sizes, examples.prior_scores(trial.fold), side_bias, trial.settings.seed))
 
+class _TokenBlock(NamedTuple):
+    """The rows of `devices` refer to tokens by their position in `tokens`."""
 
-def _batches(items: np.ndarray | range, size: int) -> list:
-    return [items[start : start + size] for start in range(0, len(items), size)]
+    tokens: np.ndarray
+    devices: Block
+
+    def mini_batch(self, rows: np.ndarray, dtype: type) -> tuple[Inputs, Targets]:
+        own = self.devices
+        return Inputs.of(own.rows.take(rows), dtype), Targets(own.label[rows], own.gender[rows], own.log_age[rows])
 
 
-def _mini_batch(block: Block, rows: np.ndarray, dtype: type) -> tuple[Inputs, Targets]:
-    return Inputs.of(block.rows.take(rows), dtype), Targets(block.label[rows], block.gender[rows], block.log_age[rows])
-
-
-def _train_block(
-    shared_weights: Broadcast, shared_moments: Broadcast, trial: Trial, epochs: range, n_training: int, block: Block
-) -> Iterator[tuple[tuple, np.ndarray]]:
-    """Loss sums and weights after each epoch, then the moments; the last two scaled by the block's share of devices."""
-    settings, training = trial.settings, np.flatnonzero(block.fold != trial.fold)
-    if not len(training):
-        return
-    stacks = {name: np.empty((3, *values.shape), np.float32) for name, values in shared_weights.value.items()}
-    for name, stack in stacks.items():
-        stack[0], stack[1:] = shared_weights.value[name], shared_moments.value.get(name, 0)
-    weights = {name: stack[0] for name, stack in stacks.items()}
-    share = len(training) / n_training
-    for epoch in epochs:
-        random = np.random.default_rng([settings.seed, epoch, abs(int(block.key[0]))])
-        batches, losses = _batches(random.permutation(training), settings.batch_size), np.zeros((3, 2))
-        for step, rows in enumerate(batches, (epoch - 1) * len(batches) + 1):
-            inputs, targets = _mini_batch(block, rows, np.float32)
+class _Progress(NamedTuple):
+    """A block's optimizer moments, and its keyed contributions to the last pass."""
+
+    moments: Weights
+    report: list[tuple]
+
+
+@dataclass(frozen=True)
+class _Epoch:
+    trial: Trial
+    number: int
+    n_training: int
+
+    def run(self, supplied: tuple) -> tuple[_TokenBlock, _Progress]:
+        (block, (moments, _)), token_rows, common = supplied
+        weights, report = common.with_token_rows(token_rows).weights, []
+        held_out = block.devices.fold == self.trial.fold
+        if self.trial.validates:
+            batches = (block.mini_batch(rows, np.float64) for rows in _batches(np.flatnonzero(held_out), SCORING_BATCH))
+            losses = (task_loss_sums(forward(weights, inputs), targets) for inputs, targets in batches)
+            report.append((_VALIDATION, sum(losses, np.zeros((3, 2)))))
+        if held_out.all() or self.number > self.trial.settings.max_epochs:
+            return block, _Progress({}, report)
+
+        stacks = {name: np.empty((3, *values.shape), np.float32) for name, values in weights.items()}
+        for name, stack in stacks.items():
+            stack[0], stack[1:] = weights[name], moments.get(name, 0)
+        report.append((_TRAINING, self._descend(block, np.flatnonzero(~held_out), stacks)))
+        for name, stack in stacks.items():
+            change = (stack[0] - weights[name]) * np.float32(np.count_nonzero(~held_out) / self.n_training)
+            rows = block.tokens if name == TOKEN_WEIGHTS else np.arange(len(change))
+            report += [((name, no), SparseSums(rows[part], change[part])) for no, part in by_token_range(rows)]
+        return block, _Progress({name: stack[1:] for name, stack in stacks.items()}, report)
+
+    def _descend(self, block: _TokenBlock, training: np.ndarray, stacks: Weights) -> np.ndarray:
+        """Take the block's steps in place, and return their loss sums."""
+        settings, losses = self.trial.settings, np.zeros((3, 2))
+        random = np.random.default_rng([settings.seed, self.number, abs(int(block.devices.key[0]))])
+        batches = _batches(random.permutation(training), settings.batch_size)
+        stride = math.ceil(self.n_training / settings.batch_size) / len(batches)
+        if stride * settings.learning_rate > settings.max_block_rate:
+            stride = max(1, settings.max_block_rate / settings.learning_rate)
+        weights = {name: stack[0] for name, stack in stacks.items()}
+        for step, rows in enumerate(batches, (self.number - 1) * len(batches) + 1):
+            inputs, targets = block.mini_batch(rows, np.float32)
             result = forward(weights, inputs, settings.dropout_percent / 100, random)
             losses += task_loss_sums(result, targets)
             for name, gradient in gradients(weights, result, targets, settings.loss_weights).items():
-                if name == TOKEN_WEIGHTS:
-                    touched = stacks[name].take(inputs.columns, axis=1)
-                    stacks[name][:, inputs.columns] = nadam_step(touched, gradient, step, settings.learning_rate)
-                else:
-                    nadam_step(stacks[name], gradient, step, settings.learning_rate)
-        yield (epoch, _LOSSES), losses
-        yield from (((epoch, name), values * share) for name, values in weights.items())
-    yield from (((_MOMENTS, name), stack[1:] * share) for name, stack in stacks.items())
-
-
-def nadam_step(stack: np.ndarray, gradient: np.ndarray, step: int, learning_rate: float) -> np.ndarray:
-    """Update, in place, a stack of weights, mean gradients and mean squared gradients."""
-    weights, mean, square = stack
-    mean *= MEAN_DECAY
-    mean += (1 - MEAN_DECAY) * gradient
-    square *= SQUARE_DECAY
-    square += (1 - SQUARE_DECAY) * np.square(gradient)
-    ahead = mean * (learning_rate * MEAN_DECAY / (1 - MEAN_DECAY ** (step + 1)))
-    ahead += gradient * (learning_rate * (1 - MEAN_DECAY) / (1 - MEAN_DECAY**step))
-    ahead /= np.sqrt(square * (1 / (1 - SQUARE_DECAY**step))) + EPSILON
-    weights -= ahead
-    return stack
+                # A few rows at a time stay in the processor's cache through all of the update.
+                for first in range(0, len(gradient), UPDATE_ROWS):
+                    part = slice(first, first + UPDATE_ROWS)
+                    at = inputs.columns[part] if name == TOKEN_WEIGHTS else part
+                    moved = nadam_step(stacks[name][:, at], gradient[part], step, settings.learning_rate, stride)
+                    stacks[name][:, at] = moved
+        return losses
+
 
+def _layout(block: Block) -> _TokenBlock:
+    tokens, rows = block.rows.compacted()
+    return _TokenBlock(tokens, block._replace(rows=rows))
 
-def _validate(blocks: RDD, versions: list[Broadcast], trial: Trial) -> list[list[float | None]]:
-    """The validation losses of each version of the weights, from one pass."""
-    if not trial.validates:
-        return [[None] * 4 for _ in versions]
 
-    def measure(block: Block) -> tuple[int, np.ndarray]:
-        sums = np.zeros((len(versions), 3, 2))
-        for rows in _batches(np.flatnonzero(block.fold == trial.fold), SCORING_BATCH):
-            inputs, targets = _mini_batch(block, rows, np.float64)
-            sums += [task_loss_sums(forward(weights.value, inputs), targets) for weights in versions]
-        return 0, sums
+def _merge(left: SparseSums | np.ndarray, right: SparseSums | np.ndarray) -> SparseSums | np.ndarray:
+    return left.plus(right) if isinstance(left, SparseSums) else left + right
 
-    totals = add_up_blocks(blocks.map(measure), blocks.getNumPartitions(), np.add)[0]
-    return [_mean_losses(sums, trial.settings) for sums in totals]
+
+def _untrained(examples: Examples, trial: Trial) -> NetworkModel:
+    """A network whose three outputs start at the base rates of the training devices."""
+    men, with_gender = (examples.total(name, trial.fold) for name in ("gender_code", "n_gender_code"))
+    log_age = mean_of(examples.total("log_age", trial.fold), examples.total("n_log_age", trial.fold))
+    side_bias = [np.log((men + 0.5) / (with_gender - men + 0.5)), log_age or 0.0]
+    sizes = [examples.width, *trial.settings.hidden_units]
+    return NetworkModel(initial_weights(sizes, examples.prior_scores(trial.fold), side_bias, trial.settings.seed))
+
+
+def _batches(items: np.ndarray, size: int) -> list[np.ndarray]:
+    return [items[start : start + size] for start in range(0, len(items), size)]
 
 
-def _mean_losses(sums: np.ndarray, settings: NetworkSettings) -> list[float]:
+def _mean_losses(sums: np.ndarray | None, settings: NetworkSettings) -> list[float | None]:
     """Class, gender and age loss, and their weighted total. A task without any target adds nothing."""
+    if sums is None:
+        return [None] * 4
     means = [mean_of(*task) or 0.0 for task in sums]
     return [*means, float(np.dot(means, settings.loss_weights))]

@@ -1,45 +1,83 @@
-"""Scoring vectors with a trained model, one Arrow batch at a time."""
+"""Scoring vectors with a trained model."""
 
 from __future__ import annotations
 
+import math
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.cohorts import N_CLASSES
+from cohortcast.models.blocks import block_cells
+from cohortcast.models.delivery import may_broadcast
 from cohortcast.models.sparse import SparseRows
 from cohortcast.session import ship_package
+from cohortcast.workspace import materialize
 
 
 class Model(Protocol):
+    """A model whose size grows with the vocabulary also has `token_rows` and `with_token_rows`."""
+
     def predict(self, rows: SparseRows) -> np.ndarray:
         """Devices x classes."""
 
 
 class Scorer:
-    """A model on the executors. Its settings bound its size, so it is broadcast."""
+    """A model on the executors. Token rows beyond the broadcast limit become a table that is joined instead."""
 
     def __init__(self, spark: SparkSession, model: Model):
         ship_package(spark)
+        self._token_rows = None
+        if hasattr(model, "token_rows") and not may_broadcast(spark, rows := model.token_rows):
+            table = pa.table({"feature_index": np.arange(len(rows), dtype=np.int32), "weights": _lists(rows)})
+            self._token_rows, model = materialize(spark.createDataFrame(table)), model.with_token_rows(rows[:0])
         self._shared = spark.sparkContext.broadcast(model)
 
-    def column(self, vectors: DataFrame) -> Column:
-        """The model's twelve values for each row of `vectors`."""
-        shared = self._shared
+    def transform(self, vectors: DataFrame, name: str = "probs") -> DataFrame:
+        """`vectors` with the model's twelve values for each row in the column `name`."""
+        shared, inputs = self._shared, [name for name in ("feature_indices", "amounts") if name in vectors.columns]
+        if self._token_rows is not None:
+            return self._transform_in_blocks(vectors, inputs, name)
 
         def predict(*vector: pa.Array) -> pa.Array:
-            values = shared.value.predict(SparseRows.from_arrow(*vector))
-            return pa.ListArray.from_arrays(np.arange(0, values.size + 1, N_CLASSES, dtype=np.int32), values.ravel())
+            return _lists(shared.value.predict(SparseRows.from_arrow(*vector)))
 
-        inputs = [name for name in ("feature_indices", "amounts") if name in vectors.columns]
-        return F.arrow_udf(predict, "array<double>")(*inputs)
+        return vectors.withColumn(name, F.arrow_udf(predict, "array<double>")(*inputs))
 
     def release(self) -> None:
         self._shared.destroy()
 
+    def _transform_in_blocks(self, vectors: DataFrame, inputs: list[str], name: str) -> DataFrame:
+        shared = self._shared
+
+        def predict(devices: pa.Table, own: pa.Table) -> pa.Table:
+            flat = own.sort_by("feature_index")["weights"].combine_chunks().flatten().to_numpy()
+            model = shared.value.with_token_rows(flat.reshape(-1, shared.value.token_rows.shape[1]))
+            _, rows = SparseRows.from_arrow(*(devices[column].combine_chunks() for column in inputs)).compacted()
+            return devices.append_column(name, _lists(model.predict(rows)))
+
+        cells = vectors.agg(F.sum(F.size("feature_indices") + 1)).first()[0] or 1
+        n_blocks = math.ceil(cells / block_cells(vectors.sparkSession))
+        blocks = materialize(vectors.withColumn("_block", F.pmod(F.xxhash64("device_id"), F.lit(n_blocks))))
+        wanted = blocks.select(F.col("_block").alias("_for"), F.explode("feature_indices").alias("feature_index"))
+        own_rows = wanted.distinct().join(self._token_rows.hint("merge"), "feature_index")
+        schema = blocks.withColumn(name, F.lit(None).cast("array<double>")).schema
+        return blocks.groupBy("_block").cogroup(own_rows.groupBy("_for")).applyInArrow(predict, schema).drop("_block")
+
+
+def with_predictions(vectors: DataFrame, **models: Model) -> DataFrame:
+    """A stored table of `vectors` in which each model's probabilities, under its name, replace the vector."""
+    scorers = {name: Scorer(vectors.sparkSession, model) for name, model in models.items()}
+    try:
+        for name, scorer in scorers.items():
+            vectors = scorer.transform(vectors, name)
+        return materialize(vectors.drop("feature_indices", "amounts"))
+    finally:
+        for scorer in scorers.values():
+            scorer.release()
+
 
-def predicted(vectors: DataFrame, model: Model) -> Column:
-    return Scorer(vectors.sparkSession, model).column(vectors)
+def _lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(matrix) + 1) * matrix.shape[1], pa.int32()), matrix.ravel())

@@ -39,6 +39,11 @@ class SparseRows(NamedTuple):
         entries = np.arange(offsets[-1]) + np.repeat(self.offsets[rows] - offsets[:-1], lengths)
         return SparseRows(offsets, self.columns[entries], None if self.amounts is None else self.amounts[entries])
 
+    def compacted(self) -> tuple[np.ndarray, SparseRows]:
+        """The ascending columns that occur, and these rows with each column replaced by its position among them."""
+        present, positions = np.unique(self.columns, return_inverse=True)
+        return present, self._replace(columns=positions.astype(np.int32))
+
     def by_column(self) -> SparseColumns:
         order = np.argsort(self.columns, kind="stable")
         present, starts = np.unique(self.columns[order], return_index=True)
@@ -56,6 +61,17 @@ class SparseColumns(NamedTuple):
         """Where in `rows` each of `columns` begins, or would begin."""
         return self.offsets[np.searchsorted(self.present, columns)]
 
+    def with_feature(self, feature: int, bins: np.ndarray, n_bins: int) -> SparseColumns:
+        """A copy in which the columns of one binned feature follow each row's entry of `bins`, 0 meaning absent."""
+        first, end = np.searchsorted(self.present, [feature * n_bins, (feature + 1) * n_bins])
+        own, lengths = np.unique(bins[bins > 0], return_counts=True)
+        rows, old_lengths = np.argsort(bins, kind="stable")[len(bins) - lengths.sum() :], np.diff(self.offsets)
+        return SparseColumns(
+            np.concatenate([self.present[:first], own.astype(int) + feature * n_bins, self.present[end:]]),
+            np.concatenate([[0], old_lengths[:first], lengths, old_lengths[end:]]).cumsum(),
+            np.concatenate([self.rows[: self.offsets[first]], rows, self.rows[self.offsets[end] :]]),
+        )
+
 
 class SparseSums(NamedTuple):
     """Sums under ascending integer keys; `values` has the keys along its first axis."""
@@ -74,6 +90,8 @@ class SparseSums(NamedTuple):
         return cls(used, sum_by(slots, values, len(used)))
 
     def plus(self, other: SparseSums) -> SparseSums:
+        if np.array_equal(self.keys, other.keys):
+            return SparseSums(self.keys, self.values + other.values)
         both = np.sort(np.concatenate([self.keys, other.keys]), kind="stable")
         keys = both[run_starts(both)]
         values = np.zeros((len(keys), *self.values.shape[1:]), self.values.dtype)

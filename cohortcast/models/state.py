@@ -1,4 +1,4 @@
-"""Per-block state that changes with every pass of an iterative job."""
+"""Per-block state that changes with every pass of an iterative job, kept apart from the unchanging blocks."""
 
 from __future__ import annotations
 
@@ -7,44 +7,54 @@ from collections.abc import Callable
 from pyspark import RDD, StorageLevel
 from pyspark.sql import SparkSession
 
+from cohortcast.models.blocks import unbatched
 from cohortcast.workspace import discard_checkpoint, shared_root
 
-# Replaying a few steps inside a task is cheaper than storing each of them.
-CACHE_EVERY = 4
-
-# After an executor is lost, at most this many steps are replayed from shared storage.
-CHECKPOINT_EVERY = 32
-
 
 class EvolvingState:
-    """An RDD that is mapped once per pass. Run a job on `rdd` between any two calls of `advance`."""
+    """One state per block of an RDD that has one block per partition. Run a job between any two calls of `advance`.
+
+    `pairs` holds (block, state), and `states` the states alone, which are all that is ever cached or checkpointed.
+    Replaying up to `cache_every` steps inside a task can be cheaper than storing each. After an executor is lost, at
+    most `checkpoint_every` steps are replayed from shared storage.
+    """
 
-    def __init__(self, spark: SparkSession, rdd: RDD):
+    def __init__(self, spark: SparkSession, blocks: RDD, begin: Callable, cache_every: int, checkpoint_every: int):
+        """`begin(partition, block)` gives the first state."""
         shared_root(spark)
-        self.rdd = rdd
-        self._spark = spark
-        self._steps = 0
+        self.pairs = blocks.mapPartitionsWithIndex(lambda no, items: ((block, begin(no, block)) for block in items))
+        self.states = self.pairs.values()
+        self._spark, self._blocks, self._steps = spark, blocks, 0
+        self._cache_every, self._checkpoint_every = cache_every, checkpoint_every
         self._cached: list[RDD] = []
         self._checkpointed: list[RDD] = []
+        self._releases: list[Callable[[], None]] = []
 
-    def advance(self, step: Callable) -> None:
-        self._release(keep=1)
+    def advance(self, pairs: RDD, release: Callable[[], None] | None = None) -> None:
+        """Go on with `pairs`, derived from the present ones. `release` is called once the step cannot be replayed."""
+        self._tidy(keep=1, release=self._steps % self._checkpoint_every == 0)
+        self._releases += [release] if release else []
         self._steps += 1
-        self.rdd = self.rdd.map(step)
-        if self._steps % CACHE_EVERY == 0:
-            self._cached.append(self.rdd.persist(StorageLevel.MEMORY_AND_DISK))
-        if self._steps % CHECKPOINT_EVERY == 0:
-            self.rdd.checkpoint()
-            self._checkpointed.append(self.rdd)
+        self.pairs, self.states = pairs, unbatched(pairs.values())
+        is_checkpoint = self._steps % self._checkpoint_every == 0
+        if is_checkpoint or self._steps % self._cache_every == 0:
+            self._cached.append(self.states.persist(StorageLevel.MEMORY_AND_DISK))
+            self.pairs = self._blocks.zip(self.states)
+        if is_checkpoint:
+            self.states.checkpoint()
+            self._checkpointed.append(self.states)
 
     def __enter__(self) -> EvolvingState:
         return self
 
     def __exit__(self, *error) -> None:
-        self._release(keep=0)
+        self._tidy(keep=0, release=True)
 
-    def _release(self, keep: int) -> None:
+    def _tidy(self, keep: int, release: bool) -> None:
         while len(self._cached) > keep:
             self._cached.pop(0).unpersist()
         while len(self._checkpointed) > keep:
             discard_checkpoint(self._spark, self._checkpointed.pop(0))
+        # Tasks still carry the function of the checkpointed step, so that one stays too.
+        while release and len(self._releases) > keep:
+            self._releases.pop(0)()

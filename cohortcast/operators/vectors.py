@@ -14,11 +14,10 @@ from cohortcast.operators.ordering import number_rows
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Maps `feature` to a `feature_index` below `size`. If `shared`, several features may have one index."""
+    """Maps `feature` to its own `feature_index` below `size`."""
 
     frame: DataFrame
     size: int
-    shared: bool = False
 
     @classmethod
     def of(cls, features: DataFrame) -> Vocabulary:
@@ -32,13 +31,6 @@ class Vocabulary:
         reach = tokens.groupBy("feature").agg(F.count("*").alias("n_devices"))
         return cls.of(reach.where(F.col("n_devices") >= min_devices))
 
-    def bounded(self, max_size: int) -> Vocabulary:
-        """This vocabulary if it fits `max_size` columns, else all its features hashed into that many."""
-        if self.size <= max_size:
-            return self
-        hashed = self.frame.withColumn("feature_index", F.pmod(F.xxhash64("feature"), F.lit(max_size)))
-        return Vocabulary(hashed, max_size, shared=True)
-
 
 def with_vectors(devices: DataFrame, tokens: DataFrame, vocabulary: Vocabulary, required: bool = False) -> DataFrame:
     """Add each device's ascending `feature_indices` and their `amounts`; unknown tokens are ignored.
@@ -46,8 +38,6 @@ def with_vectors(devices: DataFrame, tokens: DataFrame, vocabulary: Vocabulary,
     A device without known tokens gets empty arrays, or fails the job if a vector is `required`.
     """
     cells = join_skewed(tokens, vocabulary.frame.select("feature", "feature_index"), "feature")
-    if vocabulary.shared:
-        cells = cells.groupBy("device_id", "feature_index").agg(F.sum("amount").alias("amount"))
     gathered = gather_entries(F.col("feature_index"), F.col("amount"))
     vectors = cells.repartition("device_id").groupBy("device_id").agg(gathered.alias("_entries"))
     absent = F.array().cast("array<struct<index: int, value: bigint>>")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
@@ -23,9 +24,6 @@ from cohortcast.workspace import materialize, output_folder
 
 INTERCEPT = "(intercept)"
 
-# The converged fit keeps one weight per class for each brand and model, and lists them all.
-MAX_HANDSET_FEATURES = 1 << 18
-
 
 def save_handset_model(
     spark: SparkSession, data_dir: str, model_dir: str, preset: Preset = LINEAR_PHONE
@@ -80,10 +78,8 @@ def l1_softmax_weights(spark: SparkSession, data_dir: str, l1_penalty: float = 1
         .groupBy(handset, class_code(list(sizes)).alias("label"))
         .count()
     )
-    encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=MAX_HANDSET_FEATURES + 1).fit(cells)
+    encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=2 * cells.count()).fit(cells)
     features = [INTERCEPT, *encoder.vocabulary]
-    if len(features) > MAX_HANDSET_FEATURES:
-        raise ValueError(f"more than {MAX_HANDSET_FEATURES} brands and models; use classify_linear_phone instead")
 
     weights, objective = np.zeros((1, len(features))), 0.0
     if len(sizes) > 1:
@@ -100,12 +96,8 @@ def l1_softmax_weights(spark: SparkSession, data_dir: str, l1_penalty: float = 1
         weights = np.column_stack([model.interceptVector.toArray(), model.coefficientMatrix.toArray()])
         loss = -F.log(F.get(vector_to_array("probability"), F.col("label"))) * F.col("count")
         objective = model.transform(vectors).agg(F.sum(loss)).first()[0] + l1_penalty * np.abs(weights[:, 1:]).sum()
-    rows = [
-        (feature, grp, weight, float(objective))
-        for grp, of_class in zip(sizes, weights.tolist())
-        for feature, weight in zip(features, of_class)
-    ]
-    return small_table(spark, rows, schema)
+    by_class = spark.createDataFrame(pa.table({"feature": features, **dict(zip(sizes, weights))}))
+    return by_class.unpivot("feature", None, "grp", "weight").withColumn("objective", F.lit(float(objective)))
 
 
 def _score_known_devices(classifier: TokenClassifier, tables: Tables) -> DataFrame:

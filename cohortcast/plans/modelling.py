@@ -29,7 +29,6 @@ from cohortcast.plans.presets import Folds, Holdout, Preset
 from cohortcast.session import map_concurrently, run_concurrently
 from cohortcast.sources.submissions import class_columns, submission_name, write_submission
 from cohortcast.sources.tables import Tables, small_table
-from cohortcast.workspace import materialize
 
 # The fold that validates a job's single model.
 HELD_OUT_FOLD = 0
@@ -69,13 +68,11 @@ def fold_vocabularies(tokens: DataFrame, labelled: DataFrame, preset: Preset, fo
 
     Without selection, one vocabulary serves all folds. It leaves out only tokens too rare to affect the model.
     """
-    max_columns = preset.settings.max_columns
     if preset.keep_percent == 100:
         of_labelled = tokens.join(labelled, "device_id", "left_semi")
-        return [Vocabulary.fit(of_labelled, preset.settings.min_devices).bounded(max_columns)] * len(folds)
+        return [Vocabulary.fit(of_labelled, preset.settings.min_devices)] * len(folds)
     selection = select_percentile(anova_scores(tokens, labelled, folds), preset.keep_percent)
-    selected = map_concurrently(tokens.sparkSession, lambda fold: selected_vocabulary(selection, fold), folds)
-    return [vocabulary.bounded(max_columns) for vocabulary in selected]
+    return map_concurrently(tokens.sparkSession, lambda fold: selected_vocabulary(selection, fold), folds)
 
 
 def token_examples(devices: DataFrame, tokens: DataFrame, vocabulary: Vocabulary) -> Examples:
@@ -107,11 +104,10 @@ def fold_examples(
 
 def train_on_tokens(cases: Sequence[tuple[Examples, Trial]]) -> list[Fit]:
     """Fit token models of one kind. Neighbouring linear or boosted trials on the same examples share their passes."""
-    examples, (settings, *_) = cases[0]
+    settings, widest = cases[0][1].settings, max((examples for examples, _ in cases), key=lambda case: case.width)
     if isinstance(settings, NetworkSettings):
-        at_once = min(len(cases), networks_at_once(examples, settings))
-        spark = examples.frame.sparkSession
-        return map_concurrently(spark, lambda case: train_network(*case, n_fits=at_once), cases, at_once)
+        at_once = networks_at_once(widest, settings)
+        return map_concurrently(widest.frame.sparkSession, lambda case: train_network(*case), cases, at_once)
     train = {LinearSettings: train_linear, BoostingSettings: train_boosted}.get(type(settings))
     if train is None:
         raise ValueError(f"{type(settings).__name__} does not describe a token model")
@@ -142,9 +138,9 @@ def dense_examples(tables: Tables, preset: Preset, output: Tables, features_dir:
 
 
 def publish_predictions(scored: DataFrame, preset: Preset, output: Tables, *details: str) -> DataFrame:
-    """Measure the held-out log loss of `probs` and write the test predictions to a file named by it."""
+    """Measure the held-out log loss of the stored `probs` and write the test predictions to a file named by it."""
     held_out = F.col("fold").eqNullSafe(HELD_OUT_FOLD).alias("held_out")
-    predictions = materialize(scored.select("device_id", "split", "grp", *details, held_out, "probs", "label"))
+    predictions = scored.select("device_id", "split", "grp", *details, held_out, "probs", "label")
     valid_loss = predictions.where("held_out").agg(F.avg(log_loss(F.col("probs"), F.col("label")))).first()[0]
     write_test_predictions(predictions, output, submission_name(preset.name, valid_loss))
     return predictions.drop("label").withColumn("valid_loss", F.lit(valid_loss).cast("double"))

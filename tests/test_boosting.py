@@ -4,9 +4,11 @@ import numpy as np
 import pytest
 
 from cohortcast.cohorts import N_CLASSES
-from cohortcast.models import boosting, state
-from cohortcast.models.blocks import BLOCK_CELLS_SETTING
+from cohortcast.models import boosting
+from cohortcast.models.blocks import BLOCK_CELLS_SETTING, unbatched
 from cohortcast.models.boosting import BoostingSettings, train_boosted
+from cohortcast.models.sparse import SparseRows
+from cohortcast.models.state import EvolvingState
 from cohortcast.models.training import Trial, softmax
 from tests.support import session_settings
 from tests.toy_problem import ToyProblem
@@ -21,7 +23,7 @@ def toy(spark):
 
 
 def brute_force(toy, settings):
-    """Try every threshold of every feature on dense arrays. With overlap, upper levels see earlier scores."""
+    """Try every threshold of every feature on dense arrays."""
     training, truth = toy.fold != 0, np.eye(N_CLASSES)[toy.label]
     scores_after = [np.tile(toy.examples.prior_scores(0), (len(truth), 1))]
 
@@ -41,13 +43,12 @@ def brute_force(toy, settings):
                     best_gain, best = right + left - whole, sides
         return best
 
-    for done in range(settings.max_rounds):
+    for _ in range(settings.max_rounds):
         scores = scores_after[-1].copy()
         for label in range(N_CLASSES):
             open_leaves, closed = [np.ones(len(truth), bool)], []
-            for lag in reversed(range(settings.max_depth)):
-                seen = scores_after[max(0, done - lag * settings.overlap_rounds)]
-                found = [(leaf, best_sides(seen, label, leaf)) for leaf in open_leaves]
+            for _ in range(settings.max_depth):
+                found = [(leaf, best_sides(scores_after[-1], label, leaf)) for leaf in open_leaves]
                 closed += [leaf for leaf, sides in found if sides is None]
                 open_leaves = [side for _, sides in found for side in sides or []]
             for leaf in closed + open_leaves:
@@ -57,12 +58,13 @@ def brute_force(toy, settings):
     return softmax(scores_after[-1], axis=1)[training]
 
 
-@pytest.mark.parametrize("overlap", [False, True])
+@pytest.mark.parametrize("cells", [10**6, 4_000])
 @pytest.mark.parametrize("n_bins", [1, 8])
-def test_trees_equal_a_brute_force_search(spark, n_bins, overlap):
-    toy, settings = ToyProblem.build(spark, n_bins), replace(SETTINGS, overlap_rounds=overlap)
-    (fit,) = train_boosted(toy.examples, [Trial(settings, 0)], n_bins)
-    assert fit.model.predict(toy.rows)[toy.fold != 0] == pytest.approx(brute_force(toy, settings))
+def test_trees_equal_a_brute_force_search_on_exact_gradients(spark, n_bins, cells):
+    toy = ToyProblem.build(spark, n_bins)
+    with session_settings(spark, {BLOCK_CELLS_SETTING: cells}):
+        (fit,) = train_boosted(toy.examples, [Trial(SETTINGS, 0)], n_bins)
+    assert fit.model.predict(toy.rows)[toy.fold != 0] == pytest.approx(brute_force(toy, SETTINGS))
 
 
 def test_it_stops_on_a_plateau_and_keeps_the_trees_up_to_the_lowest_loss(toy):
@@ -93,8 +95,31 @@ def test_losing_every_cached_block_changes_nothing(spark, toy, monkeypatch):
         lineages.append(partials.toDebugString())
         return add_up_blocks(partials, *arguments, **options)
 
-    monkeypatch.setattr(state, "CHECKPOINT_EVERY", state.CACHE_EVERY)
+    monkeypatch.setattr(boosting, "CHECKPOINT_EVERY", boosting.CACHE_EVERY)
     monkeypatch.setattr(boosting, "add_up_blocks", after_losing_the_cache)
     (disturbed,) = train_boosted(toy.examples, [Trial(SAMPLED, 0)])
     assert disturbed.history == undisturbed.history
     assert b"ReliableCheckpointRDD" in lineages[-1]
+
+
+def test_rescoring_only_the_affected_trees_equals_scoring_the_changed_devices(spark):
+    toy = ToyProblem.build(spark, 8)
+    model = train_boosted(toy.examples, [Trial(replace(SETTINGS, max_depth=2), 0)], 8)[0].model
+    bins, columns = toy.bins.copy(), toy.rows.by_column()
+    bins[:, 4] = np.random.default_rng(0).permutation(bins[:, 4])
+    rows, features = np.nonzero(bins)
+    shuffled = SparseRows(np.searchsorted(rows, range(601)), features * 8 + bins[rows, features])
+    affected = model.splitting_on(4)
+    change = model.scores(columns.with_feature(4, bins[:, 4], 8), 600, affected) - model.scores(columns, 600, affected)
+    assert 0 < affected.mean() < 1
+    assert softmax(model.scores(columns, 600) + change).T == pytest.approx(model.predict(shuffled))
+
+
+def test_checkpoints_hold_the_state_but_not_the_blocks(spark):
+    blocks = unbatched(spark.sparkContext.parallelize(["block a", "block b"], 2))
+    with EvolvingState(spark, blocks, lambda no, block: no, cache_every=1, checkpoint_every=2) as state:
+        for _ in range(2):
+            state.advance(state.pairs.mapValues(lambda count: count + 10))
+            pairs = state.pairs.collect()
+        assert pairs == [("block a", 20), ("block b", 21)]
+        assert state.states.isCheckpointed() and state.states.collect() == [20, 21]

@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 
 from cohortcast.cohorts import N_CLASSES
+from cohortcast.models import linear
 from cohortcast.models.blocks import BLOCK_CELLS_SETTING
+from cohortcast.models.delivery import BROADCAST_BYTES_SETTING
 from cohortcast.models.linear import LinearSettings, train_linear
 from cohortcast.models.training import Trial, softmax
 from cohortcast.plans.devices_sql import LABELLED_DEVICES
@@ -37,9 +39,9 @@ def test_the_weights_approach_the_penalized_optimum(toy):
     assert fit.model.predict(toy.rows) == pytest.approx(softmax(inputs @ fit.model.weights.T, axis=1))
 
 
-def test_the_model_depends_neither_on_blocks_nor_on_other_trials(spark, toy):
+def test_the_model_depends_neither_on_blocks_nor_on_broadcasting_nor_on_other_trials(spark, toy):
     (alone,) = train_linear(toy.examples, [Trial(SETTINGS, 0)])
-    with session_settings(spark, {BLOCK_CELLS_SETTING: 900}):
+    with session_settings(spark, {BLOCK_CELLS_SETTING: 900, BROADCAST_BYTES_SETTING: 0}):
         _, together = train_linear(toy.examples, [Trial(replace(SETTINGS, max_rounds=2), 1), Trial(SETTINGS, 0)])
     assert together.model.weights == pytest.approx(alone.model.weights)
     assert alone.valid_loss == pytest.approx(toy.loss(alone.model.predict(toy.rows)))
@@ -52,6 +54,18 @@ def test_devices_with_hundreds_of_tokens_do_not_make_it_overshoot(spark):
     assert (np.diff([entry.train_loss for entry in fit.history]) < 0).all()
 
 
+def test_on_token_rich_devices_the_first_step_grows_with_the_rate_and_the_objective_never_rises(spark, monkeypatch):
+    wide = ToyProblem.build(spark, n_devices=200, n_features=800)
+    trials = [Trial(replace(SETTINGS, learning_rate=rate, max_rounds=1)) for rate in (0.005, 0.01, 0.02)]
+    steps = [np.abs(fit.model.token_rows).sum() for fit in train_linear(wide.examples, trials)]
+    assert steps == pytest.approx([steps[0], 2 * steps[0], 4 * steps[0]]) and steps[0] > 0
+
+    absorb, objectives = linear._Descent.absorb, []
+    monkeypatch.setattr(linear._Descent, "absorb", lambda own, *sums: absorb(own, *sums) or objectives.append(own.objective))
+    (fit,) = train_linear(wide.examples, [Trial(replace(SETTINGS, learning_rate=1.0))])
+    assert (np.diff(objectives) <= 0).all() and len(set(objectives)) == 1 + len(fit.history) < len(objectives)
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
 def test_converged_handset_weights_are_within_a_thousandth_of_the_minimum(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

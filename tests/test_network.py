@@ -2,11 +2,20 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from cohortcast.cohorts import N_CLASSES
+from cohortcast.models import network
+from cohortcast.models.delivery import BROADCAST_BYTES_SETTING
 from cohortcast.models.layers import TOKEN_WEIGHTS, Inputs, Targets, forward, gradients, initial_weights, task_loss_sums
 from cohortcast.models.network import NetworkSettings, nadam_step, train_network
+from cohortcast.models.sparse import SparseRows
+from cohortcast.models.storage import TokenClassifier
 from cohortcast.models.training import Trial, best_round
+from cohortcast.operators.selection import NO_FOLD
+from cohortcast.plans.modelling import fold_vocabularies, token_examples
+from cohortcast.plans.presets import NETWORK_PHONE
+from tests.support import assert_rows, rows_of, session_settings
 from tests.toy_problem import ToyProblem
 
 SETTINGS = NetworkSettings((24, 16), dropout_percent=10, learning_rate=0.01, batch_size=8, max_epochs=3, patience=None)
@@ -51,16 +60,63 @@ def test_nadam_finds_the_bottom_of_a_bowl():
     assert stack[0] == pytest.approx(bottom, abs=1e-3)
 
 
-@pytest.mark.parametrize("min_block_rows", [10_000, 100])
-def test_one_block_and_an_average_of_several_both_beat_the_class_shares(toy, min_block_rows):
-    fit = train_network(toy.examples, Trial(replace(SETTINGS, min_block_rows=min_block_rows), 0))
-    assert fit.valid_loss == pytest.approx(toy.loss(fit.model.predict(toy.rows)))
-    assert fit.valid_loss < toy.prior_loss() - 0.3
+def test_many_blocks_learn_as_fast_as_one(spark):
+    toy = ToyProblem.build(spark, n_devices=8_000)
+    slow = replace(SETTINGS, learning_rate=0.0003, batch_size=64, max_epochs=20)
+    one, *many = (train_network(toy.examples, Trial(replace(slow, blocks=blocks), 0)) for blocks in (1, 4, 16))
+    assert one.valid_loss == pytest.approx(toy.loss(one.model.predict(toy.rows)))
+    assert one.valid_loss < toy.prior_loss() - 0.3
+    assert [fit.valid_loss for fit in many] == pytest.approx([one.valid_loss] * 2, abs=0.05)
+    # Plain averaging would have made a quarter and a sixteenth of the early progress.
+    early = [fit.start_loss - fit.history[3].valid_loss for fit in (one, *many)]
+    assert min(early) > 0.8 * early[0]
+
+
+def test_neither_the_cluster_nor_the_loss_of_its_caches_changes_the_result(spark, toy, monkeypatch):
+    trial = Trial(replace(SETTINGS, max_epochs=4), 0)
+    undisturbed, add_up_blocks = train_network(toy.examples, trial), network.add_up_blocks
+
+    def after_losing_the_cache(*arguments):
+        context = spark.sparkContext._jsc
+        for rdd_id in context.getPersistentRDDs():
+            context.sc().env().blockManager().master().removeRdd(rdd_id, True)
+        return add_up_blocks(*arguments)
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    monkeypatch.setattr(network, "CHECKPOINT_EVERY", 2)
+    monkeypatch.setattr(network, "add_up_blocks", after_losing_the_cache)
+    assert train_network(toy.examples, trial).history == undisturbed.history
+    assert undisturbed.valid_loss < toy.prior_loss() - 0.3
+
+
+def test_amounts_enter_as_they_are():
+    rows = SparseRows(np.array([0, 2]), np.array([3, 8]), np.array([1.0, 250.0]))
+    assert Inputs.of(rows, np.float32).values.tolist() == [[1, 250]]
+
+
+def test_a_vocabulary_too_large_to_broadcast_keeps_its_tokens_apart(spark):
+    preset = NETWORK_PHONE.with_settings(hidden_units=(4,), batch_size=16, max_epochs=2)
+    tokens = spark.range(70_000).selectExpr("string(id % 100) AS device_id", "string(id) AS feature", "1L AS amount")
+    devices = spark.range(100).selectExpr(
+        "string(id) AS device_id", "if(id < 50, 'F23-', 'M39+') AS grp", "1 AS gender_code", "3D AS log_age", "0 AS fold"
+    )
+    (vocabulary,) = fold_vocabularies(tokens, devices, preset, [NO_FOLD])
+    examples = token_examples(devices, tokens, vocabulary)
+
+    def scored():
+        model = train_network(examples, Trial(preset.settings)).model
+        assert len(model.token_rows) == 70_000
+        return TokenClassifier(model, vocabulary, ()).transform(devices.select("device_id"), tokens).toArrow()
+
+    whole = scored()
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: 100_000}):
+        assert_rows(scored(), rows_of(whole))
+    assert set(whole["n_known"].to_pylist()) == {700}
 
 
 def test_blocks_that_learn_nothing_average_to_their_starting_point(toy):
     first = train_network(toy.examples, Trial(SETTINGS, 0))
-    idle = replace(SETTINGS, learning_rate=0.0, min_block_rows=100, max_epochs=1)
+    idle = replace(SETTINGS, learning_rate=0.0, max_epochs=1)
     resumed = train_network(toy.examples, Trial(idle, 0), resume_from=first.model)
     assert resumed.start_loss == pytest.approx(first.valid_loss, abs=1e-12)
     assert resumed.valid_loss == pytest.approx(first.valid_loss, abs=1e-5)
@@ -76,14 +132,6 @@ def test_it_stops_on_the_total_loss_but_keeps_the_best_class_loss(toy):
     assert toy.loss(fit.model.predict(toy.rows)) == pytest.approx(min(class_losses))
 
 
-def test_short_epochs_that_share_a_pass_give_the_same_history(toy, monkeypatch):
-    trial = Trial(replace(SETTINGS, batch_size=1_000, max_epochs=6), 0)
-    together = train_network(toy.examples, trial)
-    monkeypatch.setattr("cohortcast.models.network.MIN_STEPS_PER_PASS", 1)
-    assert together.history == train_network(toy.examples, trial).history
-    assert [entry.epoch_no for entry in together.history] == [1, 2, 3, 4, 5, 6]
-
-
 def test_without_training_devices_the_weights_stay_as_they_were(toy):
     only_held_out = toy.examples.outside(1).outside(2).outside(3)
     fit = train_network(only_held_out, Trial(replace(SETTINGS, max_epochs=9, patience=2), 0))

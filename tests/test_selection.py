@@ -74,12 +74,10 @@ def test_selection_follows_the_interpolated_percentile_and_its_tie_rule(spark, p
     assert_rows(selection.where("selected").select("fold", "feature"), expected)
 
 
-def test_an_oversized_vocabulary_is_hashed_without_losing_a_token(spark):
-    tokens = token_table(spark, {f"f{no}": [1, no % 2] for no in range(40)})
-    vocabulary = Vocabulary.fit(tokens).bounded(8)
-    vectors = rows_of(with_vectors(tokens.select("device_id").distinct(), tokens, vocabulary))
-    assert [sum(amounts) for _, _, amounts in vectors] == [40, 20]
-    assert all(indices == sorted(set(indices)) and indices[-1] < 8 for _, indices, _ in vectors)
+def test_every_token_has_a_column_of_its_own(spark):
+    tokens = token_table(spark, {f"f{no:02d}": [1, no % 2] for no in range(40)})
+    vectors = rows_of(with_vectors(tokens.select("device_id").distinct(), tokens, Vocabulary.fit(tokens)))
+    assert [indices for _, indices, _ in vectors] == [list(range(40)), list(range(1, 40, 2))]
 
 
 def test_a_required_vector_must_exist(spark):
