@@ -44,7 +44,8 @@ def zone_grid(polygons: DataFrame) -> DataFrame:
         )
     )
     cells = bands.withColumn("strip", F.explode(F.sequence(_strip("west"), _strip("east"))))
-    outlines = F.collect_list(F.struct("zone_name", "west", "east", "edges"))
+    reachable = F.expr(f"filter(edges, edge -> {_cell('greatest(edge.x1, edge.x2)', 180, CELL_WIDTH)} >= strip)")
+    outlines = F.collect_list(F.struct("zone_name", "west", "east", reachable.alias("edges")))
     return materialize(cells.groupBy("band", "strip").agg(outlines.alias("outlines")))
 
 
@@ -66,13 +67,17 @@ def with_own_zone(events: DataFrame, grid: DataFrame) -> DataFrame:
     return with_containing_zones(events, grid).select(*events.columns, F.array_min("zones").alias("own_zone"))
 
 
-def with_timezone(events: DataFrame, grid: DataFrame) -> DataFrame:
-    """Add `own_zone` and `timezone`, which falls back on the device's first own zone and then on 'None'."""
-    located = complete_rows(with_own_zone(events, grid).select("device_id", FILE_ORDER, "own_zone"))
-    first_zones = first_rows(located, "device_id", FILE_ORDER).withColumnRenamed("own_zone", "timezone")
-    zoned = with_own_zone(join_skewed(events, first_zones, "device_id", "left"), grid)
+def locate_once(events: DataFrame, polygons: DataFrame) -> DataFrame:
+    """The events with their `own_zone` as a stored table, so that no later step repeats the geometry."""
+    return materialize(with_own_zone(events, zone_grid(polygons)))
+
+
+def with_timezone(located: DataFrame) -> DataFrame:
+    """Add `timezone`: the event's `own_zone`, or else the device's first own zone, or else 'None'."""
+    placed = complete_rows(located.select("device_id", FILE_ORDER, F.col("own_zone").alias("timezone")))
+    zoned = join_skewed(located, first_rows(placed, "device_id", FILE_ORDER), "device_id", "left")
     timezone = F.coalesce("own_zone", "timezone", F.lit(NO_ZONE))
-    return zoned.select(*events.columns, "own_zone", timezone.alias("timezone"))
+    return zoned.select(*located.columns, timezone.alias("timezone"))
 
 
 def with_offset(frame: DataFrame, offsets: DataFrame, zone: str = "timezone") -> DataFrame:
@@ -132,13 +137,13 @@ def _edges(polygons: DataFrame) -> DataFrame:
 
 
 def _band(latitude: str) -> Column:
-    return _cell(latitude, 90, CELL_HEIGHT)
+    return F.expr(_cell(latitude, 90, CELL_HEIGHT))
 
 
 def _strip(longitude: str) -> Column:
-    return _cell(longitude, 180, CELL_WIDTH)
+    return F.expr(_cell(longitude, 180, CELL_WIDTH))
 
 
-def _cell(degrees: str, limit: int, size: float) -> Column:
+def _cell(degrees: str, limit: int, size: float) -> str:
     """Values beyond the limit share the outermost cell, which bounds the grid without losing them."""
-    return F.expr(f"int(floor(if(abs({degrees}) > {limit}, sign({degrees}) * {limit}, {degrees}) / {size}D))")
+    return f"int(floor(if(abs({degrees}) > {limit}, sign({degrees}) * {limit}, {degrees}) / {size}D))"

@@ -12,7 +12,14 @@ from cohortcast.functions.text import token_family
 from cohortcast.operators.devices import labelled_devices, stack_splits
 from cohortcast.operators.joins import join_skewed
 from cohortcast.operators.ordering import first_rows
-from cohortcast.operators.zones import NO_ZONE, with_local_hour, with_local_time, with_offset, with_timezone, zone_grid
+from cohortcast.operators.zones import (
+    NO_ZONE,
+    locate_once,
+    with_local_hour,
+    with_local_time,
+    with_offset,
+    with_timezone,
+)
 from cohortcast.plans.features import device_tokens
 from cohortcast.sources.schemas import FILE_ORDER
 from cohortcast.sources.tables import Tables
@@ -85,7 +92,7 @@ def class_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per time zone: its offset, its events, and how often that fixed offset gives the wrong hour."""
     tables = Tables(spark, data_dir)
-    zoned = with_timezone(tables.events, zone_grid(tables.polygons))
+    zoned = with_timezone(locate_once(tables.events, tables.polygons))
     figures = {
         "n_events": F.count("*"),
         "n_devices": F.count_distinct("device_id"),

@@ -9,10 +9,10 @@ from cohortcast.functions.clock import HOURS, hour_name
 from cohortcast.operators.activity import busiest_device, device_activity, with_device_activity
 from cohortcast.operators.rows import complete_rows
 from cohortcast.operators.zones import (
+    locate_once,
     with_containing_zones,
     with_local_hour,
     with_local_time,
-    with_own_zone,
     with_timezone,
     zone_grid,
 )
@@ -73,27 +73,16 @@ def localize_events(spark: SparkSession, data_dir: str, output_dir: str | None =
     Raises MissingOffsetError, and writes nothing, if a zone in use has no offset.
     """
     tables = Tables(spark, data_dir)
-    grid = zone_grid(tables.polygons)
-    unlisted = _unlisted_zones_in_use(tables, grid)
-    if unlisted:
+    located = locate_once(tables.events, tables.polygons)
+    in_use = located.select(F.col("own_zone").alias("zone_name")).dropna().distinct()
+    if unlisted := sorted(name for (name,) in in_use.join(tables.offsets, "zone_name", "left_anti").collect()):
         raise MissingOffsetError(f"events lie in zones without an offset: {', '.join(unlisted)}")
-    localized = with_local_hour(with_timezone(tables.events, grid), tables.offsets).drop("own_zone", "offset_hours")
+    localized = with_local_hour(with_timezone(located), tables.offsets).drop("own_zone", "offset_hours")
     return Tables(spark, output_folder(spark, output_dir)).write(LOCALIZED_EVENTS, localized)
 
 
 def localize_events_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's true local time, with half-hour zones and daylight saving in place of fixed offsets."""
     tables = Tables(spark, data_dir)
-    timed = with_local_time(with_timezone(tables.events, zone_grid(tables.polygons)))
+    timed = with_local_time(with_timezone(locate_once(tables.events, tables.polygons)))
     return timed.select("src_pos", "device_id", "ts", "timezone", "local_ts", F.hour("local_ts").alias("local_hour"))
-
-
-def _unlisted_zones_in_use(tables: Tables, grid: DataFrame) -> list[str]:
-    """A zone is in use only if it is some event's own, so only events in the cells of unlisted zones are tested."""
-    zone_names = tables.polygons.select("zone_name").distinct()
-    unlisted = [name for (name,) in zone_names.join(tables.offsets, "zone_name", "left_anti").collect()]
-    if not unlisted:
-        return []
-    cells = grid.where(F.arrays_overlap(F.col("outlines.zone_name"), F.lit(unlisted)))
-    own_zones = with_own_zone(tables.events.select("longitude", "latitude"), cells).select("own_zone")
-    return sorted(name for (name,) in own_zones.where(F.col("own_zone").isin(unlisted)).distinct().collect())

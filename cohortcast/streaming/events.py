@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from cohortcast.functions.clock import hour_start
 from cohortcast.operators.activity import device_activity
 from cohortcast.operators.apps import with_labels
+from cohortcast.operators.joins import join_logs
 from cohortcast.operators.rows import complete_rows
 from cohortcast.operators.tokens import app_features, hour_slot_tokens
 from cohortcast.operators.zones import NO_ZONE, local_hour_histograms, with_own_zone, zone_grid
-from cohortcast.sources.batched_tables import KeyedTable
+from cohortcast.sources.batched_tables import BATCH, AppendTable, KeyedTable
 from cohortcast.sources.schemas import FILE_ORDER
 from cohortcast.streaming.runner import RunningStream, first_arrivals, start_batches, start_upserts
 from cohortcast.workspace import materialize
@@ -65,10 +66,13 @@ def maintain_app_tokens(
 ) -> RunningStream:
     """Match the event stream with the app stream, and keep each device's app and label tokens with first_ts.
 
-    Either side may come first, however much earlier. Both are deduplicated before they enter the join's state.
+    Either side may come first, however much earlier. So both are appended to a stored log instead of being held as
+    streaming state, and each batch's rows are matched against that log by the join that splits hot event ids.
     """
-    sightings = first_arrivals(complete_rows(events).select("event_id", "device_id", "ts"))
-    apps = first_arrivals(complete_rows(app_events.select("event_id", "app_id")))
+    sightings = complete_rows(events).select("event_id", "device_id", "ts")
+    arrivals = sightings.unionByName(complete_rows(app_events.select("event_id", "app_id")), allowMissingColumns=True)
+    seen_events = AppendTable(events.sparkSession, f"{output_dir}/seen_events", sightings.schema)
+    seen_apps = AppendTable(events.sparkSession, f"{output_dir}/seen_apps", "event_id bigint, app_id string")
     table = KeyedTable(
         events.sparkSession,
         f"{output_dir}/table",
@@ -77,11 +81,20 @@ def maintain_app_tokens(
         keep_lowest="first_ts",
     )
 
-    def store(matches: DataFrame, batch: int) -> None:
+    def store(rows: DataFrame, batch: int) -> None:
+        keys = ["event_id", "device_id", "app_id"]
+        rows = materialize(rows.groupBy(keys).agg(F.min("ts").alias("ts")).sortWithinPartitions("event_id"))
+        new_events, new_apps = (rows.select(seen.schema.names).dropna() for seen in (seen_events, seen_apps))
+        seen_events.write(batch, new_events)
+        seen_apps.write(batch, new_apps)
+        # Ids mostly rise with time, so this range lets the scans skip most of the stored log.
+        nearby = F.col("event_id").between(*map(F.lit, rows.agg(F.min("event_id"), F.max("event_id")).first()))
+        matches = join_logs(new_apps, seen_events.read(before=batch + 1).where(nearby).drop(BATCH), "event_id")
+        matches = matches.union(join_logs(seen_apps.read(before=batch).where(nearby).drop(BATCH), new_events, "event_id"))
         pairs = materialize(matches.groupBy("device_id", "app_id").agg(F.min("ts").alias("ts")))
         by_device = with_labels(pairs, app_labels).repartition("device_id")
         tokens = by_device.withColumn("feature", F.explode(app_features()))
         table.upsert(batch, tokens.groupBy(table.keys).agg(F.min("ts").alias("first_ts")))
 
-    query = start_batches(sightings.join(apps, "event_id"), "append", store, output_dir, interval)
+    query = start_batches(arrivals, "append", store, output_dir, interval)
     return RunningStream(query, table.read)

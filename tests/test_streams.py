@@ -3,7 +3,9 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from cohortcast.operators import joins
 from cohortcast.plans.features_sql import LOCAL_HOUR_TOKENS
 from cohortcast.plans.handset_models import save_handset_model, score_saved_model
 from cohortcast.sources.batched_tables import AppendTable
@@ -95,6 +97,21 @@ def test_events_and_app_rows_match_in_either_order(spark, tmp_path):
     )
 
 
+def test_a_hot_event_id_is_matched_by_several_tasks(salting_spark, tmp_path, monkeypatch):
+    join_in_parts, per_task = joins._join_in_parts, []
+
+    def counted(*arguments):
+        joined = join_in_parts(*arguments)
+        per_task.extend(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect())
+        return joined
+
+    monkeypatch.setattr(joins, "_join_in_parts", counted)
+    labels = frame(salting_spark, "app_labels", [])
+    feed = Feed(salting_spark, tmp_path, maintain_app_tokens, ["device_events", "app_events"], labels)
+    tokens = feed([(1, 7, "a", at(8, 0), *NO_FIX)], [(7, f"app{no}", True, True) for no in range(200)])
+    assert tokens.count() == sum(per_task) == 200 and max(per_task) < 120
+
+
 def test_every_line_is_stored_once_despite_a_crash(spark, tmp_path):
     texts = ["app,label", "007,1", "007,1", "", "007,one", "008,"]
     lines = [(no, "app_labels", "labels.csv", no, text) for no, text in enumerate(texts, 1)]

@@ -6,7 +6,7 @@ from fractions import Fraction
 
 import pytest
 
-from cohortcast.operators.zones import with_containing_zones, zone_grid
+from cohortcast.operators.zones import locate_once, with_containing_zones, zone_grid
 from cohortcast.plans.audits import zone_offset_audit
 from cohortcast.plans.events import MissingOffsetError, localize_events, localize_events_exact
 from cohortcast.plans.features import token_features_with_hours
@@ -44,6 +44,18 @@ def test_the_grid_agrees_with_testing_every_edge(spark, centre):
         assert sorted(zones) == [name for _, name, rings in polygons if contains(rings, x, y)]
 
 
+def test_a_cell_carries_no_edge_that_lies_wholly_west_of_it(spark):
+    grid = zone_grid(frame(spark, "zone_polygons", [(1, "wide", [box(1, 0, 39, 1)])])).where("band = 0")
+    assert_rows(grid.selectExpr("strip", "size(outlines[0].edges)"), [(0, 2), (1, 1), (2, 1), (3, 1), (4, 1)])
+
+
+def test_events_without_a_fix_spread_over_tasks_when_the_grid_is_not_broadcast(salting_spark):
+    events = frame(salting_spark, "device_events", [(no, no, "a", NOON, 0.0, 0.0) for no in range(300)])
+    located = locate_once(events, frame(salting_spark, "zone_polygons", [(1, "around", [box(-1, -1, 1, 1)])]))
+    per_task = [size for _, size in located.selectExpr("input_file_name() AS file").groupBy("file").count().collect()]
+    assert sum(per_task) == 300 and max(per_task) < 180
+
+
 def test_a_zone_without_offset_blocks_the_write_but_not_the_audit(spark, tmp_path):
     events = [(1, 1, "a", NOON, 70.0, -75.0), (2, 2, "a", NOON, 0.0, 0.0), (3, 3, "a", NOON, 116.0, 40.0)]
     data_dir = write_tables(spark, tmp_path, device_events=events, zone_polygons=POLYGONS, zone_offsets=OFFSETS)
