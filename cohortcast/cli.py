@@ -13,14 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortcast.plans import (
     audits,
     blends,
+    calibration,
     classifiers,
     devices,
     estimates,
     evaluation,
     events,
+    exports,
     features,
     handset_models,
+    importance,
     ingest,
+    later_batches,
     matrices,
     networks,
     reports,
@@ -47,16 +51,20 @@ JOB_MODULES = (
     audits,
     devices,
     events,
+    exports,
     features,
+    later_batches,
     matrices,
     estimates,
     reports,
     classifiers,
     networks,
     handset_models,
+    importance,
     tuning,
     evaluation,
     blends,
+    calibration,
     workflow,
 )
 
@@ -182,8 +190,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--source", **assignments, help="another path for one table")
     load.add_argument(
         "--multiline",
-        action=argparse.BooleanOptionalAction,
-        help="whether quoted text holds line breaks; saying so saves a pass over the files",
+        action="append",
+        default=[],
+        choices=[table.name for table in SOURCE_TABLES],
+        metavar="TABLE",
+        help="a table whose quoted text may hold line breaks",
     )
 
     blend = command("blend", _blend, "average prediction files")

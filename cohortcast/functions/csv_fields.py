@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep matching linear and free of recursion, whatever the length of a line.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_PLAIN_LINE = r'\A"[^",]*+"(?:,"[^",]*+")*+\z'
 
 # The only accepted spellings of numbers and times.
 _SPELLINGS = {
@@ -30,7 +31,9 @@ def split_fields(line: Column) -> Column:
         return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
 
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    fields = F.when(~line.contains('"'), F.split(line, ",", -1)).when(line.rlike(_LINE), quoted_fields)
+    # Most lines have no comma or quote inside their fields, and can simply be cut at the commas.
+    is_plain = ~line.contains('"') | line.rlike(_PLAIN_LINE)
+    fields = F.when(is_plain, F.split(line, ",", -1)).when(line.rlike(_LINE), quoted_fields)
     return F.transform(fields, unquote)
 
 

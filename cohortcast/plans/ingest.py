@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from cohortcast.sources.deliveries import (
     SKIPPED,
     check_lines,
     infer_column_types,
+    inferred_values,
     rejected_lines,
     typed_records,
 )
@@ -35,17 +36,18 @@ class InvalidSourceError(ValueError):
 
 
 def load_source_files(
-    spark: SparkSession, sources: Mapping[str, str], output_dir: str | None = None, multiline: bool | None = None
+    spark: SparkSession, sources: Mapping[str, str], output_dir: str | None = None, multiline: Collection[str] = ()
 ) -> DataFrame:
     """Bulk-load the seven source tables from headed CSV; `sources` maps each table name to its file or folder.
 
     All sources are parsed and checked before any stored table is replaced. Mistyped records raise
     InvalidSourceError; over-long text is reported with loaded = false. The result profiles every column.
-    The output folder can serve as the data folder of every other job.
+    `multiline` names the tables whose quoted text may hold line breaks. The output folder can serve as the data
+    folder of every other job.
     """
 
     def stage(table: SourceTable) -> tuple[DataFrame, DataFrame]:
-        records = stage_source_csv(spark, table, str(sources[table.name]), multiline)
+        records = stage_source_csv(spark, table, str(sources[table.name]), table.name in multiline)
         faults = dict(records.where(F.col("fault").isNotNull()).groupBy("fault").count().collect())
         if faults:
             raise InvalidSourceError(f"{table.name} has invalid records, by column: {faults}")
@@ -99,6 +101,11 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_types(Tables(spark, data_dir).csv_lines)
 
 
+def read_inferred_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of every well-formed record, in the type inferred for its column from that file alone."""
+    return inferred_values(Tables(spark, data_dir).csv_lines)
+
+
 def clean_category_names(
     spark: SparkSession, data_dir: str, replacements: Sequence[tuple[str, str]] = CATEGORY_REPLACEMENTS
 ) -> DataFrame:

@@ -86,6 +86,16 @@ FROM headers LEFT JOIN (SELECT * FROM cells WHERE NOT skipped) USING (file_name,
 GROUP BY file_name, column_no, column_name
 """
 
+INFERRED_VALUES = f"""
+SELECT line_id, file_name, line_no, column_no, column_name, inferred_type,
+       if(inferred_type = 'bigint', fields[column_no], NULL)::BIGINT AS bigint_value,
+       if(inferred_type = 'double', fields[column_no], NULL)::DOUBLE AS double_value,
+       if(inferred_type = 'string', fields[column_no], NULL) AS string_value
+FROM ({SPLIT_LINES})
+JOIN (SELECT *, count(*) OVER (PARTITION BY file_name) AS width FROM ({INFERRED_CSV_SCHEMA})) USING (file_name)
+WHERE NOT skipped AND len(fields) = width
+"""
+
 CLEAN_CATEGORY_NAMES = """
 SELECT *, replace(replace(replace(category, ', ', ' '), ',', ' '), '"', '') AS clean_category,
        clean_category IS DISTINCT FROM category AS changed

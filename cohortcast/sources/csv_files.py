@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampNTZType, TimestampType
 
-from cohortcast.functions.csv_fields import parse_field
+from cohortcast.functions.arrays import evaluated_once
+from cohortcast.functions.csv_fields import parse_field, split_fields
 from cohortcast.operators.joins import join_skewed
 from cohortcast.operators.ordering import ROW_BITS, number_rows
 from cohortcast.sources.schemas import FILE_ORDER, ID_COLUMNS, SourceTable
@@ -19,8 +20,12 @@ CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-# The fault of a record that has too few or too many fields.
+# The faults of a record that has too few or too many fields, or that leaves a quote open or misplaces one.
 WRONG_FIELD_COUNT = "(field count)"
+WRONG_QUOTING = "(quoting)"
+
+# No declared text is this long, so a quote that stays open for so many lines is a stray one.
+MAX_RECORD_LINES = 1_000
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -50,43 +55,69 @@ def write_source_csv(frame: DataFrame, table: SourceTable, path: str) -> None:
     texts.write.options(**CSV_DIALECT, quoteAll=True).csv(path)
 
 
-def stage_source_csv(spark: SparkSession, table: SourceTable, path: str, multiline: bool | None = None) -> DataFrame:
-    """Parse headed CSV by column position into a typed scratch table; empty fields are null.
+def stage_source_csv(spark: SparkSession, table: SourceTable, path: str, multiline: bool = False) -> DataFrame:
+    """Parse headed CSV strictly, by column position, into typed rows; empty fields are null.
 
-    `fault` names the leftmost mistyped column of a record, or is WRONG_FIELD_COUNT, or null. Ordered tables get
-    their file order. `multiline` allows line breaks in quoted text, but then a file cannot be split among tasks.
-    Left open, it is decided by a first pass that looks for a line with an unclosed quote.
+    Records end with LF or CRLF, and every line counts, even a blank one. Quoted text may hold line breaks only if
+    `multiline`. Either way a file is split among tasks. `fault` is WRONG_QUOTING, WRONG_FIELD_COUNT, the name of the
+    leftmost mistyped column, or null. Ordered tables get their file order.
     """
-    if multiline is None:
-        multiline = _has_unclosed_quotes(spark, path)
-    text_schema = ", ".join(f"{name} string" for name in [*table.columns, "_malformed"])
-    reader = spark.read.schema(text_schema).options(**CSV_DIALECT, columnNameOfCorruptRecord="_malformed")
-    if multiline:
-        reader = reader.options(multiLine=True, lineSep="\n")
-    place = [
+    lines = spark.read.text(path, lineSep="\n").select(
+        "value",
         F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_row"),
-    ]
-    parsed = reader.csv(path).select(
-        *[parse_field(F.col(field.name), field.sql_type, subseconds=True).alias(field.name) for field in table.fields],
-        F.struct(*[F.col(name).isNotNull().alias(name) for name in [*table.columns, "_malformed"]]).alias("_given"),
-        *(place if table.ordered else []),
     )
-    given = F.col("_given")
-    mistyped = [F.when(given[name] & F.col(name).isNull(), name) for name in table.columns]
-    fault = F.coalesce(F.when(given["_malformed"], WRONG_FIELD_COUNT), *mistyped)
-    staged = materialize(parsed.withColumn("fault", fault).drop("_given"))
-    return _with_file_order(staged).select(FILE_ORDER, *table.columns, "fault") if table.ordered else staged
-
-
-def _has_unclosed_quotes(spark: SparkSession, path: str) -> bool:
+    line, fields = F.col("value"), F.col("_fields")
+    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    texts = {field: F.get(fields, position) for position, field in enumerate(table.fields)}
+    fault = F.coalesce(
+        F.when(fields.isNull(), WRONG_QUOTING).when(F.size(fields) != len(texts), WRONG_FIELD_COUNT),
+        *[F.when(text.isNotNull() & F.col(field.name).isNull(), field.name) for field, text in texts.items()],
+    )
+    parsed = materialize(
+        (_whole_records(lines) if multiline else lines)
+        .withColumn("_fields", evaluated_once(split_fields(record)))
+        .withColumns({field.name: parse_field(text, field.sql_type, subseconds=True) for field, text in texts.items()})
+        .withColumn("_may_head", fields.isNotNull() & ~record.contains("\r"))
+        .select(*table.columns, fault.alias("fault"), "_may_head", "_split", "_row")
+    )
+    # A header with an open quote, or with bare CRs for line ends, may have swallowed records, so it is a fault.
+    is_header = (F.col("_split.file_block_start") == 0) & (F.col("_row") == F.col("_first_row"))
+    splits, order = parsed.groupBy("_split").agg(F.min("_row").alias("_first_row")), []
+    if table.ordered:
+        # Spark reads file splits in any order but each one from start to end, so only the splits need ranking.
+        splits = number_rows(splits, ["_split"], "_split_no").frame
+        order = [(F.shiftleft("_split_no", ROW_BITS) + F.col("_row") - F.col("_first_row")).alias(FILE_ORDER)]
+    records = join_skewed(parsed, splits if order else materialize(splits), "_split")
+    fault = F.when(is_header, WRONG_QUOTING).otherwise(F.col("fault")).alias("fault")
+    return records.where(~(is_header & F.col("_may_head"))).select(*order, *table.columns, fault)
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Join each line that begins inside quotes, after an odd number of them in its file, to the line before.
+
+    What a split needs to know of the splits before it is summed up first, so no task sees more than one split.
+    """
     n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(path).where(n_quotes % 2 == 1).count() > 0
-
-
-def _with_file_order(staged: DataFrame) -> DataFrame:
-    """Spark reads file splits in any order but each one from start to end, so only the splits need ranking."""
-    splits = staged.groupBy("_split").agg(F.min("_row").alias("_first_row"))
-    ranked = number_rows(splits, ["_split"], "_split_no").frame
-    position = F.shiftleft("_split_no", ROW_BITS) + F.col("_row") - F.col("_first_row") + 1
-    return join_skewed(staged, ranked, "_split").withColumn(FILE_ORDER, position)
+    in_split = Window.partitionBy("_split").orderBy("_row")
+    earlier = Window.partitionBy("_split.file_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    counted = materialize(lines.select("*", n_quotes.alias("_own"), (F.sum(n_quotes).over(in_split)).alias("_quotes")))
+    place, parity = F.struct("_split", "_row"), (F.col("_quotes") - F.col("_own")) % 2
+    last_starts = F.array(*[F.max(F.when(parity == given, place)) for given in (0, 1)])
+    splits = (
+        counted.groupBy("_split")
+        .agg(F.max("_quotes").alias("_quotes"), last_starts.alias("_last_starts"))
+        .withColumn("_parity", (F.coalesce(F.sum("_quotes").over(earlier), F.lit(0)) % 2).cast("int"))
+        .select("_split", "_parity", F.max(F.get("_last_starts", "_parity")).over(earlier).alias("_carried"))
+    )
+    start = F.coalesce(F.max(F.when(parity == F.col("_parity"), place)).over(in_split), "_carried")
+    started = counted.join(splits, "_split").withColumn("_start", start)
+    # Cutting a runaway record leaves its first part with an open quote, which is reported.
+    part = F.floor(F.row_number().over(Window.partitionBy("_split", "_start").orderBy("_row")) / MAX_RECORD_LINES)
+    pieces = F.array_sort(F.collect_list(F.struct("_split", "_row", "value")))
+    return (
+        started.withColumn("_part", F.when(part > 0, F.struct("_split", part)))
+        .groupBy("_start", "_part")
+        .agg(F.array_join(pieces["value"], "\n").alias("value"))
+        .select("value", "_start.*")
+    )

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.arrays import evaluated_once
 from cohortcast.functions.csv_fields import is_mistyped, parse_field, split_fields
+from cohortcast.operators.joins import join_skewed
 from cohortcast.operators.ordering import first_rows
 from cohortcast.sources.schemas import ID_COLUMNS, SOURCE_TABLES, SourceTable
+from cohortcast.workspace import materialize
 
 LOADED = "loaded"
 SKIPPED = "skipped"
@@ -88,6 +90,28 @@ def infer_column_types(lines: DataFrame, text_columns: tuple[str, ...] = ID_COLU
     )
 
 
+def inferred_values(lines: DataFrame, text_columns: tuple[str, ...] = ID_COLUMNS) -> DataFrame:
+    """One row per record and column, whose value is in bigint_value, double_value or string_value.
+
+    A record meets its file's whole layout before it fans out to its fields.
+    """
+    columns = F.collect_list(F.struct("column_no", "column_name", "inferred_type")).alias("columns")
+    layouts = materialize(infer_column_types(lines, text_columns).groupBy("file_name").agg(columns))
+    text = F.get("fields", F.col("column_no") - 1)
+    values = {
+        f"{kind}_value": F.when(F.col("inferred_type") == kind, parse_field(text, kind))
+        for kind in ("bigint", "double", "string")
+    }
+    return (
+        join_skewed(lines.where(~_is_skipped()), layouts, "file_name")
+        .withColumn("fields", evaluated_once(split_fields(F.col("line_text"))))
+        .where(F.size("fields") == F.size("columns"))
+        .select(*LINE_KEYS, "fields", F.inline("columns"))
+        .withColumns(values)
+        .drop("fields")
+    )
+
+
 def _is_skipped() -> Column:
     return (F.col("line_no") == 1) | (F.col("line_text") == "")
 

@@ -74,6 +74,8 @@ SOURCE_TABLES = (DEVICE_EVENTS, APP_EVENTS, APP_LABELS, LABEL_CATEGORIES, PHONES
 
 TABLE_SCHEMAS = {
     **{table.name: table.stored_schema for table in SOURCE_TABLES},
+    "later_device_events": DEVICE_EVENTS.stored_schema,
+    "later_app_events": APP_EVENTS.stored_schema,
     "csv_lines": "line_id bigint, table_name string, file_name string, line_no bigint, line_text string",
     "model_scores": "run_name string, device_id string, "
     + ", ".join(f"{column} double" for column in (*CLASS_COLUMNS, "p_male", "log_age")),

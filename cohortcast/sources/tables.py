@@ -27,6 +27,8 @@ class Tables:
     phones = _table("phone_brand_device_model")
     train = _table("gender_age_train")
     test = _table("gender_age_test")
+    later_events = _table("later_device_events")
+    later_app_events = _table("later_app_events")
     csv_lines = _table("csv_lines")
     scores = _table("model_scores")
     polygons = _table("zone_polygons")

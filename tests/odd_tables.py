@@ -180,4 +180,6 @@ def odd_tables() -> dict[str, list[tuple]]:
         "zone_polygons": POLYGONS,
         "zone_offsets": OFFSETS,
         "events": [(pick(event_ids, 0), pick(times), pick([1, 2, 3], hot_share=0.3), pick(TEXTS)) for _ in range(100)],
+        "later_device_events": in_file_order([(row[0], pick([*devices, "newcomer"]), *row[2:]) for row in events[::2]]),
+        "later_app_events": [(row[0], pick([*apps[5:], "new app"]), *row[2:]) for row in app_events[::3]],
     }

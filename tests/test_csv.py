@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortcast.functions.csv_fields import split_fields
 from cohortcast.plans.ingest import InvalidSourceError, csv_rejects, load_csv_delivery, load_source_files
 from cohortcast.sources.csv_files import read_inferred_csv, stage_source_csv, write_csv, write_source_csv
-from cohortcast.sources.schemas import PHONES, SOURCE_TABLES
+from cohortcast.sources.schemas import LABEL_CATEGORIES, PHONES, SOURCE_TABLES, TEST
 from cohortcast.sources.tables import Tables, small_table
 from tests.odd_tables import odd_tables
 from tests.support import assert_rows, rows_of, session_settings
@@ -60,7 +60,7 @@ def test_an_export_loads_back_exactly_and_in_file_order(spark, odd_dir, tmp_path
     sources = {table.name: str(tmp_path / table.name) for table in SOURCE_TABLES}
     for table in SOURCE_TABLES:
         write_source_csv(Tables(spark, odd_dir).read(table.name), table, sources[table.name])
-    report = load_source_files(spark, sources, str(tmp_path / "loaded"))
+    report = load_source_files(spark, sources, str(tmp_path / "loaded"), multiline=["label_categories"])
     assert {row.loaded for row in report.collect()} == {True}
 
     for table in SOURCE_TABLES:
@@ -80,6 +80,36 @@ def test_file_order_holds_across_files_and_their_splits(spark, tmp_path):
     assert [row.device_id for row in staged.orderBy("src_pos").collect()] == [str(no) for no in range(1_000)]
 
 
+@pytest.mark.parametrize(
+    ("table", "content", "multiline", "expected"),
+    [
+        (LABEL_CATEGORIES, 'id,cat\r\n1,games\r\n3,"two\nlines"\r\n', True, [(1, "games"), (3, "two\nlines")]),
+        (LABEL_CATEGORIES, 'id,cat\r\n1,games\r\n3,"two\nlines"\r\n', False, None),
+        (LABEL_CATEGORIES, 'id,cat\n1,"games\n2,news\n3,sport\n', False, None),
+        (LABEL_CATEGORIES, 'id,cat\n1,"games\n2,news\n3,sport\n', True, None),
+        (LABEL_CATEGORIES, 'id,"cat\n1,games\n', True, None),
+        (LABEL_CATEGORIES, "id,cat\r1,games\r", False, None),
+        (TEST, "device_id\n1\n\n \n2\n", False, [("1",), (None,), (" ",), ("2",)]),
+    ],
+)
+def test_a_file_loads_exactly_or_shows_a_fault(spark, tmp_path, table, content, multiline, expected):
+    (tmp_path / "table.csv").write_bytes(content.encode())
+    staged = stage_source_csv(spark, table, str(tmp_path), multiline)
+    if expected is None:
+        assert "(quoting)" in {row.fault for row in staged.collect()}
+    else:
+        assert_rows(staged, [(*row, None) for row in expected])
+
+
+def test_records_with_line_breaks_survive_being_cut_by_file_splits(spark, tmp_path):
+    rows = [(str(no), "a\n" * (no % 4) + '"', "\r\n,b" * (no % 40) + "c") for no in range(60)]
+    with (tmp_path / "phones.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([PHONES.columns, *rows])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 120, "spark.sql.files.openCostInBytes": 0}):
+        staged = stage_source_csv(spark, PHONES, str(tmp_path), multiline=True)
+    assert [row[1:] for row in staged.orderBy("src_pos").collect()] == [(*row, None) for row in rows]
+
+
 def test_one_invalid_source_keeps_all_stored_tables(spark, tmp_path):
     sources = {table.name: tmp_path / f"{table.name}.csv" for table in SOURCE_TABLES}
     for table in SOURCE_TABLES:

@@ -6,10 +6,11 @@ import pytest
 
 from cohortcast.cohorts import CLASS_NAMES
 from cohortcast.models.storage import ModelStore
-from cohortcast.plans import classifiers, handset_models, networks, presets, tuning, workflow
-from cohortcast.plans.devices_sql import MODELLED_DEVICES
+from cohortcast.plans import classifiers, handset_models, importance, later_batches, networks, presets, tuning, workflow
+from cohortcast.plans.devices_sql import LABELLED_DEVICES, MODELLED_DEVICES
 from cohortcast.plans.evaluation_sql import CROSS_VALIDATED_PRIOR
-from cohortcast.plans.features_sql import USAGE_TOKENS
+from cohortcast.plans.features_sql import TOKEN_FEATURES, USAGE_TOKENS
+from cohortcast.plans.later_batches_sql import LATER_USAGE_TOKENS
 from cohortcast.plans.matrices import fold_token_selection
 from cohortcast.sources.submissions import read_submissions
 from cohortcast.sources.tables import Tables
@@ -31,6 +32,7 @@ CLASSIFIERS = [
     (classifiers.classify_by_coverage, LINEAR),
     (networks.classify_network_labels_hours, NETWORK),
     (networks.classify_network_hours_resumed, presets.NETWORK_HOURS.with_settings(**SMALL_NETWORK)),
+    (networks.classify_network_apps, presets.NETWORK_APPS.with_settings(**SMALL_NETWORK)),
 ]
 
 
@@ -164,15 +166,19 @@ def test_fold_models_give_out_of_fold_and_averaged_predictions(spark, medium_dir
 
 
 @pytest.mark.parametrize(
-    ("preset", "setting", "values"),
+    ("job", "preset", "values"),
     [
-        (presets.LINEAR_FOLDS.with_settings(max_rounds=5), "keep_percent", [5, 100]),
-        (presets.BOOSTED_FOLDS.with_settings(max_rounds=3), "max_depth", [1, 3]),
-        (presets.NETWORK_FOLDS.with_settings(**SMALL_NETWORK), "dropout_percent", [10, 90]),
+        (tuning.tune_token_percentile, presets.NETWORK_FOLDS.with_settings(**SMALL_NETWORK, blocks=1), [5, 100]),
+        (tuning.tune_boosted_depth, presets.BOOSTED_FOLDS.with_settings(max_rounds=3), [1, 3]),
+        (tuning.tune_network_dropout, presets.NETWORK_FOLDS.with_settings(**SMALL_NETWORK, blocks=1), [10, 90]),
     ],
 )
-def test_a_sweep_marks_the_value_with_the_lowest_mean_loss(spark, medium_dir, features_dir, preset, setting, values):
-    rows = tuning.sweep_setting(spark, medium_dir, preset, setting, values, features_dir=features_dir).toPandas()
+def test_a_sweep_marks_the_value_with_the_lowest_mean_loss(spark, medium_dir, features_dir, job, preset, values):
+    rows = job(spark, medium_dir, None, features_dir, preset, values).toPandas()
+    setting = rows.columns[0]
+    if setting == "keep_percent":
+        n_features = len(set(run_sql(TOKEN_FEATURES, medium_dir)["feature"].to_pylist()))
+        assert (rows.n_selected - rows.keep_percent * n_features // 100).isin([0, 1]).all()
     sizes = run_sql(CROSS_VALIDATED_PRIOR, medium_dir).sort_by("fold")["n_valid"].to_pylist()
     assert rows.n_valid.tolist() == sizes * len(values)
     assert np.allclose(rows.mean_loss, rows.groupby(setting).fold_loss.transform("mean"))
@@ -180,11 +186,47 @@ def test_a_sweep_marks_the_value_with_the_lowest_mean_loss(spark, medium_dir, fe
     assert rows.mean_loss.min() < prior_loss(medium_dir)
 
 
+def test_a_later_batch_is_scored_from_the_saved_model_alone(spark, medium_dir, features_dir, tmp_path):
+    preset = presets.NETWORK_LABELS.with_settings(**SMALL_NETWORK)
+    scored = later_batches.score_saved_token_model(spark, medium_dir, str(tmp_path), features_dir, preset)
+    rows, model_dir = scored.toPandas(), str(tmp_path / "network_labels_model")
+    logged = run_sql("SELECT DISTINCT device_id FROM later_device_events WHERE device_id IS NOT NULL", medium_dir)
+    assert sorted(rows.device_id) == sorted(logged["device_id"].to_pylist())
+    usage = run_sql(LATER_USAGE_TOKENS, medium_dir).to_pandas().groupby("device_id").feature.agg(set)
+    selected = {row.feature for row in ModelStore(spark, model_dir).load().vocabulary.frame.collect()}
+    for device, n_tokens, known in zip(rows.device_id, rows.n_tokens, rows.known_tokens.map(list)):
+        own = usage.get(device, set())
+        assert n_tokens == len(own) + 2 and known == sorted(known) and own & selected <= set(known) <= selected
+    assert log_loss(rows.merge(run_sql(LABELLED_DEVICES, medium_dir).to_pandas())) < prior_loss(medium_dir)
+    assert read_submissions(spark, list(tmp_path.glob("submission_later_*"))).count() == len(rows)
+
+    batch_only = Tables(spark, str(tmp_path / "batch"))
+    for name in ("later_device_events", "later_app_events", "app_labels", "phone_brand_device_model"):
+        batch_only.write(name, Tables(spark, medium_dir).read(name))
+    assert_rows(later_batches.score_later_devices(spark, batch_only.folder, model_dir), rows_of(scored))
+
+
+def test_features_are_ranked_by_what_shuffling_them_costs(spark, medium_dir, features_dir):
+    rows = importance.dense_feature_importance(spark, medium_dir, None, features_dir, BOOSTED).toPandas()
+    trained = classifiers.classify_boosted_dense(spark, medium_dir, None, features_dir, BOOSTED).where("held_out")
+    assert sorted(rows.feature) == sorted(Tables(spark, features_dir).read("test_features").columns[1:])
+    assert set(rows.n_valid) == {trained.count()} and np.allclose(rows.valid_loss, trained.first().valid_loss)
+    assert (rows.importance[rows.n_splits == 0] == 0).all() and rows.importance.max() > 0.005
+    ranked = rows.sort_values(["importance", "feature"], ascending=[False, True])
+    assert ranked.importance_rank.tolist() == list(range(1, len(rows) + 1))
+
+
 def test_a_setting_that_the_model_lacks_cannot_be_swept(spark, medium_dir):
     with pytest.raises(ValueError, match="LinearSettings has no max_depth"):
         tuning.tune_boosted_depth(spark, medium_dir, preset=presets.LINEAR_FOLDS)
 
 
+def test_raw_tables_become_a_blended_submission_with_the_standard_presets(spark, odd_dir, tmp_path):
+    rows = workflow.raw_to_submission(spark, odd_dir, str(tmp_path)).toPandas()
+    assert sorted(rows.device_id) == sorted({device for (device,) in odd_tables()["gender_age_test"]} - {None})
+    assert_probabilities(rows.probs)
+
+
 def test_the_workflow_reuses_finished_stages_and_redoes_half_written_ones(spark, odd_dir, tmp_path):
     def run(linear):
         return workflow.run_workflow(spark, odd_dir, str(tmp_path), BOOSTED, linear, NETWORK).toPandas()
