@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.llm.buffers import bounded_batches, offsets_of, ranges, run_bounds
-from cohortcast.llm.documents import join_findings, keyed_texts, texts, whole_text, without_rows
-from cohortcast.session import ship_package
+from cohortcast.llm.documents import join_findings, keyed_texts, prepare_workers, texts, whole_text, without_rows
 from cohortcast.workspace import materialize
 
 LEAK_SCHEMA = "doc_id long, row_hash long, item_id long, n_passages long, coverage double, min_edits long"
@@ -30,7 +29,9 @@ SPACE = ord(" ")
 # Characters searched at once, shared q-grams held at once, and regions aligned at once.
 SCAN_CHARS = 1 << 18
 MAX_HITS = 1 << 20
-MAX_REGIONS = 1 << 14
+MAX_REGIONS = 1 << 12
+# Rows of an alignment after which the regions over their budget are given up.
+ROWS_PER_LOOK = 12
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ def find_leaks(
     side match nothing, long ones are searched to the end, null ids are reported as null, and repeated documents
     repeat their rows.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
     n_blocks = max(1, math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars))
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
@@ -126,7 +127,8 @@ class PassageIndex:
         self.starts = starts[self.owner] + np.minimum(shifts, spare[self.owner])
         self.lengths = (lengths - spare)[self.owner]
         self.last_grams = self.starts + self.lengths - matching.q
-        self.required = matching.required_grams(lengths - spare)
+        self.required_at = np.ones(len(self.chars), np.int16)
+        self.required_at[ranges(starts, lengths)] = np.repeat(matching.required_grams(lengths - spare), lengths)
 
         places = ranges(starts, np.where(self.n_passages > 0, lengths - matching.q + 1, 0))
         grams = _gram_hashes(self.chars, matching.q)[places]
@@ -195,35 +197,36 @@ class PassageIndex:
         # A band reaches max_edits diagonals into the next one, so that any alignment lies wholly in some band.
         overlapping = np.flatnonzero((diagonals & (step - 1)) < self.matching.max_edits)
         hits = np.sort(np.concatenate([hits, hits[overlapping] - (1 << place_bits)]))
-        # Most bands fall short even with the hits of all items together.
-        bounds = run_bounds(hits >> place_bits)
-        counts = np.diff(bounds)
-        busy = np.flatnonzero(counts >= self.required.min(where=self.n_passages > 0, initial=size))
-        hits = hits[ranges(bounds[busy], counts[busy])]
-
+        # Within a band hits are in the order of their places, so a passage has enough of them if it spans from one
+        # hit to the one that completes the count.
         bands, places = hits >> place_bits, hits & ((1 << place_bits) - 1)
-        first = np.searchsorted(self.last_grams, places)
-        covering = np.searchsorted(self.starts, places, "right") - first
-        cells, counts = np.unique(np.repeat(bands, covering) << place_bits | ranges(first, covering), return_counts=True)
-        passages = cells & ((1 << place_bits) - 1)
-        enough = counts >= self.required[self.owner[passages]]
-        return passages[enough], (cells[enough] >> place_bits) * step - size
+        completing = np.arange(len(hits)) + self.required_at[places] - 1
+        distances = hits.take(completing, mode="clip") - hits
+        dense = np.flatnonzero((distances <= self.matching.passage_chars) & (completing < len(hits)))
+        first = np.searchsorted(self.last_grams, places[dense] + distances[dense])
+        spanning = np.maximum(np.searchsorted(self.starts, places[dense], "right") - first, 0)
+        cells = np.unique(np.repeat(bands[dense], spanning) << place_bits | ranges(first, spanning))
+        return cells & ((1 << place_bits) - 1), (cells >> place_bits) * step - size
 
     def _align(self, chars: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
         """Edit distance of each passage to the best stretch of text within its band, for all regions in step."""
         margin = self.matching.max_edits
-        width, lengths = self.band_step + 3 * margin, self.lengths[passages]
-        origins = self.starts[passages] + diagonals - margin
-        window = chars.take(origins + np.arange(lengths.max() + width)[:, None], mode="clip")
-        columns = np.arange(width, dtype=np.int16)[:, None]
+        width, lengths, starts = self.band_step + 3 * margin, self.lengths[passages], self.starts[passages]
+        regions = np.stack([passages, lengths, starts, starts + diagonals - margin])
         costs = np.zeros((width, len(passages)), np.int16)
-        for row in range(lengths.max()):
-            updated = costs + (window[row : row + width] != self.chars.take(self.starts[passages] + row, mode="clip"))
-            np.minimum(updated[:-1], costs[1:] + 1, out=updated[:-1])
-            costs = np.where(row < lengths, np.minimum.accumulate(updated - columns) + columns, costs)
-        edits = costs.min(axis=0)
-        found = np.stack([passages, origins + lengths + costs.argmin(axis=0), edits])
-        return found[:, edits <= self.matching.budget(lengths)]
+        for first_row in range(0, lengths.max(), ROWS_PER_LOOK):
+            _, lengths, starts, origins = regions
+            window = chars.take(origins + np.arange(first_row, first_row + ROWS_PER_LOOK + width)[:, None], mode="clip")
+            for row in range(first_row, min(first_row + ROWS_PER_LOOK, lengths.max(initial=0))):
+                updated = costs + (window[row - first_row :][:width] != self.chars.take(starts + row, mode="clip"))
+                np.minimum(updated[:-1], costs[1:] + 1, out=updated[:-1])
+                for inserted in (1 << power for power in range(margin.bit_length())):
+                    np.minimum(updated[inserted:], updated[:-inserted] + inserted, out=updated[inserted:])
+                costs = updated if row < lengths.min() else np.where(row < lengths, updated, costs)
+            hopeful = costs.min(axis=0) <= self.matching.budget(lengths)
+            regions, costs = regions.compress(hopeful, axis=1), costs.compress(hopeful, axis=1)
+        passages, lengths, _, origins = regions
+        return np.stack([passages, origins + lengths + costs.argmin(axis=0), costs.min(axis=0)])
 
 
 @cache
