@@ -15,6 +15,7 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 FURNITURE_TAGS = frozenset(
     "aside audio button canvas datalist dialog footer menu nav object select svg template video".split()
 )
+ARTICLE_TAGS = frozenset(["article", "main"])
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCK_TAGS = HEADING_TAGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
@@ -43,6 +44,7 @@ MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 UNPARSED_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.I) for name in UNPARSED_TAGS}
@@ -63,6 +65,7 @@ class Element:
     parent: Element | None
     chars: int = 0
     has_title: bool = False
+    has_main: bool = False
     in_furniture: bool = False
     in_article: bool = False
 
@@ -110,7 +113,7 @@ def _role(name: str, attributes: str) -> Role:
     words = (word.lower() for label in labels if not DESCRIPTIVE_NAME.match(label) for word in NAME_WORD.findall(label))
     if name in ("form", "header") or not FURNITURE_WORDS.isdisjoint(words):
         return Role.SUSPECT
-    return Role.ARTICLE if name in ("article", "main") or any(map(ARTICLE_NAME.fullmatch, labels)) else Role.PLAIN
+    return Role.ARTICLE if any(map(ARTICLE_NAME.fullmatch, labels)) else Role.PLAIN
 
 
 class _Page:
@@ -127,7 +130,7 @@ class _Page:
     def add_text(self, raw: str) -> None:
         if self.muted:
             return
-        text = unescape(raw)
+        text = unescape(OVERLONG_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
         self.pieces.append(text)
         self.after_break &= text.isspace()
         if self.open_names["a"]:
@@ -152,7 +155,7 @@ class _Page:
         self.open_elements.append(element)
         self.open_names[name] += 1
         if name in BLOCK_TAGS:
-            element.has_title = name in ("h1", "main")
+            element.has_title, element.has_main = name == "h1", name == "main"
             self.containers.append(element)
             self.open_containers.append(element)
         elif element.role in (Role.FURNITURE, Role.SUSPECT):
@@ -187,12 +190,17 @@ class _Page:
         for element in reversed(inner):
             if element.role is not Role.FURNITURE:
                 element.parent.chars += element.chars
+                element.has_main |= element.name == "article" and element.has_title
                 element.parent.has_title |= element.has_title
+                element.parent.has_main |= element.has_main
         for element in inner:
             parent = element.parent
-            wraps_page = element.has_title and element.name != "header" and 2 * element.chars > root.chars
-            is_furniture = element.role is Role.FURNITURE or (element.role is Role.SUSPECT and not wraps_page)
-            is_headline = element.name == "h1" and parent.in_article and not parent.parent.in_furniture
+            is_bulk = element.has_title and element.name != "header" and 2 * element.chars > root.chars
+            is_cleared = element.role is not Role.SUSPECT or element.has_main or is_bulk
+            is_furniture = element.role is Role.FURNITURE or not is_cleared
+            # An article's own header goes, all but the headline.
+            in_header = parent.role is Role.SUSPECT and parent.in_article and not parent.parent.in_furniture
+            is_headline = element.name == "h1" and in_header
             element.in_furniture = is_furniture or (parent.in_furniture and not is_headline)
-            element.in_article = parent.in_article or element.role is Role.ARTICLE
+            element.in_article = parent.in_article or element.role is Role.ARTICLE or element.name in ARTICLE_TAGS
         return self.blocks

@@ -92,7 +92,14 @@ def _declared_article(blocks: list[Block]) -> list[Block]:
 def _inherit(blocks: list[Block], labels: list[Label], in_article: bool) -> list[bool]:
     """Which blocks stay. The edge of a declared article is a good neighbour, the edge of a page a bad one."""
     if Label.GOOD not in labels:
-        labels = [Label.GOOD if label is Label.NEARLY_GOOD else label for label in labels]
+        # A page without any long prose is anchored by the best it has, and by its headline.
+        labels = [
+            Label.GOOD if label is Label.NEARLY_GOOD or (label is Label.SHORT and block.element.name == "h1") else label
+            for block, label in zip(blocks, labels)
+        ]
+    # The edges of the page are as deep a cut as the deepest within it.
+    inner = [block.shared_depth for block in blocks[1:]]
+    borders = [min(inner, default=0), *inner, min(inner, default=0)]
     kept, end = [label is Label.GOOD for label in labels], 0
     for undecided, run in groupby(labels, lambda label: label in (Label.SHORT, Label.NEARLY_GOOD)):
         start, end = end, end + len(list(run))
@@ -105,27 +112,26 @@ def _inherit(blocks: list[Block], labels: list[Label], in_article: bool) -> list
             kept[start:end] = [before or after or has_prose] * (end - start)
             continue
         path = range(start, end) if before else range(end - 1, start - 1, -1)
-        for index in path[: _reach(blocks, labels, path)]:
+        for index in path[: _reach(blocks, labels, borders, path)]:
             kept[index] = True
     return kept
 
 
-def _reach(blocks: list[Block], labels: list[Label], path: range) -> int:
+def _reach(blocks: list[Block], labels: list[Label], borders: list[int], path: range) -> int:
     """How many undecided blocks, on the way from a good neighbour to a bad one, are nearer to the good one.
 
     Nearness is measured in the page's tree: the border lies where two adjacent blocks have the least in common.
     Between equal candidates, the good side takes what is nearly good, the headings above it, and plain paragraphs.
     """
     forwards = path.step > 0
-    borders = [index + (not forwards) for index in (*path, path.stop)]
-    depths = [blocks[index].shared_depth if index < len(blocks) else 0 for index in borders]
+    depths = [borders[index + (not forwards)] for index in (*path, path.stop)]
     nearest, farthest = depths.index(min(depths)), len(path) - depths[::-1].index(min(depths))
     reach = 0
     for steps, index in enumerate(path[:farthest], start=1):
         block = blocks[index]
         is_heading = not forwards and block.element.name in HEADING_TAGS
         is_sentence = block.element.name == "p" and not block.link_chars and block.text[-1] in ".!?"
-        is_enclosed = steps <= nearest and min(depths) > 0
+        is_enclosed = steps <= nearest
         if labels[index] is Label.NEARLY_GOOD or is_heading or is_enclosed or (is_sentence and reach == steps - 1):
             reach = steps
     return reach

@@ -39,6 +39,12 @@ PAGES = {
         "<main><p title='a > b'> 1 < 2 &amp;amp; <b>bo</b>ld\n\t&lt;i&gt;<br>&#x1F600;&nbsp;x<br> <br>next",
         ["1 < 2 &amp; bold <i> 😀 x", "next"],
     ),
+    "a headline anchors a page without prose": (f"{LINKS}<div><h1>Hi</h1><p>a | b</div><div>Imprint", ["Hi", "a | b"]),
+    "a layout named after its sidebar may hold the article": (
+        f"<div class=sidebar-left><article class=comments-open><h1>Hi</h1><p>Text</article></div><div>{OTHER}",
+        ["Hi", "Text"],
+    ),
+    "a reference beyond all characters": (f"<main>&#{'9' * 5000};", ["\ufffd"]),
     "no article": (f"<nav>{FIRST}</nav>{LINKS}", []),
 }
 
