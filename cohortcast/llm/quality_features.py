@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from cohortcast.llm.buffers import binary_column, flat_bytes, run_bounds, word_hashes
 from cohortcast.llm.stop_words import STOP_WORDS
 
-WORD_BITS = 18
+WORD_BITS = 20
 WORD_BUCKETS = 1 << WORD_BITS
 
 PROSE_MARKS = ".,;:'\"()-?"

@@ -51,37 +51,47 @@ class Logistic:
 
 
 class ContentView:
-    """Reads only the text: its shares, and its most telling word for either label."""
+    """Reads only the text: its shares, and its most telling words for either label.
 
-    # Documents' worth of the overall label share that is added to every word's count.
-    SMOOTHING = 8
+    A word is rated twice: by how one-sided its documents' labels are, and by how far that is from chance. The second
+    grows with their number, so the private words of one much-copied document do not pass for a signal.
+    """
+
+    # Documents with the overall label share that are added to every word's own.
+    SMOOTHING = 2
 
     def __init__(self, rows: Rows, labels: np.ndarray):
         words, offsets = self._words(rows)
-        word_labels = np.repeat(labels, np.diff(offsets))
-        self.prior = (labels.sum() + 1) / (len(labels) + 2)
-        seen = np.bincount(words, minlength=WORD_BUCKETS) + self.SMOOTHING
-        positive = np.bincount(words, word_labels, WORD_BUCKETS) + self.SMOOTHING * self.prior
-        self.word_shares = (positive / seen).astype(np.float32)
-        # A training document must not see its own label in its words' shares.
-        left_out = (positive[words] - word_labels) / (seen[words] - 1)
+        surprises = np.repeat(labels - labels.mean(), np.diff(offsets))
+        seen, excess = np.bincount(words, minlength=WORD_BUCKETS), np.bincount(words, surprises, WORD_BUCKETS)
+        self.spread = max(labels.std() * len(labels) ** 0.5, 1)
+        self.ratings = self._rated(excess, seen)
+        # A training document must not see its own label in its words' ratings.
+        left_out = self._rated(excess[words] - surprises, seen[words] - 1)
         self.model = Logistic.fit(self._inputs(rows, left_out, offsets), labels, penalty=0.01)
 
     def __call__(self, rows: Rows) -> np.ndarray:
         words, offsets = self._words(rows)
-        return self.model(self._inputs(rows, self.word_shares.take(words), offsets))
+        return self.model(self._inputs(rows, self.ratings.take(words, axis=0), offsets))
+
+    def _rated(self, excess: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        seen = seen + self.SMOOTHING
+        return np.stack([excess / seen, excess / np.sqrt(seen) / self.spread], axis=1, dtype=np.float32)
 
     @staticmethod
     def _words(rows: Rows) -> tuple[np.ndarray, np.ndarray]:
         words, offsets = flat_bytes(rows["words"])
         return words.view("<u4"), offsets // 4
 
-    def _inputs(self, rows: Rows, word_shares: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        extremes, worded = np.full((2, len(rows)), self.prior), np.diff(offsets) > 0
-        for extreme, pick in zip(extremes, (np.minimum, np.maximum)):
-            extreme[worded] = pick.reduceat(word_shares, offsets[:-1][worded])
+    @staticmethod
+    def _inputs(rows: Rows, ratings: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The more words a text has, the more extreme its ratings are by chance, so their number is an input too."""
+        extremes, n_words = np.zeros((len(rows), 4)), np.diff(offsets)
+        starts = offsets[:-1][n_words > 0]
+        found = [pick.reduceat(rating, starts) for rating in ratings.T for pick in (np.minimum, np.maximum)]
+        extremes[n_words > 0] = np.column_stack(found)
         shares = flat_bytes(rows["shares"])[0].view("<f4").reshape(-1, N_SHARES)
-        return np.column_stack([shares, np.sqrt(shares), extremes.T])
+        return np.column_stack([shares, np.sqrt(shares), extremes, np.log1p(n_words) / 10])
 
 
 class MetadataView:
