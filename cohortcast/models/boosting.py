@@ -3,9 +3,9 @@
 A round adds one tree per class, grown level by level. In a pass, every block sums gradients per open leaf and
 column, Spark adds those histograms up tree by tree, and only each leaf's best split is collected.
 
-Every split sees the exact gradients after all earlier rounds. Where all devices are in one block there is nothing to add
-up, so a pass goes on to the next level by itself and gives the same trees. Only the devices' scores change from round
-to round, and only they are cached and checkpointed again.
+Every split sees the exact gradients after all earlier rounds. Where all devices are in one block there is nothing to
+add up, so a pass goes on to the next level by itself and gives the same trees. Only the devices' scores change from
+round to round, and only they are cached and checkpointed again.
 
 Inputs are binned: feature f in bin b is the column f * n_bins + b, and an absent feature is below all bins.
 Tokens have one bin. A gradient g and its curvature h travel as the complex number g + ih, so one sum adds both.

@@ -150,7 +150,9 @@ def networks_at_once(examples: Examples, settings: NetworkSettings) -> int:
     return max(1, min(MAX_NETWORKS_AT_ONCE, room // weight_bytes))
 
 
-def nadam_step(stack: np.ndarray, gradient: np.ndarray, step: int, learning_rate: float, stride: float = 1) -> np.ndarray:
+def nadam_step(
+    stack: np.ndarray, gradient: np.ndarray, step: int, learning_rate: float, stride: float = 1
+) -> np.ndarray:
     """Update, in place, a stack of weights, mean gradients and mean squared gradients.
 
     A step that stands for `stride` ordinary ones moves that much further, and lets the means forget as much as those.

@@ -6,7 +6,8 @@ DENSE_COLUMN_PROFILES = f"""
 WITH profiles AS MATERIALIZED ({DENSE_FEATURES}), headers AS (
     SELECT split, ['device_id'] || if(split = 'train', ['group'], [])
            || ['phone_brand', 'device_model', 'counts', 'mean_longitude', 'mean_latitude']
-           || (SELECT coalesce(list_sort(list(DISTINCT strftime(ts, 'hour%H'))), []) FROM device_events WHERE ts NOTNULL)
+           || (SELECT coalesce(list_sort(list(DISTINCT strftime(ts, 'hour%H'))), [])
+               FROM device_events WHERE ts IS NOT NULL)
            || (SELECT coalesce(list_sort(list(DISTINCT 'cat:' || label_id)), []) FROM ({ACTIVE_LABELS})) AS names
     FROM (VALUES ('train'), ('test')) splits(split)
 ), columns AS (

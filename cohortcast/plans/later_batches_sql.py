@@ -16,7 +16,7 @@ WITH earlier AS MATERIALIZED ({USAGE_TOKENS}), later AS MATERIALIZED ({LATER_USA
            (n_later + 1) / (SELECT count(DISTINCT device_id) + 2 FROM later) AS later_share
     FROM counts
 )
-SELECT *,
-       (later_share - earlier_share) * ln(later_share * (1 - earlier_share) / earlier_share / (1 - later_share)) AS drift
+SELECT *, (later_share - earlier_share)
+          * ln(later_share * (1 - earlier_share) / earlier_share / (1 - later_share)) AS drift
 FROM shares
 """

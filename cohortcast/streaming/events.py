@@ -89,8 +89,9 @@ def maintain_app_tokens(
         seen_apps.write(batch, new_apps)
         # Ids mostly rise with time, so this range lets the scans skip most of the stored log.
         nearby = F.col("event_id").between(*map(F.lit, rows.agg(F.min("event_id"), F.max("event_id")).first()))
-        matches = join_logs(new_apps, seen_events.read(before=batch + 1).where(nearby).drop(BATCH), "event_id")
-        matches = matches.union(join_logs(seen_apps.read(before=batch).where(nearby).drop(BATCH), new_events, "event_id"))
+        all_events = seen_events.read(before=batch + 1).where(nearby).drop(BATCH)
+        earlier_apps = seen_apps.read(before=batch).where(nearby).drop(BATCH)
+        matches = join_logs(new_apps, all_events, "event_id").union(join_logs(earlier_apps, new_events, "event_id"))
         pairs = materialize(matches.groupBy("device_id", "app_id").agg(F.min("ts").alias("ts")))
         by_device = with_labels(pairs, app_labels).repartition("device_id")
         tokens = by_device.withColumn("feature", F.explode(app_features()))

@@ -61,7 +61,12 @@ def test_on_token_rich_devices_the_first_step_grows_with_the_rate_and_the_object
     assert steps == pytest.approx([steps[0], 2 * steps[0], 4 * steps[0]]) and steps[0] > 0
 
     absorb, objectives = linear._Descent.absorb, []
-    monkeypatch.setattr(linear._Descent, "absorb", lambda own, *sums: absorb(own, *sums) or objectives.append(own.objective))
+
+    def absorb_and_note(descent, *sums):
+        absorb(descent, *sums)
+        objectives.append(descent.objective)
+
+    monkeypatch.setattr(linear._Descent, "absorb", absorb_and_note)
     (fit,) = train_linear(wide.examples, [Trial(replace(SETTINGS, learning_rate=1.0))])
     assert (np.diff(objectives) <= 0).all() and len(set(objectives)) == 1 + len(fit.history) < len(objectives)
 

@@ -98,8 +98,8 @@ def test_a_vocabulary_too_large_to_broadcast_keeps_its_tokens_apart(spark):
     preset = NETWORK_PHONE.with_settings(hidden_units=(4,), batch_size=16, max_epochs=2)
     tokens = spark.range(70_000).selectExpr("string(id % 100) AS device_id", "string(id) AS feature", "1L AS amount")
     devices = spark.range(100).selectExpr(
-        "string(id) AS device_id", "if(id < 50, 'F23-', 'M39+') AS grp", "1 AS gender_code", "3D AS log_age", "0 AS fold"
-    )
+        "string(id) AS device_id", "if(id < 50, 'F23-', 'M39+') AS grp", "1 AS gender_code", "3D AS log_age"
+    ).selectExpr("*", "0 AS fold")
     (vocabulary,) = fold_vocabularies(tokens, devices, preset, [NO_FOLD])
     examples = token_examples(devices, tokens, vocabulary)
 
