@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.llm.buffers import bounded_batches, offsets_of, ranges, run_bounds
+from cohortcast.llm.buffers import bounded_batches, offsets_of, ranges
 from cohortcast.llm.documents import join_findings, keyed_texts, prepare_workers, texts, whole_text, without_rows
 from cohortcast.workspace import materialize
 

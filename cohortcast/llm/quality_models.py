@@ -62,9 +62,9 @@ class ContentView:
 
     def __init__(self, rows: Rows, labels: np.ndarray):
         words, offsets = self._words(rows)
-        surprises = np.repeat(labels - labels.mean(), np.diff(offsets))
-        seen, excess = np.bincount(words, minlength=WORD_BUCKETS), np.bincount(words, surprises, WORD_BUCKETS)
-        self.spread = max(labels.std() * len(labels) ** 0.5, 1)
+        surprises = np.repeat((labels - labels.mean()).astype(np.float32), np.diff(offsets))
+        seen, excess = (np.bincount(words, added, WORD_BUCKETS).astype(np.float32) for added in (None, surprises))
+        self.spread = max(float(labels.std()) * len(labels) ** 0.5, 1)
         self.ratings = self._rated(excess, seen)
         # A training document must not see its own label in its words' ratings.
         left_out = self._rated(excess[words] - surprises, seen[words] - 1)
@@ -76,7 +76,7 @@ class ContentView:
 
     def _rated(self, excess: np.ndarray, seen: np.ndarray) -> np.ndarray:
         seen = seen + self.SMOOTHING
-        return np.stack([excess / seen, excess / np.sqrt(seen) / self.spread], axis=1, dtype=np.float32)
+        return np.stack([excess / seen, excess / np.sqrt(seen) / self.spread], axis=1)
 
     @staticmethod
     def _words(rows: Rows) -> tuple[np.ndarray, np.ndarray]:

@@ -7,8 +7,8 @@ SYLLABLES = "ba ce di fo gu ha ké li mo nü pa ri so tu ve wa".split()
 FUNCTION_WORDS = "the of and to in is that with".split()
 
 # Names that the operators use for their own working and result columns.
-WORKING_NAMES = """row_hash found unwanted kept copy_no keep start end count rank block chunk bucket lot ticket slice row
-owner repository signature digest words shares metadata label score ids length component_id length_before""".split()
+WORKING_NAMES = """row_hash found unwanted kept copy_no keep start end count rank block chunk bucket lot ticket slice
+row owner repository signature digest words shares metadata label score ids length component_id length_before""".split()
 
 
 def prose(seed: int, n_words: int = 80) -> str:

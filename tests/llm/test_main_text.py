@@ -11,6 +11,7 @@ from tests.llm.support import in_order, prose, rows_of
 
 FIRST, SECOND, OTHER = prose(1), prose(2), prose(3)
 LINKS = "<ul><li><a href='/'>Home</a><li><a href='/news'>News of the day</a></ul>"
+SCRAPS = [*"<p> </p> <div> </div> <a > <main> <h1> <nav> <header> </b> <b> <li> <!-- ' &".split(), FIRST]
 
 PAGES = {
     "short blocks between prose stay": (f"<p>{FIRST}<p>Yes<p>No<p>{SECOND}", [FIRST, "Yes", "No", SECOND]),
@@ -55,7 +56,7 @@ def test_block_rules(page, blocks):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from(f"<p>|</p>|<div>|</div>|<a|>|<main>|<h1>|<nav>|</b>|<b>|<li>|<!--|'|&|{FIRST}".split("|"))))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_gives_tidy_blocks(parts):
     text = main_text("".join(parts))
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n\n"))

@@ -41,7 +41,8 @@ def tangled_corpus():
     # 30 of 40 shingles are exactly enough, and 29 of 39 are not.
     texts += [" ".join(f"{letter}{no}" for no in range(size)) for letter, size in zip("aabb", (44, 34, 43, 33))]
     texts += [f"{prose(2, 30)} {prose(no, no % 25)}" for no in range(100, 160)]
-    texts += [prose(3)] * 30 + [prose(3).upper(), "Two words", "two\t\x0bWORDS ", "É", "é", "a\xa0b", "a b", "", " ", None]
+    texts += [prose(3)] * 30 + [prose(3).upper()]
+    texts += ["Two words", "two\t\x0bWORDS ", "É", "é", "a\xa0b", "a b", "", " ", None]
     return list(zip(random.Random(0).sample(range(-500, 500), len(texts)), texts))
 
 

@@ -42,7 +42,8 @@ def test_merged_shards_reach_the_recall_of_brute_force(spark):
     queries, index = embeddings.where("vec_id % 20 = 0"), build_index(embeddings)
     exact = exact_neighbours(embeddings, queries, 20)
     scores = vectors.astype(float) @ vectors[40].astype(float)
-    assert [row.vec_id for row in exact.where("query_id = 40").sort("rank").collect()] == list(np.argsort(-scores)[1:21])
+    nearest = exact.where("query_id = 40").sort("rank").collect()
+    assert [row.vec_id for row in nearest] == list(np.argsort(-scores)[1:21])
     assert index.count() > 1 and index.selectExpr("sum(size(members))").first()[0] == 2500
     assert recall(search_index(index, queries, 20), exact) > 0.97
 

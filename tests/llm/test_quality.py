@@ -18,7 +18,8 @@ def shouted(seed):
 
 def test_held_out_sample_documents_are_scored_well(spark, medium_dir):
     docs, labels = (spark.read.parquet(f"{medium_dir}/{name}.parquet") for name in ("documents", "labels"))
-    scored = score_quality(docs, labels.where("doc_id % 3 > 0")).join(labels.where("doc_id % 3 = 0"), "doc_id").toPandas()
+    given, held_out = labels.where("doc_id % 3 > 0"), labels.where("doc_id % 3 = 0")
+    scored = score_quality(docs, given).join(held_out, "doc_id").toPandas()
     assert ((scored.quality_score >= 0.5) == scored.quality).mean() > 0.95
     assert np.mean((scored.quality_score - scored.quality) ** 2) < 0.04
     assert np.mean((scored.toxic_score - scored.toxic) ** 2) < scored.toxic.var()

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from cohortcast.llm.tokenizing import Encoder, PieceCache
 from tests.llm.support import prose
 
-FRAGMENTS = [" ", "  ", "\n", "\n\n", "\t", "\r", "\xa0", "　", "\x85", "\x00", "a", "word", "'s", "'", ".", "1", "é"]
+FRAGMENTS = [" ", "  ", "\n", "\n\n", "\t", "\r", "\xa0", "\u3000", "\x85", "\x00", "a", "word", "'s", "'", ".", "1", "é"]
 FRAGMENTS += ["😀", "中", "<|endoftext|>", "fifteen_bytes__", "averyveryverylongword", "averyveryverylongward"]
 
 
