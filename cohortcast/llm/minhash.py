@@ -71,7 +71,7 @@ class Similarity:
 
 
 def link_group(group: pa.Table, similarity: Similarity) -> pa.Table:
-    """Links (a, b) between the components of a group of documents (component, side, text, signature, prefix).
+    """Links (a, b) between the components of a group of documents (component, side, text, prefix).
 
     Each document of side 0 merges the lists of its prefix postings and skips its other, longer lists, whose
     collisions are counted from the candidates' signatures instead. If there is a side 1, only that side is posted.
@@ -79,7 +79,6 @@ def link_group(group: pa.Table, similarity: Similarity) -> pa.Table:
     """
     names, components = np.unique(group["component"].to_numpy(), return_inverse=True)
     labels, sides = components.copy(), group["side"].to_numpy()
-    signatures = group["signature"].combine_chunks().flatten().to_numpy().reshape(len(group), -1)
     prefixes = group["prefix"].combine_chunks()
     postings, prefix_offsets = prefixes.flatten().to_numpy(), offsets_of(prefixes.value_lengths().to_numpy())
     owners = np.repeat(np.arange(len(group)), np.diff(prefix_offsets))
@@ -87,7 +86,8 @@ def link_group(group: pa.Table, similarity: Similarity) -> pa.Table:
     posted = posted[np.argsort(postings[posted])]
     members, list_starts = owners[posted], np.searchsorted(postings[posted], postings)
     list_lengths = np.searchsorted(postings[posted], postings, "right") - list_starts
-    sets = _SetTable(similarity.shingle_sets(group["text"].combine_chunks()))
+    shingles = similarity.shingle_sets(group["text"].combine_chunks())
+    signatures, sets = similarity.signatures(shingles), _SetTable(shingles)
 
     pending = np.ones(len(group), bool)
     for document, (start, end) in enumerate(pairwise(prefix_offsets.tolist())):

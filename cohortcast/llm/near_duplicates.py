@@ -43,12 +43,9 @@ def near_duplicate_classes(
     named = keyed_texts(docs).where(F.col("doc_id").isNotNull())
 
     def classify() -> DataFrame:
-        sketches = materialize(_sketches(named, similarity))
-        first = F.min(F.struct("doc_id", "row_hash")).alias("first")
-        originals = sketches.where(F.col("n_shingles") > 0).groupBy("digest").agg(first).select("digest", "first.*")
-        originals = materialize(originals)
-        signed = sketches.join(originals, "doc_id", "left_semi").drop("digest")
-        suspects = materialize(_with_prefixes(signed, similarity).join(named, ["doc_id", "row_hash"]).transform(_once))
+        sketches, originals = _distinct_sets(materialize(_sketches(named, similarity)))
+        suspects = originals.select("doc_id", "row_hash", "n_shingles").join(_prefixes(originals, similarity), "doc_id")
+        suspects = materialize(_once(materialize(suspects).join(named, ["doc_id", "row_hash"])))
 
         roots = connected_components(_confirm(suspects, _first_meetings(suspects, block_shingles), similarity))
         meetings = _remaining_meetings(suspects, roots, block_shingles)
@@ -69,6 +66,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     kept, copy_no = unused_name(docs, "kept"), unused_name(docs, "copy_no")
     doc_id = F.col("doc_id").cast("bigint")
     winners = near_duplicate_classes(docs, similarity).where("kept").select(F.struct("doc_id", "row_hash").alias(kept))
+    # The winner has the lowest hash of its id. Comparing by >= keeps the id the only key, for the window to reuse.
     return (
         docs.where(doc_id.isNotNull())
         .join(winners, (F.col(kept)["doc_id"] == doc_id) & (F.col(kept)["row_hash"] >= row_hash()), "left_semi")
@@ -101,25 +99,39 @@ def _sketches(named: DataFrame, similarity: Similarity) -> DataFrame:
             )
 
     schema = "doc_id long, row_hash long, n_shingles long, digest binary, signature array<long>"
-    version = F.row_number().over(Window.partitionBy("doc_id").orderBy("row_hash"))
-    return named.mapInArrow(sketch, schema).withColumn("version", version).where(F.col("version") == 1).drop("version")
+    return named.mapInArrow(sketch, schema)
 
 
-def _with_prefixes(signed: DataFrame, similarity: Similarity) -> DataFrame:
+def _distinct_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per document, without its signature, and the first document of each non-empty set, with it."""
+    by_id = sketches.groupBy("doc_id").agg(
+        F.min(F.struct("row_hash", "n_shingles", "digest")).alias("first"), F.max("row_hash").alias("last")
+    )
+    documents = materialize(by_id.select("doc_id", "first.*", "last"))
+    disputed = documents.where(F.col("row_hash") != F.col("last")).select("doc_id", F.col("row_hash").alias("chosen"))
+    originals = (
+        sketches.join(materialize(disputed), "doc_id", "left")
+        .where((F.col("row_hash") == F.coalesce("chosen", "row_hash")) & (F.col("n_shingles") > 0))
+        .groupBy("digest")
+        .agg(F.min(F.struct("doc_id", "row_hash", "n_shingles", "signature")).alias("first"))
+    )
+    return documents.drop("last"), materialize(originals.select("digest", "first.*"))
+
+
+def _prefixes(signed: DataFrame, similarity: Similarity) -> DataFrame:
     """The documents that can reach the threshold, with `prefix` (shared postings only) and those lists' `heads`."""
     postings = signed.select("doc_id", F.explode("signature").alias("posting"))
     lists = postings.groupBy("posting").agg(F.count("*").alias("length"), F.min("doc_id").alias("head"))
     shared = postings.join(materialize(lists.where(F.col("length") > 1)), "posting")
     # A document's unshared postings are its rarest, and use up that much of its prefix.
     remaining = F.size("entries") - (similarity.coordinates - similarity.prefix_length)
-    prefixes = (
+    return (
         shared.groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("length", "posting", "head"))).alias("entries"))
         .where(remaining > 0)
         .select("doc_id", F.slice("entries", 1, remaining).alias("entries"))
         .select("doc_id", F.col("entries.posting").alias("prefix"), F.array_distinct("entries.head").alias("heads"))
     )
-    return signed.join(materialize(prefixes), "doc_id")
 
 
 def _blocks(members: DataFrame, block_shingles: int) -> DataFrame:
@@ -155,19 +167,19 @@ def _remaining_meetings(suspects: DataFrame, roots: DataFrame, block_shingles: i
     # Stragglers get blocks of their own, so that a large class is sent to a few blocks rather than to all of its own.
     straggling = entries.groupBy("doc_id").agg((2 * F.count_if("minor") > F.count("*")).alias("straggler"))
     unsettled = members.join(straggling, "doc_id").withColumn("home", F.xxhash64(F.array_min("heads"), "straggler"))
-    placed = materialize(entries.join(_blocks(unsettled, block_shingles).select("doc_id", "component", "block"), "doc_id"))
-    hosts = placed.groupBy("posting", F.col("block").alias("host")).agg(F.bool_or("minor").alias("host_has_minor"))
+    blocks = _blocks(unsettled, block_shingles).select("doc_id", "component", "block")
+    placed = materialize(entries.join(blocks, "doc_id"))
     block, host = F.col("block"), F.col("host")
-    hosts = materialize(hosts)
+    hosts = materialize(placed.groupBy("posting", block.alias("host")).agg(F.bool_or("minor").alias("host_has_minor")))
     visits = placed.where("minor").join(hosts, "posting")
     visits = visits.union(placed.where(~F.col("minor")).join(hosts.where("host_has_minor"), "posting"))
-    pair = F.xxhash64(F.least(block, host), F.greatest(block, host))
-    return visits.select("doc_id", "component", pair.alias("block"), (block > host).cast("int").alias("side")).distinct()
+    pair = F.xxhash64(F.least(block, host), F.greatest(block, host)).alias("block")
+    return visits.select("doc_id", "component", pair, (block > host).cast("int").alias("side")).distinct()
 
 
 def _confirm(suspects: DataFrame, meetings: DataFrame, similarity: Similarity) -> DataFrame:
     def confirm(group: pa.Table) -> pa.Table:
         return link_group(group, similarity)
 
-    attending = materialize(meetings).join(suspects.select("doc_id", "text", "signature", "prefix"), "doc_id")
+    attending = materialize(meetings).join(suspects.select("doc_id", "text", "prefix"), "doc_id")
     return attending.groupBy("block").applyInArrow(confirm, "a long, b long")
