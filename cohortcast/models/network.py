@@ -46,7 +46,7 @@ logger = logging.getLogger(__name__)
 MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-8
 
 # A network's weights are copied many times while they are broadcast and their changes collected.
-HEAP_PER_WEIGHT_BYTE = 48
+HEAP_PER_WEIGHT_BYTE = 24
 MAX_NETWORKS_AT_ONCE = 12
 
 CHECKPOINT_EVERY = 16

@@ -104,10 +104,9 @@ def fold_examples(
 
 def train_on_tokens(cases: Sequence[tuple[Examples, Trial]]) -> list[Fit]:
     """Fit token models of one kind. Neighbouring linear or boosted trials on the same examples share their passes."""
-    settings, widest = cases[0][1].settings, max((examples for examples, _ in cases), key=lambda case: case.width)
+    settings = cases[0][1].settings
     if isinstance(settings, NetworkSettings):
-        at_once = networks_at_once(widest, settings)
-        return map_concurrently(widest.frame.sparkSession, lambda case: train_network(*case), cases, at_once)
+        return _train_networks(cases)
     train = {LinearSettings: train_linear, BoostingSettings: train_boosted}.get(type(settings))
     if train is None:
         raise ValueError(f"{type(settings).__name__} does not describe a token model")
@@ -118,6 +117,16 @@ def train_on_tokens(cases: Sequence[tuple[Examples, Trial]]) -> list[Fit]:
     return fits
 
 
+def _train_networks(cases: Sequence[tuple[Examples, Trial]]) -> list[Fit]:
+    """Networks of like size train side by side, so that a few large ones do not hold back the small ones."""
+    spark, fits = cases[0][0].frame.sparkSession, {}
+    limits = [networks_at_once(examples, trial.settings) for examples, trial in cases]
+    for at_once in set(limits):
+        chosen = [no for no, limit in enumerate(limits) if limit == at_once]
+        fits.update(zip(chosen, map_concurrently(spark, lambda no: train_network(*cases[no]), chosen, at_once)))
+    return [fits[no] for no in range(len(cases))]
+
+
 def dense_examples(tables: Tables, preset: Preset, output: Tables, features_dir: str | None) -> Examples:
     """Binned vectors from the dense tables in `features_dir`, or else from ones that are first stored in `output`."""
     if features_dir is None:
