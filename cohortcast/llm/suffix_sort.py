@@ -41,6 +41,10 @@ def _multikey_quicksort(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sort the groups in place down to the shallow depth, and return those that are still tied there."""
     words, pivots = words_at_every_byte(data, ">"), np.random.default_rng(0)
+    # As in the original, a bucket sort on about the first two bytes comes first.
+    bits = 63 - POSITION_BITS - len(starts).bit_length()
+    leading = (words[order] >> 64 - bits).view(np.int64)
+    starts, sizes, _ = _split(order, np.arange(len(order)), np.repeat(np.arange(len(starts)) << bits, sizes) | leading)
     depths, tied = np.zeros_like(starts), []
     while True:
         tied.append(np.stack([starts, sizes])[:, (sizes > 1) & (depths >= SHALLOW_DEPTH)])
@@ -59,15 +63,19 @@ def _blind_trie_sort(
     data: np.ndarray, order: np.ndarray, starts: np.ndarray, sizes: np.ndarray, depth: int
 ) -> np.ndarray:
     """Unfold each group's trie a level at a time, which leaves the group in leaf order. Returns the tied entries."""
-    tied = np.zeros(len(order), bool)
+    tied, skipped = np.zeros(len(order), bool), SHALLOW_DEPTH - (-depth) % KEY_BYTES
     while len(starts):
         slots, groups = ranges(starts, sizes), np.repeat(np.arange(len(starts)), sizes)
         suffixes, firsts = order[slots], offsets_of(sizes)[:-1]
-        tails = sliding_window_view(data, depth)[suffixes, SHALLOW_DEPTH:]
-        differs = np.ones((len(tails), tails.shape[1] + 1), bool)
-        np.not_equal(tails[1:], tails[:-1], out=differs[1:, :-1])
-        differs[firsts, :-1] = False
-        branch_at = SHALLOW_DEPTH + np.minimum.reduceat(differs.argmax(axis=1), firsts)
+        tails = sliding_window_view(data, depth)[suffixes, skipped:].view(np.uint64)
+        differs = tails[1:] != tails[:-1]
+        differs[firsts[1:] - 1] = False
+        rows, words = np.divmod(np.flatnonzero(differs), tails.shape[1])
+        earliest = run_bounds(rows)[:-1]
+        rows, words = rows[earliest], words[earliest]
+        within = (tails[rows, words] ^ tails[rows + 1, words]).view(np.uint8).reshape(-1, KEY_BYTES) != 0
+        branch_at = np.full(len(starts), depth)
+        np.minimum.at(branch_at, groups[rows], skipped + KEY_BYTES * words + within.argmax(axis=1))
 
         is_leaf = branch_at == depth
         tied[ranges(starts[is_leaf] + 1, sizes[is_leaf] - 1)] = True
