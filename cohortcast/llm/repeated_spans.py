@@ -42,13 +42,15 @@ RUN = np.dtype([("start", "<u4"), ("n_windows", "<u4")])
 SEGMENT = np.dtype([("route", "<u4"), ("doc_id", "<i8"), ("start", "<u4"), ("n_windows", "<u2")])
 # An anchor travels with a count, or a flag, in its low bits.
 TALLY_MASK = np.uint64((1 << 11) - 1)
-# Bytes of segments sorted at once, and of mail after which a bucket is reduced to its first occurrences.
+# Bytes of segments sorted at once.
 SORT_BYTES = 1 << 19
-PILE_BYTES = 8 << 20
+# Chunks grow with the corpus within these limits, so that a chunk has about MAIL_BYTES of text for each bucket.
+CHUNK_BYTES = (4 << 20, 32 << 20)
+MAIL_BYTES = 16 << 10
 
 
 def remove_repeated_spans(
-    docs: DataFrame, window: int = 100, chunk_bytes: int = 4 << 20, hot_anchor: int = 2000
+    docs: DataFrame, window: int = 100, chunk_bytes: int | None = None, hot_anchor: int = 2000
 ) -> DataFrame:
     """For every row: doc_id, n_bytes, `spans` (the maximal removed runs, in UTF-8 bytes) and the `kept` bytes.
 
@@ -61,7 +63,9 @@ def remove_repeated_spans(
     if not ANCHOR_BYTES <= window <= MAX_WINDOW or not 1 < hot_anchor <= TALLY_MASK:
         raise ValueError(f"window must be {ANCHOR_BYTES} to {MAX_WINDOW} bytes, and hot_anchor 2 to {TALLY_MASK}")
     prepare_workers(docs.sparkSession)
-    steps = _Steps(window, max(1, math.ceil(text_bytes(docs) / chunk_bytes)), hot_anchor)
+    total = text_bytes(docs)
+    chunk_bytes = chunk_bytes or int(np.clip(math.isqrt(total * MAIL_BYTES), *CHUNK_BYTES))
+    steps = _Steps(window, max(1, math.ceil(total / chunk_bytes)), hot_anchor, pile_bytes=2 * chunk_bytes)
     chunk = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(steps.n_parts))
     # All three uses read the same shuffle output.
     chunks = texts(docs).withColumn("chunk", chunk).groupBy("chunk")
@@ -72,8 +76,8 @@ def remove_repeated_spans(
 
     mail, segment_mail = from_arrow_schema(MAIL), from_arrow_schema(SEGMENT_MAIL)
     tallies = chunks.applyInArrow(lambda own: steps.tally_anchors(own), mail)
-    shared = tallies.groupBy("bucket").applyInArrow(lambda own: steps.find_shared_anchors(own), mail)
-    segments = chunks.cogroup(shared.groupBy("chunk")).applyInArrow(lambda a, b: steps.send_segments(a, b), segment_mail)
+    shared = tallies.groupBy("bucket").applyInArrow(lambda own: steps.find_shared_anchors(own), mail).groupBy("chunk")
+    segments = chunks.cogroup(shared).applyInArrow(lambda a, b: steps.send_segments(a, b), segment_mail)
     repeats = segments.groupBy("bucket").applyInArrow(sort_bucket, mail)
     return chunks.cogroup(repeats.groupBy("chunk")).applyInArrow(lambda a, b: steps.cut_out(a, b), RESULT_SCHEMA)
 
@@ -101,6 +105,7 @@ class _Steps:
     window: int
     n_parts: int
     hot_anchor: int
+    pile_bytes: int
 
     def tally_anchors(self, docs: pa.Table) -> pa.Table:
         chunk = _Chunk(docs)
@@ -132,7 +137,8 @@ class _Steps:
         singles = ranges(starts[hot], counts[hot])
         singles = singles[~_covered(settled["start"], settled["n_windows"], len(chunk.data))[singles]]
         hashes = np.concatenate([anchors[cold], window_hashes(chunk.data, singles, self.window)])
-        records = chunk.records(np.append(starts[cold], singles), np.append(counts[cold], np.ones_like(singles)), hashes)
+        counts = np.append(counts[cold], np.ones_like(singles))
+        records = chunk.records(np.append(starts[cold], singles), counts, hashes)
 
         outgoing, compressor = _mail(records, chunk.number, self._bucket(hashes)), zstandard.ZstdCompressor(level=1)
         parcels = (np.frombuffer(packed, SEGMENT) for packed in outgoing["records"].to_pylist())
@@ -144,7 +150,7 @@ class _Steps:
         """The repeats of a bucket. One that a very common window makes large is sorted pile by pile."""
         records, chunks, data = np.zeros(0, SEGMENT), np.zeros(0, np.int64), np.zeros(0, np.uint8)
         decompressor = zstandard.ZstdDecompressor()
-        for pile, is_last in _piles(mail):
+        for pile, is_last in _piles(mail, self.pile_bytes):
             yield pile.filter(pc.field("content").is_null()).select(MAIL.names)
             pile = pile.drop_null()
             records, chunks = map(np.concatenate, zip((records, chunks), _opened(pile, SEGMENT)))
@@ -222,16 +228,16 @@ def _opened(mail: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     return records, np.repeat(mail["chunk"].to_numpy(), np.diff(offsets) // records.itemsize)
 
 
-def _piles(mail: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, bool]]:
-    """The mail in tables of about `PILE_BYTES`, each with whether it is the last."""
+def _piles(mail: Iterator[pa.RecordBatch], pile_bytes: int) -> Iterator[tuple[pa.Table, bool]]:
+    """The mail in tables of about `pile_bytes`, each with whether it is the last."""
 
     def piles() -> Iterator[pa.Table | None]:
         pile, size = [], 0
         for batch in mail:
-            for rows in portions(pc.binary_length(batch["content"]).fill_null(0).to_numpy(), PILE_BYTES):
+            for rows in portions(pc.binary_length(batch["content"]).fill_null(0).to_numpy(), pile_bytes):
                 pile.append(batch[rows])
                 size += pile[-1].nbytes
-                if size >= PILE_BYTES:
+                if size >= pile_bytes:
                     yield pa.Table.from_batches(pile)
                     pile, size = [], 0
         if pile:

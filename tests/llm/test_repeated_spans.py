@@ -60,9 +60,8 @@ def test_the_result_is_that_of_remembering_every_window(spark, options):
     assert found == brute_force(rows, options.get("window", 100))
 
 
-def test_a_bucket_sorted_pile_by_pile_loses_no_repeat(monkeypatch):
-    monkeypatch.setattr(repeated_spans, "PILE_BYTES", 3000)
-    steps, rows = repeated_spans._Steps(window=100, n_parts=1, hot_anchor=2000), ROWS[23::-1]
+def test_a_bucket_sorted_pile_by_pile_loses_no_repeat():
+    steps, rows = repeated_spans._Steps(window=100, n_parts=1, hot_anchor=2000, pile_bytes=3000), ROWS[23::-1]
     chunks = [pa.table({"doc_id": [row[0]], "text": [row[1]], "chunk": [no]}) for no, row in enumerate(rows)]
 
     def deliver(step, mail):
