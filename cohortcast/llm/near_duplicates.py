@@ -45,7 +45,7 @@ def near_duplicate_classes(
     def classify() -> DataFrame:
         sketches, originals = _distinct_sets(materialize(_sketches(named, similarity)))
         suspects = originals.select("doc_id", "row_hash", "n_shingles").join(_prefixes(originals, similarity), "doc_id")
-        suspects = materialize(_once(materialize(suspects).join(named, ["doc_id", "row_hash"])))
+        suspects = materialize(_once(suspects.join(named, ["doc_id", "row_hash"])))
 
         roots = connected_components(_confirm(suspects, _first_meetings(suspects, block_shingles), similarity))
         meetings = _remaining_meetings(suspects, roots, block_shingles)
@@ -53,7 +53,7 @@ def near_duplicate_classes(
 
         classes = relabelled(originals.select("digest", F.col("doc_id").alias("component_id")), "component_id", roots)
         return (
-            sketches.join(materialize(classes), "digest", "left")
+            sketches.join(classes, "digest", "left")
             .select("doc_id", "row_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id"))
         )
@@ -151,7 +151,7 @@ def _first_meetings(suspects: DataFrame, block_shingles: int) -> DataFrame:
 
 def _remaining_meetings(suspects: DataFrame, roots: DataFrame, block_shingles: int) -> DataFrame:
     """Bring together every two documents that share a prefix posting but not yet a component."""
-    members = suspects.select("doc_id", F.col("doc_id").alias("component"), "n_shingles", "prefix", "heads")
+    members = suspects.select("doc_id", F.col("doc_id").alias("component"), "n_shingles", "prefix")
     members = materialize(relabelled(members, "component", roots))
     postings = members.select("doc_id", "component", F.explode("prefix").alias("posting"))
     mixed = (
@@ -161,16 +161,16 @@ def _remaining_meetings(suspects: DataFrame, roots: DataFrame, block_shingles: i
         .agg(F.count("*").alias("components"), F.max_by("component", F.struct("count", "component")).alias("largest"))
         .where(F.col("components") > 1)
     )
-    is_minor = (F.col("component") != F.col("largest")).alias("minor")
-    entries = materialize(postings.join(materialize(mixed), "posting").select("posting", "doc_id", is_minor))
+    is_minor = F.col("component") != F.col("largest")
+    entries = materialize(postings.join(materialize(mixed), "posting").withColumn("minor", is_minor))
 
-    # Stragglers get blocks of their own, so that a large class is sent to a few blocks rather than to all of its own.
-    straggling = entries.groupBy("doc_id").agg((2 * F.count_if("minor") > F.count("*")).alias("straggler"))
-    unsettled = members.join(straggling, "doc_id").withColumn("home", F.xxhash64(F.array_min("heads"), "straggler"))
-    blocks = _blocks(unsettled, block_shingles).select("doc_id", "component", "block")
+    # A large class and its stragglers fill separate blocks, so that the class visits a few rather than all its own.
+    home = F.xxhash64(F.min("largest"), 2 * F.count_if("minor") > F.count("*"))
+    unsettled = members.join(entries.groupBy("doc_id").agg(home.alias("home")), "doc_id")
+    blocks = _blocks(unsettled, block_shingles).select("doc_id", "block")
     placed = materialize(entries.join(blocks, "doc_id"))
     block, host = F.col("block"), F.col("host")
-    hosts = materialize(placed.groupBy("posting", block.alias("host")).agg(F.bool_or("minor").alias("host_has_minor")))
+    hosts = placed.groupBy("posting", block.alias("host")).agg(F.bool_or("minor").alias("host_has_minor"))
     visits = placed.where("minor").join(hosts, "posting")
     visits = visits.union(placed.where(~F.col("minor")).join(hosts.where("host_has_minor"), "posting"))
     pair = F.xxhash64(F.least(block, host), F.greatest(block, host)).alias("block")
@@ -181,5 +181,5 @@ def _confirm(suspects: DataFrame, meetings: DataFrame, similarity: Similarity) -
     def confirm(group: pa.Table) -> pa.Table:
         return link_group(group, similarity)
 
-    attending = materialize(meetings).join(suspects.select("doc_id", "text", "prefix"), "doc_id")
+    attending = meetings.join(suspects.select("doc_id", "text", "prefix"), "doc_id")
     return attending.groupBy("block").applyInArrow(confirm, "a long, b long")
