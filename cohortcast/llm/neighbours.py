@@ -23,7 +23,7 @@ from cohortcast.workspace import materialize
 
 # Equal vectors are one node, whose ids lie between two `member_offsets`.
 SHARD_SCHEMA = pa.schema(
-    [("shard", pa.int64()), ("width", pa.int32())]
+    [("shard", pa.int32()), ("width", pa.int32())]
     + [(name, pa.list_(pa.int64())) for name in ("members", "member_offsets", "layer_sizes")]
     + [("vectors", pa.list_(pa.float64())), ("neighbours", pa.list_(pa.int32()))]
 )
@@ -105,7 +105,7 @@ def _extent(vectors: DataFrame) -> tuple[int, int]:
 
 
 def _dealt(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(max(parts, 1)))
+    return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts)).cast("int")
 
 
 def _sharded(embeddings: DataFrame, shard_cells: int) -> DataFrame:
@@ -113,8 +113,7 @@ def _sharded(embeddings: DataFrame, shard_cells: int) -> DataFrame:
     vectors = _usable(embeddings)
     rows, cells = _extent(vectors)
     n_shards = max(math.ceil(cells / shard_cells), min(MIN_SHARDS, rows // MIN_SHARD_ROWS), 1)
-    dealt = vectors.withColumn("shard", _dealt(n_shards))
-    return dealt.repartition(4 * n_shards, "shard", "width")
+    return vectors.withColumn("shard", _dealt(n_shards)).repartitionById(n_shards, "shard")
 
 
 def _merged_answers(shards: DataFrame, queries: DataFrame, k: int, answer: Callable) -> DataFrame:
@@ -128,14 +127,14 @@ def _merged_answers(shards: DataFrame, queries: DataFrame, k: int, answer: Calla
         return pa.table([query_ids, ids, scores], schema=HIT_SCHEMA).filter(query_ids != ids)
 
     def each(name: str, count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1))).alias(name)
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias(name)
 
     queries = _usable(queries)
     n_blocks = max(1, math.ceil(_extent(queries)[1] / QUERY_CELLS))
     n_shards = (shards.agg(F.max("shard")).first()[0] or 0) + 1
     visit = ["shard", "width", "block"]
-    sides = shards.select("*", each("block", n_blocks)), queries.select("*", each("shard", n_shards))
-    hosts, guests = sides[0], sides[1].withColumn("block", _dealt(n_blocks))
+    hosts = shards.select("*", each("block", n_blocks))
+    guests = queries.withColumn("block", _dealt(n_blocks)).select("*", each("shard", n_shards))
     hosts, guests = (side.repartition(2 * n_shards, *visit).groupBy(*visit) for side in (hosts, guests))
     hits = hosts.cogroup(guests).applyInArrow(ask, from_arrow_schema(HIT_SCHEMA))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

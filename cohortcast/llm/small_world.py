@@ -18,6 +18,8 @@ NO_NODE = -1
 BATCH = 256
 VISITED_BYTES = 32 << 20
 EXPANSIONS = 4
+# Vector components gathered at once, so that they stay in the processor's cache.
+CACHED_CELLS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -72,36 +74,46 @@ class SmallWorld:
     def _beam_search(
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        nodes, scores = np.full((len(queries), beam), NO_NODE, np.int32), np.full((len(queries), beam), -np.inf)
-        nodes[:, 0], scores[:, 0] = entries, np.vecdot(self.vectors[entries], queries)
-        waiting, active = nodes != NO_NODE, np.arange(len(queries))
+        """The best nodes met and their scores. A beam is a sorted row of keys: score, node, 1 while unexpanded."""
+        low_bits, active = len(layer).bit_length() + 1, np.arange(len(queries))
+        node_mask, vacant = (1 << low_bits - 1) - 1, np.iinfo(np.int64).max >> low_bits << low_bits
+
+        def keys_of(nodes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+            bits = (-self._products(nodes, queries, rows)).view(np.int64)
+            ascending = bits ^ (bits >> 63 & np.iinfo(np.int64).max)
+            return ascending >> low_bits << low_bits | (nodes - NO_NODE) << 1 | 1
+
+        beams, finished = np.full((2, len(queries), beam), vacant)
+        beams[:, 0] = keys_of(entries, active)
         # Every query has a stretch of marks, which begins with one for NO_NODE.
-        visited, origins = np.zeros(len(queries) * (len(layer) + 1), bool), active * (len(layer) + 1) + 1
-        visited[origins + NO_NODE] = visited[origins + entries] = True
+        unseen, origins = np.ones(len(queries) * (len(layer) + 1), bool), active * (len(layer) + 1) + 1
+        unseen[origins + NO_NODE] = unseen[origins + entries] = False
         while len(active):
-            met, fresh = [], []
+            waiting, rows, marks, fresh = beams & 1 == 1, np.arange(len(active)), [], []
             for _ in range(min(EXPANSIONS, beam)):
-                best = waiting[active].argmax(axis=1)
-                waiting[active, best] = False
-                met.append(layer[nodes[active, best]])
-                marks = origins[active, None] + met[-1]
-                fresh.append(~visited[marks])
-                visited[marks] = True
-            met, fresh = np.hstack(met), np.hstack(fresh)
-            rows, columns = np.nonzero(fresh)
-            met_scores = np.full(met.shape, -np.inf)
-            met_scores[rows, columns] = self._products(met[rows, columns], queries, active[rows])
-            pooled = np.hstack([scores[active], met_scores])
-            kept = np.argsort(-pooled, axis=1)[:, :beam]
-            scores[active] = np.take_along_axis(pooled, kept, 1)
-            nodes[active] = np.take_along_axis(np.hstack([nodes[active], np.where(fresh, met, NO_NODE)]), kept, 1)
-            waiting[active] = np.take_along_axis(np.hstack([waiting[active], fresh]), kept, 1)
-            active = active[waiting[active].any(axis=1)]
-        return nodes, scores
+                best = waiting.argmax(axis=1)
+                waiting[rows, best] = False
+                beams[rows, best] &= ~1
+                marks.append(origins[active, None] + layer[(beams[rows, best] >> 1 & node_mask) + NO_NODE])
+                fresh.append(unseen.take(marks[-1]))
+                unseen[marks[-1].ravel()] = False
+            marks = np.hstack(marks)
+            cells = np.flatnonzero(np.hstack(fresh))
+            rows = cells // marks.shape[1]
+            keys = keys_of(marks.take(cells) - origins[active][rows], active[rows])
+            better = np.flatnonzero(keys < beams[:, -1][rows])
+            counts = np.bincount(rows[better], minlength=len(active))
+            pooled = np.hstack([beams, np.full((len(active), counts.max()), vacant)])
+            pooled[rows[better], ranges(np.full(len(active), beam), counts)] = keys[better]
+            pooled.sort(axis=1)
+            goes_on = waiting.any(axis=1) | (counts > 0)
+            finished[active[~goes_on]] = pooled[~goes_on, :beam]
+            active, beams = active[goes_on], pooled[goes_on, :beam]
+        scores = -(finished ^ (finished >> 63 & np.iinfo(np.int64).max)).view(np.float64)
+        return (finished >> 1 & node_mask) + NO_NODE, np.where(finished == vacant, -np.inf, scores)
 
     def _products(self, nodes: np.ndarray, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Inner products of the given pairs, gathered in portions that stay in the processor's cache."""
-        products, step = np.empty(len(nodes)), max(1, (1 << 15) // queries.shape[1])
+        products, step = np.empty(len(nodes)), max(1, CACHED_CELLS // queries.shape[1])
         for start in range(0, len(nodes), step):
             part = slice(start, start + step)
             products[part] = np.vecdot(self.vectors.take(nodes[part], axis=0), queries.take(rows[part], axis=0))
@@ -137,7 +149,8 @@ class SmallWorld:
         for start in range(0, len(crowded), BATCH):
             some = crowded[start : start + BATCH]
             candidates = pooled[some, : (degrees + arrivals)[some].max()]
-            scores = np.vecdot(self.vectors[candidates], self.vectors[hosts[some], None])
+            owners = np.repeat(hosts[some], candidates.shape[1])
+            scores = self._products(candidates.ravel(), self.vectors, owners).reshape(candidates.shape)
             scores[candidates == NO_NODE] = -np.inf
             layer[hosts[some]] = self._diverse(candidates, scores, 2 * places, places)
 
@@ -145,10 +158,16 @@ class SmallWorld:
         """Prefer candidates that are nearer to the node than to any better one chosen, then fill up with the best."""
         order = np.argsort(-scores, axis=1)[:, :considered]
         candidates, scores = np.take_along_axis(candidates, order, 1), np.take_along_axis(scores, order, 1)
-        vectors = self.vectors[candidates]
-        shadows = vectors @ vectors.transpose(0, 2, 1) > scores[:, None, :]
+        shadows = np.empty((scores.shape[1], *scores.shape), bool)
+        step = max(1, CACHED_CELLS // (scores.shape[1] * self.vectors.shape[1]))
+        for start in range(0, len(scores), step):
+            part = slice(start, start + step)
+            vectors = self.vectors.take(candidates[part], axis=0)
+            shadows[:, part] = (vectors @ vectors.transpose(0, 2, 1).copy() > scores[part, None]).transpose(1, 0, 2)
         passed_over = scores == -np.inf
-        for column in range(scores.shape[1] - 1):
-            passed_over[:, column + 1 :] |= shadows[:, column, column + 1 :] & ~passed_over[:, column, None]
+        for column, shadow in enumerate(shadows):
+            shadow[:, : column + 1] = False
+            shadow[passed_over[:, column]] = False
+            passed_over |= shadow
         picked = np.argsort(passed_over, axis=1, kind="stable")[:, :count]
         return np.take_along_axis(np.where(scores == -np.inf, NO_NODE, candidates), picked, 1)
