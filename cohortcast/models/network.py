@@ -16,6 +16,7 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -49,11 +50,14 @@ MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-8
 HEAP_PER_WEIGHT_BYTE = 24
 MAX_NETWORKS_AT_ONCE = 12
 
+# A single block has nothing to average with, so it goes through this many epochs in a pass. Only rounding differs.
+LONE_EPOCHS = 16
+
 CHECKPOINT_EVERY = 16
 SCORING_BATCH = 256
 UPDATE_ROWS = 128
 
-_TRAINING, _VALIDATION = "training", "validation"
+_TRAINING, _VALIDATION, _SUPERSEDED = "training", "validation", "superseded"
 
 
 @dataclass(frozen=True)
@@ -133,7 +137,7 @@ def train_network(
         for model, losses in epochs:
             fit.history.append(losses)
             logger.info("%s", losses)
-            if fit.best_round == losses.epoch_no:
+            if model and fit.best_round == losses.epoch_no:
                 fit.model = model
                 if on_improved:
                     on_improved(model)
@@ -172,23 +176,57 @@ def nadam_step(
 
 def _epochs(
     examples: Examples, blocks: RDD, trial: Trial, model: NetworkModel
-) -> Iterator[tuple[NetworkModel, EpochLoss]]:
-    """The model and its losses at the start and after each epoch. One pass validates an epoch and trains the next."""
-    spark, settings, train_loss = examples.frame.sparkSession, trial.settings, None
+) -> Iterator[tuple[NetworkModel | None, EpochLoss]]:
+    """The model and its losses at the start and after each epoch. One pass validates an epoch and trains the next.
+
+    The model is None where the next epoch is already known to supersede it.
+    """
+    spark, settings, n_blocks = examples.frame.sparkSession, trial.settings, blocks.getNumPartitions()
     weight_bytes = sum(values.nbytes for values in model.weights.values())
+    train_loss, total_losses = None, []
     with EvolvingState(spark, blocks, lambda no, block: _Progress({}, []), 1, CHECKPOINT_EVERY) as state:
-        for done in range(settings.max_epochs + 1):
+        for span in _batches(range(settings.max_epochs + 1), LONE_EPOCHS if n_blocks == 1 else 1):
             common = model.with_token_rows(None)
             supplied, release = with_own_rows(spark, state.pairs, lambda pair: pair[0].tokens, model.token_rows, common)
-            state.advance(supplied.map(_Epoch(trial, done + 1, examples.total("n_rows", trial.fold)).run), release)
-            reports = state.states.flatMap(lambda progress: progress.report)
-            totals = add_up_blocks(reports, blocks.getNumPartitions(), _merge, weight_bytes)
-            yield model, EpochLoss(done, train_loss, *_mean_losses(totals.pop(_VALIDATION, None), settings))
-
-            train_loss = _mean_losses(totals.pop(_TRAINING, None), settings)[-1]
-            model = NetworkModel({name: values.copy() for name, values in model.weights.items()})
-            for (name, _), change in totals.items():
-                model.weights[name][change.keys] += change.values
+            one_pass = partial(_run_epochs, trial, examples.total("n_rows", trial.fold), span, tuple(total_losses))
+            state.advance(supplied.map(one_pass), release)
+            totals = add_up_blocks(state.states.flatMap(lambda own: own.report), n_blocks, _merge, weight_bytes)
+            for done in span:
+                report = {key: total for (no, key), total in totals.items() if no == done}
+                losses = EpochLoss(done, train_loss, *_mean_losses(report.get(_VALIDATION), settings))
+                total_losses.append(losses.total_loss)
+                yield None if _SUPERSEDED in report else model, losses
+                model, train_loss = _changed(model, report), _mean_losses(report.get(_TRAINING), settings)[-1]
+
+
+def _run_epochs(trial: Trial, n_training: int, span: range, total_losses: tuple, supplied: tuple) -> tuple:
+    """A block's reports for the epochs after each of `span`. The change towards a superseded model joins the next."""
+    (block, progress), token_rows, common = supplied
+    model, reports, class_loss = common.with_token_rows(token_rows), {}, None
+    for done in span:
+        model = _changed(model, reports[done - 1], block.tokens) if reports else model
+        progress = _Epoch(trial, done + 1, n_training).run(block, model.weights, progress.moments)
+        reports[done], earlier_loss = dict(progress.report), class_loss
+        class_loss, *_, total_loss = _mean_losses(reports[done].get(_VALIDATION), trial.settings)
+        if done - 2 in reports and (class_loss is None or class_loss < earlier_loss):
+            for key in [key for key in reports[done - 2] if isinstance(key, tuple)]:
+                reports[done - 1][key] = reports[done - 2].pop(key).plus(reports[done - 1][key])
+            reports[done - 1][_SUPERSEDED] = True
+        total_losses = (*total_losses, total_loss)
+        if has_stalled(total_losses[1:], trial.settings.patience):
+            break
+    keyed = [((done, key), value) for done, report in reports.items() for key, value in report.items()]
+    return block, _Progress(progress.moments, keyed)
+
+
+def _changed(model: NetworkModel, report: dict, tokens: np.ndarray | None = None) -> NetworkModel:
+    """The model after the changes of a report, which are keyed by (weights, range). It may hold only `tokens`."""
+    weights = {name: values.copy() for name, values in model.weights.items()}
+    for key, change in report.items():
+        if isinstance(key, tuple):
+            is_partial = key[0] == TOKEN_WEIGHTS and tokens is not None
+            weights[key[0]][np.searchsorted(tokens, change.keys) if is_partial else change.keys] += change.values
+    return NetworkModel(weights)
 
 
 class _TokenBlock(NamedTuple):
@@ -215,16 +253,14 @@ class _Epoch:
     number: int
     n_training: int
 
-    def run(self, supplied: tuple) -> tuple[_TokenBlock, _Progress]:
-        (block, (moments, _)), token_rows, common = supplied
-        weights, report = common.with_token_rows(token_rows).weights, []
-        held_out = block.devices.fold == self.trial.fold
+    def run(self, block: _TokenBlock, weights: Weights, moments: Weights) -> _Progress:
+        held_out, report = block.devices.fold == self.trial.fold, []
         if self.trial.validates:
             batches = (block.mini_batch(rows, np.float64) for rows in _batches(np.flatnonzero(held_out), SCORING_BATCH))
             losses = (task_loss_sums(forward(weights, inputs), targets) for inputs, targets in batches)
             report.append((_VALIDATION, sum(losses, np.zeros((3, 2)))))
         if held_out.all() or self.number > self.trial.settings.max_epochs:
-            return block, _Progress({}, report)
+            return _Progress({}, report)
 
         stacks = {name: np.empty((3, *values.shape), np.float32) for name, values in weights.items()}
         for name, stack in stacks.items():
@@ -234,7 +270,7 @@ class _Epoch:
             change = (stack[0] - weights[name]) * np.float32(np.count_nonzero(~held_out) / self.n_training)
             rows = block.tokens if name == TOKEN_WEIGHTS else np.arange(len(change))
             report += [((name, no), SparseSums(rows[part], change[part])) for no, part in by_token_range(rows)]
-        return block, _Progress({name: stack[1:] for name, stack in stacks.items()}, report)
+        return _Progress({name: stack[1:] for name, stack in stacks.items()}, report)
 
     def _descend(self, block: _TokenBlock, training: np.ndarray, stacks: Weights) -> np.ndarray:
         """Take the block's steps in place, and return their loss sums."""
@@ -277,7 +313,7 @@ def _untrained(examples: Examples, trial: Trial) -> NetworkModel:
     return NetworkModel(initial_weights(sizes, examples.prior_scores(trial.fold), side_bias, trial.settings.seed))
 
 
-def _batches(items: np.ndarray, size: int) -> list[np.ndarray]:
+def _batches(items: np.ndarray | range, size: int) -> list:
     return [items[start : start + size] for start in range(0, len(items), size)]
 
 

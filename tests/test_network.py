@@ -132,6 +132,18 @@ def test_it_stops_on_the_total_loss_but_keeps_the_best_class_loss(toy):
     assert toy.loss(fit.model.predict(toy.rows)) == pytest.approx(min(class_losses))
 
 
+@pytest.mark.parametrize(("fold", "patience"), [(0, None), (0, 2), (NO_FOLD, 2)])
+def test_epochs_of_a_single_block_that_share_a_pass_give_the_same_fit(toy, monkeypatch, fold, patience):
+    settings = replace(SETTINGS, learning_rate=0.1, batch_size=100, max_epochs=20, patience=patience, blocks=1)
+    trial = Trial(settings, fold)
+    together = train_network(toy.examples, trial)
+    monkeypatch.setattr(network, "LONE_EPOCHS", 1)
+    apart = train_network(toy.examples, trial)
+    # Changes that are added up before they are applied round differently in single precision.
+    assert np.array(together.history, float) == pytest.approx(np.array(apart.history, float), abs=1e-5, nan_ok=True)
+    assert together.model.predict(toy.rows) == pytest.approx(apart.model.predict(toy.rows), abs=1e-5)
+
+
 def test_without_training_devices_the_weights_stay_as_they_were(toy):
     only_held_out = toy.examples.outside(1).outside(2).outside(3)
     fit = train_network(only_held_out, Trial(replace(SETTINGS, max_epochs=9, patience=2), 0))
