@@ -8,6 +8,8 @@ is an exact mixture of all three orders, and integer arithmetic makes it the sam
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 
 from cohortcast.llm.buffers import offsets_of, run_bounds
@@ -19,112 +21,155 @@ ORDER_0_WEIGHT = 1 << 18
 MAX_GAIN = 32
 # Ids seen just once in a context are left to the lower orders.
 MIN_COUNT = 2
+CELLS_PER_ENTRY = 2
+
+
+class _Directory:
+    """Search among the entries of one context by a table of first guesses (Chen and Asau, 1974).
+
+    `marks` ascend within each context and end with its span. Plain binary search is left for the few bad guesses.
+    """
+
+    def __init__(self, contexts: np.ndarray, marks: np.ndarray, lasts: np.ndarray):
+        cells = CELLS_PER_ENTRY * np.diff(lasts, prepend=-1) - CELLS_PER_ENTRY
+        self.scales, self.bases = (cells << 32) // np.maximum(marks[lasts], 1), offsets_of(cells + 1)
+        self.marks, self.keys = marks.astype(np.uint32), contexts << 32 | marks
+        self.guesses = offsets_of(np.bincount(self._cells(contexts, marks))).astype(np.int32)
+
+    def first_above(self, contexts: np.ndarray, values: np.ndarray) -> np.ndarray:
+        entries = self.guesses.take(self._cells(contexts, values)).astype(np.int64)
+        entries += self.marks.take(entries) <= values
+        late = np.flatnonzero(self.marks.take(entries) <= values)
+        entries[late] = self.keys.searchsorted(contexts[late] << 32 | values[late], "right")
+        return entries
+
+    def _cells(self, contexts: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return self.bases.take(contexts) + (values * self.scales.take(contexts) >> 32)
 
 
 class Refinement:
-    """One higher order: sorted entries (context, id), each with the weight it appends to the id's interval.
+    """One higher order: entries sorted by (context, id), each with the weight it appends to the id's interval.
 
-    The entry numbers of order 1 are the contexts of order 2. One more context and one more entry stand for "unseen".
+    Every context ends with an entry for an id beyond all others, so any id or point has an entry to go to.
     """
 
-    def __init__(self, keys, counts, misses, lower_ends, lower_totals):
-        """`misses` and `lower_totals` are per context; `lower_ends` is where each entry's interval ended so far."""
-        contexts = keys >> ID_BITS
-        firsts = offsets_of(np.bincount(contexts, minlength=len(lower_totals)))
-        seen = np.diff(offsets_of(counts - 1)[firsts])
-        doubt = np.maximum(misses + np.diff(firsts), seen // (MAX_GAIN - 1)) + 1
-        self.keys = np.append(keys, len(lower_totals) << ID_BITS)
-        self.added = offsets_of((counts - 1) * lower_totals[contexts] // doubt[contexts])
-        self.added_before = self.added[firsts[:-1]]
-        self.totals = lower_totals + np.diff(self.added[firsts])
-        # With the contexts laid end to end, one search finds the entry for a point in any of them.
-        self.lower_ends = np.append((contexts << 32) + lower_ends, len(lower_totals) << 32)
-        self.ends = self.lower_ends[:-1] + self.added[1:] - self.added_before[contexts]
-
-    def find_id(self, contexts: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """The first entry that is not before (context, id)."""
-        return _search(self.keys, contexts << ID_BITS | ids, "left")
-
-    def find_point(self, contexts: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The same entry for the id whose interval holds a point, and a point in that id's interval one order down."""
-        origins = contexts << 32
-        entries = _search(self.ends, origins + points, "right")
-        skipped = self.added.take(entries) - self.added_before.take(contexts)
-        return entries, np.minimum(points - skipped, self.lower_ends.take(entries) - origins - 1)
-
-    def appended(self, contexts: np.ndarray, ids: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, ...]:
-        """How far this order moves the start and the end of each id's interval, and whether it has seen the id."""
-        seen = self.keys.take(entries) == contexts << ID_BITS | ids
-        before = self.added_before.take(contexts)
-        return self.added.take(entries) - before, self.added.take(entries + seen) - before, seen
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, misses: np.ndarray, lower_totals: np.ndarray, n_ids: int):
+        """`keys` and `counts` describe the ids seen; `misses` and `lower_totals` are per context."""
+        sizes = np.bincount(keys >> ID_BITS, minlength=len(misses)) + 1
+        self.contexts, self.lasts = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - 1
+        self.places = np.arange(len(keys)) + (keys >> ID_BITS)
+        self.ids, evidence = np.full(len(self.contexts), n_ids, np.int32), np.zeros(len(self.contexts), np.int64)
+        self.ids[self.places], evidence[self.places] = keys & ID_MASK, counts - 1
+
+        seen = np.diff(np.cumsum(evidence)[self.lasts], prepend=0)
+        doubt = np.maximum(misses + sizes, seen // (MAX_GAIN - 1) + 1)
+        weights = evidence * (lower_totals // doubt)[self.contexts]
+        before = np.cumsum(weights) - weights
+        before -= before[self.lasts - sizes + 1][self.contexts]
+        self.weights, self.before, self.gains = weights.astype(np.uint32), before.astype(np.uint32), before[self.lasts]
+
+    def widen(self, entries: np.ndarray, ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Turn the ids' intervals of the order below into those of this one. Returns which ids it has seen."""
+        seen = self.ids.take(entries) == ids
+        starts += self.before.take(entries)
+        sizes += self.weights.take(entries) * seen
+        return seen
 
 
 class ContextModel:
-    """The predictions that follow from `history`, an array of steps by lanes in which each lane is a run of text."""
+    """The predictions that follow from `history`, an array of steps by lanes in which each lane is a run of text.
+
+    A context of order 2 is numbered from 1 by its entry of order 1, and 0 stands for any pair that predicts nothing.
+    """
 
     def __init__(self, history: np.ndarray, n_ids: int):
         occurrences = np.bincount(history.ravel(), minlength=n_ids)
-        weights = 1 + occurrences * ORDER_0_WEIGHT // (history.size + n_ids // 16 + 1)
-        self.starts, self.id_at = offsets_of(weights), np.repeat(np.arange(n_ids, dtype=np.int32), weights)
+        self.sizes = 1 + occurrences * ORDER_0_WEIGHT // (history.size + n_ids // 16 + 1)
+        self.starts = offsets_of(self.sizes)
 
-        pairs = history[:-1].astype(np.int64) << ID_BITS | history[1:]
-        triples, triple_counts = _tally((pairs[:-1] << ID_BITS | history[2:]).ravel())
+        triples, triple_counts = _tally(history)
         bounds = run_bounds(triples >> ID_BITS)
-        pairs, pair_counts = triples[bounds[:-1]] >> ID_BITS, np.diff(offsets_of(triple_counts)[bounds])
-        pair_misses = np.diff(offsets_of(triple_counts < MIN_COUNT)[bounds])
-
+        pairs, pair_counts = triples[bounds[:-1]] >> ID_BITS, np.add.reduceat(triple_counts, bounds[:-1])
         usual = pair_counts >= MIN_COUNT
         misses = np.bincount(pairs[~usual] >> ID_BITS, minlength=n_ids)
-        pairs, totals = pairs[usual], np.full(n_ids, self.starts[-1])
-        self.first = Refinement(pairs, pair_counts[usual], misses, self.starts[(pairs & ID_MASK) + 1], totals)
-        self.unseen = len(pairs)
+        self.first = Refinement(pairs[usual], pair_counts[usual], misses, np.full(n_ids, self.starts[-1]), n_ids)
+        self.first_totals = self.starts[-1] + self.first.gains
 
         frequent = np.flatnonzero(triple_counts >= MIN_COUNT)
-        triples = triples[frequent]
-        previous, ids = triples >> ID_BITS & ID_MASK, triples & ID_MASK
-        ends = self.starts[ids + 1] + self.first.appended(previous, ids, self.first.find_id(previous, ids))[1]
-        keys = np.searchsorted(pairs, triples >> ID_BITS) << ID_BITS | ids
-        totals = np.append(self.first.totals[pairs & ID_MASK], 0)
-        self.second = Refinement(keys, triple_counts[frequent], np.append(pair_misses[usual], 0), ends, totals)
-        self.second_share = self.second.totals - totals
+        n_frequent = np.add.reduceat(triple_counts >= MIN_COUNT, bounds[:-1], dtype=np.int64)
+        telling = np.flatnonzero(n_frequent)
+        self.pair_of_entry = np.zeros(len(self.first.ids), np.int32)
+        self.pair_of_entry[self.first.places[n_frequent[usual] > 0]] = numbers = np.arange(len(telling)) + 1
+        self.last_of_pair = np.append(0, pairs[telling] & ID_MASK)
+        keys = np.repeat(numbers, n_frequent[telling]) << ID_BITS | triples[frequent] & ID_MASK
+        misses = np.append(0, (np.diff(bounds) - n_frequent)[telling])
+        self.second = Refinement(keys, triple_counts[frequent], misses, self.first_totals[self.last_of_pair], n_ids)
 
     def pair_contexts(self, previous: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        entries = self.first.find_id(previous, ids)
-        return np.where(self.first.appended(previous, ids, entries)[2], entries, self.unseen)
+        return self._order_1(previous, ids)[2]
 
     def totals(self, pairs: np.ndarray, previous: np.ndarray) -> np.ndarray:
-        return self.first.totals.take(previous) + self.second_share.take(pairs)
-
-    def intervals(self, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and total weight of the ids in all but the first two of consecutive `steps`."""
-        previous, ids = steps[:-1], steps[1:]
-        entries = self.first.find_id(previous, ids)
-        starts, ends, seen = self.first.appended(previous, ids, entries)
-        pairs, previous, ids = np.where(seen, entries, self.unseen)[:-1], previous[1:], ids[1:]
-        more_starts, more_ends, _ = self.second.appended(pairs, ids, self.second.find_id(pairs, ids))
-        starts, ends = starts[1:] + more_starts, ends[1:] + more_ends
-        return self.starts.take(ids) + starts, self.starts.take(ids + 1) + ends, self.totals(pairs, previous)
+        return self.first_totals.take(previous) + self.second.gains.take(pairs)
+
+    def intervals(self, pairs: np.ndarray, previous: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The start and the size of each id's interval, and the next pair contexts."""
+        starts, sizes, next_pairs = self._order_1(previous, ids)
+        self.second.widen(self._second_by_id.first_above(pairs, self.starts.take(ids)), ids, starts, sizes)
+        return starts, sizes, next_pairs
 
     def resolve(self, pairs: np.ndarray, previous: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The ids whose intervals hold `points`, those intervals' starts and ends, and the next pair contexts."""
-        second_entries, points = self.second.find_point(pairs, points)
-        entries, points = self.first.find_point(previous, points)
-        ids = self.id_at.take(points).astype(np.int64)
-        starts, ends, seen = self.first.appended(previous, ids, entries)
-        more_starts, more_ends, _ = self.second.appended(pairs, ids, second_entries)
-        starts, ends = self.starts.take(ids) + starts + more_starts, self.starts.take(ids + 1) + ends + more_ends
-        return ids, starts, ends, np.where(seen, entries, self.unseen)
-
-
-def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    values.sort()
-    bounds = run_bounds(values)
-    return values[bounds[:-1]], np.diff(bounds)
-
-
-def _search(table: np.ndarray, values: np.ndarray, side: str) -> np.ndarray:
-    """`searchsorted`, which is several times faster on values that come in order."""
-    order = np.argsort(values, axis=None)
-    found = np.empty(values.size, np.int64)
-    found[order] = np.searchsorted(table, values.take(order), side)
-    return found.reshape(values.shape)
+        """The ids whose intervals hold `points`, and what `intervals` gives for them."""
+        entries, orders = [], ((self.second, pairs), (self.first, previous))
+        for (order, contexts), (directory, lower_lasts) in zip(orders, self._by_point):
+            entries.append(directory.first_above(contexts, points))
+            points = np.minimum(points - order.before.take(entries[-1]), lower_lasts.take(entries[-1]))
+        ids = self._id_at.take(points).astype(np.int64)
+        starts, sizes, next_pairs = self._order_1(previous, ids, entries[1])
+        self.second.widen(entries[0], ids, starts, sizes)
+        return ids, starts, sizes, next_pairs
+
+    def _order_1(self, previous: np.ndarray, ids: np.ndarray, entries: np.ndarray | None = None) -> tuple:
+        starts, sizes = self.starts.take(ids), self.sizes.take(ids)
+        entries = self._first_by_id.first_above(previous, starts) if entries is None else entries
+        seen = self.first.widen(entries, ids, starts, sizes)
+        return starts, sizes, (self.pair_of_entry.take(entries) * seen).astype(np.int64)
+
+    def _by_id(self, order: Refinement) -> _Directory:
+        """Ids are searched by where their intervals of order 0 lie, which spreads the frequent ones apart."""
+        return _Directory(order.contexts, self.starts.take(order.ids + 1, mode="clip"), order.lasts)
+
+    @cached_property
+    def _first_by_id(self) -> _Directory:
+        return self._by_id(self.first)
+
+    @cached_property
+    def _second_by_id(self) -> _Directory:
+        return self._by_id(self.second)
+
+    @cached_property
+    def _id_at(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.sizes), dtype=np.min_scalar_type(len(self.sizes))), self.sizes)
+
+    @cached_property
+    def _by_point(self) -> list[tuple[_Directory, np.ndarray]]:
+        """From order 2 down: entries by the ends of their intervals, and each one's last point in the order below."""
+        ids = np.minimum(self.second.ids, len(self.sizes) - 1)
+        starts, sizes, _ = self._order_1(self.last_of_pair[self.second.contexts], ids)
+        # The pair that predicts nothing can precede any id, so its one entry has to hold every point.
+        starts[0], sizes[0] = 0, (1 << 32) - 1
+        below = (self.second, starts + sizes), (self.first, self.starts.take(self.first.ids + 1, mode="clip"))
+        return [
+            (_Directory(order.contexts, ends + order.before + order.weights, order.lasts), (ends - 1).astype(np.uint32))
+            for order, ends in below
+        ]
+
+
+def _tally(history: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs of three ids, packed and ascending, and how often each occurs."""
+    triples = history[:-2].astype(np.int64).ravel()
+    for following in (history[1:-1], history[2:]):
+        triples <<= ID_BITS
+        triples |= following.ravel()
+    triples.sort()
+    bounds = run_bounds(triples)
+    return triples[bounds[:-1]], np.diff(bounds)

@@ -17,7 +17,6 @@ from cohortcast.llm.context_model import ContextModel
 LANE_STEPS = 512
 # The steps before which the model is learnt anew.
 RELEARN_AT = (0, 1, 4, 16, 64, 192)
-STEPS_AT_ONCE = 8
 
 WORD = np.uint64(32)
 WORD_MASK = np.uint64((1 << 32) - 1)
@@ -39,10 +38,13 @@ def encode_ids(ids: np.ndarray, n_ids: int) -> tuple[np.ndarray, np.ndarray]:
     coder = _Encoder(lanes, steps)
     for start, end in _epochs(steps):
         model = ContextModel(grid[: start + 2], n_ids)
-        for first in range(start, end, STEPS_AT_ONCE):
-            intervals = model.intervals(grid[first : min(first + STEPS_AT_ONCE, end) + 2].astype(np.int64))
-            for starts, ends, totals in zip(*(part.view(np.uint64) for part in intervals)):
-                coder.narrow(starts, ends, totals)
+        earlier, previous = grid[start : start + 2].astype(np.int64)
+        pairs = model.pair_contexts(earlier, previous)
+        for step in range(start, end):
+            current, totals = grid[step + 2].astype(np.int64), model.totals(pairs, previous)
+            starts, sizes, pairs = model.intervals(pairs, previous, current)
+            coder.narrow(starts.view(np.uint64), sizes.view(np.uint64), totals.view(np.uint64))
+            previous = current
     return coder.finish()
 
 
@@ -56,8 +58,8 @@ def decode_ids(words: np.ndarray, lane_words: np.ndarray, n_tokens: int, n_ids:
         pairs = model.pair_contexts(earlier, ids)
         for step in range(start, end):
             points = coder.points(model.totals(pairs, ids).view(np.uint64))
-            ids, starts, ends, pairs = model.resolve(pairs, ids, points.view(np.int64))
-            coder.narrow(starts.view(np.uint64), ends.view(np.uint64))
+            ids, starts, sizes, pairs = model.resolve(pairs, ids, points.view(np.int64))
+            coder.narrow(starts.view(np.uint64), sizes.view(np.uint64))
             grid[step + 2] = ids
     return grid[2:].T.ravel()[:n_tokens].astype("<u4")
 
@@ -75,10 +77,10 @@ class _Encoder:
         self.words = np.zeros((steps + 1) * lanes, np.uint32)
         self.cursors = np.arange(lanes)
 
-    def narrow(self, starts: np.ndarray, ends: np.ndarray, totals: np.ndarray) -> None:
+    def narrow(self, starts: np.ndarray, sizes: np.ndarray, totals: np.ndarray) -> None:
         unit = self.range // totals
         self._raise_low(unit * starts)
-        self.range = unit * (ends - starts)
+        self.range = unit * sizes
         settled = np.flatnonzero(self.range <= WORD_MASK)
         self._emit(settled)
         self.range[settled] <<= WORD
@@ -121,9 +123,9 @@ class _Decoder:
         self.range //= totals
         return self.distance // self.range
 
-    def narrow(self, starts: np.ndarray, ends: np.ndarray) -> None:
+    def narrow(self, starts: np.ndarray, sizes: np.ndarray) -> None:
         self.distance -= self.range * starts
-        self.range *= ends - starts
+        self.range *= sizes
         settled = np.flatnonzero(self.range <= WORD_MASK)
         cursors = self.cursors[settled]
         self.distance[settled] = self.distance[settled] << WORD | self.words[cursors]
