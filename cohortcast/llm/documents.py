@@ -64,6 +64,13 @@ def join_findings(docs: DataFrame, findings: DataFrame, name: str, how: str = "l
     return docs.join(findings.select(F.struct("*").alias(name)), same_row, how)
 
 
+def findings_by_row(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """For every row of `docs`: doc_id and the struct `found`, as in `join_findings` but without moving any text."""
+    rows, found = keyed_texts(docs).drop("text"), F.col("found")
+    same_row = found["doc_id"].eqNullSafe(F.col("doc_id")) & (found["row_hash"] == F.col("row_hash"))
+    return rows.join(findings.select(F.struct("*").alias("found")), same_row, "left")
+
+
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of `docs` that `unwanted` does not name by `doc_id` and `row_hash`."""
     return join_findings(docs, unwanted.select("doc_id", "row_hash"), unused_name(docs, "unwanted"), "left_anti")

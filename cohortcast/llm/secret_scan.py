@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortcast.llm.documents import join_findings, keyed_texts, texts, unused_name
+from cohortcast.llm.documents import findings_by_row, join_findings, keyed_texts, unused_name
 from cohortcast.operators.joins import join_skewed
 from cohortcast.workspace import materialize
 
@@ -77,9 +77,7 @@ def secrets_by_document(docs: DataFrame, ownership: Ownership = Ownership()) ->
     finding = F.struct("start", F.array_position(F.lit(KINDS), F.col("kind")).alias("order"), "kind", "end", "verdict")
     found = find_secrets(docs, ownership).groupBy(*ROW).agg(F.array_sort(F.collect_list(finding)).alias("all"))
     findings = F.transform("found.all", lambda entry: entry.dropFields("order"))
-    return join_findings(texts(docs), found, "found").select(
-        "doc_id", F.coalesce(findings, F.array()).alias("findings")
-    )
+    return findings_by_row(docs, found).select("doc_id", F.coalesce(findings, F.array()).alias("findings"))
 
 
 def mask_secrets(docs: DataFrame, ownership: Ownership = Ownership(), mask: str = "<SECRET>") -> DataFrame:
