@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep matching linear and free of recursion, whatever the length of a line.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_PLAIN_LINE = r'\A"[^",]*+"(?:,"[^",]*+")*+\z'
+# In a valid line with one more comma at its end, this captures a field without its outer quotes.
+_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+,'
 
 # The only accepted spellings of numbers and times.
 _SPELLINGS = {
@@ -25,16 +26,25 @@ _SPELLINGS = {
 
 def split_fields(line: Column) -> Column:
     """The unquoted, untrimmed fields of a line, empty ones as null; null if the line misuses quotes."""
+    return F.transform(raw_fields(line), field_text)
 
-    def unquote(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
 
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    # Most lines have no comma or quote inside their fields, and can simply be cut at the commas.
-    is_plain = ~line.contains('"') | line.rlike(_PLAIN_LINE)
-    fields = F.when(is_plain, F.split(line, ",", -1)).when(line.rlike(_LINE), quoted_fields)
-    return F.transform(fields, unquote)
+def raw_fields(line: Column) -> Column:
+    """The fields of a line with their inner quotes still doubled; null if the line misuses quotes.
+
+    A reader that knows its columns takes the `field_text` of each. Spark compiles that, but interprets `split_fields`.
+    """
+    # Most lines quote no field or all of them, with no comma or quote inside, and can simply be cut at the commas.
+    bare = F.replace(line, F.lit('"'))
+    all_quoted = F.concat(F.lit('"'), F.replace(bare, F.lit(","), F.lit('","')), F.lit('"'))
+    is_plain = ~line.contains('"') | (line == all_quoted)
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT), 1)
+    return F.when(is_plain, F.split(bare, ",", -1)).when(line.rlike(_LINE), quoted_fields)
+
+
+def field_text(field: Column) -> Column:
+    """The text of one of the `raw_fields`; null if it is empty."""
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
 
 
 def parse_field(text: Column, sql_type: str, subseconds: bool = False) -> Column:

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampNTZType, TimestampType
 
-from cohortcast.functions.arrays import evaluated_once
-from cohortcast.functions.csv_fields import parse_field, split_fields
+from cohortcast.functions.csv_fields import field_text, parse_field, raw_fields
 from cohortcast.operators.joins import join_skewed
 from cohortcast.operators.ordering import ROW_BITS, number_rows
 from cohortcast.sources.schemas import FILE_ORDER, ID_COLUMNS, SourceTable
@@ -67,28 +66,29 @@ def stage_source_csv(spark: SparkSession, table: SourceTable, path: str, multili
         F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_row"),
     )
-    line, fields = F.col("value"), F.col("_fields")
-    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    texts = {field: F.get(fields, position) for position, field in enumerate(table.fields)}
+    line, record, fields = F.col("value"), F.col("_record"), F.col("_fields")
+    texts = {field: F.col(f"_text_{no}") for no, field in enumerate(table.fields)}
     fault = F.coalesce(
         F.when(fields.isNull(), WRONG_QUOTING).when(F.size(fields) != len(texts), WRONG_FIELD_COUNT),
         *[F.when(text.isNotNull() & F.col(field.name).isNull(), field.name) for field, text in texts.items()],
     )
     parsed = materialize(
         (_whole_records(lines) if multiline else lines)
-        .withColumn("_fields", evaluated_once(split_fields(record)))
+        .withColumn("_record", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
+        .withColumn("_fields", raw_fields(record))
+        .withColumns({f"_text_{no}": field_text(F.get(fields, no)) for no in range(len(texts))})
         .withColumns({field.name: parse_field(text, field.sql_type, subseconds=True) for field, text in texts.items()})
         .withColumn("_may_head", fields.isNotNull() & ~record.contains("\r"))
         .select(*table.columns, fault.alias("fault"), "_may_head", "_split", "_row")
     )
     # A header with an open quote, or with bare CRs for line ends, may have swallowed records, so it is a fault.
     is_header = (F.col("_split.file_block_start") == 0) & (F.col("_row") == F.col("_first_row"))
-    splits, order = parsed.groupBy("_split").agg(F.min("_row").alias("_first_row")), []
+    splits, order = materialize(parsed.groupBy("_split").agg(F.min("_row").alias("_first_row"))), []
     if table.ordered:
         # Spark reads file splits in any order but each one from start to end, so only the splits need ranking.
         splits = number_rows(splits, ["_split"], "_split_no").frame
         order = [(F.shiftleft("_split_no", ROW_BITS) + F.col("_row") - F.col("_first_row")).alias(FILE_ORDER)]
-    records = join_skewed(parsed, splits if order else materialize(splits), "_split")
+    records = join_skewed(parsed, splits, "_split")
     fault = F.when(is_header, WRONG_QUOTING).otherwise(F.col("fault")).alias("fault")
     return records.where(~(is_header & F.col("_may_head"))).select(*order, *table.columns, fault)
 

@@ -2,7 +2,9 @@
 
 import csv
 import io
+import re
 from datetime import datetime
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -30,6 +32,15 @@ def test_splitting_undoes_the_standard_csv_writer(spark, records, quoting):
     assert found == [[field or None for field in record] for record in records]
 
 
+def test_every_short_line_is_split_like_the_standard_reader_or_refused(spark):
+    lines = ["".join(marks) for length in range(1, 9) for marks in product('a,"', repeat=length)]
+    well_quoted = re.compile(r'(?:(?:"(?:[^"]|"")*"|[^",]*),)+')
+    table = small_table(spark, [(line,) for line in lines], "line string")
+    for line, fields in table.select("line", split_fields(F.col("line"))).collect():
+        expected = [field or None for field in next(csv.reader([line]))]
+        assert fields == (expected if well_quoted.fullmatch(f"{line},") else None), line
+
+
 def test_each_fault_gets_its_reason_and_column(spark, odd_dir):
     found = csv_rejects(spark, odd_dir).collect()
     rejects = {(row.file_name, row.line_no): (row.reason, row.column_name) for row in found}
