@@ -7,14 +7,17 @@ at a fraction of the cost. Any other kind of tokenizer is simply applied to whol
 
 from __future__ import annotations
 
+import codecs
 import os
 import string
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -34,6 +37,14 @@ BYTE_KINDS[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = VISIB
 BYTE_KINDS[list(string.ascii_letters.encode())] |= LETTER
 BYTE_KINDS[list(string.punctuation.encode())] |= MARK
 
+# A piece that the pre-tokenizer leaves whole: Latin, Greek, Cyrillic, kana, Han or Hangul letters, after any one space.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁぁ-ゖァ-ヺ一-龥가-힣]+$"
+# The bytes that a byte-level vocabulary spells, in this order, from U+0100 on. All others stand for themselves.
+UNPRINTED = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+SPELLINGS = "".join(chr(0x100 + UNPRINTED.index(byte) if byte in UNPRINTED else byte) for byte in range(256))
+# No UTF-8 text holds this byte.
+DIVIDER = 0xFF
+
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     """The tokenizer file's content for `encoder_for`. The default is the byte-level BPE in `$TOKENIZER_DIR`."""
@@ -64,19 +75,17 @@ class Encoder:
             and not splitter.add_prefix_space
             and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
         )
-        self.token_bytes = np.array([len(tokenizer.id_to_token(no) or "") for no in range(tokenizer.get_vocab_size())])
-        self.cache = PieceCache()
+        tokens = [tokenizer.id_to_token(no) or "" for no in range(tokenizer.get_vocab_size())]
+        self.token_bytes, self.cache = np.array([len(token) for token in tokens]), PieceCache()
+        # The divider keeps words apart only if it is a token and part of no other.
+        self.divides = [token for token in tokens if SPELLINGS[DIVIDER] in token] == [SPELLINGS[DIVIDER]]
+        self.merger = Tokenizer(tokenizer.model)
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the offsets of the texts among them."""
-        ids, offsets = self._encode_pieces(column) if self.by_pieces else self._encode_whole(column.to_pylist())
+        ids, offsets = self._encode_pieces(column) if self.by_pieces else _ids_of(self.tokenizer, column.to_pylist())
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        # One text per call keeps the library from starting threads beside Spark's other tasks.
-        lists = [self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
-        return np.fromiter(chain.from_iterable(lists), "<u4"), offsets_of([len(ids) for ids in lists])
-
     def _encode_pieces(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = flat_bytes(column)
         border = _certain_borders(data, text_offsets)
@@ -86,13 +95,31 @@ class Encoder:
         starts, counts = self.cache.look_up(keys)
         if len(missed := np.flatnonzero(counts == 0)):
             coded = binary_column(data, cuts).take(missed).dictionary_encode()
-            ids, offsets = self._encode_new(coded.dictionary)
-            numbers = coded.indices.to_numpy()
-            starts[missed], counts[missed] = self.cache.store(ids) + offsets[numbers], np.diff(offsets)[numbers]
+            starts[missed], counts[missed] = self._store_new(coded.dictionary)[:, coded.indices.to_numpy()]
             self.cache.remember(keys[:, missed], starts[missed], counts[missed])
         return self.cache.ids.take(ranges(starts, counts)), offsets_of(counts)[np.searchsorted(cuts, text_offsets)]
 
-    def _encode_new(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _store_new(self, pieces: pa.Array) -> np.ndarray:
+        """Encode pieces into the cache's `ids`. Returns where the ids of each one start, and how many they are."""
+        is_word = pc.match_substring_regex(pieces.cast(pa.string()), PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_word, places = is_word & self.divides, np.empty((2, len(pieces)), np.int64)
+        for chosen, encode in ((is_word, self._encode_words), (~is_word, self._encode_others)):
+            if chosen.any():
+                ids, offsets = encode(pieces.filter(chosen))
+                places[:, chosen] = self.cache.store(ids) + offsets[:-1], np.diff(offsets)
+        return places
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Plain words need no pre-tokenizer, so they go straight to the merges, many per call with dividers between."""
+        data, offsets = flat_bytes(words)
+        divided = np.insert(data, offsets[1:], DIVIDER)
+        call_starts = [offsets[part.start] + part.start for part in portions(np.diff(offsets), 1 << 10)]
+        calls = (codecs.charmap_decode(call, "strict", SPELLINGS)[0] for call in np.split(divided, call_starts[1:]))
+        ids, _ = _ids_of(self.merger, calls)
+        ends = np.flatnonzero(ids == self.merger.token_to_id(SPELLINGS[DIVIDER]))
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+
+    def _encode_others(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode many pieces per call, wherever the border between two of them is certain as well."""
         data, offsets = flat_bytes(pieces)
         call_starts = [offsets[part.start] for part in portions(np.diff(offsets), 1 << 10)]
@@ -102,7 +129,7 @@ class Encoder:
         apart[:-1] |= ends_blank
         apart[1:] |= ends_blank
         calls = binary_column(data, np.union1d(offsets[apart], call_starts)).cast(pa.string())
-        ids, _ = self._encode_whole(calls.to_pylist())
+        ids, _ = _ids_of(self.tokenizer, calls.to_pylist())
         return ids, np.searchsorted(offsets_of(self.token_bytes[ids]), offsets)
 
 
@@ -148,6 +175,12 @@ class PieceCache:
         self.slots[keys[2, fits]] = np.column_stack([keys[0], keys[1], (starts << 4 | counts).view(np.uint64)])[fits]
 
 
+def _ids_of(tokenizer: Tokenizer, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    # One text per call keeps the library from starting threads beside Spark's other tasks.
+    lists = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+    return np.fromiter(chain.from_iterable(lists), "<u4"), offsets_of([len(ids) for ids in lists])
+
+
 def _certain_borders(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Per position, whether the pre-tokenizer splits there whatever else the text holds.
 

@@ -1,4 +1,5 @@
 import os
+import re
 from itertools import pairwise
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cohortcast.llm.tokenizing import Encoder, PieceCache
+from cohortcast.llm.tokenizing import PLAIN_WORD, Encoder, PieceCache
 from tests.llm.support import prose
 
 FRAGMENTS = [" ", "  ", "\n", "\n\n", "\t", "\r", "\xa0", "\u3000", "\x85", "\x00", "a", "word", "'s", "'", ".", "1", "é"]
@@ -30,6 +31,12 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(encoder, plain_ids, text
     assert encoded(encoder, texts) == [plain_ids(text) + [7] for text in texts]
 
 
+def test_the_pre_tokenizer_leaves_a_word_of_all_plain_letters_whole(encoder, plain_ids):
+    word = " " + "".join(filter(re.compile(PLAIN_WORD).fullmatch, map(chr, range(1 << 16))))
+    assert encoder.divides and len(encoder.tokenizer.pre_tokenizer.pre_tokenize_str(word)) == 1
+    assert encoded(encoder, [word, "ÿ ÿÿ", "word\n"]) == [plain_ids(text) + [7] for text in (word, "ÿ ÿÿ", "word\n")]
+
+
 def test_a_cache_that_collides_and_overflows_changes_nothing(monkeypatch, tokenizer_definition, plain_ids):
     monkeypatch.setattr(PieceCache, "SLOT_BITS", 4)
     monkeypatch.setattr(PieceCache, "CAPACITY", 300)
