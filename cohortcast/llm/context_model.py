@@ -21,7 +21,10 @@ ORDER_0_WEIGHT = 1 << 18
 MAX_GAIN = 32
 # Ids seen just once in a context are left to the lower orders.
 MIN_COUNT = 2
-CELLS_PER_ENTRY = 2
+CELLS_PER_ENTRY = 4
+# All that coding needs of an entry lies side by side, so that finding it costs a single read from memory.
+ENTRY = np.dtype([(name, np.uint32) for name in ("mark", "before", "weight", "next_pair")])
+GUIDE = np.dtype([("base", np.int64), ("scale", np.int64)])
 
 
 class _Directory:
@@ -30,21 +33,33 @@ class _Directory:
     `marks` ascend within each context and end with its span. Plain binary search is left for the few bad guesses.
     """
 
-    def __init__(self, contexts: np.ndarray, marks: np.ndarray, lasts: np.ndarray):
-        cells = CELLS_PER_ENTRY * np.diff(lasts, prepend=-1) - CELLS_PER_ENTRY
-        self.scales, self.bases = (cells << 32) // np.maximum(marks[lasts], 1), offsets_of(cells + 1)
-        self.marks, self.keys = marks.astype(np.uint32), contexts << 32 | marks
-        self.guesses = offsets_of(np.bincount(self._cells(contexts, marks))).astype(np.int32)
+    def __init__(self, order: Refinement, marks: np.ndarray):
+        cells = CELLS_PER_ENTRY * np.diff(order.lasts, prepend=-1) - CELLS_PER_ENTRY
+        self.guides = _records(GUIDE, offsets_of(cells + 1)[:-1], (cells << 32) // np.maximum(marks[order.lasts], 1))
+        self.entries = _records(ENTRY, marks, order.before, order.weights, order.next_pairs)
+        self.keys = order.contexts << 32 | marks
+        self.guesses = np.bincount(self._cells(order.contexts, marks) + 1).cumsum(dtype=np.int32)
 
     def first_above(self, contexts: np.ndarray, values: np.ndarray) -> np.ndarray:
-        entries = self.guesses.take(self._cells(contexts, values)).astype(np.int64)
-        entries += self.marks.take(entries) <= values
-        late = np.flatnonzero(self.marks.take(entries) <= values)
-        entries[late] = self.keys.searchsorted(contexts[late] << 32 | values[late], "right")
-        return entries
+        """The fields, one row each, of every context's first entry with a mark above the value."""
+        places = self.guesses.take(self._cells(contexts, values))
+        found = self.entries.take(places)
+        late = np.flatnonzero(found["mark"] <= values.astype(np.uint32))
+        places, values = places.take(late) + 1, values.take(late)
+        far = np.flatnonzero(self.entries.take(places)["mark"] <= values)
+        places[far] = self.keys.searchsorted(contexts[late[far]] << 32 | values[far], "right")
+        found.put(late, self.entries.take(places))
+        return found.view(np.uint32).reshape(len(found), -1).T.astype(np.int64, order="C")
+
+    def descend(self, contexts: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Where `points` lie in the order below, where their entries end there, and those entries' other fields."""
+        marks, before, weights, next_pairs = self.first_above(contexts, points)
+        lower_ends = marks - before - weights
+        return np.minimum(points - before, lower_ends - 1), lower_ends, before, weights, next_pairs
 
     def _cells(self, contexts: np.ndarray, values: np.ndarray) -> np.ndarray:
-        return self.bases.take(contexts) + (values * self.scales.take(contexts) >> 32)
+        guides = self.guides.take(contexts)
+        return guides["base"] + (values * guides["scale"] >> 32)
 
 
 class Refinement:
@@ -66,14 +81,8 @@ class Refinement:
         weights = evidence * (lower_totals // doubt)[self.contexts]
         before = np.cumsum(weights) - weights
         before -= before[self.lasts - sizes + 1][self.contexts]
-        self.weights, self.before, self.gains = weights.astype(np.uint32), before.astype(np.uint32), before[self.lasts]
-
-    def widen(self, entries: np.ndarray, ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Turn the ids' intervals of the order below into those of this one. Returns which ids it has seen."""
-        seen = self.ids.take(entries) == ids
-        starts += self.before.take(entries)
-        sizes += self.weights.take(entries) * seen
-        return seen
+        self.weights, self.before, self.gains = weights, before, before[self.lasts].astype(np.uint32)
+        self.next_pairs = np.zeros(len(self.contexts), np.uint32)
 
 
 class ContextModel:
@@ -98,8 +107,7 @@ class ContextModel:
         frequent = np.flatnonzero(triple_counts >= MIN_COUNT)
         n_frequent = np.add.reduceat(triple_counts >= MIN_COUNT, bounds[:-1], dtype=np.int64)
         telling = np.flatnonzero(n_frequent)
-        self.pair_of_entry = np.zeros(len(self.first.ids), np.int32)
-        self.pair_of_entry[self.first.places[n_frequent[usual] > 0]] = numbers = np.arange(len(telling)) + 1
+        self.first.next_pairs[self.first.places[n_frequent[usual] > 0]] = numbers = np.arange(len(telling)) + 1
         self.last_of_pair = np.append(0, pairs[telling] & ID_MASK)
         keys = np.repeat(numbers, n_frequent[telling]) << ID_BITS | triples[frequent] & ID_MASK
         misses = np.append(0, (np.diff(bounds) - n_frequent)[telling])
@@ -113,30 +121,38 @@ class ContextModel:
 
     def intervals(self, pairs: np.ndarray, previous: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
         """The start and the size of each id's interval, and the next pair contexts."""
-        starts, sizes, next_pairs = self._order_1(previous, ids)
-        self.second.widen(self._second_by_id.first_above(pairs, self.starts.take(ids)), ids, starts, sizes)
-        return starts, sizes, next_pairs
+        return self._refined(ids, (self._second_by_id, pairs), (self._first_by_id, previous))
 
     def resolve(self, pairs: np.ndarray, previous: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, ...]:
         """The ids whose intervals hold `points`, and what `intervals` gives for them."""
-        entries, orders = [], ((self.second, pairs), (self.first, previous))
-        for (order, contexts), (directory, lower_lasts) in zip(orders, self._by_point):
-            entries.append(directory.first_above(contexts, points))
-            points = np.minimum(points - order.before.take(entries[-1]), lower_lasts.take(entries[-1]))
+        second, first = self._by_point
+        points, second_ends, second_before, second_weights, _ = second.descend(pairs, points)
+        points, first_ends, first_before, first_weights, next_pairs = first.descend(previous, points)
         ids = self._id_at.take(points).astype(np.int64)
-        starts, sizes, next_pairs = self._order_1(previous, ids, entries[1])
-        self.second.widen(entries[0], ids, starts, sizes)
-        return ids, starts, sizes, next_pairs
-
-    def _order_1(self, previous: np.ndarray, ids: np.ndarray, entries: np.ndarray | None = None) -> tuple:
         starts, sizes = self.starts.take(ids), self.sizes.take(ids)
-        entries = self._first_by_id.first_above(previous, starts) if entries is None else entries
-        seen = self.first.widen(entries, ids, starts, sizes)
-        return starts, sizes, (self.pair_of_entry.take(entries) * seen).astype(np.int64)
+        seen = first_ends == starts + sizes
+        starts += first_before
+        sizes += first_weights * seen
+        sizes += second_weights * (second_ends == starts + sizes)
+        return ids, starts + second_before, sizes, next_pairs * seen
+
+    def _order_1(self, previous: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+        return self._refined(ids, (self._first_by_id, previous))
+
+    def _refined(self, ids: np.ndarray, *orders: tuple[_Directory, np.ndarray]) -> tuple[np.ndarray, ...]:
+        """The ids' intervals of order 0 widened by `orders`, of which the last is order 1 and names the next pairs."""
+        firsts, ends = self.starts.take(ids), self.starts[1:].take(ids)
+        starts, sizes = firsts.copy(), ends - firsts
+        for directory, contexts in orders:
+            marks, before, weights, next_pairs = directory.first_above(contexts, firsts)
+            seen = marks == ends
+            starts += before
+            sizes += weights * seen
+        return starts, sizes, next_pairs * seen
 
     def _by_id(self, order: Refinement) -> _Directory:
         """Ids are searched by where their intervals of order 0 lie, which spreads the frequent ones apart."""
-        return _Directory(order.contexts, self.starts.take(order.ids + 1, mode="clip"), order.lasts)
+        return _Directory(order, self.starts.take(order.ids + 1, mode="clip"))
 
     @cached_property
     def _first_by_id(self) -> _Directory:
@@ -151,17 +167,21 @@ class ContextModel:
         return np.repeat(np.arange(len(self.sizes), dtype=np.min_scalar_type(len(self.sizes))), self.sizes)
 
     @cached_property
-    def _by_point(self) -> list[tuple[_Directory, np.ndarray]]:
-        """From order 2 down: entries by the ends of their intervals, and each one's last point in the order below."""
+    def _by_point(self) -> list[_Directory]:
+        """From order 2 down: entries by the ends of their intervals."""
         ids = np.minimum(self.second.ids, len(self.sizes) - 1)
         starts, sizes, _ = self._order_1(self.last_of_pair[self.second.contexts], ids)
         # The pair that predicts nothing can precede any id, so its one entry has to hold every point.
         starts[0], sizes[0] = 0, (1 << 32) - 1
         below = (self.second, starts + sizes), (self.first, self.starts.take(self.first.ids + 1, mode="clip"))
-        return [
-            (_Directory(order.contexts, ends + order.before + order.weights, order.lasts), (ends - 1).astype(np.uint32))
-            for order, ends in below
-        ]
+        return [_Directory(order, ends + order.before + order.weights) for order, ends in below]
+
+
+def _records(layout: np.dtype, *fields: np.ndarray) -> np.ndarray:
+    records = np.empty(len(fields[0]), layout)
+    for name, values in zip(layout.names, fields):
+        records[name] = values
+    return records
 
 
 def _tally(history: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
