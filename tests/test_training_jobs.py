@@ -9,9 +9,11 @@ from cohortcast.models.storage import ModelStore
 from cohortcast.plans import classifiers, handset_models, importance, later_batches, networks, presets, tuning, workflow
 from cohortcast.plans.devices_sql import LABELLED_DEVICES, MODELLED_DEVICES
 from cohortcast.plans.evaluation_sql import CROSS_VALIDATED_PRIOR
+from cohortcast.plans.features import TOKENS
 from cohortcast.plans.features_sql import TOKEN_FEATURES, USAGE_TOKENS
 from cohortcast.plans.later_batches_sql import LATER_USAGE_TOKENS
 from cohortcast.plans.matrices import fold_token_selection
+from cohortcast.plans.modelling import HELD_OUT_FOLD, labelled_in_folds
 from cohortcast.sources.submissions import read_submissions
 from cohortcast.sources.tables import Tables
 from tests.odd_tables import odd_tables
@@ -206,6 +208,25 @@ def test_a_later_batch_is_scored_from_the_saved_model_alone(spark, medium_dir, f
     assert_rows(later_batches.score_later_devices(spark, batch_only.folder, model_dir), rows_of(scored))
 
 
+def test_both_periods_are_measured_on_the_same_held_out_devices(spark, medium_dir, features_dir, tmp_path):
+    preset, tables = presets.NETWORK_LABELS.with_settings(**SMALL_NETWORK), Tables(spark, medium_dir)
+    found = later_batches.later_period_log_loss(spark, medium_dir, str(tmp_path), features_dir, preset)
+    model_dir = str(tmp_path / "network_labels_model")
+    held_out = labelled_in_folds(tables, preset.validation).where(f"fold = {HELD_OUT_FOLD}").select("device_id", "grp")
+    in_both = "SELECT device_id FROM device_events INTERSECT SELECT device_id FROM later_device_events"
+    devices = held_out.toPandas().merge(run_sql(in_both, medium_dir).to_pandas())
+    stored_tokens = Tables(spark, features_dir).read(TOKENS)
+    scored = {
+        "earlier": ModelStore(spark, model_dir).load().transform(held_out, stored_tokens),
+        "later": later_batches.score_later_devices(spark, medium_dir, model_dir),
+    }
+    expected = [(period, len(devices), log_loss(devices.merge(rows.toPandas()))) for period, rows in scored.items()]
+    assert len(devices) > 20
+    assert_rows(found.select("period", "n_devices", "log_loss"), expected)
+    nobody = later_batches.loss_by_period(tables, model_dir, held_out.limit(0))
+    assert_rows(nobody, [(period, 0, None, None, None) for period in scored])
+
+
 def test_features_are_ranked_by_what_shuffling_them_costs(spark, medium_dir, features_dir):
     rows = importance.dense_feature_importance(spark, medium_dir, None, features_dir, BOOSTED).toPandas()
     trained = classifiers.classify_boosted_dense(spark, medium_dir, None, features_dir, BOOSTED).where("held_out")
