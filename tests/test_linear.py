@@ -8,6 +8,7 @@ from cohortcast.models import linear
 from cohortcast.models.blocks import BLOCK_CELLS_SETTING
 from cohortcast.models.delivery import BROADCAST_BYTES_SETTING
 from cohortcast.models.linear import LinearSettings, train_linear
+from cohortcast.models.sparse import RowGroups
 from cohortcast.models.training import Trial, softmax
 from cohortcast.plans.devices_sql import LABELLED_DEVICES
 from cohortcast.plans.features_sql import PHONE_TOKENS
@@ -94,3 +95,11 @@ def test_converged_handset_weights_are_within_a_thousandth_of_the_minimum(spark,
         optimum, ahead = moved, moved + no / (no + 3) * (moved - optimum)
     assert result["objective"].to_numpy() == pytest.approx(objective(weights.to_numpy()))
     assert result["objective"][0] == pytest.approx(objective(optimum), rel=0.001)
+
+
+def test_groups_of_any_size_are_summed_whole():
+    chance, lengths = np.random.default_rng(0), [0, 1, 5_000, 0, *range(70), *[3] * 2_000]
+    offsets, table = np.cumsum([0, *lengths]), chance.normal(size=(256, 3))
+    rows = chance.integers(len(table), size=offsets[-1])
+    expected = [table[own].sum(axis=0) for own in np.split(rows, offsets[1:-1])]
+    assert RowGroups.of(offsets, rows, len(table)).sums(table) == pytest.approx(np.array(expected))
