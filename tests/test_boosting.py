@@ -123,3 +123,23 @@ def test_checkpoints_hold_the_state_but_not_the_blocks(spark):
             pairs = state.pairs.collect()
         assert pairs == [("block a", 20), ("block b", 21)]
         assert state.states.isCheckpointed() and state.states.collect() == [20, 21]
+
+
+def test_each_task_adds_finished_trees_once_however_many_levels_follow(spark, toy, monkeypatch):
+    add_trees, share_out, n_tasks = boosting._add_trees, boosting.share_out, []
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(*arguments):
+        calls.add(1)
+        return add_trees(*arguments)
+
+    def noted(*arguments):
+        copies, share_of = share_out(*arguments)
+        n_tasks.append(copies.getNumPartitions())
+        return copies, share_of
+
+    monkeypatch.setattr(boosting, "_add_trees", counted)
+    monkeypatch.setattr(boosting, "share_out", noted)
+    with session_settings(spark, {BLOCK_CELLS_SETTING: 4_000}):
+        train_boosted(toy.examples, [Trial(replace(SETTINGS, max_rounds=2), 0)])
+    assert calls.value == 2 * n_tasks[0]
