@@ -148,3 +148,19 @@ def test_without_training_devices_the_weights_stay_as_they_were(toy):
     only_held_out = toy.examples.outside(1).outside(2).outside(3)
     fit = train_network(only_held_out, Trial(replace(SETTINGS, max_epochs=9, patience=2), 0))
     assert [(entry.train_loss, entry.valid_loss) for entry in fit.history] == [(None, fit.valid_loss)] * 3
+
+
+def test_broadcasts_of_large_weights_do_not_pile_up(toy, monkeypatch):
+    trial, with_own_rows, live, counts = Trial(replace(SETTINGS, max_epochs=4), 0), network.with_own_rows, [], []
+    expected = train_network(toy.examples, trial).history
+
+    def tracked(*arguments):
+        supplied, release = with_own_rows(*arguments)
+        live.append(release)
+        counts.append(len(live))
+        return supplied, lambda: (live.remove(release), release())
+
+    monkeypatch.setattr(network, "MAX_REPLAY_BYTES", 1)
+    monkeypatch.setattr(network, "with_own_rows", tracked)
+    assert train_network(toy.examples, trial).history == expected
+    assert max(counts) <= 3 and not live
