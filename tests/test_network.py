@@ -13,7 +13,7 @@ from cohortcast.models.sparse import SparseRows
 from cohortcast.models.storage import TokenClassifier
 from cohortcast.models.training import Trial, best_round
 from cohortcast.operators.selection import NO_FOLD
-from cohortcast.plans.modelling import fold_vocabularies, token_examples
+from cohortcast.plans.modelling import fold_vocabularies, token_examples, train_on_tokens
 from cohortcast.plans.presets import NETWORK_PHONE
 from tests.support import assert_rows, rows_of, session_settings
 from tests.toy_problem import ToyProblem
@@ -164,3 +164,9 @@ def test_broadcasts_of_large_weights_do_not_pile_up(toy, monkeypatch):
     monkeypatch.setattr(network, "with_own_rows", tracked)
     assert train_network(toy.examples, trial).history == expected
     assert max(counts) <= 3 and not live
+
+
+def test_a_sweep_can_keep_the_losses_without_the_weights(toy):
+    cases = [(toy.examples, Trial(replace(SETTINGS, max_epochs=1), 0))]
+    (whole,), (bare,) = train_on_tokens(cases), train_on_tokens(cases, keep_networks=False)
+    assert bare.history == whole.history and bare.model is None and whole.model is not None
