@@ -103,3 +103,16 @@ def test_groups_of_any_size_are_summed_whole():
     rows = chance.integers(len(table), size=offsets[-1])
     expected = [table[own].sum(axis=0) for own in np.split(rows, offsets[1:-1])]
     assert RowGroups.of(offsets, rows, len(table)).sums(table) == pytest.approx(np.array(expected))
+
+
+def test_no_more_sums_are_sent_than_there_are_cores(spark, toy, monkeypatch):
+    add_up_blocks, n_cores, sent = linear.add_up_blocks, spark.sparkContext.defaultParallelism, []
+
+    def counted(partials, *arguments, **options):
+        sent.append(partials.count())
+        return add_up_blocks(partials, *arguments, **options)
+
+    monkeypatch.setattr(linear, "add_up_blocks", counted)
+    with session_settings(spark, {BLOCK_CELLS_SETTING: 5_000 // n_cores}):
+        train_linear(toy.examples, [Trial(replace(SETTINGS, max_rounds=1), 0)])
+    assert 0 < max(sent) <= n_cores
