@@ -1,3 +1,4 @@
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -116,3 +117,20 @@ def test_no_more_sums_are_sent_than_there_are_cores(spark, toy, monkeypatch):
     with session_settings(spark, {BLOCK_CELLS_SETTING: 5_000 // n_cores}):
         train_linear(toy.examples, [Trial(replace(SETTINGS, max_rounds=1), 0)])
     assert 0 < max(sent) <= n_cores
+
+
+def test_large_sums_are_collected_as_about_one_number_per_weight(spark, monkeypatch):
+    wide, absorb, sizes = ToyProblem.build(spark, n_devices=200, n_features=800), linear._Descent.absorb, []
+    trial = Trial(replace(SETTINGS, learning_rate=0.002, max_rounds=3), 0)
+    (expected,) = train_linear(wide.examples, [trial])
+
+    def absorb_and_weigh(descent, *found):
+        sizes.append(len(pickle.dumps(found)))
+        absorb(descent, *found)
+
+    monkeypatch.setattr(linear, "SMALL_SUMS_BYTES", 0)
+    monkeypatch.setattr(linear._Descent, "absorb", absorb_and_weigh)
+    with session_settings(spark, {BLOCK_CELLS_SETTING: 30_000}):
+        (fit,) = train_linear(wide.examples, [trial])
+    assert fit.model.weights == pytest.approx(expected.model.weights)
+    assert max(sizes) < 1.2 * fit.model.weights.nbytes
