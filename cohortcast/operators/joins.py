@@ -7,6 +7,7 @@ a side is an aggregate on the key. The salt is a hash of the row, so a retried t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -28,6 +29,55 @@ MAX_HOT_KEYS = 100_000
 # The keys of a stream cannot be counted beforehand, so all of them are split this many ways.
 STREAM_SALTS = 16
 
+# Session setting: the stored input behind one task of a large shuffle. Rows take many times that once they fan out.
+TASK_INPUT_SETTING = "spark.cohortcast.shuffle.taskInputBytes"
+TASK_INPUT_BYTES = 4 << 20
+
+# Spark reports at least this size for input whose size it does not know.
+UNKNOWN_BYTES = 1 << 62
+
+# The share of the small-input size up to which a stored catalogue is broadcast.
+CATALOGUE_SHARE = 1 / 8
+
+
+def spread(rows: DataFrame, key: str, sized_by: Sequence[DataFrame] = ()) -> DataFrame:
+    """`rows` partitioned by `key`, in tasks that do not grow with their stored input, or with that of `sized_by`.
+
+    Adaptive execution sizes tasks by compressed shuffle bytes, and cannot see how far the rows fan out afterwards.
+    """
+    spark, sizes = rows.sparkSession, [input_bytes(frame) for frame in sized_by or [rows] if not frame.isStreaming]
+    per_task = int(spark.conf.get(TASK_INPUT_SETTING, str(TASK_INPUT_BYTES)))
+    n_tasks = math.ceil(sum(size for size in sizes if size < UNKNOWN_BYTES) / per_task)
+    n_cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(key) if n_tasks <= 1 else rows.repartition(n_cores * math.ceil(n_tasks / n_cores), key)
+
+
+def aggregate_by_key(
+    rows: DataFrame, key: str, aggregate: Callable[[DataFrame], DataFrame], log: DataFrame
+) -> DataFrame:
+    """`aggregate(rows)`, for an aggregate that groups by `key` and more, and may fan the rows out first.
+
+    An ordinary key's rows cross the shuffle as they are, and later steps by `key` need no other. Keys that are hot
+    in `log`, the table that they come from, are aggregated before their shuffle instead.
+    """
+    hot = None if _is_small(log) else _hot_keys(log, None, [key])
+    if hot is None:
+        return aggregate(spread(rows, key))
+    ordinary, crowded = (rows.join(hot, key, how) for how in ("left_anti", "left_semi"))
+    return aggregate(spread(ordinary, key)).union(aggregate(crowded))
+
+
+def join_spread(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """`rows.join(lookup, key, how)` in tasks of bounded size, for a key with a bounded number of rows."""
+    return (rows if _is_small(rows) or is_broadcastable(lookup) else spread(rows, key)).join(lookup, key, how)
+
+
+def join_catalogue(rows: DataFrame, catalogue: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Like `join_skewed`, but a `catalogue` that is small on disk is broadcast, so `rows` keep their partitions."""
+    if _is_small(catalogue, CATALOGUE_SHARE):
+        return rows.join(F.broadcast(catalogue), key, how)
+    return join_skewed(rows, catalogue, key, how)
+
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """`rows.join(lookup, on, how)`, inner or left, for a `lookup` of any size with few rows per key.
@@ -61,12 +111,12 @@ def join_logs(
         hot_right = materialize(right.join(hot, keys, "left_semi").distinct())
         pieces.append(_join_salted(hot_left, hot_right, keys, "inner", _hot_keys(hot_left, hot_right, keys)))
         left, right = left.join(hot, keys, "left_anti"), right.join(hot, keys, "left_anti")
-    ordinary = condense(left.repartition(key)).join(right.repartition(key).distinct(), keys)
+    ordinary = condense(spread(left, key, [left, right])).join(spread(right, key, [left, right]).distinct(), keys)
     return reduce(DataFrame.union, pieces, ordinary)
 
 
-def _is_small(frame: DataFrame) -> bool:
-    limit = int(frame.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
+def _is_small(frame: DataFrame, share: float = 1) -> bool:
+    limit = share * int(frame.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
     return not frame.isStreaming and input_bytes(frame) <= limit
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from cohortcast.operators.joins import spread
 from cohortcast.workspace import input_bytes, is_complete, subfolders
 
 BATCH = "batch"
@@ -56,6 +57,9 @@ class KeyedTable:
     An upsert writes only the changed rows, and reading merges them into the last snapshot. Every `snapshot_every`
     batches a new snapshot is taken if the changes have grown large enough to pay for it; whatever precedes it may then
     be expired by the storage's retention rules. Upserting a row for which `removed` holds deletes its key.
+
+    `clustered_by` may name a key column with a bounded number of keys per value. Rows that share it are merged in
+    one task, and compress well on their way there if they were written together.
     """
 
     def __init__(
@@ -67,6 +71,7 @@ class KeyedTable:
         keep_lowest: str | None = None,
         removed: Column | None = None,
         snapshot_every: int = 16,
+        clustered_by: str | None = None,
     ):
         self.changes = AppendTable(spark, f"{folder}/changes", schema)
         self.snapshots = AppendTable(spark, f"{folder}/snapshots", schema)
@@ -74,6 +79,7 @@ class KeyedTable:
         self.keep_lowest = keep_lowest
         self.removed = removed
         self.snapshot_every = snapshot_every
+        self.clustered_by = clustered_by
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Merge in `rows`, at most one per key. Batches must come in ascending order, but may be repeated."""
@@ -93,6 +99,8 @@ class KeyedTable:
             versions = versions.union(self.snapshots.read(after=snapshot - 1, before=snapshot + 1))
         if only is not None:
             versions = versions.join(only.select(self.keys), self.keys, "left_semi")
+        if self.clustered_by:
+            versions = spread(versions, self.clustered_by)
         names = self.changes.schema.names
         precedence = F.col(self.keep_lowest) if self.keep_lowest else -F.col(BATCH)
         winners = [F.min_by(name, precedence).alias(name) for name in names if name not in self.keys]

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from cohortcast.functions.clock import hour_start
 from cohortcast.operators.activity import device_activity
 from cohortcast.operators.apps import with_labels
-from cohortcast.operators.joins import join_logs
+from cohortcast.operators.joins import aggregate_by_key, join_logs, spread
 from cohortcast.operators.rows import complete_rows
 from cohortcast.operators.tokens import app_features, hour_slot_tokens
 from cohortcast.operators.zones import NO_ZONE, local_hour_histograms, with_own_zone, zone_grid
 from cohortcast.sources.batched_tables import BATCH, AppendTable, KeyedTable
 from cohortcast.sources.schemas import FILE_ORDER
 from cohortcast.streaming.runner import RunningStream, first_arrivals, start_batches, start_upserts
-from cohortcast.workspace import materialize
 
 
 def maintain_device_summary(events: DataFrame, output_dir: str, interval: str | None = None) -> RunningStream:
@@ -79,21 +78,24 @@ def maintain_app_tokens(
         "device_id string, feature string, first_ts timestamp_ntz",
         ["device_id", "feature"],
         keep_lowest="first_ts",
+        clustered_by="device_id",
     )
 
+    def earliest(matches: DataFrame) -> DataFrame:
+        return matches.groupBy("device_id", "app_id").agg(F.min("ts").alias("ts"))
+
     def store(rows: DataFrame, batch: int) -> None:
-        keys = ["event_id", "device_id", "app_id"]
-        rows = materialize(rows.groupBy(keys).agg(F.min("ts").alias("ts")).sortWithinPartitions("event_id"))
-        new_events, new_apps = (rows.select(seen.schema.names).dropna() for seen in (seen_events, seen_apps))
-        seen_events.write(batch, new_events)
-        seen_apps.write(batch, new_apps)
+        for seen in (seen_events, seen_apps):
+            seen.write(batch, rows.select(seen.schema.names).dropna())
         # Ids mostly rise with time, so this range lets the scans skip most of the stored log.
         nearby = F.col("event_id").between(*map(F.lit, rows.agg(F.min("event_id"), F.max("event_id")).first()))
-        all_events = seen_events.read(before=batch + 1).where(nearby).drop(BATCH)
-        earlier_apps = seen_apps.read(before=batch).where(nearby).drop(BATCH)
-        matches = join_logs(new_apps, all_events, "event_id").union(join_logs(earlier_apps, new_events, "event_id"))
-        pairs = materialize(matches.groupBy("device_id", "app_id").agg(F.min("ts").alias("ts")))
-        by_device = with_labels(pairs, app_labels).repartition("device_id")
+        all_events, all_apps = (
+            seen.read(before=batch + 1).where(nearby).withColumn(flag, F.col(BATCH) == batch).drop(BATCH)
+            for seen, flag in ((seen_events, "new_event"), (seen_apps, "new_app"))
+        )
+        matches = join_logs(all_apps, all_events, "event_id").where(F.col("new_event") | F.col("new_app"))
+        pairs = aggregate_by_key(matches.select("device_id", "ts", "app_id"), "device_id", earliest, all_events)
+        by_device = spread(with_labels(pairs, app_labels), "device_id", [pairs])
         tokens = by_device.withColumn("feature", F.explode(app_features()))
         table.upsert(batch, tokens.groupBy(table.keys).agg(F.min("ts").alias("first_ts")))
 

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cohortcast.operators.joins import ROWS_PER_SALT_SETTING, join_logs, join_skewed
+from cohortcast.operators.joins import ROWS_PER_SALT_SETTING, aggregate_by_key, join_logs, join_skewed
 from cohortcast.workspace import materialize
 from tests.support import rows_of, session_settings
 
@@ -62,3 +62,20 @@ def test_ordinary_keys_cost_each_log_one_shuffle(cluster):
 def test_other_join_types_are_refused(spark):
     with pytest.raises(ValueError, match="how"):
         join_skewed(spark.range(1), spark.range(1), "id", "full")
+
+
+def test_a_hot_key_is_aggregated_apart_with_the_same_result(cluster):
+    rows = skewed(cluster, 3_000).select("key", (F.col("id") % 7).alias("item"))
+
+    def count(own):
+        return own.groupBy("key", "item").count()
+
+    counts = aggregate_by_key(rows, "key", count, rows)
+    assert rows_of(counts) == rows_of(count(rows))
+    assert "LeftSemi" in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_steps_by_one_ordinary_key_share_a_shuffle(cluster):
+    rows = cluster.range(500).select((F.col("id") % 100).alias("key"), (F.col("id") % 7).alias("item"))
+    counts = aggregate_by_key(rows, "key", lambda own: own.distinct(), rows).groupBy("key").count()
+    assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
