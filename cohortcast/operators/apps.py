@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions.nulls import all_present
-from cohortcast.operators.joins import join_logs, join_skewed
+from cohortcast.operators.joins import aggregate_by_key, join_catalogue, join_logs
 from cohortcast.operators.rows import complete_rows, distinct_keys
 
 
@@ -22,13 +22,14 @@ def app_sightings(events: DataFrame, app_events: DataFrame, *details: str) -> Da
 
 def device_apps(events: DataFrame, app_events: DataFrame) -> DataFrame:
     """Distinct (device_id, app_id) over the complete events, whether or not the app was in use."""
-    return app_sightings(complete_rows(events), app_events).select("device_id", "app_id").distinct()
+    sightings = app_sightings(complete_rows(events), app_events).select("device_id", "app_id")
+    return aggregate_by_key(sightings, "device_id", lambda rows: rows.distinct(), _event_devices(events))
 
 
 def with_labels(apps: DataFrame, app_labels: DataFrame) -> DataFrame:
     """Add `labels`, the distinct labels of each row's app. As an array they cross a shuffle without fanning out."""
     label_sets = app_labels.groupBy("app_id").agg(F.collect_set("label_id").alias("labels"))
-    labelled = join_skewed(apps, label_sets, "app_id", "left")
+    labelled = join_catalogue(apps, label_sets, "app_id", "left")
     return labelled.withColumn("labels", F.coalesce("labels", F.array()))
 
 
@@ -37,18 +38,23 @@ def event_tag_sets(event_apps: DataFrame, app_tags: DataFrame, tag: str) -> Data
 
     `app_tags` maps app_id to the column `tag`, such as a label or a category name.
     """
-    tagged = join_skewed(event_apps, distinct_keys(app_tags, "app_id", tag), "app_id")
+    tagged = join_catalogue(event_apps, distinct_keys(app_tags, "app_id", tag), "app_id")
     return tagged.groupBy("event_id").agg(F.collect_set(tag).alias(tag))
 
 
 def tagged_event_counts(events: DataFrame, app_events: DataFrame, app_tags: DataFrame, tag: str) -> DataFrame:
     """(device_id, `tag`, n_events): the device's distinct events at which an app with that tag was in use.
 
-    App rows fan out to tags only after their shuffle, and shrink at once to one set per event.
+    App rows fan out to tags only after their shuffle, and shrink at once to one set per event. The sets travel to
+    their device whole, and are counted there.
     """
+
+    def count(sets: DataFrame) -> DataFrame:
+        return sets.withColumn(tag, F.explode(tag)).groupBy("device_id", tag).agg(F.count("*").alias("n_events"))
+
     in_use = _listed_apps(active_rows(app_events))
     shown = join_logs(in_use, _event_devices(events), "event_id", lambda apps: event_tag_sets(apps, app_tags, tag))
-    return shown.withColumn(tag, F.explode(tag)).groupBy("device_id", tag).agg(F.count("*").alias("n_events"))
+    return aggregate_by_key(shown.select("device_id", tag), "device_id", count, _event_devices(events))
 
 
 def label_counts(events: DataFrame, app_events: DataFrame, app_labels: DataFrame) -> DataFrame:
