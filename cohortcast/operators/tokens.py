@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.text import bag_text, token
 from cohortcast.operators.apps import with_labels
+from cohortcast.operators.joins import spread
 
 # Token families.
 BRAND = "phone_brand"
@@ -43,11 +44,11 @@ def usage_tokens(apps: DataFrame, app_labels: DataFrame | None) -> DataFrame:
     """
     if app_labels is None:
         return apps.select("device_id", token(APP, F.col("app_id")).alias("feature"), _once())
-    by_device = with_labels(apps, app_labels).repartition("device_id")
+    by_device = spread(with_labels(apps, app_labels), "device_id", [apps])
     # The extra null label of each row stands for the app itself.
-    spread = by_device.withColumn("label_id", F.explode(F.array_append("labels", F.lit(None))))
+    fanned = by_device.withColumn("label_id", F.explode(F.array_append("labels", F.lit(None))))
     is_app = F.col("label_id").isNull()
-    distinct = spread.select("device_id", "label_id", F.when(is_app, F.col("app_id")).alias("app_id")).distinct()
+    distinct = fanned.select("device_id", "label_id", F.when(is_app, F.col("app_id")).alias("app_id")).distinct()
     feature = F.when(is_app, token(APP, F.col("app_id"))).otherwise(token(LABEL, F.col("label_id")))
     return distinct.select("device_id", feature.alias("feature"), _once())
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortcast.cohorts import CLASS_NAMES, COHORTS
 from cohortcast.functions.text import token_family
 from cohortcast.operators.devices import labelled_devices, stack_splits
-from cohortcast.operators.joins import join_skewed
+from cohortcast.operators.joins import join_catalogue, join_skewed, join_spread
 from cohortcast.operators.ordering import first_rows
 from cohortcast.operators.zones import (
     NO_ZONE,
@@ -116,8 +116,8 @@ def train_test_token_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("device_id")
         .agg(*[F.bool_or(F.col("split") == split).alias(f"in_{split}") for split in ("train", "test")])
     )
-    tokens = materialize(device_tokens(tables).drop("amount").join(roles, "device_id", "left").fillna(False))
-    features = (
+    tokens = materialize(join_spread(device_tokens(tables).drop("amount"), roles, "device_id", "left").fillna(False))
+    features = materialize(
         tokens.groupBy("feature")
         .agg(F.bool_or("in_train").alias("in_train"), F.bool_or("in_test").alias("in_test"))
         .withColumn("unseen", F.col("in_test") & ~F.col("in_train"))
@@ -130,7 +130,7 @@ def train_test_token_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if("unseen").alias("n_unseen_features"),
     )
     device_counts = (
-        join_skewed(tokens.where("in_test"), features.select("feature", "unseen"), "feature")
+        join_catalogue(tokens.where("in_test"), features.select("feature", "unseen"), "feature")
         .groupBy(family, "device_id")
         .agg(F.bool_or("unseen").alias("unseen"))
         .groupBy("family")

@@ -1,13 +1,14 @@
 import pytest
 
 from cohortcast.operators.joins import TASK_INPUT_SETTING
-from cohortcast.plans import reports
+from cohortcast.plans import audits, reports
 from cohortcast.sources.tables import Tables
 from cohortcast.workspace import input_bytes
 from tests.support import assert_rows, rows_of, session_settings
 
 JOBS = [
     reports.category_reach_by_class,
+    audits.train_test_token_coverage,
 ]
 
 
