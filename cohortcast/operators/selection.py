@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortcast.cohorts import CLASS_NAMES
 from cohortcast.functions.arrays import long_array
 from cohortcast.functions.losses import class_index
+from cohortcast.operators.joins import join_spread
 from cohortcast.operators.ordering import number_rows, per_group
 from cohortcast.operators.vectors import Vocabulary
 
@@ -102,7 +103,7 @@ def _class_sums(tokens: DataFrame, labelled: DataFrame, sizes: dict[int, list[in
     """Sums of amounts per feature, fold and class. Tokens of other devices leave a row of nulls."""
     amount = F.col("amount").cast("double")
     by_own_fold = (
-        tokens.join(labelled.withColumn("label", class_index(F.col("grp"))), "device_id", "left")
+        join_spread(tokens, labelled.withColumn("label", class_index(F.col("grp"))), "device_id", "left")
         .groupBy("feature", "label", "own_fold")
         .agg(
             F.struct(
