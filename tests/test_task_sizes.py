@@ -1,7 +1,7 @@
 import pytest
 
 from cohortcast.operators.joins import TASK_INPUT_SETTING
-from cohortcast.plans import audits, matrices, reports
+from cohortcast.plans import audits, estimates, matrices, reports
 from cohortcast.sources.tables import Tables
 from cohortcast.workspace import input_bytes
 from tests.support import assert_rows, rows_of, session_settings
@@ -10,6 +10,7 @@ JOBS = [
     reports.category_reach_by_class,
     audits.train_test_token_coverage,
     matrices.fold_token_selection,
+    estimates.approx_token_selection,
 ]
 
 
