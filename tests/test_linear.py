@@ -1,4 +1,5 @@
 import pickle
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -6,10 +7,10 @@ import pytest
 
 from cohortcast.cohorts import N_CLASSES
 from cohortcast.models import linear
-from cohortcast.models.blocks import BLOCK_CELLS_SETTING
+from cohortcast.models.blocks import BLOCK_CELLS_SETTING, Block
 from cohortcast.models.delivery import BROADCAST_BYTES_SETTING
 from cohortcast.models.linear import LinearSettings, train_linear
-from cohortcast.models.sparse import RowGroups
+from cohortcast.models.sparse import RowGroups, SparseRows
 from cohortcast.models.training import Trial, softmax
 from cohortcast.plans.devices_sql import LABELLED_DEVICES
 from cohortcast.plans.features_sql import PHONE_TOKENS
@@ -134,3 +135,16 @@ def test_large_sums_are_collected_as_about_one_number_per_weight(spark, monkeypa
         (fit,) = train_linear(wide.examples, [trial])
     assert fit.model.weights == pytest.approx(expected.model.weights)
     assert max(sizes) < 1.2 * fit.model.weights.nbytes
+
+
+def test_a_pass_never_holds_the_probabilities_of_a_whole_block():
+    n_devices = 280_000
+    rows = SparseRows(np.arange(n_devices + 1) * 2, np.arange(2 * n_devices, dtype=np.int32) % 600)
+    block = linear._layout(Block(rows, *[np.arange(n_devices) % N_CLASSES] * 5))
+    tracemalloc.start()
+    try:
+        list(linear._measure((([0], block), np.zeros((601, 1, N_CLASSES)), [(0, Trial(SETTINGS, 0))])))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < n_devices * N_CLASSES * 8
