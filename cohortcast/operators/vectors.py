@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions.arrays import evaluated_once, gather_entries, scatter
-from cohortcast.operators.joins import join_skewed
+from cohortcast.operators.joins import join_catalogue, spread
 from cohortcast.operators.ordering import number_rows
 
 
@@ -37,9 +37,9 @@ def with_vectors(devices: DataFrame, tokens: DataFrame, vocabulary: Vocabulary,
 
     A device without known tokens gets empty arrays, or fails the job if a vector is `required`.
     """
-    cells = join_skewed(tokens, vocabulary.frame.select("feature", "feature_index"), "feature")
+    cells = join_catalogue(tokens, vocabulary.frame.select("feature", "feature_index"), "feature")
     gathered = gather_entries(F.col("feature_index"), F.col("amount"))
-    vectors = cells.repartition("device_id").groupBy("device_id").agg(gathered.alias("_entries"))
+    vectors = spread(cells, "device_id").groupBy("device_id").agg(gathered.alias("_entries"))
     absent = F.array().cast("array<struct<index: int, value: bigint>>")
     if required:
         absent = F.raise_error(F.concat(F.lit("no feature vector for device "), F.col("device_id")))

@@ -12,6 +12,7 @@ JOBS = [
     matrices.fold_token_selection,
     estimates.approx_token_selection,
     matrices.select_top_tokens,
+    matrices.selected_design_matrix,
 ]
 
 
