@@ -13,6 +13,7 @@ JOBS = [
     estimates.approx_token_selection,
     matrices.select_top_tokens,
     matrices.selected_design_matrix,
+    matrices.anova_f_scores,
 ]
 
 
