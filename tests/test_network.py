@@ -170,3 +170,19 @@ def test_a_sweep_can_keep_the_losses_without_the_weights(toy):
     cases = [(toy.examples, Trial(replace(SETTINGS, max_epochs=1), 0))]
     (whole,), (bare,) = train_on_tokens(cases), train_on_tokens(cases, keep_networks=False)
     assert bare.history == whole.history and bare.model is None and whole.model is not None
+
+
+def test_devices_with_equal_tokens_and_amounts_are_scored_once(monkeypatch):
+    weights, sizes = initial_weights([9, 5, 4], np.zeros(N_CLASSES), [0.0, 3.0], seed=0), []
+    kinds = SparseRows(np.array([0, 2, 2, 4, 5]), np.array([3, 8, 3, 8, 3]), np.array([1.0, 1.0, 1.0, 2.0, 1.0]))
+    rows = kinds.take(np.arange(1_000) % 4)
+
+    def counted(*arguments):
+        result = forward(*arguments)
+        sizes.append(len(result.probs))
+        return result
+
+    monkeypatch.setattr(network, "forward", counted)
+    expected = forward(weights, Inputs.of(rows, np.float64)).probs
+    assert network.NetworkModel(weights).predict(rows) == pytest.approx(expected, abs=1e-12)
+    assert sizes == [4]
