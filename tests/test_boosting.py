@@ -9,6 +9,7 @@ from cohortcast.models.blocks import BLOCK_CELLS_SETTING, unbatched
 from cohortcast.models.boosting import BoostingSettings, train_boosted
 from cohortcast.models.sparse import SparseRows
 from cohortcast.models.state import EvolvingState
+from cohortcast.models.substitution import model_nodes, score_changes
 from cohortcast.models.training import Trial, softmax
 from tests.support import session_settings
 from tests.toy_problem import ToyProblem
@@ -143,3 +144,12 @@ def test_each_task_adds_finished_trees_once_however_many_levels_follow(spark, to
     with session_settings(spark, {BLOCK_CELLS_SETTING: 4_000}):
         train_boosted(toy.examples, [Trial(replace(SETTINGS, max_rounds=2), 0)])
     assert calls.value == 2 * n_tasks[0]
+
+
+def test_one_walk_gives_the_change_of_scores_for_every_feature(spark):
+    toy = ToyProblem.build(spark, 8)
+    model = train_boosted(toy.examples, [Trial(replace(SETTINGS, max_depth=6, min_split_gain=0), 0)], 8)[0].model
+    donated, columns = np.random.default_rng(0).permutation(toy.bins), toy.rows.by_column()
+    for feature, change in enumerate(score_changes(model_nodes(model), toy.bins, donated)):
+        rescored = model.scores(columns.with_feature(feature, donated[:, feature], 8), 600)
+        assert change.any() and model.scores(columns, 600) + change == pytest.approx(rescored, abs=1e-12)
