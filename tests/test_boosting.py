@@ -5,7 +5,7 @@ import pytest
 
 from cohortcast.cohorts import N_CLASSES
 from cohortcast.models import boosting
-from cohortcast.models.blocks import BLOCK_CELLS_SETTING, unbatched
+from cohortcast.models.blocks import BLOCK_CELLS_SETTING, cached_blocks, unbatched
 from cohortcast.models.boosting import BoostingSettings, train_boosted
 from cohortcast.models.sparse import SparseRows
 from cohortcast.models.state import EvolvingState
@@ -153,3 +153,10 @@ def test_one_walk_gives_the_change_of_scores_for_every_feature(spark):
     for feature, change in enumerate(score_changes(model_nodes(model), toy.bins, donated)):
         rescored = model.scores(columns.with_feature(feature, donated[:, feature], 8), 600)
         assert change.any() and model.scores(columns, 600) + change == pytest.approx(rescored, abs=1e-12)
+
+
+def test_what_every_pass_reads_is_cached_uncompressed_and_may_go_to_disk(spark, toy):
+    with cached_blocks(toy.examples, 2) as blocks, EvolvingState(spark, blocks, lambda no, block: no, 1, 8) as state:
+        state.advance(state.pairs)
+        levels = [blocks.getStorageLevel(), state.states.getStorageLevel()]
+    assert all(level.deserialized and level.useDisk for level in levels)
