@@ -1,3 +1,4 @@
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -5,7 +6,7 @@ import pytest
 
 from cohortcast.cohorts import N_CLASSES
 from cohortcast.models import boosting
-from cohortcast.models.blocks import BLOCK_CELLS_SETTING, cached_blocks, unbatched
+from cohortcast.models.blocks import BLOCK_CELLS_SETTING, Block, cached_blocks, unbatched
 from cohortcast.models.boosting import BoostingSettings, train_boosted
 from cohortcast.models.sparse import SparseRows
 from cohortcast.models.state import EvolvingState
@@ -160,3 +161,18 @@ def test_what_every_pass_reads_is_cached_uncompressed_and_may_go_to_disk(spark,
         state.advance(state.pairs)
         levels = [blocks.getStorageLevel(), state.states.getStorageLevel()]
     assert all(level.deserialized and level.useDisk for level in levels)
+
+
+def test_a_histogram_is_summed_without_a_gradient_for_every_token_of_the_block():
+    n_devices, n_tokens = 20_000, 1_000_000
+    rows = SparseRows(np.arange(0, n_tokens + 1, 50), np.arange(n_tokens, dtype=np.int32) % 500)
+    block = boosting._layout(1, Block(rows, *[np.arange(n_devices) % N_CLASSES] * 5))
+    this_round = boosting._Round([Trial(SETTINGS)], 0, 500, 1, 2)
+    tracemalloc.start()
+    try:
+        sums = this_round._summer(block, (0, 0), np.full(n_devices, 2 + 1j))(boosting._Tree())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sums.histogram.values.tolist() == [4_000 + 2_000j] * 500
+    assert peak < 4 * n_tokens
