@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from cohortcast.cohorts import N_CLASSES
 from cohortcast.models import linear
@@ -148,3 +149,26 @@ def test_a_pass_never_holds_the_probabilities_of_a_whole_block():
     finally:
         tracemalloc.stop()
     assert peak < n_devices * N_CLASSES * 8
+
+
+def test_large_weights_are_collected_once_and_survive_the_loss_of_all_caches(spark, monkeypatch):
+    wide, collect, sizes = ToyProblem.build(spark, n_devices=200, n_features=800), RDD.collect, []
+    trials = [Trial(replace(SETTINGS, learning_rate=1.0, patience=1), 0), Trial(replace(SETTINGS, max_rounds=3))]
+    expected = train_linear(wide.examples, trials)
+
+    def weighed(rdd):
+        context = spark.sparkContext._jsc
+        for rdd_id in context.getPersistentRDDs():
+            context.sc().env().blockManager().master().removeRdd(rdd_id, True)
+        sizes.append(len(pickle.dumps(found := collect(rdd))))
+        return found
+
+    monkeypatch.setattr(linear, "SMALL_SUMS_BYTES", 0)
+    monkeypatch.setattr(linear, "CHECKPOINT_EVERY", 3, raising=False)
+    monkeypatch.setattr(RDD, "collect", weighed)
+    with session_settings(spark, {BLOCK_CELLS_SETTING: 10_000}):
+        fits = train_linear(wide.examples, trials)
+    for fit, alike in zip(fits, expected, strict=True):
+        assert fit.model.weights == pytest.approx(alike.model.weights) and len(fit.history) == len(alike.history)
+    assert fits[0].valid_loss == pytest.approx(wide.loss(fits[0].model.predict(wide.rows)))
+    assert sum(sizes) < 1.2 * sum(fit.model.weights.nbytes for fit in fits)
