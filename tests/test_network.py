@@ -186,3 +186,14 @@ def test_devices_with_equal_tokens_and_amounts_are_scored_once(monkeypatch):
     expected = forward(weights, Inputs.of(rows, np.float64)).probs
     assert network.NetworkModel(weights).predict(rows) == pytest.approx(expected, abs=1e-12)
     assert sizes == [4]
+
+
+def test_a_batch_of_few_tokens_per_device_is_multiplied_without_its_zeros():
+    chance = np.random.default_rng(0)
+    dense = chance.integers(1, 5, (300, 400)) * (chance.random((300, 400)) < 0.005)
+    devices, tokens = np.nonzero(dense)
+    inputs = Inputs.of(SparseRows(np.searchsorted(devices, range(301)), tokens, dense[devices, tokens]), np.float64)
+    matrix, error = chance.normal(size=(400, 6)), chance.normal(size=(300, 6))
+    assert not isinstance(inputs, Inputs)
+    assert inputs.times(matrix[inputs.columns]) == pytest.approx(dense @ matrix)
+    assert inputs.transposed_times(error) == pytest.approx((dense.T @ error)[inputs.columns])
