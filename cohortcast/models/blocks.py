@@ -76,7 +76,11 @@ def cached_partitions(frame: DataFrame, pack: Callable[[pa.RecordBatch], Any]) -
 
     def pickled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if parts := list(batches):
-            yield pa.record_batch({"block": [pickle.dumps(pack(pa.concat_batches(parts)))]})
+            parts = [pa.concat_batches(parts)]
+            block = pickle.dumps(pack(parts.pop()))
+            # This worker idles through the whole training, and Arrow would keep the memory of the rows for it.
+            pa.default_memory_pool().release_unused()
+            yield pa.record_batch({"block": [block]})
 
     blocks = unbatched(frame.mapInArrow(pickled, "block binary").rdd.map(lambda row: pickle.loads(row.block)))
     try:
@@ -101,7 +105,7 @@ def cached_blocks(
         return layout(Block(rows, *[table[name].to_numpy(zero_copy_only=False) for name in Block._fields[1:]]))
 
     labelled = examples.frame.where(F.col("label").isNotNull()).select(
-        *vector,
+        *[F.col(name).cast("array<float>") if name == "amounts" else name for name in vector],
         "label",
         "fold",
         F.col("gender_code").cast("float").alias("gender"),
@@ -109,7 +113,8 @@ def cached_blocks(
         F.xxhash64("device_id").alias("key"),
         "device_id",
     )
-    return cached_partitions(labelled.repartition(n_blocks, "key").sortWithinPartitions("device_id"), pack)
+    ordered = labelled.repartition(n_blocks, "key").sortWithinPartitions("device_id")
+    return cached_partitions(ordered.drop("device_id"), pack)
 
 
 def share_out(blocks: RDD, work: list) -> tuple[RDD, Callable[[int], list]]:

@@ -7,7 +7,7 @@ import pytest
 from pyspark import RDD
 
 from cohortcast.cohorts import N_CLASSES
-from cohortcast.models import linear
+from cohortcast.models import blocks, linear
 from cohortcast.models.blocks import BLOCK_CELLS_SETTING, Block
 from cohortcast.models.delivery import BROADCAST_BYTES_SETTING
 from cohortcast.models.linear import LinearSettings, train_linear
@@ -172,3 +172,10 @@ def test_large_weights_are_collected_once_and_survive_the_loss_of_all_caches(spa
         assert fit.model.weights == pytest.approx(alike.model.weights) and len(fit.history) == len(alike.history)
     assert fits[0].valid_loss == pytest.approx(wide.loss(fits[0].model.predict(wide.rows)))
     assert sum(sizes) < 1.2 * sum(fit.model.weights.nbytes for fit in fits)
+
+
+def test_blocks_are_packed_without_device_ids_or_wide_amounts(toy, monkeypatch):
+    counted = toy.examples.frame.selectExpr("*", "transform(feature_indices, index -> 1L) AS amounts")
+    monkeypatch.setattr(blocks, "cached_partitions", lambda frame, pack: dict(frame.dtypes))
+    sent = blocks.cached_blocks(replace(toy.examples, frame=counted), 2)
+    assert "device_id" not in sent and sent["amounts"] == "array<float>"
