@@ -1,3 +1,5 @@
+import pickle
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -6,6 +8,7 @@ from pyspark import SparkContext
 
 from cohortcast.cohorts import N_CLASSES
 from cohortcast.models import network
+from cohortcast.models.blocks import Block
 from cohortcast.models.delivery import BROADCAST_BYTES_SETTING
 from cohortcast.models.layers import TOKEN_WEIGHTS, Inputs, Targets, forward, gradients, initial_weights, task_loss_sums
 from cohortcast.models.network import NetworkSettings, nadam_step, train_network
@@ -197,3 +200,17 @@ def test_a_batch_of_few_tokens_per_device_is_multiplied_without_its_zeros():
     assert not isinstance(inputs, Inputs)
     assert inputs.times(matrix[inputs.columns]) == pytest.approx(dense @ matrix)
     assert inputs.transposed_times(error) == pytest.approx((dense.T @ error)[inputs.columns])
+
+
+def test_a_block_of_plain_tokens_is_built_and_kept_in_a_few_bytes_per_token():
+    n_tokens = 500_000
+    columns = np.arange(n_tokens, dtype=np.int32) % 2_000 * 3
+    rows = SparseRows(np.arange(0, n_tokens + 1, 500), columns, np.ones(n_tokens, np.float32))
+    tracemalloc.start()
+    try:
+        block = network._layout(Block(rows, *[np.zeros(rows.n_rows, int)] * 5))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (block.tokens[block.devices.rows.columns] == columns).all()
+    assert peak < 10 * n_tokens and len(pickle.dumps(block)) < 3 * n_tokens
