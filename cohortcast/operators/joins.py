@@ -33,6 +33,12 @@ STREAM_SALTS = 16
 TASK_INPUT_SETTING = "spark.cohortcast.shuffle.taskInputBytes"
 TASK_INPUT_BYTES = 4 << 20
 
+# A task that feeds more partitions than this sorts its whole output in memory, so it is given a short stretch of files.
+UNSORTED_PARTITIONS_SETTING = "spark.shuffle.sort.bypassMergeThreshold"
+UNSORTED_PARTITIONS = 200
+SCAN_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
+SCAN_BYTES = 16 << 20
+
 # Spark reports at least this size for input whose size it does not know.
 UNKNOWN_BYTES = 1 << 62
 
@@ -44,12 +50,17 @@ def spread(rows: DataFrame, key: str, sized_by: Sequence[DataFrame] = ()) -> Dat
     """`rows` partitioned by `key`, in tasks that do not grow with their stored input, or with that of `sized_by`.
 
     Adaptive execution sizes tasks by compressed shuffle bytes, and cannot see how far the rows fan out afterwards.
+    A wide shuffle also shortens the session's file splits, unless the session has chosen their size itself.
     """
     spark, sizes = rows.sparkSession, [input_bytes(frame) for frame in sized_by or [rows] if not frame.isStreaming]
     per_task = int(spark.conf.get(TASK_INPUT_SETTING, str(TASK_INPUT_BYTES)))
     n_tasks = math.ceil(sum(size for size in sizes if size < UNKNOWN_BYTES) / per_task)
     n_cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(key) if n_tasks <= 1 else rows.repartition(n_cores * math.ceil(n_tasks / n_cores), key)
+    n_partitions = n_cores * math.ceil(n_tasks / n_cores)
+    is_wide = n_partitions > int(spark.conf.get(UNSORTED_PARTITIONS_SETTING, str(UNSORTED_PARTITIONS)))
+    if is_wide and spark.conf.get(SCAN_BYTES_SETTING, None) is None:
+        spark.conf.set(SCAN_BYTES_SETTING, str(SCAN_BYTES))
+    return rows.repartition(key) if n_tasks <= 1 else rows.repartition(n_partitions, key)
 
 
 def aggregate_by_key(

@@ -1,6 +1,6 @@
 import pytest
 
-from cohortcast.operators.joins import TASK_INPUT_SETTING
+from cohortcast.operators.joins import SCAN_BYTES_SETTING, TASK_INPUT_SETTING, spread
 from cohortcast.plans import audits, estimates, matrices, reports
 from cohortcast.sources.tables import Tables
 from cohortcast.workspace import input_bytes
@@ -30,3 +30,16 @@ def test_more_input_per_task_size_makes_more_tasks_and_the_same_rows(spark, odd_
         context.setLocalProperty("spark.jobGroup.id", None)
     stages = [stage for no in tracker.getJobIdsForGroup(job.__name__) for stage in tracker.getJobInfo(no).stageIds]
     assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) >= n_tasks
+
+
+@pytest.mark.parametrize(
+    ("n_tasks", "chosen", "expected"), [(300, None, str(16 << 20)), (300, "64m", "64m"), (2, None, None)]
+)
+def test_only_a_wide_shuffle_shortens_file_splits_that_nobody_chose(spark, small_dir, n_tasks, chosen, expected):
+    session = spark.newSession()
+    events = Tables(session, small_dir).events
+    session.conf.set(TASK_INPUT_SETTING, input_bytes(events) // n_tasks)
+    if chosen:
+        session.conf.set(SCAN_BYTES_SETTING, chosen)
+    spread(events, "device_id")
+    assert session.conf.get(SCAN_BYTES_SETTING, None) == expected
