@@ -79,8 +79,14 @@ def aggregate_by_key(
 
 
 def join_spread(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """`rows.join(lookup, key, how)` in tasks of bounded size, for a key with a bounded number of rows."""
-    return (rows if _is_small(rows) or is_broadcastable(lookup) else spread(rows, key)).join(lookup, key, how)
+    """`rows.join(lookup, key, how)` in tasks of bounded size, for a key with a bounded number of rows.
+
+    Both sides are spread alike. Otherwise Spark would deal `rows` into the few partitions of an aggregated `lookup`.
+    """
+    if _is_small(rows) or is_broadcastable(lookup):
+        return rows.join(lookup, key, how)
+    both = [rows, lookup]
+    return spread(rows, key, both).join(spread(lookup, key, both).hint("shuffle_hash"), key, how)
 
 
 def join_catalogue(rows: DataFrame, catalogue: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -1,6 +1,7 @@
 import pytest
 
-from cohortcast.operators.joins import SCAN_BYTES_SETTING, TASK_INPUT_SETTING, spread
+from cohortcast.operators.devices import labelled_devices
+from cohortcast.operators.joins import SCAN_BYTES_SETTING, TASK_INPUT_SETTING, join_spread, spread
 from cohortcast.plans import audits, estimates, matrices, reports
 from cohortcast.sources.tables import Tables
 from cohortcast.workspace import input_bytes
@@ -43,3 +44,12 @@ def test_only_a_wide_shuffle_shortens_file_splits_that_nobody_chose(spark, small
         session.conf.set(SCAN_BYTES_SETTING, chosen)
     spread(events, "device_id")
     assert session.conf.get(SCAN_BYTES_SETTING, None) == expected
+
+
+def test_a_join_with_an_aggregate_keeps_the_tasks_that_its_rows_need(salting_spark, small_dir):
+    tables = Tables(salting_spark, small_dir)
+    events, labelled = tables.events.select("device_id", "event_id"), labelled_devices(tables.train)
+    with session_settings(salting_spark, {TASK_INPUT_SETTING: input_bytes(events) // 20}):
+        joined = join_spread(events, labelled, "device_id", "left")
+        assert joined.rdd.getNumPartitions() >= 20
+        assert_rows(joined, rows_of(events.join(labelled, "device_id", "left")))
