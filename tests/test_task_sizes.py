@@ -1,8 +1,11 @@
+import re
+
 import pytest
 
 from cohortcast.operators.devices import labelled_devices
 from cohortcast.operators.joins import SCAN_BYTES_SETTING, TASK_INPUT_SETTING, join_spread, spread
-from cohortcast.plans import audits, estimates, matrices, reports
+from cohortcast.plans import audits, estimates, matrices, modelling, reports
+from cohortcast.plans.presets import LINEAR_FOLDS
 from cohortcast.sources.tables import Tables
 from cohortcast.workspace import input_bytes
 from tests.support import assert_rows, rows_of, session_settings
@@ -53,3 +56,12 @@ def test_a_join_with_an_aggregate_keeps_the_tasks_that_its_rows_need(salting_spa
         joined = join_spread(events, labelled, "device_id", "left")
         assert joined.rdd.getNumPartitions() >= 20
         assert_rows(joined, rows_of(events.join(labelled, "device_id", "left")))
+
+
+def test_the_vocabulary_of_labelled_devices_is_found_without_sorting_the_tokens(salting_spark, monkeypatch):
+    tokens = salting_spark.range(100).selectExpr("string(id % 10) AS device_id", "string(id) AS feature")
+    labelled = salting_spark.range(3).selectExpr("string(id) AS device_id")
+    monkeypatch.setattr(modelling.Vocabulary, "fit", lambda counted, min_devices: counted)
+    (counted,) = modelling.fold_vocabularies(tokens, labelled, LINEAR_FOLDS, [0])
+    assert counted.count() == 30
+    assert not re.search("Sort", counted._jdf.queryExecution().executedPlan().toString())
