@@ -3,6 +3,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from cohortcast.cohorts import N_CLASSES
 from cohortcast.models import boosting
@@ -176,3 +177,45 @@ def test_a_histogram_is_summed_without_a_gradient_for_every_token_of_the_block()
         tracemalloc.stop()
     assert sums.histogram.values.tolist() == [4_000 + 2_000j] * 500
     assert peak < 4 * n_tokens
+
+
+def test_below_the_root_blocks_sum_only_the_smaller_side_of_a_token_split(spark, toy, monkeypatch):
+    add_up_blocks, curvatures = boosting.add_up_blocks, []
+
+    def weighed(partials, *arguments, **options):
+        curvatures.append(sum(sums.totals.imag.sum() for key, sums in partials.collect() if len(key) == 2))
+        return add_up_blocks(partials, *arguments, **options)
+
+    monkeypatch.setattr(boosting, "add_up_blocks", weighed)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with session_settings(spark, {BLOCK_CELLS_SETTING: 4_000}):
+        train_boosted(toy.examples, [Trial(replace(SETTINGS, max_rounds=1), 0)])
+    root, *deeper, _ = curvatures
+    assert len(deeper) == 2 and 0 < max(deeper) <= root / 2
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_deep_token_trees_are_equal_to_the_last_bit_however_the_devices_are_dealt(spark, toy):
+    trial = Trial(replace(SAMPLED, max_depth=6, max_rounds=2, min_child_weight=0, min_split_gain=0), 0)
+    (alone,) = train_boosted(toy.examples, [trial])
+    with session_settings(spark, {BLOCK_CELLS_SETTING: 4_000}):
+        (dealt,) = train_boosted(toy.examples, [trial])
+    assert dealt.model.splits.tolist() == alone.model.splits.tolist()
+    assert dealt.model.values.tolist() == alone.model.values.tolist()
+
+
+def test_parent_histograms_outlast_the_loss_of_cores_and_caches(spark, toy, monkeypatch):
+    trial, add_up_blocks = Trial(replace(SETTINGS, max_rounds=1), 0), boosting.add_up_blocks
+    (undisturbed,) = train_boosted(toy.examples, [trial])
+
+    def before_losing_executors(*arguments, **options):
+        found, context = add_up_blocks(*arguments, **options), spark.sparkContext._jsc
+        for rdd_id in context.getPersistentRDDs():
+            context.sc().env().blockManager().master().removeRdd(rdd_id, True)
+        monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+        return found
+
+    monkeypatch.setattr(boosting, "add_up_blocks", before_losing_executors)
+    with session_settings(spark, {BLOCK_CELLS_SETTING: 4_000}):
+        (disturbed,) = train_boosted(toy.examples, [trial])
+    assert disturbed.model.values.tolist() == undisturbed.model.values.tolist()
