@@ -41,6 +41,12 @@ MIN_BLOCK_ENTRIES = 100_000
 # Devices whose probabilities and derivatives a task holds at a time.
 TILE_ROWS = 16_384
 
+# A column that this share of a tile's devices has is cheaper to multiply with its zeros than to look up entry by entry.
+COMMON_SHARE = 1 / 12
+
+# Devices whose common columns are unpacked together, few enough to stay in the processor's cache.
+UNPACKED_ROWS = 256
+
 # Trials that keep cores of their own busy. The more there are, the fewer groups of blocks send sums for each.
 LANES = 4
 
@@ -193,14 +199,35 @@ class _Descent:
 
 
 class _Tile(NamedTuple):
-    """Some devices of a block: the columns of each one, and those that have each of the block's columns `used`."""
+    """Some devices of a block: the columns of each one, and those that have each of the block's columns `used`.
+
+    The `common` ones among those are left out of both, and kept as a row of `bits` per device.
+    """
 
+    common: np.ndarray
+    bits: np.ndarray
     by_device: RowGroups
     by_column: RowGroups
     used: np.ndarray
     label: np.ndarray
     fold: np.ndarray
 
+    def unpacked(self) -> Iterator[tuple[slice, np.ndarray]]:
+        for first in range(0, len(self.bits), UNPACKED_ROWS):
+            part = slice(first, first + UNPACKED_ROWS)
+            yield part, np.unpackbits(self.bits[part], axis=1, count=len(self.common)).astype(float)
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        product, of_common = self.by_device.sums(weights), weights[self.common]
+        for part, dense in self.unpacked():
+            product[part] += dense @ of_common
+        return product
+
+    def transposed_times(self, per_device: np.ndarray) -> np.ndarray:
+        product = self.by_column.sums(per_device)
+        product[self.common] = sum(dense.T @ per_device[part] for part, dense in self.unpacked())
+        return product
+
 
 class _LinearBlock(NamedTuple):
     """The tiles refer to columns by their position in `columns`."""
@@ -217,10 +244,13 @@ def _layout(block: Block) -> _LinearBlock:
     present, tiles = np.append(np.int32(0), np.unique(block.rows.columns) + 1), []
     for devices in np.array_split(np.arange(len(block.label)), math.ceil(len(block.label) / TILE_ROWS)):
         own, rows = _with_intercept(block.rows.take(devices)).compacted()
-        columns, used = rows.by_column(), np.searchsorted(present, own).astype(np.int32)
+        is_common = np.bincount(rows.columns) >= COMMON_SHARE * len(devices)
+        dense, rows = rows.split(is_common, bool)
+        common, bits = np.flatnonzero(is_common), np.packbits(dense, axis=1)
+        columns, used = rows.transposed(len(own)), np.searchsorted(present, own).astype(np.int32)
         by_device = RowGroups.of(rows.offsets, rows.columns, len(used))
-        by_column = RowGroups.of(columns.offsets, columns.rows, len(devices))
-        tiles.append(_Tile(by_device, by_column, used, block.label[devices], block.fold[devices]))
+        by_column = RowGroups.of(columns.offsets, columns.columns, len(devices))
+        tiles.append(_Tile(common, bits, by_device, by_column, used, block.label[devices], block.fold[devices]))
     return _LinearBlock(present, tiles)
 
 
@@ -309,10 +339,10 @@ def _block_sums(block: _LinearBlock, trial: Trial, weights: np.ndarray) -> tuple
     """A block's losses, and its gradient and curvature per column."""
     losses, per_column = np.zeros((2, 2)), np.zeros((len(block.columns), 2 * N_CLASSES))
     for tile in block.tiles:
-        probs = softmax(np.ascontiguousarray(tile.by_device.sums(weights[tile.used]).T))
+        probs = softmax(np.ascontiguousarray(tile.times(weights.take(tile.used, axis=0)).T))
         per_device = np.concatenate(derivatives(probs, tile.label))
         per_device *= tile.fold != trial.fold
-        per_column[tile.used] += tile.by_column.sums(per_device.T)
+        per_column[tile.used] += tile.transposed_times(per_device.T)
         losses += loss_sums(probs, tile.label, tile.fold, trial)
     return losses, SparseSums(block.columns, per_column)
 

@@ -64,6 +64,16 @@ class SparseRows(NamedTuple):
         positions = np.array([seen.setdefault(data[start:end], len(seen)) for start, end in pairwise(bounds)], np.intp)
         return self.take(np.unique(positions, return_index=True)[1]), positions
 
+    def split(self, is_common: np.ndarray, dtype: type) -> tuple[np.ndarray, SparseRows]:
+        """The columns that the mask `is_common` picks as a dense matrix, and these rows without them."""
+        picked = is_common.take(self.columns)
+        inside, outside = np.flatnonzero(picked), np.flatnonzero(~picked)
+        dense = np.zeros((self.n_rows, np.count_nonzero(is_common)), dtype)
+        slots = (np.cumsum(is_common) - 1).take(self.columns.take(inside))
+        dense[self.entry_rows.take(inside), slots] = 1 if self.amounts is None else self.amounts.take(inside)
+        amounts = None if self.amounts is None else self.amounts.take(outside)
+        return dense, SparseRows(np.searchsorted(outside, self.offsets), self.columns.take(outside), amounts)
+
     def times(self, table: np.ndarray) -> np.ndarray:
         """The matrix product with `table`. With the longest rows first, those that have an n-th entry are a prefix."""
         order = np.argsort(-self.lengths, kind="stable")

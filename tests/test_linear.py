@@ -179,3 +179,16 @@ def test_blocks_are_packed_without_device_ids_or_wide_amounts(toy, monkeypatch):
     monkeypatch.setattr(blocks, "cached_partitions", lambda frame, pack: dict(frame.dtypes))
     sent = blocks.cached_blocks(replace(toy.examples, frame=counted), 2)
     assert "device_id" not in sent and sent["amounts"] == "array<float>"
+
+
+def test_common_tokens_take_a_bit_per_device_and_give_the_same_sums():
+    chance = np.random.default_rng(0)
+    dense = chance.random((5_000, 200)) < np.tile([0.6, 0.01], 100)
+    devices, tokens = np.nonzero(dense)
+    rows, label = SparseRows(np.searchsorted(devices, range(5_001)), tokens), np.arange(5_000) % N_CLASSES
+    block, weights = linear._layout(Block(rows, *[label] * 5)), chance.normal(0, 0.1, (201, N_CLASSES))
+    inputs = np.column_stack([np.ones(len(dense)), dense])[label != 0]
+    probs = softmax(inputs @ weights, axis=1)
+    expected = inputs.T @ np.hstack([probs - np.eye(N_CLASSES)[label[label != 0]], 2 * probs * (1 - probs)])
+    assert linear._block_sums(block, Trial(SETTINGS, 0), weights)[1].values == pytest.approx(expected)
+    assert len(pickle.dumps(block)) < len(tokens)
