@@ -214,3 +214,20 @@ def test_a_block_of_plain_tokens_is_built_and_kept_in_a_few_bytes_per_token():
         tracemalloc.stop()
     assert (block.tokens[block.devices.rows.columns] == columns).all()
     assert peak < 10 * n_tokens and len(pickle.dumps(block)) < 3 * n_tokens
+
+
+def test_scoring_multiplies_only_the_common_tokens_with_their_zeros(monkeypatch):
+    chance, widths = np.random.default_rng(0), []
+    dense = chance.integers(1, 5, (256, 500)) * (chance.random((256, 500)) < np.tile([0.8, *[0.003] * 9], 50))
+    devices, tokens = np.nonzero(dense)
+    rows = SparseRows(np.searchsorted(devices, range(257)), tokens, dense[devices, tokens])
+    weights = initial_weights([500, 5, 4], np.zeros(N_CLASSES), [0.0, 3.0], seed=0)
+
+    def measured(weights, inputs):
+        widths.append(inputs.values.shape[1])
+        return forward(weights, inputs)
+
+    monkeypatch.setattr(network, "forward", measured)
+    expected = forward(weights, Inputs(np.arange(500), dense.astype(float))).probs
+    assert network.NetworkModel(weights).predict(rows) == pytest.approx(expected, abs=1e-12)
+    assert widths == [50]
