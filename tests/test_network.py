@@ -231,3 +231,18 @@ def test_scoring_multiplies_only_the_common_tokens_with_their_zeros(monkeypatch)
     expected = forward(weights, Inputs(np.arange(500), dense.astype(float))).probs
     assert network.NetworkModel(weights).predict(rows) == pytest.approx(expected, abs=1e-12)
     assert widths == [50]
+
+
+def test_tokens_of_a_single_device_get_their_gradient_without_a_matrix_product():
+    chance, heights = np.random.default_rng(0), []
+
+    class Watched(np.ndarray):
+        def __rmatmul__(self, left):
+            heights.append(len(left))
+            return left @ np.asarray(self)
+
+    values = np.hstack([np.eye(20), chance.integers(1, 4, (20, 3)), 7 * np.eye(20)[::-1]])
+    error = chance.normal(size=(20, 6))
+    found = Inputs(np.arange(43), values).transposed_times(error.view(Watched))
+    assert np.asarray(found) == pytest.approx(values.T @ error)
+    assert heights == [3]
