@@ -14,8 +14,9 @@ from cohortcast.functions.text import token
 from cohortcast.models.storage import ModelStore, TokenClassifier
 from cohortcast.models.training import Trial
 from cohortcast.operators.devices import class_code, class_sizes, first_phones, labelled_devices
+from cohortcast.operators.joins import join_catalogue
 from cohortcast.operators.selection import NO_FOLD
-from cohortcast.operators.tokens import BRAND, MODEL, handset_tokens
+from cohortcast.operators.tokens import BRAND, HANDSET_FAMILIES, MODEL, handset_tokens
 from cohortcast.plans.features import device_tokens
 from cohortcast.plans.modelling import fold_vocabularies, labelled_in_folds, token_examples, train_on_tokens
 from cohortcast.plans.presets import LINEAR_PHONE, NETWORK_PHONE, Preset
@@ -101,6 +102,17 @@ def l1_softmax_weights(spark: SparkSession, data_dir: str, l1_penalty: float = 1
 
 
 def _score_known_devices(classifier: TokenClassifier, tables: Tables) -> DataFrame:
+    """A model that knows only handsets scores one device of each, and all others with that handset share the result."""
     handsets = first_phones(tables.phones)
-    tokens = device_tokens(tables, classifier.families, handsets=handsets)
-    return classifier.transform(handsets.select("device_id"), materialize(tokens))
+
+    def score(devices: DataFrame, *kept: str) -> DataFrame:
+        tokens = device_tokens(tables, classifier.families, handsets=devices)
+        return classifier.transform(devices.select("device_id", *kept), materialize(tokens))
+
+    if set(classifier.families) - set(HANDSET_FAMILIES):
+        return score(handsets)
+    # Inside a struct, a missing brand or model equals another missing one.
+    keyed = materialize(handsets.select("device_id", F.struct("phone_brand", "device_model").alias("handset")))
+    kinds = materialize(keyed.groupBy("handset").agg(F.min("device_id").alias("device_id")).select("*", "handset.*"))
+    scored = materialize(score(kinds, "handset").drop("device_id"))
+    return join_catalogue(keyed, scored, "handset").drop("handset")
