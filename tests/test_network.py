@@ -246,3 +246,15 @@ def test_tokens_of_a_single_device_get_their_gradient_without_a_matrix_product()
     found = Inputs(np.arange(43), values).transposed_times(error.view(Watched))
     assert np.asarray(found) == pytest.approx(values.T @ error)
     assert heights == [3]
+
+
+def test_a_nadam_step_makes_no_more_than_two_working_arrays():
+    stack, gradient = np.zeros((3, 40, 512), np.float32), np.ones((40, 512), np.float32)
+    tracemalloc.start()
+    try:
+        nadam_step(stack, gradient, 1, 0.1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert stack[:, 0, 0] == pytest.approx([-0.1 * (1 + 0.09 / 0.19), 0.1, 0.001])
+    assert peak < 2.5 * gradient.nbytes
