@@ -75,17 +75,30 @@ class SparseRows(NamedTuple):
         return dense, SparseRows(np.searchsorted(outside, self.offsets), self.columns.take(outside), amounts)
 
     def times(self, table: np.ndarray) -> np.ndarray:
-        """The matrix product with `table`. With the longest rows first, those that have an n-th entry are a prefix."""
-        order = np.argsort(-self.lengths, kind="stable")
-        starts, n_longer = self.offsets[order], self.n_rows - np.cumsum(np.bincount(self.lengths))
-        product = np.zeros((self.n_rows, table.shape[1]), table.dtype)
-        for no, n_rows in enumerate(n_longer[:-1].tolist()):
-            entries = starts[:n_rows] + no
-            terms = table.take(self.columns[entries], axis=0)
+        """The matrix product with `table`. With the longest rows first, those that have an n-th entry are a prefix.
+
+        Rows with a single entry, which most rare tokens are, go straight to their place.
+        """
+
+        def terms(entries: np.ndarray) -> np.ndarray:
+            found = table.take(self.columns.take(entries), axis=0)
             if self.amounts is not None:
-                terms *= self.amounts[entries, None]
-            product[:n_rows] += terms
-        return product.take(np.argsort(order), axis=0)
+                amounts = self.amounts.take(entries)
+                (counted,) = (amounts != 1).nonzero()
+                found[counted] *= amounts[counted, None]
+            return found
+
+        if not len(self.columns):
+            return np.zeros((self.n_rows, table.shape[1]), table.dtype)
+        lengths, product = self.lengths, terms(np.minimum(self.offsets[:-1], len(self.columns) - 1))
+        product[lengths == 0] = 0
+        n_longer = (self.n_rows - np.cumsum(np.bincount(lengths))).tolist()
+        order = np.argsort(-lengths, kind="stable")[: n_longer[1]]
+        starts, sums = self.offsets.take(order), product.take(order, axis=0)
+        for no, n_rows in enumerate(n_longer[1:-1], 1):
+            sums[:n_rows] += terms(starts[:n_rows] + no)
+        product[order] = sums
+        return product
 
     def transposed(self, n_columns: int) -> SparseRows:
         order = np.argsort(self.columns, kind="stable")

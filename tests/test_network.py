@@ -258,3 +258,16 @@ def test_a_nadam_step_makes_no_more_than_two_working_arrays():
         tracemalloc.stop()
     assert stack[:, 0, 0] == pytest.approx([-0.1 * (1 + 0.09 / 0.19), 0.1, 0.001])
     assert peak < 2.5 * gradient.nbytes
+
+
+def test_the_gradient_of_rare_tokens_is_built_without_copies_of_itself():
+    chance, offsets = np.random.default_rng(0), np.cumsum([0, 0, 2, *[1] * 600, 30, 0])
+    error, devices = chance.random((128, 512), np.float32), chance.integers(128, size=offsets[-1])
+    tracemalloc.start()
+    try:
+        gradient = SparseRows(offsets, devices).times(error)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (gradient == [sum(error[own], np.zeros(512, np.float32)) for own in np.split(devices, offsets[1:-1])]).all()
+    assert peak < 1.5 * gradient.nbytes
